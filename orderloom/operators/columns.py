@@ -16,6 +16,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows over all shuffle partitions. For rows that are small now but will each become much work.
+
+    Adaptive execution would merge such partitions because of their size, unless their number is stated.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

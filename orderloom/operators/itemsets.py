@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.columns import union_all
+from orderloom.operators.columns import spread, union_all
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
@@ -24,12 +24,10 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
     """The pairs between different tiles of a basket. Each pair of tiles is a unit of work of its own."""
     tile, last = F.col("tile"), F.col("tiles") - 1
     block = ["basket", "low", "high"]
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lows = tiles.where(tile < last).select("basket", tile, F.explode(F.sequence(tile + 1, last)), "items")
     highs = tiles.where(tile > 0).select("basket", F.explode(F.sequence(F.lit(0), tile - 1)), tile, "items")
-    lows = lows.toDF(*block, "ones").repartition(tasks, *block)
-    highs = highs.toDF(*block, "others").repartition(tasks, *block)
-    pairs = lows.join(highs, block).withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
+    blocks = spread(lows.toDF(*block, "ones"), *block).join(spread(highs.toDF(*block, "others"), *block), block)
+    pairs = blocks.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
     return pairs.select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning.layer import clean_feeds
-from orderloom.cleaning.orders import normalize_order_lines
+from orderloom.cleaning.orders import dated_rows, normalize_order_lines
 from orderloom.cleaning.queries import clean_products, flag_order_faults
 from orderloom.cleaning.rates import clean_rates
 from orderloom.model.star import StarSchema
 from orderloom.model.views import ModelViews
-from orderloom.quality import feed_checks, findings, integrity, order_audits, rate_audits
+from orderloom.quality import feed_checks, findings, integrity, order_audits, rate_audits, resubmissions
 from orderloom.quality.order_audits import DEFAULT_ALERT_SHARE
 from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
@@ -46,6 +46,12 @@ def hidden_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.hidden_duplicates(read_table(spark, data_dir, "raw_orders"))
 
 
+def match_resubmitted_orders(spark: SparkSession, data_dir: str, within_minutes: int = 60) -> DataFrame:
+    """Orders that were probably entered twice under different ids."""
+    rows = dated_rows(read_table(spark, data_dir, "raw_orders"))
+    return resubmissions.match_resubmitted_orders(rows, within_minutes)
+
+
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree with each other or repeat a product."""
     return order_audits.inconsistent_orders(normalize_order_lines(read_table(spark, data_dir, "raw_orders")))

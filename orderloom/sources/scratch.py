@@ -21,6 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative learners cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job stores its tables: the caller's folder, or else a new one in the shared folder."""
     return str(out_dir) if out_dir else join_path(shared_folder(spark), "orderloom", f"output-{uuid4().hex}")
