@@ -40,7 +40,7 @@ def flag_and_join_products(lines: DataFrame, customers: DataFrame, listings: Dat
     flagged = joined.withColumns(fault_rules(F.col("_customer").isNotNull(), F.col("_product").isNotNull()))
 
     is_faulty = F.expr(" OR ".join(FAULT_REASONS))
-    has_sale_status = F.col("status").isNotNull() & F.col("status").isin(*SALE_STATUSES)
+    has_sale_status = F.coalesce(F.col("status").isin(*SALE_STATUSES), F.lit(False))
     verdict = {
         "is_faulty": is_faulty,
         "fault_reason": F.coalesce(*broken_rule_reasons()),

@@ -54,7 +54,8 @@ def undated_rows(raw_orders: DataFrame) -> DataFrame:
 
 def normalize_order_lines(raw_orders: DataFrame) -> DataFrame:
     """The distinct dated lines. Copies are found after respelling, so ``A-7`` is a copy of ``A-007``."""
-    return dated_rows(raw_orders).select(*LINE_COLUMNS).distinct()
+    lines = dated_rows(raw_orders).select(*LINE_COLUMNS).drop("order_date").distinct()
+    return lines.withColumn("order_date", F.col("order_ts").cast("date")).select(*LINE_COLUMNS)
 
 
 def price_lines(lines: DataFrame, customers: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ Line amounts are doubles rounded to four places. Sums go through decimals, so a
 the rows were split or in which order they were added.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, as_column
 
-_EXACT_AMOUNT = "decimal(28,4)"
+_TEN_THOUSANDTHS = "decimal(32,0)"
 
 
 def round_amount(amount: Column) -> Column:
@@ -21,14 +23,21 @@ def round_amount(amount: Column) -> Column:
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact decimal sum of four-place amounts, null if there are none."""
-    return F.sum(as_column(amount).cast(_EXACT_AMOUNT))
+    """Aggregate: the exact decimal sum of four-place doubles, null if there are none. Add such sums with ``sum``."""
+    scaled = F.rint(as_column(amount) * 10_000.0)
+    # The way through a long is several times faster, and covers every amount below 900 trillion.
+    whole = F.coalesce(scaled.try_cast("long").cast(_TEN_THOUSANDTHS), scaled.cast(_TEN_THOUSANDTHS))
+    return F.sum(whole) * F.lit(Decimal("0.0001"))
+
+
+def as_usd(exact_total: ColumnOrName) -> Column:
+    """An exact total as an unrounded double, 0 if it is null."""
+    return F.coalesce(as_column(exact_total).cast("double"), F.lit(0.0))
 
 
 def total_usd(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the unrounded sum of the amounts that satisfy ``where``, as a double, 0 if there are none."""
-    amount = as_column(amount) if where is None else F.when(where, as_column(amount))
-    return F.coalesce(exact_sum(amount).cast("double"), F.lit(0.0))
+    """Aggregate: the unrounded sum of the four-place doubles that satisfy ``where``, 0 if there are none."""
+    return as_usd(exact_sum(amount if where is None else F.when(where, as_column(amount))))
 
 
 def round_to_cents(exact_total: ColumnOrName) -> Column:

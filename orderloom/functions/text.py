@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, as_column
 
-# Every character with the Unicode White_Space property. Spark's own trim removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+# The code points with the Unicode White_Space property. Spark's own trim removes only U+0020.
+_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -20,7 +18,10 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def trimmed(text: ColumnOrName) -> Column:
     """Raw text without white space at either end. Empty text is null; white space alone is ''."""
-    return F.btrim(empty_to_null(text), F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a character set is slow, and text that starts and ends in visible ASCII does not need it.
+    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tidy, text).when(text != "", F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def upper_trimmed(text: ColumnOrName) -> Column:

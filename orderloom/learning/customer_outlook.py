@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.faults import valid_sales
-from orderloom.functions.money import exact_sum, total_usd
+from orderloom.functions.money import as_usd, exact_sum
 from orderloom.learning import linear
 from orderloom.session import run_together
 from orderloom.sources.files import join_path
@@ -35,9 +35,9 @@ def buyer_outlooks(fact: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]
         F.max(age).alias("tenure"),
         F.count(age).alias("buying_days"),
         *[F.count_if(age <= span).alias(f"buying_days_{span}") for span in _RECENT_DAYS],
-        total_usd("revenue", age.isNotNull()).alias("past_usd"),
+        as_usd(F.sum(F.when(age.isNotNull(), F.col("revenue")))).alias("past_usd"),
         (F.count_if(is_next) == 0).alias("churned"),
-        total_usd("revenue", is_next).alias("actual_usd"),
+        as_usd(F.sum(F.when(is_next, F.col("revenue")))).alias("actual_usd"),
     )
     buyers = materialize(buyers.where(F.col("buying_days") > 0), "buyer-outlooks")
     return buyers.where(F.col("as_of") < cutoff), buyers.where(F.col("as_of") == cutoff)

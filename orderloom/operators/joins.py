@@ -10,9 +10,10 @@ _COPIES_PER_ROW = 4
 _SPARE_COPIES = 100_000
 
 
-def _unpartitioned(name: str) -> Column:
-    """A column's value, in a form that Spark does not match with an existing partitioning."""
-    return F.greatest(name, name)
+def _with_private_keys(rows: DataFrame, keys: Sequence[str], side: str) -> tuple[DataFrame, list[str]]:
+    """Add copies of the keys that Spark cannot trace back to the originals, and so to their partitioning."""
+    copies = {f"_{side}_{key}": F.greatest(key, key) for key in keys}
+    return rows.withColumns(copies), list(copies)
 
 
 def lookup(
@@ -22,14 +23,15 @@ def lookup(
 
     No broadcast is forced, because lookup tables grow with the data. Spark broadcasts the table if it is below
     the session's size limit; otherwise it shuffles both sides, and adaptive execution splits oversized partitions.
-    It can only do so when the join has both shuffles to itself. An aggregation on the same key just before or after
-    would share one and silently put a hot key into a single task, so the keys are hidden from that reuse.
+    It can only do so when the join has both shuffles to itself. An aggregation or join on the same key just before
+    or after would share one and silently put a hot key into a single task, so the join gets keys of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    pairs = [(_unpartitioned(key), _unpartitioned(other)) for key, other in renamed.items()]
+    facts, fact_keys = _with_private_keys(facts, keys, "fact")
+    table, table_keys = _with_private_keys(table, keys, "table")
+    pairs = [(F.col(left), F.col(right)) for left, right in zip(fact_keys, table_keys, strict=True)]
     condition = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
-    return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return facts.join(table.drop(*keys), condition, how).drop(*fact_keys, *table_keys)
 
 
 def asof_join(facts: DataFrame, dated: DataFrame, by: str, facts_on: str, dated_on: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.faults import sound_lines, valid_sales
 from orderloom.cleaning.orders import LINE_COLUMNS
-from orderloom.functions.money import exact_sum, total_usd
+from orderloom.functions.money import as_usd, exact_sum
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import exact_percentiles, running_totals
 from orderloom.sources.scratch import materialize
@@ -47,7 +47,7 @@ def category_tree_revenue(fact: DataFrame, dim_product: DataFrame, ancestors: Da
             F.sum("lines").alias("line_count"),
             F.count("*").alias("product_count"),
             F.sum("units").alias("units"),
-            total_usd("revenue").alias("revenue_usd"),
+            as_usd(F.sum("revenue")).alias("revenue_usd"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.faults import ORDER_STATUSES, sound_lines, valid_sales
 from orderloom.cleaning.rates import with_rate_in_force
 from orderloom.functions.dates import month_start
-from orderloom.functions.money import exact_sum, total_usd
+from orderloom.functions.money import as_usd, exact_sum, total_usd
 from orderloom.metrics.standard import with_region
 from orderloom.operators.joins import lookup
 from orderloom.operators.timelines import fill_days
@@ -76,7 +76,7 @@ def revenue_cube(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
         parts = parts.unionByName(part, allowMissingColumns=True)
     return parts.groupBy("level", *_CUBE_LEVELS).agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("order_count", "customer_count", "units")],
-        total_usd("revenue").alias("revenue_usd"),
+        as_usd(F.sum("revenue")).alias("revenue_usd"),
     )
 
 
@@ -136,8 +136,8 @@ def constant_currency_revenue(fact: DataFrame, dim_currency_rate: DataFrame, day
     restated = with_rate_in_force(days.withColumn("then", F.date_sub("date_key", days_back)), dim_currency_rate, "then")
     comparable = F.col("rate_to_usd").isNotNull()
     return restated.groupBy(month_start("date_key").alias("month"), "currency").agg(
-        total_usd("revenue").alias("revenue_usd"),
+        as_usd(F.sum("revenue")).alias("revenue_usd"),
         F.sum(F.when(comparable, F.col("lines")).otherwise(0)).alias("comparable_lines"),
-        total_usd("revenue", comparable).alias("comparable_usd"),
+        as_usd(F.sum(F.when(comparable, F.col("revenue")))).alias("comparable_usd"),
         F.sum(F.when(comparable, F.col("local_value") * F.col("rate_to_usd")).otherwise(0)).alias("constant_usd"),
     )

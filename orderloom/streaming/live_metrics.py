@@ -18,7 +18,7 @@ from orderloom.sources.files import join_path
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import TableStore, Transaction
 from orderloom.sources.tables import stream_files
-from orderloom.streaming.runner import add_to_totals, first_seen, start_into_files, start_into_store
+from orderloom.streaming.runner import add_to_totals, first_seen, start_batches, start_into_store
 
 ACTIVITY = "activity"
 ACTIVE_USERS = "daily_active_users"
@@ -32,9 +32,18 @@ _ACTIVITY_SCHEMA = "order_date date, cust_id bigint, region string"
 def record_activity(
     raw_orders: DataFrame, customers: DataFrame, products: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append the day, customer and region of every active line to the folder that ``count_active_users`` follows."""
-    active = activity(flag_faults(dated_rows(raw_orders), customers, products)).select("order_date", "cust_id")
-    return start_into_files(lookup(active, customers.select("cust_id", "region"), "cust_id"), store, ACTIVITY, every)
+    """Append each batch's active customers by day and region to the folder that ``count_active_users`` follows.
+
+    That query counts a customer's day once, so a batch that is appended twice does no harm.
+    """
+
+    def append(rows: DataFrame) -> None:
+        active = activity(flag_faults(rows, customers, products)).select("order_date", "cust_id").distinct()
+        located = lookup(active, customers.select("cust_id", "region"), "cust_id")
+        located.write.mode("append").parquet(join_path(store.root, ACTIVITY))
+
+    rows = dated_rows(raw_orders).select("order_date", "cust_id", "prod_id", "quantity", "status")
+    return start_batches(rows, store, ACTIVITY, append, every)
 
 
 def count_active_users(store: TableStore, every: str | None = None) -> StreamingQuery:
