@@ -24,6 +24,11 @@ def _needed(name: str) -> list[str]:
     return list(dict.fromkeys(step for used in direct for step in [*_needed(used), used]))
 
 
+def definition_names() -> set[str]:
+    """The results that have a definition."""
+    return set(_texts())
+
+
 def definition(name: str) -> str:
     """One self-contained query over the raw tables that computes the named result."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in [*_needed(name), name])
