@@ -11,7 +11,8 @@ WITH flagged AS (
     FROM (
         SELECT *,
                NOT EXISTS (FROM raw_products p WHERE p.prod_id = l.prod_id) AS unknown_product,
-               cust_id IS NOT NULL AND NOT EXISTS (FROM raw_customers c WHERE c.cust_id = l.cust_id) AS unknown_customer,
+               cust_id IS NOT NULL
+                   AND NOT EXISTS (FROM raw_customers c WHERE c.cust_id = l.cust_id) AS unknown_customer,
                (isfinite(quantity) AND quantity >= 1 AND quantity = floor(quantity)) IS NOT TRUE AS bad_quantity,
                cust_id IS NULL AS missing_customer
         FROM merged_order_lines l

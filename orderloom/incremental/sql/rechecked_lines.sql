@@ -1,7 +1,8 @@
 -- uses: flag_order_faults, customer_snapshots
 WITH lines AS (
     SELECT *, cust_id IS NOT NULL
-              AND cust_id NOT IN (SELECT cust_id FROM customer_snapshots WHERE created_at < DATE '2024-07-01') AS is_late
+              AND cust_id NOT IN (SELECT cust_id FROM customer_snapshots WHERE created_at < DATE '2024-07-01')
+              AS is_late
     FROM flag_order_faults
 )
 SELECT order_id, cust_id, prod_id, order_ts, order_date, status, quantity,

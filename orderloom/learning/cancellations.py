@@ -31,14 +31,16 @@ def order_examples(rows: DataFrame, customers: DataFrame, cutoff: date) -> tuple
     """The orders before ``cutoff`` to train on and the later ones to score, from dated rows and clean customers.
 
     An order sees only the cancellations of earlier months, and all orders to score share one last period. So no
-    order's own status, and no status of a scored order, reaches a feature.
+    order's own status, and no status of a scored order, reaches a feature. An order to train on is labelled by its
+    lines before the cut-off alone.
     """
+    is_past, is_cancelled = F.col("order_date") < cutoff, F.col("status").eqNullSafe(CANCELLED)
     orders = (
         rows.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.min("order_ts").alias("order_ts"),
-            F.bool_or(F.col("status").eqNullSafe(CANCELLED)).alias("cancelled"),
+            F.coalesce(F.bool_or(F.when(is_past, is_cancelled)), F.bool_or(is_cancelled)).alias("cancelled"),
             F.min("cust_id").alias("cust_id"),
         )
     )

@@ -57,7 +57,8 @@ def forecast_category_demand(fact: DataFrame, dim_product: DataFrame, start: dat
     weight = F.sum(F.col("units") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS))
     groups = history.groupBy("category_group").agg(weight.alias("weight"))
     share = F.coalesce(F.try_divide("weight", history.agg(weight).scalar()), F.lit(0.0))
-    days = groups.withColumn("date_key", F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), horizon_days - 1))))
+    horizon = F.sequence(F.lit(start), F.date_add(F.lit(start), horizon_days - 1))
+    days = groups.withColumn("date_key", F.explode(horizon))
     return lookup(days, daily, ["category_group", "date_key"], null_safe=True).select(
         "category_group",
         "date_key",

@@ -37,9 +37,9 @@ def category_revenue(fact: DataFrame, dim_product: DataFrame, group: str = DEFAU
 
     An order counts in each of its categories, so ``order_count`` does not add up across rows.
     """
-    products = dim_product.where(F.col("category_group") == group)
+    products = dim_product.select("product_id", "category_group", "category_name")
     return (
-        lookup(valid_sales(fact), products.select("product_id", "category_group", "category_name"), "product_id", "inner")
+        lookup(valid_sales(fact), products.where(F.col("category_group") == group), "product_id", "inner")
         .groupBy("category_group", "category_name")
         .agg(
             F.count_distinct("order_id").alias("order_count"),

@@ -51,12 +51,13 @@ class _Mess(random.Random):
 
     def order_row(self, order):
         day = _ORDER_DAYS[order % len(_ORDER_DAYS)]
+        day_spellings = [f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"]
         clock = self.rarely(_CLOCK_TIMES[order // 8 % len(_CLOCK_TIMES)], *_CLOCK_TIMES)
         order_id = self.choice([f"A-{order}", f"A-{order:03d}", f" A-0000{order}"])
         return (
             self.rarely(order_id, None, "", " ", f"a-{order}", "A-", "A-1000", "A-" + "9" * 25, 'say "A-7", twice'),
             self.rarely(order % 7 + 1, None, 99, 8, 9),
-            self.rarely(self.choice([f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"]) + f" {clock}", *_BAD_TIMES),
+            self.rarely(f"{self.choice(day_spellings)} {clock}", *_BAD_TIMES),
             self.rarely(self.choice([1, 1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12]), None, 99),
             self.rarely(self.choice([1.0, 1.0, 2.0, 3.0]), None, 0.0, -1.0, 0.5, 900.0, 1e9),
             self.spelling(self.rarely(_STATUSES[order % len(_STATUSES)], *_STATUSES)),
@@ -110,7 +111,8 @@ class _Mess(random.Random):
         writer.writerow(["order_id", "cust_id", "order date", "prod_id", "quantity", "status"])
         for _ in range(self.randint(0, 20)):
             row = self.order_row(self.randint(200, 220))
-            writer.writerow(self.rarely(row, (), row[:3], (*row, "rush"), (row[0], "3.0", *row[2:]), ("x", "12x", *row[2:])))
+            odd_ids = [(row[0], cust_id, *row[2:]) for cust_id in ("3.0", "12x")]
+            writer.writerow(self.rarely(row, (), row[:3], (*row, "rush"), *odd_ids))
         return text.getvalue()
 
     def rate_file(self):

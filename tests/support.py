@@ -3,13 +3,49 @@
 import math
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderloom.definitions import definition
-from orderloom.sources.tables import RAW_SCHEMAS, RawFeeds
+from orderloom.sources.tables import RAW_SCHEMAS, RawFeeds, schema_text
+
+# The definition of each query that is named after its job and not after its result.
+RESULT_NAMES = {
+    "run_full_etl": "output_counts",
+    "extract_raw_feeds": "feed_profile",
+    "extract_and_clean": "feed_counts",
+    "load_star_schema": "model_key_counts",
+    "run_metrics": "metric_control_totals",
+    "query_published_model": "sales_by_weekday",
+    "resume_daily_run": "monthly_fact_totals",
+    "read_order_files": "order_file_records",
+    "read_rate_files": "rate_file_quotes",
+    "dim_currency_rate": "clean_rates",
+    "publish_clustered_fact": "fact_months",
+    "customer_history_scd2": "customer_history",
+    "validate_raw_dates": "offending_dates",
+    "reject_rate_alerts": "daily_reject_rates",
+    "land_order_files": "load_log",
+    "merge_order_deliveries": "merged_order_lines",
+    "incremental_fact_load": "order_days_before_and_after",
+    "merge_rate_files": "merged_rates",
+    "backfill_late_rates": "repriced_days",
+    "merge_customer_history": "merged_customer_history",
+    "quarantine_faulty_lines": "quarantined_lines",
+    "release_quarantined_lines": "rechecked_lines",
+    "stream_order_files": "outcomes_by_file",
+    "stream_dedupe_orders": "normalize_order_lines",
+    "stream_upsert_order_lines": "winning_deliveries",
+    "stream_latest_customers": "customers_with_snapshot_counts",
+    "stream_daily_active_users": "daily_active_users",
+    "stream_hourly_revenue": "hourly_revenue",
+    "stream_reject_rate": "windowed_reject_rates",
+    "stream_customer_sessions": "customer_sessions",
+    "stream_paid_to_shipped": "payments_with_shipments",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -28,12 +64,12 @@ def _arrow_table(types, records):
 
 def frame(spark, schema, records):
     """A DataFrame of tuples, with a schema written like 'id bigint, name string'."""
-    return spark.createDataFrame(_arrow_table(dict(column.split() for column in schema.split(",")), records))
+    return spark.createDataFrame(_arrow_table(dict(column.split() for column in schema.split(",")), records), schema)
 
 
 def raw(spark, table, records):
     """A DataFrame of tuples in the shape of a raw table."""
-    return spark.createDataFrame(_arrow_table(RAW_SCHEMAS[table], records))
+    return spark.createDataFrame(_arrow_table(RAW_SCHEMAS[table], records), schema_text(RAW_SCHEMAS[table]))
 
 
 def raw_feeds(spark, **records):
@@ -42,10 +78,12 @@ def raw_feeds(spark, **records):
 
 
 def add_file(folder, table, records):
-    """Add one Parquet file of tuples to a raw table's folder."""
+    """Add one Parquet file of tuples to a raw table's folder. A running stream sees it only once it is whole."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(RAW_SCHEMAS[table], records), target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(_arrow_table(RAW_SCHEMAS[table], records), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder, **records):
@@ -70,6 +108,11 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def failing_commits():
+    """A context in which every transaction writes its data and then fails just before it commits."""
+    return mock.patch("orderloom.sources.store.publish_text", side_effect=ConnectionError)
+
+
 def final_plan(result):
     """The physical plan that a DataFrame ends up with once it has run."""
     result.collect()
