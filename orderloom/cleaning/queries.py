@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning import catalog, customers, faults, orders, rates
-from orderloom.cleaning.layer import clean_feeds
+from orderloom.cleaning.layer import clean_feeds, store_clean_layer
 from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -46,3 +46,8 @@ def flag_order_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every normalised line, flagged and priced in US dollars."""
     return clean_feeds(read_raw_tables(spark, data_dir)).orders
+
+
+def export_clean_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five clean tables as CSV with headers under ``clean``, and return the order lines as read back."""
+    return store_clean_layer(read_raw_tables(spark, data_dir), Warehouse(spark, out_dir), "csv").orders

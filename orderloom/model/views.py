@@ -9,7 +9,8 @@ from orderloom.cleaning.customers import clean_customers
 from orderloom.cleaning.faults import flag_faults
 from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines
 from orderloom.cleaning.rates import clean_rates
-from orderloom.model import star
+from orderloom.model import history, star
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import RawFeeds, read_raw_tables
 
 
@@ -36,6 +37,11 @@ class ModelViews:
     def dim_customer(self) -> DataFrame:
         return star.dim_customer(clean_customers(self.feeds.customers))
 
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        """The type 2 customer dimension. As-of joins read it twice, so it is stored when it is first used."""
+        return materialize(history.customer_history(self.feeds.customers), "customer-history")
+
     @cached_property
     def dim_product(self) -> DataFrame:
         return star.dim_product(self._products)

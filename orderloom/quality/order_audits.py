@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.customers import parse_snapshots
-from orderloom.cleaning.faults import CANCELLED, flag_and_join_products, flag_faults
+from orderloom.cleaning.faults import CANCELLED, SALE_STATUSES, flag_and_join_products, flag_faults
 from orderloom.cleaning.orders import LINE_COLUMNS, dated_rows, standardize_rows
 from orderloom.functions.dates import month_start
+from orderloom.functions.money import total_usd
 from orderloom.metrics.standard import raw_row_counts
 from orderloom.operators.joins import lookup
 
@@ -136,3 +137,23 @@ def daily_reject_rates(flagged: DataFrame, alert_share: float = DEFAULT_ALERT_SH
         (faulty / lines > alert_share).alias("alert"),
         F.min_by("fault_reason", F.when(is_fault, F.struct(-F.col("count"), "fault_reason"))).alias("top_reason"),
     )
+
+
+def excluded_revenue(fact: DataFrame) -> DataFrame:
+    """Paid or shipped lines that add nothing to revenue, by month and reason, to show which data problem costs most.
+
+    The reason is the line's fault, or else 'no price' or 'no rate'. ``value_usd`` sums the positive amounts that
+    could be worked out, and ``unvalued_lines`` counts the lines that have none.
+    """
+    no_amount = F.when(F.col("unit_price_local").isNull(), "no price").when(F.col("rate_to_usd").isNull(), "no rate")
+    sold = fact.where(F.col("status").isin(*SALE_STATUSES)).withColumn("reason", F.coalesce("fault_reason", no_amount))
+    has_value = F.col("revenue_usd") > 0
+    return (
+        sold.where(F.col("reason").isNotNull())
+        .groupBy(month_start("date_key").alias("month"), "reason")
+        .agg(
+            F.count("*").alias("line_count"),
+            (F.count("*") - F.count_if(has_value)).alias("unvalued_lines"),
+            total_usd("revenue_usd", has_value).alias("value_usd"),
+        )
+    )

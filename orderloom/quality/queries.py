@@ -22,6 +22,11 @@ def validate_raw_dates(spark: SparkSession, data_dir: str, strict: bool = False)
     return feed_checks.offending_dates(feeds)
 
 
+def order_volume_drops(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Days on which the order feed holds far fewer rows than usual, or none."""
+    return feed_checks.order_volume_drops(read_table(spark, data_dir, "raw_orders"), min_share=min_share)
+
+
 def quality_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the ten counts of what cleaning found."""
     feeds = read_raw_tables(spark, data_dir)
@@ -69,6 +74,11 @@ def reconcile_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.reconcile_order_lines(feeds.orders, feeds.customers, clean_products(spark, data_dir))
 
 
+def excluded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid or shipped lines that data problems keep out of revenue, by month and reason."""
+    return order_audits.excluded_revenue(ModelViews.open(spark, data_dir).priced_lines)
+
+
 def reject_rate_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alert_share: float = DEFAULT_ALERT_SHARE
 ) -> DataFrame:
@@ -85,6 +95,11 @@ def rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_audits.rate_conflicts(read_table(spark, data_dir, "raw_rates"))
 
 
+def rate_jumps(spark: SparkSession, data_dir: str, max_change: float = 0.02) -> DataFrame:
+    """Rates that are suspiciously far from their currency's previous one."""
+    return rate_audits.rate_jumps(clean_rates(read_table(spark, data_dir, "raw_rates")), max_change)
+
+
 def daily_rates_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate in force for every currency on every day."""
     return rate_audits.daily_rates_filled(clean_rates(read_table(spark, data_dir, "raw_rates")))

@@ -48,3 +48,17 @@ def rate_coverage(lines: DataFrame, products: DataFrame, rates: DataFrame) -> Da
         *[F.sum(F.when(kind, F.col("count")).otherwise(0)).alias(name) for name, kind in kinds.items()],
         F.max(age).alias("max_age_days"),
     )
+
+
+def rate_jumps(rates: DataFrame, max_change: float = 0.02) -> DataFrame:
+    """Clean rates that are not positive, or differ from the currency's previous rate by more than ``max_change``.
+
+    One mistyped rate misprices a whole day of sales without breaking any rule, and shows here as two jumps.
+    """
+    timeline = Window.partitionBy("currency").orderBy("rate_date")
+    previous = {
+        "previous_date": F.lag("rate_date").over(timeline),
+        "previous_rate": F.lag("rate_to_usd").over(timeline),
+    }
+    moves = rates.dropna().withColumns(previous).withColumn("change", F.try_divide("rate_to_usd", "previous_rate") - 1)
+    return moves.where((F.abs("change") > max_change) | (F.col("rate_to_usd") <= 0))

@@ -120,3 +120,21 @@ def lifetime_value_by_status(fact: DataFrame, history: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.coalesce(round_to_cents(exact_sum("revenue_usd")), F.lit(0.0)).alias("revenue_usd"),
     )
+
+
+def customer_status_changes(history: DataFrame) -> DataFrame:
+    """Per month of the customer history: who was new, deactivated or reactivated, and how many ended it active."""
+    was_active = F.lag("is_active").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    before, after = F.col("was_active"), F.col("is_active")
+    months = (
+        history.withColumn("was_active", was_active)
+        .groupBy(month_start("valid_from").alias("month"))
+        .agg(
+            F.count_if(before.isNull()).alias("new_customers"),
+            F.count_if(before & ~after).alias("deactivations"),
+            F.count_if(~before & after).alias("reactivations"),
+            (F.count_if(after) - F.count_if(before)).alias("gain"),
+        )
+    )
+    # One row per month, so this window is small at any scale.
+    return months.withColumn("active_at_month_end", F.sum("gain").over(Window.orderBy("month"))).drop("gain")

@@ -8,7 +8,6 @@ from orderloom.model.category_tree import category_ancestors
 from orderloom.model.history import customer_history
 from orderloom.model.views import ModelViews
 from orderloom.reports import change_feed, customers, products, revenue
-from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_table
 
 
@@ -47,6 +46,12 @@ def constant_currency_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.constant_currency_revenue(model.priced_lines, model.dim_currency_rate)
 
 
+def revenue_by_region_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue by the region that customers were in when they ordered, against their region now."""
+    model = ModelViews.open(spark, data_dir)
+    return revenue.revenue_by_region_at_order(model.priced_lines, model.dim_customer, model.customer_history)
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active customers per region, for every day."""
     model = ModelViews.open(spark, data_dir)
@@ -71,8 +76,12 @@ def lifetime_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def lifetime_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime value, split by whether they were active when they ordered."""
     model = ModelViews.open(spark, data_dir)
-    history = materialize(customer_history(model.feeds.customers), "customer-history")
-    return customers.lifetime_value_by_status(model.priced_lines, history)
+    return customers.lifetime_value_by_status(model.priced_lines, model.customer_history)
+
+
+def customer_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, deactivated and reactivated customers per month, with the active base at its end."""
+    return customers.customer_status_changes(customer_history(read_table(spark, data_dir, "raw_customers")))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from orderloom.cleaning.rates import with_rate_in_force
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import as_usd, exact_sum, total_usd
 from orderloom.metrics.standard import with_region
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import asof_join, lookup
 from orderloom.operators.timelines import fill_days
 from orderloom.sources.scratch import materialize
 
@@ -141,3 +141,23 @@ def constant_currency_revenue(fact: DataFrame, dim_currency_rate: DataFrame, day
         as_usd(F.sum(F.when(comparable, F.col("revenue")))).alias("comparable_usd"),
         F.sum(F.when(comparable, F.col("local_value") * F.col("rate_to_usd")).otherwise(0)).alias("constant_usd"),
     )
+
+
+def revenue_by_region_at_order(fact: DataFrame, dim_customer: DataFrame, history: DataFrame) -> DataFrame:
+    """Yearly valid revenue by the customer's region on the order day and their region now.
+
+    The standard metrics credit all past sales to the current region. The rows where the two differ show how much
+    revenue that moves. ``region_at_order`` is null before the customer's first dated snapshot.
+    """
+    days = (
+        valid_sales(fact)
+        .groupBy("customer_id", "date_key")
+        .agg(F.count("*").alias("lines"), exact_sum("revenue_usd").alias("revenue"))
+    )
+    versions = history.select("customer_id", "valid_from", F.col("region").alias("region_at_order"))
+    return (
+        with_region(asof_join(days, versions, "customer_id", "date_key", "valid_from"), dim_customer)
+        .withColumns({"year": F.year("date_key").cast("long"), "current_region": F.col("region")})
+        .groupBy("year", "region_at_order", "current_region")
+        .agg(F.sum("lines").alias("line_count"), as_usd(F.sum("revenue")).alias("revenue_usd"))
+    )

@@ -23,6 +23,7 @@ RESULT_NAMES = {
     "resume_daily_run": "monthly_fact_totals",
     "read_order_files": "order_file_records",
     "read_rate_files": "rate_file_quotes",
+    "export_clean_layer": "clean_orders",
     "dim_currency_rate": "clean_rates",
     "publish_clustered_fact": "fact_months",
     "customer_history_scd2": "customer_history",
