@@ -41,7 +41,7 @@ def padded_id(text: ColumnOrName, prefix: str = "A-", width: int = 3) -> Column:
     """
     text = as_column(text)
     number = F.substr(text, F.lit(len(prefix) + 1))
-    digits = F.ltrim(number, F.lit("0"))
+    digits = F.regexp_replace(number, "^0+", "")
     # Most ids are already in shape, and the cheap tests keep them away from the pattern match.
     out_of_shape = text.startswith(prefix) & (text.startswith(prefix + "0") | (F.length(text) < len(prefix) + width))
     padded = F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.joins import lookup
 from orderloom.sources.landed import malformed_records, parse_order_files
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, working_space
 from orderloom.sources.store import TableStore
 
 RAW_RECORDS = "raw_records"
@@ -29,6 +29,7 @@ def _decide_outcomes(fresh: DataFrame, log: DataFrame | None) -> DataFrame:
     )
 
 
+@working_space()
 def land_order_files(store: TableStore, files: DataFrame) -> None:
     """Append the records of files with a new content, and log what became of every file.
 

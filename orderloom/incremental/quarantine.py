@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.faults import broken_rule_reasons, flag_faults
 from orderloom.cleaning.orders import LINE_COLUMNS, normalize_order_lines, standardize_rows
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, working_space
 from orderloom.sources.store import TableStore
 
 ACCEPTED = "accepted_lines"
@@ -24,6 +24,7 @@ def _deciding(reasons: str) -> Column:
     return F.substring_index(reasons, _SEPARATOR, 1)
 
 
+@working_space()
 def quarantine_lines(store: TableStore, raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> None:
     """Replace the accepted table with the sound lines, and the quarantine with the rest and all their reasons.
 

@@ -36,7 +36,7 @@ def _exp(log_amount: Column) -> Column:
 def train_classifier(rows: DataFrame, features: Sequence[Column], label: Column, path: str) -> None:
     """Fit a logistic regression for a boolean ``label`` and store it at ``path``."""
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=_REGULARISATION, maxIter=30, tol=1e-4)
-    learner.fit(_examples(rows, features, label)).write().overwrite().save(path)
+    learner.fit(_examples(rows, features, label)).save(path)
 
 
 def with_probability(rows: DataFrame, features: Sequence[Column], path: str, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def train_amount_model(rows: DataFrame, features: Sequence[Column], amount: Colu
     model = LinearRegression(solver="normal", weightCol="weight", regParam=_REGULARISATION).fit(examples)
     ratio = _exp(F.col("label") - F.col("prediction"))
     smearing = model.transform(examples).where(F.col("weight") > _PRIOR_WEIGHT).agg(F.avg(ratio)).first()[0]
-    model.write().overwrite().save(join_path(path, "regression"))
+    model.save(join_path(path, "regression"))
     write_text(rows.sparkSession, join_path(path, "smearing"), str(smearing or 1.0))
 
 

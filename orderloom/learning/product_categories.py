@@ -40,7 +40,7 @@ def train_categories(examples: DataFrame, path: str) -> bool:
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE),
         LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(training).write().overwrite().save(path)
+    Pipeline(stages=stages).fit(training).save(path)
     return True
 
 

@@ -1,5 +1,6 @@
 """The models, trained and applied on the raw Parquet tables in ``data_dir`` and stored under ``<out_dir>/models``.
 
+Each run stores a new version of its model and leaves the earlier ones in place.
 Results carry what really happened after the cut-off beside each prediction, so a past cut-off is a backtest.
 """
 
@@ -33,7 +34,7 @@ def predict_customer_churn(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """How likely each buyer is to buy nothing in the half year from ``cutoff``."""
-    path = Warehouse(spark, out_dir).path("models", "customer_churn")
+    path = Warehouse(spark, out_dir).new_version("models", "customer_churn")
     earlier, current = customer_outlook.buyer_outlooks(ModelViews.open(spark, data_dir).flagged_rows, cutoff)
     customer_outlook.train_churn(earlier, path)
     return customer_outlook.score_churn(current, path)
@@ -43,7 +44,7 @@ def predict_customer_value(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """What each buyer is expected to spend in the half year from ``cutoff``."""
-    path = Warehouse(spark, out_dir).path("models", "customer_value")
+    path = Warehouse(spark, out_dir).new_version("models", "customer_value")
     earlier, current = customer_outlook.buyer_outlooks(ModelViews.open(spark, data_dir).priced_lines, cutoff)
     customer_outlook.train_value(earlier, path)
     return customer_outlook.score_value(current, path)
@@ -53,7 +54,7 @@ def predict_order_cancellation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """How likely each order from ``cutoff`` on is to be cancelled."""
-    path = Warehouse(spark, out_dir).path("models", "order_cancellation")
+    path = Warehouse(spark, out_dir).new_version("models", "order_cancellation")
     rows = dated_rows(read_table(spark, data_dir, "raw_orders"))
     earlier, current = cancellations.order_examples(rows, clean_customers(spark, data_dir), cutoff)
     cancellations.train_cancellation(earlier, path)
@@ -62,7 +63,7 @@ def predict_order_cancellation(
 
 def predict_product_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A category for every product, learned from the names of labelled ones."""
-    path = Warehouse(spark, out_dir).path("models", "product_category")
+    path = Warehouse(spark, out_dir).new_version("models", "product_category")
     examples = product_categories.product_examples(clean_products(spark, data_dir))
     is_trained = product_categories.train_categories(examples, path)
     return product_categories.score_categories(examples, path if is_trained else None)

@@ -10,6 +10,7 @@ from orderloom.cleaning.catalog import clean_categories
 from orderloom.model import category_tree, publish
 from orderloom.model.history import customer_history
 from orderloom.model.views import ModelViews
+from orderloom.sources.scratch import working_space
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -35,12 +36,14 @@ def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return Warehouse(spark, out_dir).write("model", "dim_date", ModelViews.open(spark, data_dir).dim_date)
 
 
+@working_space()
 def fact_order_line(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every priced order line with a gap-free id in time order."""
     fact = ModelViews.open(spark, data_dir).fact_order_line
     return Warehouse(spark, out_dir).write("model", "fact_order_line", fact)
 
 
+@working_space()
 def publish_clustered_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact table by month and customer, and summarise each stored month."""
     fact = ModelViews.open(spark, data_dir).fact_order_line

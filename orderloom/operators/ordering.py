@@ -1,10 +1,11 @@
 """Row numbers, running totals and exact percentiles over tables too large for one task.
 
 A window over a whole table or group runs in a single task. These operators cut the sorted rows into ranges of
-similar size instead, work inside each range, and add what the earlier ranges hold. Only the summary of one row per
-range goes through a window of its own.
+similar size instead, work inside each range, and add what the earlier ranges hold. Only a summary of one row per
+range is ever looked at in one place.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,11 +29,15 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in a new first column. Tied rows take consecutive numbers."""
     ranged = _sorted_ranges(rows, order)
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_slot").alias("last_slot"))
-    last_number = F.sum("size").over(Window.orderBy("_range"))
     # One row per shuffle partition, whatever the size of the table.
-    shifts = F.broadcast(sizes.select("_range", (last_number - F.col("last_slot")).alias("_shift")))
-    return ranged.join(shifts, "_range").select((F.col("_slot") + F.col("_shift")).alias(name), *rows.columns)
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_slot")).collect())
+    shifts, last_number = {}, 0
+    for index, size, last_slot in ranges:
+        last_number += size
+        shifts[index] = last_number - last_slot
+    listed = json.dumps([shifts.get(index) for index in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(listed), "array<bigint>")[F.col("_range")]
+    return ranged.select((F.col("_slot") + shift).alias(name), *rows.columns)
 
 
 def running_totals(

@@ -17,6 +17,7 @@ from orderloom.plans import tasks
 from orderloom.plans.daily_run import run_daily
 from orderloom.quality.feed_checks import profile_feeds
 from orderloom.sources.feeds import FeedFiles, read_feeds, write_feeds
+from orderloom.sources.scratch import output_folder, working_folder
 from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -43,9 +44,9 @@ class _DrillStop(Exception):
     """The deliberate stop of a restart drill."""
 
 
-def _export_feeds(warehouse: Warehouse, data_dir: str) -> FeedFiles:
-    files = FeedFiles(warehouse.path("feeds"))
-    write_feeds(read_raw_tables(warehouse.spark, data_dir), files)
+def _export_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> FeedFiles:
+    files = FeedFiles(folder or working_folder(spark, "feeds"))
+    write_feeds(read_raw_tables(spark, data_dir), files)
     return files
 
 
@@ -57,21 +58,19 @@ def _published(spark: SparkSession, data_dir: str, out_dir: str | None) -> Wareh
 
 def run_full_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Export the tables as feed files, run the whole daily job on them, and count the rows of all 18 outputs."""
-    warehouse = Warehouse(spark, out_dir)
-    return run_daily(spark, _export_feeds(warehouse, data_dir), warehouse.root, strict=strict)
+    return run_daily(spark, _export_feeds(spark, data_dir), output_folder(spark, out_dir), strict=strict)
 
 
 def extract_raw_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the tables as feed files, read these back, and profile every column that arrived."""
-    return profile_feeds(read_feeds(spark, _export_feeds(Warehouse(spark, out_dir), data_dir)))
+    """Export the tables as new feed files in ``out_dir``, read these back, and profile every column that arrived."""
+    return profile_feeds(read_feeds(spark, _export_feeds(spark, data_dir, output_folder(spark, out_dir))))
 
 
 def extract_and_clean(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Export the tables as feed files and run the first task, which stores the clean layer."""
-    warehouse = Warehouse(spark, out_dir)
-    return tasks.extract_and_clean(_export_feeds(warehouse, data_dir), warehouse, strict)
+    return tasks.extract_and_clean(_export_feeds(spark, data_dir), Warehouse(spark, out_dir), strict)
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def resume_daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
             raise _DrillStop
 
     warehouse = Warehouse(spark, out_dir)
-    files = _export_feeds(warehouse, data_dir)
+    files = _export_feeds(spark, data_dir)
     run_id = f"drill-{uuid4().hex}"
     with suppress(_DrillStop):
         run_daily(spark, files, warehouse.root, run_id=run_id, on_table_written=stop_before_the_fact_table)

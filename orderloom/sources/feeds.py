@@ -116,8 +116,7 @@ def read_feeds(spark: SparkSession, files: FeedFiles) -> RawFeeds:
 
 def _write_csv_feed(rows: DataFrame, path: str) -> None:
     # Files of this many rows stay small enough to be read whole, line breaks in values included.
-    writer = rows.withColumnsRenamed(FILE_HEADERS).write.options(**CSV_DIALECT, maxRecordsPerFile=1_000_000)
-    writer.mode("overwrite").csv(path)
+    rows.withColumnsRenamed(FILE_HEADERS).write.options(**CSV_DIALECT, maxRecordsPerFile=1_000_000).csv(path)
 
 
 def _write_rate_feed(rates: DataFrame, path: str) -> None:
@@ -127,11 +126,11 @@ def _write_rate_feed(rates: DataFrame, path: str) -> None:
     text = F.concat(separator, F.to_json(element, {"ignoreNullFields": "false"}))
     brackets = rates.sparkSession.sql("VALUES (0, 0L, '['), (2, 0L, ']')")
     lines = rates.select(F.lit(1).alias("part"), "src_pos", text.alias("text")).union(brackets)
-    lines.repartition(1).sortWithinPartitions("part", "src_pos").select("text").write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("part", "src_pos").select("text").write.text(path)
 
 
 def write_feeds(feeds: RawFeeds, files: FeedFiles) -> None:
-    """Write raw tables as feed files that ``read_feeds`` reads back without loss."""
+    """Write raw tables as feed files that ``read_feeds`` reads back without loss. Existing feeds are an error."""
     writers = [
         partial(_write_rate_feed if feed == "rates" else _write_csv_feed, rows, files.path(feed))
         for feed, rows in feeds.tables().items()

@@ -64,10 +64,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder under ``parent`` that goes away when the application ends."""
-    folder = join_path(parent, f"{label}-{uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join_path(parent, f"{label}-{uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

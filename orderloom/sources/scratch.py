@@ -1,12 +1,17 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import is_single_machine
-from orderloom.sources.files import join_path, make_temporary_folder
+from orderloom.sources.files import TemporaryFolder, join_path
+
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +38,29 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else join_path(shared_folder(spark), "orderloom", f"output-{uuid4().hex}")
 
 
+@contextmanager
+def working_space() -> Iterator[None]:
+    """Remove the working folders made inside the block when it ends. Its results must be stored elsewhere by then."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the enclosing ``working_space`` ends, or else until the application does."""
+    folder = TemporaryFolder(spark, join_path(shared_folder(spark), "orderloom"), label)
+    if (cleanups := _cleanups.get()) is not None:
+        cleanups.callback(folder.remove)
+    return folder.path
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a temporary Parquet table and return it, read in ``spark`` if given.
+    """Compute ``rows`` once into a working Parquet table and return it, read in ``spark`` if given.
 
     This cuts the lineage and survives the loss of any executor. Later steps read only the columns they need,
     and Spark plans their joins from the table's true size.
     """
     spark = spark or rows.sparkSession
-    folder = make_temporary_folder(spark, join_path(shared_folder(spark), "orderloom"), label)
-    path = join_path(folder, "rows")
+    path = join_path(working_folder(spark, label), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

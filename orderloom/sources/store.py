@@ -65,6 +65,8 @@ class _Snapshot:
 
     def read(self, name: str, partitions: Collection[date] | None = None) -> DataFrame:
         """A table, or only some of its partitions. Later writes do not change the returned rows."""
+        if name not in self:
+            raise KeyError(f"Nothing has been committed to the table {name} under {self.root}")
         table, base = self._tables[name], join_path(self.root, name)
         folders = table.folders if partitions is None else table.folders_of(partitions)
         reader = self.spark.read.schema(f"{table.schema}, commit string").option("basePath", base)

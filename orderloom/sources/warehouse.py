@@ -1,5 +1,7 @@
 """The output folder of the batch jobs: plain Parquet and CSV tables at ``<root>/<layer>/<name>``."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,10 @@ class Warehouse:
     def path(self, *names: str) -> str:
         return join_path(self.root, *names)
 
+    def new_version(self, layer: str, name: str) -> str:
+        """An unused path for one more version of something that is never replaced. Names sort by time."""
+        return self.path(layer, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
     def write(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

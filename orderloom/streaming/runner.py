@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.session import is_single_machine, session_defaults
 from orderloom.sources.files import join_path
+from orderloom.sources.scratch import working_space
 from orderloom.sources.store import TableStore, Transaction
 
 _STATE_SETTINGS = {
@@ -46,7 +47,7 @@ def start_into_store(
             # Spark saves the state of a batch only if all of it is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(batch_id) as tables:
+        with working_space(), store.transaction(batch_id) as tables:
             apply(tables, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)

@@ -4,10 +4,13 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from orderloom.session import run_together
 from orderloom.sources import landed, queries
 from orderloom.sources.feeds import FeedError, FeedFiles, read_csv_feed, read_feeds, read_rate_feed, write_feeds
-from orderloom.sources.scratch import materialize, shared_folder
+from orderloom.sources.files import exists
+from orderloom.sources.scratch import materialize, shared_folder, working_space
 from orderloom.sources.warehouse import Warehouse
 from tests.support import bag, frame, raw_feeds, rows
 
@@ -121,6 +124,22 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert stored.count() == 3
 
 
+def test_a_working_space_removes_only_the_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3), "outside")
+    with working_space():
+        inside = run_together(spark, lambda: materialize(spark.range(3), "inside"))[0].inputFiles()
+        assert all(exists(spark, path) for path in inside)
+    assert inside and not any(exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
+def test_existing_feed_files_are_never_overwritten(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(HEADER)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_feeds(raw_feeds(spark), FeedFiles(tmp_path))
+    assert (tmp_path / "orders.csv").read_text() == HEADER
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
