@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.faults import flag_and_join_products
 from orderloom.cleaning.rates import convert_to_usd
 from orderloom.functions.dates import parse_order_time
-from orderloom.functions.text import lower_trimmed, padded_id, trimmed
+from orderloom.functions.text import lower_trimmed, standard_id
 from orderloom.operators.columns import with_column_once
 
 # What the change feed identifies a line by.
@@ -27,8 +27,7 @@ PRICED_LINE_COLUMNS = (
 
 def standardize_text(raw_orders: DataFrame) -> DataFrame:
     """Give ``order_id`` and ``status`` their standard spelling."""
-    rows = raw_orders.withColumns({"order_id": trimmed("order_id"), "status": lower_trimmed("status")})
-    return rows.withColumn("order_id", padded_id("order_id"))
+    return raw_orders.withColumns({"order_id": standard_id("order_id"), "status": lower_trimmed("status")})
 
 
 def standardize_rows(raw_orders: DataFrame) -> DataFrame:
@@ -52,6 +51,16 @@ def undated_rows(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(parse_order_time("order_date").isNull())
 
 
+def rows_per_day(raw_orders: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``order_date``, copies included. Undated rows are left out.
+
+    Rows are counted by their raw time first, so that each distinct text is parsed only once.
+    """
+    times = raw_orders.groupBy("order_date").count()
+    days = with_column_once(times, "order_date", parse_order_time("order_date").cast("date")).dropna()
+    return days.groupBy("order_date").agg(F.sum("count").alias("row_count"))
+
+
 def normalize_order_lines(raw_orders: DataFrame) -> DataFrame:
     """The distinct dated lines. Copies are found after respelling, so ``A-7`` is a copy of ``A-007``."""
     lines = dated_rows(raw_orders).select(*LINE_COLUMNS).drop("order_date").distinct()

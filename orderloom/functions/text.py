@@ -16,12 +16,15 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.when(text != "", text)
 
 
+def _is_tidy(text: Column) -> Column:
+    """A cheap test that most text passes: it starts and ends in visible ASCII, so the slow trim can be skipped."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """Raw text without white space at either end. Empty text is null; white space alone is ''."""
     text = as_column(text)
-    # Trimming by a character set is slow, and text that starts and ends in visible ASCII does not need it.
-    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_tidy, text).when(text != "", F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_is_tidy(text), text).when(text != "", F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def upper_trimmed(text: ColumnOrName) -> Column:
@@ -34,18 +37,17 @@ def lower_trimmed(text: ColumnOrName) -> Column:
     return F.lower(trimmed(text))
 
 
-def padded_id(text: ColumnOrName, prefix: str = "A-", width: int = 3) -> Column:
-    """Respell ``prefix`` plus digits with at least ``width`` digits; other ids pass through.
+def standard_id(text: ColumnOrName, prefix: str = "A-", width: int = 3) -> Column:
+    """A trimmed id in which a number after ``prefix`` has just enough leading zeros to fill ``width`` digits.
 
-    The number stays text, so it may be longer than any integer type.
+    Ids of any other shape are only trimmed. The number stays text, so it may be longer than any integer type.
     """
     text = as_column(text)
-    number = F.substr(text, F.lit(len(prefix) + 1))
-    digits = F.regexp_replace(number, "^0+", "")
-    # Most ids are already in shape, and the cheap tests keep them away from the pattern match.
-    out_of_shape = text.startswith(prefix) & (text.startswith(prefix + "0") | (F.length(text) < len(prefix) + width))
-    padded = F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0"))
-    return F.when(out_of_shape & number.rlike(r"^[0-9]+\z"), padded).otherwise(text)
+    is_standard = _is_tidy(text) & ~text.startswith(f"{prefix}0") & (F.length(text) >= len(prefix) + width)
+    start = rf"^(?<prefix>\Q{prefix}\E)(?=[0-9]+\z)"
+    widened = F.regexp_replace(trimmed(text), start, "${prefix}" + "0" * width)
+    respelled = F.regexp_replace(widened, rf"{start}0*(?=[0-9]{{{width}}})", "${prefix}")
+    return F.when(is_standard, text).otherwise(respelled)
 
 
 def parse_id(text: ColumnOrName) -> Column:

@@ -83,7 +83,7 @@ def detect_unusual_orders(fact: DataFrame, min_score: float = 4.5) -> DataFrame:
     orders = materialize(orders, "orders")
     day = ["customer_id", "date_key"]
     days = _compare_with_usual(orders.groupBy(*day).agg(F.count("*").alias(_DAY_MEASURE)), [_DAY_MEASURE])
-    bursts = days.where(F.col(_DAY_MEASURE)["score"] >= min_score)
+    bursts = materialize(days.where(F.col(_DAY_MEASURE)["score"] >= min_score), "bursts")
     compared = lookup(_compare_with_usual(orders, _ORDER_MEASURES), bursts, day)
     worst = compared.withColumn("worst", F.greatest(*_ORDER_MEASURES, _DAY_MEASURE))
     return worst.where(F.col("worst.score") >= min_score).select(

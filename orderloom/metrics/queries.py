@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.metrics import standard
 from orderloom.metrics.standard import DEFAULT_CATEGORY_GROUP, DEFAULT_TOP_K
+from orderloom.model.star import LINE_ORDER, with_line_ids
 from orderloom.model.views import ModelViews
 from orderloom.sources.tables import read_table
 
@@ -45,4 +46,5 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faulty_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty or cancelled order lines with their reason."""
-    return standard.faulty_transactions(ModelViews.open(spark, data_dir).fact_order_line)
+    lines = ModelViews.open(spark, data_dir).priced_lines.select(*LINE_ORDER, "is_faulty", "fault_reason")
+    return standard.faulty_transactions(with_line_ids(lines))

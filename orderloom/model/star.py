@@ -96,6 +96,11 @@ def unnumbered_fact(orders: DataFrame) -> DataFrame:
     return with_model_names(orders).select(*_FACT_COLUMNS)
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Number all lines of the fact table from 1 without gaps in ``LINE_ORDER``, nulls last."""
+    return number_rows(lines, [F.asc_nulls_last(name) for name in LINE_ORDER], "order_line_id")
+
+
 def fact_order_line(orders: DataFrame) -> DataFrame:
-    """Every clean order line, numbered from 1 without gaps in ``LINE_ORDER``, nulls last."""
-    return number_rows(unnumbered_fact(orders), [F.asc_nulls_last(name) for name in LINE_ORDER], "order_line_id")
+    """Every clean order line, faulty and cancelled ones included, with its id."""
+    return with_line_ids(unnumbered_fact(orders))

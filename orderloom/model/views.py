@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.cleaning.catalog import clean_categories, clean_products
 from orderloom.cleaning.customers import clean_customers
 from orderloom.cleaning.faults import flag_faults
-from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines
+from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines, rows_per_day
 from orderloom.cleaning.rates import clean_rates
 from orderloom.model import history, star
 from orderloom.sources.scratch import materialize
@@ -52,7 +52,7 @@ class ModelViews:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(dated_rows(self.feeds.orders))
+        return star.dim_date(rows_per_day(self.feeds.orders))
 
     @cached_property
     def flagged_rows(self) -> DataFrame:

@@ -10,6 +10,7 @@ from orderloom.functions.dates import month_start
 from orderloom.functions.money import total_usd
 from orderloom.metrics.standard import raw_row_counts
 from orderloom.operators.joins import lookup
+from orderloom.sources.scratch import materialize
 
 # A share of rejected rows above this raises an alert.
 DEFAULT_ALERT_SHARE = 0.1
@@ -86,6 +87,7 @@ def repeated_product_keys(raw_orders: DataFrame, raw_products: DataFrame, produc
         .agg(F.count("*").alias("clean_rows"), F.count_distinct(F.struct("price", "currency")).alias("price_count"))
         .where("clean_rows > 1")
     )
+    repeated = materialize(repeated, "repeated-products")
     lines = dated_rows(lookup(raw_orders, repeated.select("prod_id"), "prod_id", "left_semi")).distinct()
     counted = (
         repeated.join(raw_products.groupBy("prod_id").agg(F.count("*").alias("raw_rows")), "prod_id")

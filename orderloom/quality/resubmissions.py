@@ -26,7 +26,26 @@ _ORDER = ("cust_id", "order_id")
 _CONTENT = ("cust_id", "kind", "fingerprint")
 
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
+def _fingerprints(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fingerprints of some ``orders``. Hashes are combined by XOR, so that a line can be taken out again."""
+    size, whole = F.col("line_count"), F.col("all_lines")
+
+    def marked(source: DataFrame, kind: int, fingerprint: Column) -> DataFrame:
+        return source.select(*_ORDER, "order_ts", size, F.lit(kind).alias("kind"), fingerprint.alias("fingerprint"))
+
+    comparable = orders.where(size >= _LEAST_SHARED_LINES)
+    shortened = lookup(lines, orders.where(size > _LEAST_SHARED_LINES), _ORDER, "inner")
+    return union_all(
+        [
+            marked(orders, _SAME_LINES, whole),
+            marked(comparable, _SAME_PRODUCTS, F.col("all_products")),
+            marked(comparable, _ONE_LINE_DIFFERS, whole),
+            marked(shortened, _ONE_LINE_DIFFERS, whole.bitwiseXOR(F.col("line_hash"))),
+        ]
+    )
+
+
+def _hashed_orders_and_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = rows.dropna(subset=[*_ORDER, "prod_id"]).groupBy(*_ORDER, "prod_id")
     line_hash = F.xxhash64("prod_id", F.min("quantity"), F.max("quantity"))
     lines = materialize(lines.agg(F.min("order_ts").alias("line_ts"), line_hash.alias("line_hash")), "lines")
@@ -36,20 +55,7 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
         F.bit_xor("line_hash").alias("all_lines"),
         F.bit_xor(F.xxhash64("prod_id")).alias("all_products"),
     )
-    size, whole = F.col("line_count"), F.col("all_lines")
-
-    def marked(source: DataFrame, kind: int, fingerprint: Column) -> DataFrame:
-        return source.select(*_ORDER, "order_ts", size, F.lit(kind).alias("kind"), fingerprint.alias("fingerprint"))
-
-    comparable = orders.where(size >= _LEAST_SHARED_LINES)
-    shortened = lookup(lines, orders.where(size > _LEAST_SHARED_LINES), _ORDER, "inner")
-    fingerprints = [
-        marked(orders, _SAME_LINES, whole),
-        marked(comparable, _SAME_PRODUCTS, F.col("all_products")),
-        marked(comparable, _ONE_LINE_DIFFERS, whole),
-        marked(shortened, _ONE_LINE_DIFFERS, whole.bitwiseXOR(F.col("line_hash"))),
-    ]
-    return materialize(union_all(fingerprints), "fingerprints")
+    return materialize(orders, "orders"), lines
 
 
 def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, max_chance: float = 0.001) -> DataFrame:
@@ -60,11 +66,12 @@ def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, max_chan
     of such a repeat by habit, given how often the customer orders that content at all. Above ``max_chance`` it is
     routine and is not listed.
     """
-    fingerprints = _fingerprints(rows)
-    span = fingerprints.agg(seconds_between(F.min("order_ts"), F.max("order_ts")).cast("double") / 60).first()[0]
+    orders, lines = _hashed_orders_and_lines(rows)
+    fingerprints = materialize(_fingerprints(orders, lines), "fingerprints")
+    span = orders.agg(seconds_between(F.min("order_ts"), F.max("order_ts")).cast("double") / 60).first()[0]
     chance = 1 - F.exp(-(F.col("count") - 1) * within_minutes / max(span or 0, _SHORTEST_HISTORY_MINUTES))
     contents = fingerprints.groupBy(*_CONTENT).count().withColumn("chance", chance)
-    rare_repeats = contents.where((F.col("count") > 1) & (F.col("chance") <= max_chance))
+    rare_repeats = materialize(contents.where((F.col("count") > 1) & (F.col("chance") <= max_chance)), "repeats")
 
     repeated = lookup(fingerprints, rare_repeats, _CONTENT, "inner")
     order = ["order_ts", "order_id"]

@@ -7,12 +7,12 @@ from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on any of these; they only make the jobs faster.
+# No result depends on any of these.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -28,10 +28,12 @@ _settings_lock = RLock()
 
 def build_session(app_name: str = "orderloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` beat the submitted ones, which beat the recommended ones."""
-    conf = SparkConf()
+    chosen = list((settings or {}).items())
+    # The submitted settings can be seen only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 

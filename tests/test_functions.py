@@ -25,8 +25,8 @@ def test_only_prefixed_numbers_are_padded(spark):
     huge = "9" * 30
     respelled = {"A-7": "A-007", "A-0007": "A-007", "A-0": "A-000", "A-01234": "A-1234", f"A-0{huge}": f"A-{huge}"}
     untouched = ["A-1234", "A-100", "B-7", "a-7", "A-", "A-7x", "A-0x", "A--7", "A-\N{ARABIC-INDIC DIGIT SEVEN}", None]
-    assert_maps(spark, text.padded_id, respelled | {order_id: order_id for order_id in untouched})
-    assert_maps(spark, lambda value: text.padded_id(value, "WEB/", 5), {"WEB/07": "WEB/00007", "A-7": "A-7"})
+    assert_maps(spark, text.standard_id, respelled | {order_id: order_id for order_id in untouched})
+    assert_maps(spark, lambda value: text.standard_id(value, "WEB/", 5), {" WEB/07": "WEB/00007", "A-7 ": "A-7"})
 
 
 def test_ids_and_decimals_are_read_strictly(spark):
