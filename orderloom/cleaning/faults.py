@@ -1,5 +1,7 @@
 """The rules that make an order line faulty, and the populations of lines that the metrics count."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def fault_rules(known_customer: Column, known_product: Column) -> dict[str, Colu
     }
 
 
-def flag_and_join_products(lines: DataFrame, customers: DataFrame, listings: DataFrame) -> DataFrame:
+def flag_and_join_products(
+    lines: DataFrame, customers: DataFrame, listings: DataFrame, sale_statuses: Sequence[str] = SALE_STATUSES
+) -> DataFrame:
     """Flag the lines and, with the same join, attach all other columns of the product ``listings``.
 
     A line comes out once per listing of its product, or once with nulls if there is none.
@@ -40,7 +44,7 @@ def flag_and_join_products(lines: DataFrame, customers: DataFrame, listings: Dat
     flagged = joined.withColumns(fault_rules(F.col("_customer").isNotNull(), F.col("_product").isNotNull()))
 
     is_faulty = F.expr(" OR ".join(FAULT_REASONS))
-    has_sale_status = F.coalesce(F.col("status").isin(*SALE_STATUSES), F.lit(False))
+    has_sale_status = F.coalesce(F.col("status").isin(*sale_statuses), F.lit(False))
     verdict = {
         "is_faulty": is_faulty,
         "fault_reason": F.coalesce(*broken_rule_reasons()),
@@ -49,12 +53,14 @@ def flag_and_join_products(lines: DataFrame, customers: DataFrame, listings: Dat
     return flagged.drop("_customer", "_product").withColumns(verdict)
 
 
-def flag_faults(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def flag_faults(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, sale_statuses: Sequence[str] = SALE_STATUSES
+) -> DataFrame:
     """Add the four rule flags, ``is_faulty``, ``fault_reason`` and ``is_valid_sale``. No line is lost or repeated.
 
     Only the ids of ``customers`` and ``products`` are read, so either may be raw or clean.
     """
-    return flag_and_join_products(lines, customers, products.select("prod_id").distinct())
+    return flag_and_join_products(lines, customers, products.select("prod_id").distinct(), sale_statuses)
 
 
 def broken_rule_reasons() -> list[Column]:

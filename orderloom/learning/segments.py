@@ -25,13 +25,17 @@ def standardize_buyers(buyers: DataFrame) -> DataFrame:
 
 
 def find_centres(standardized: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
-    """The centre of each ``segment``, from the tightest of several k-means runs. Numbers rise with monetary value."""
+    """The centre of each ``segment``, from the tightest of several k-means runs. Numbers rise with monetary value.
+
+    If there are no more different buyers than segments, each is a centre.
+    """
     points = standardized.select(feature_vector([F.col(name) for name in FEATURES]).alias("features"))
-    centres = []
-    if not points.isEmpty():
+    centres = [row.features.toArray() for row in points.distinct().take(segments + 1)]
+    if len(centres) > segments:
         fits = [partial(KMeans(k=segments, seed=seed, maxIter=25, tol=5e-3).fit, points) for seed in range(attempts)]
         best = min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-        centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+        centres = best.clusterCenters()
+    centres = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
     coordinates = [F.col("centre")[index].alias(name) for index, name in enumerate(FEATURES)]
     numbered = points.sparkSession.range(1, numPartitions=1).select(listed)

@@ -27,7 +27,8 @@ _LEAST_VARIANCE = 0.25
 def _comparison(measure: str, population: Row) -> Column:
     """How far a row's ``measure`` lies above the mean predicted from the customer's other rows."""
     value, sums = F.log(measure), F.col(f"{measure}_sums")
-    others, total, squares = sums["n"] - 1, sums["total"] - value, sums["squares"] - value**2
+    others = F.greatest(sums["n"] - 1, F.lit(0))
+    total, squares = sums["total"] - value, sums["squares"] - value**2
     within = max(population.within or 0, _LEAST_VARIANCE)
     borrowed = within / max(population.between or 0, _LEAST_VARIANCE)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import parse_id
 from orderloom.session import run_together
-from orderloom.sources.files import exists, join_path, mean_file_size
+from orderloom.sources.files import exists, join_path
 from orderloom.sources.landed import parse_rate_files, unreadable_rate_files
 from orderloom.sources.tables import RAW_SCHEMAS, RawFeeds, schema_text
 
@@ -45,8 +45,8 @@ class FeedFiles:
     """Where the feed files lie. A CSV feed is one file or a folder of files with the same header.
 
     ``names`` replaces default file names, by feed. ``multi_line`` says whether quoted values may hold line
-    breaks, in which case a file cannot be split between tasks. By default small files are read whole, and large
-    ones are split at line ends.
+    breaks, in which case a file cannot be split between tasks. By default a feed of small files is read file by
+    file, and a feed with a large one is split at line ends.
     """
 
     folder: str
@@ -64,6 +64,10 @@ def _existing_path(spark: SparkSession, files: FeedFiles, feed: str) -> str:
     return path
 
 
+def _largest_file_size(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+
+
 def _checked_id(header: str) -> Column:
     text = F.col(header)
     failure = F.raise_error(F.concat(F.lit(f"Unreadable {header}: "), text))
@@ -85,7 +89,7 @@ def read_csv_feed(spark: SparkSession, files: FeedFiles, feed: str) -> DataFrame
 
     multi_line = files.multi_line
     if multi_line is None:
-        multi_line = mean_file_size(spark, path) <= _LARGEST_UNSPLIT_FILE
+        multi_line = _largest_file_size(spark, path) <= _LARGEST_UNSPLIT_FILE
     doubles = {headers[name] for name in types if types[name] == "double"}
     schema = schema_text({header: "double" if header in doubles else "string" for header in found})
     reader = spark.read.schema(schema).options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False)

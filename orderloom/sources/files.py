@@ -29,13 +29,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The size in bytes of a file, or the mean size of the files under a folder."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

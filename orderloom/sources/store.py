@@ -123,9 +123,14 @@ class Transaction(_Snapshot):
         of the change, except for an occasional compaction. A table is upserted at most once per transaction.
         """
         self.append(name, rows)
-        self._tables[name] = table = replace(self._tables[name], keys=list(keys))
-        if len(table.folders) >= COMPACT_AT_FOLDERS:
-            self._tables[name] = replace(table, folders=self._write(name, self.read(name), None))
+        self._tables[name] = replace(self._tables[name], keys=list(keys))
+        if len(self._tables[name].folders) >= COMPACT_AT_FOLDERS:
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small writes have scattered into one folder, or one per partition."""
+        table = self._tables[name]
+        self._tables[name] = replace(table, folders=self._write(name, self.read(name), table.partition_by))
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"commit={self.version:010d}-{uuid4().hex[:8]}"

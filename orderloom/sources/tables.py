@@ -87,11 +87,13 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> RawFeeds:
     return RawFeeds(**{feed: read_table(spark, data_dir, f"raw_{feed}") for feed in RawFeeds.names()})
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Follow the Parquet files under ``path`` as a stream. A backlog is taken ``batch_bytes`` at a time."""
+def stream_files(spark: SparkSession, folder: str, name: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
+    """Follow the Parquet file or folder ``name``, which may appear later. A backlog comes ``batch_bytes`` at a time."""
     batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default the source skips files a week older than the newest one, which would lose files that are copied late.
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # A plain path must be an existing folder, so the name is given as a pattern.
+    return reader.parquet(join_path(folder, "{" + name + "}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
@@ -99,5 +101,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     table = f"{name}.parquet"
     if not exists(spark, join_path(data_dir, table)):
         raise FileNotFoundError(join_path(data_dir, table))
-    # The file source takes only folders and patterns, and this pattern fits a single file as well.
-    return stream_files(spark, join_path(data_dir, "{" + table + "}"), schema_text(RAW_SCHEMAS[name]), batch_bytes)
+    return stream_files(spark, data_dir, table, schema_text(RAW_SCHEMAS[name]), batch_bytes)

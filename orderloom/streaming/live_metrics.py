@@ -54,7 +54,7 @@ def count_active_users(store: TableStore, every: str | None = None) -> Streaming
         increments = newcomers.groupBy(*keys).agg(F.count("*").alias("daily_active_users"))
         add_to_totals(tables, ACTIVE_USERS, keys, increments)
 
-    recorded = stream_files(store.spark, join_path(store.root, ACTIVITY), _ACTIVITY_SCHEMA)
+    recorded = stream_files(store.spark, store.root, ACTIVITY, _ACTIVITY_SCHEMA)
     return start_into_store(first_seen(recorded), store, count, every)
 
 

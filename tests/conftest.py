@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Test tables are too small to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any conversion through the session's zone shows up as a wrong result.
@@ -64,6 +66,17 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def lone_buyer_dir(tmp_path_factory):
+    """Tables with a single order of 23 products that have no price."""
+    return write_tables(
+        tmp_path_factory.mktemp("lone-buyer"),
+        raw_orders=[("A-1", 1, "1/1/2024 9:00", product, 1.0, "paid") for product in range(23)],
+        raw_customers=[(1, *[None] * 6)],
+        raw_products=[(product, *[None] * 4) for product in range(23)],
+    )
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

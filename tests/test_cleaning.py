@@ -16,10 +16,10 @@ CUSTOMERS = [(1, "1/1/2023", "xa", "north", "kiosk", "00501", "y")]
 PRODUCTS = [(10, 1, "fudge", 2.0, "Yen")]
 
 
-def flagged(spark, orders):
+def flagged(spark, orders, **options):
     products = [*PRODUCTS * 2, (None, 1, "no id", 1.0, "USD")]
     feeds = raw_feeds(spark, orders=orders, customers=CUSTOMERS * 2, products=products)
-    return flag_faults(normalize_order_lines(feeds.orders), feeds.customers, feeds.products)
+    return flag_faults(normalize_order_lines(feeds.orders), feeds.customers, feeds.products, **options)
 
 
 def test_each_customer_attribute_takes_its_own_latest_value(spark):
@@ -105,6 +105,11 @@ def test_activity_revenue_and_exceptions_are_different_populations(spark):
     assert lines.where("is_valid_sale IS NULL").isEmpty()
 
 
+def test_the_statuses_that_count_as_sales_can_be_chosen(spark):
+    orders = [("A-1", 1, NOON, 10, 1.0, status) for status in ("paid", "shipped")]
+    assert rows(valid_sales(flagged(spark, orders, sale_statuses=["shipped"])), "status") == [("shipped",)]
+
+
 def test_lines_are_priced_at_the_rate_in_force_on_their_day(spark):
     quotes = [(0, "2023-03-02", "YEN", 0.5), (1, "2023-03-06", "YEN", None), (2, "2023-03-08", "YEN", 0.25)]
     revenues = {"3/1/2023": None, "3/2/2023": 3.0, "3/5/2023": 3.0, "3/7/2023": None, "3/8/2023": 1.5, "1/1/2030": 1.5}

@@ -165,6 +165,12 @@ def test_a_buyer_who_owns_almost_everything_gets_all_that_is_left(spark, tmp_pat
     assert (lists[1], lists[2], len(lists[2**40])) == ({24, 25}, {20, 21, 22, 23}, 5)
 
 
+def test_a_lone_buyer_gets_a_segment_and_nothing_else(spark, lone_buyer_dir):
+    assert rows(queries.segment_customers(spark, lone_buyer_dir)) == [(1, 0, 0, 0, 0)]
+    assert rows(queries.recommend_products(spark, lone_buyer_dir)) == []
+    assert rows(queries.detect_unusual_orders(spark, lone_buyer_dir)) == []
+
+
 def test_product_categories_are_learned_from_names(predict):
     realistic, awkward, empty = predict(queries.predict_product_category, "medium_dir", "awkward_dir", "empty_dir")
     assert empty.empty

@@ -47,6 +47,14 @@ def test_single_partitions_are_read_alone(store):
     assert store.read("lines", [FRIDAY]).isEmpty()
 
 
+def test_compaction_keeps_the_rows_in_one_folder_per_partition(spark, store):
+    with store.transaction() as tables:
+        tables.append("lines", dated(spark, (MONDAY, 4)))
+        tables.compact("lines")
+    assert sorted(rows(store.read("lines"), "id")) == [(1,), (2,), (3,), (4,)]
+    assert len(store.live_folders()) == 2
+
+
 def test_an_existing_table_cannot_be_created_again(spark, store):
     with pytest.raises(ValueError, match="already exists"), store.transaction() as tables:
         tables.create("lines", dated(spark))
