@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning.catalog import clean_categories, clean_products
 from orderloom.cleaning.customers import clean_customers
-from orderloom.cleaning.faults import flag_faults
+from orderloom.cleaning.faults import flag_faults, flag_ignoring_copies
 from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines, rows_per_day
 from orderloom.cleaning.rates import clean_rates
 from orderloom.model import history, star
@@ -56,13 +56,15 @@ class ModelViews:
 
     @cached_property
     def flagged_rows(self) -> DataFrame:
-        """Flagged rows with their copies still in. This saves a shuffle where repeats do not matter."""
-        return self._flag(dated_rows(self.feeds.orders))
+        """Flagged rows that may still hold copies. This can save a shuffle where repeats do not matter."""
+        rows = dated_rows(self.feeds.orders)
+        return star.with_model_names(flag_ignoring_copies(rows, self.feeds.customers, self.feeds.products))
 
     @cached_property
     def flagged_lines(self) -> DataFrame:
         """Each distinct line once, flagged but not priced."""
-        return self._flag(normalize_order_lines(self.feeds.orders))
+        lines = normalize_order_lines(self.feeds.orders)
+        return star.with_model_names(flag_faults(lines, self.feeds.customers, self.feeds.products))
 
     @cached_property
     def priced_lines(self) -> DataFrame:
@@ -82,6 +84,3 @@ class ModelViews:
     def _orders(self) -> DataFrame:
         lines = normalize_order_lines(self.feeds.orders)
         return price_lines(lines, self.feeds.customers, self._products, self.dim_currency_rate)
-
-    def _flag(self, lines: DataFrame) -> DataFrame:
-        return star.with_model_names(flag_faults(lines, self.feeds.customers, self.feeds.products))

@@ -10,6 +10,12 @@ _COPIES_PER_ROW = 4
 _SPARE_COPIES = 100_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _with_private_keys(rows: DataFrame, keys: Sequence[str], side: str) -> tuple[DataFrame, list[str]]:
     """Add copies of the keys that Spark cannot trace back to the originals, and so to their partitioning."""
     copies = {f"_{side}_{key}": F.greatest(key, key) for key in keys}

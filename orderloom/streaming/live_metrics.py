@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.cleaning.faults import SALE_STATUSES, activity, flag_faults, valid_sales
+from orderloom.cleaning.faults import SALE_STATUSES, activity, flag_faults, flag_ignoring_copies, valid_sales
 from orderloom.cleaning.orders import LINE_COLUMNS, dated_rows, price_lines, standardize_rows
 from orderloom.functions.dates import hour_start
 from orderloom.functions.money import exact_sum
@@ -38,7 +38,7 @@ def record_activity(
     """
 
     def append(rows: DataFrame) -> None:
-        active = activity(flag_faults(rows, customers, products)).select("order_date", "cust_id").distinct()
+        active = activity(flag_ignoring_copies(rows, customers, products)).select("order_date", "cust_id").distinct()
         located = lookup(active, customers.select("cust_id", "region"), "cust_id")
         located.write.mode("append").parquet(join_path(store.root, ACTIVITY))
 
@@ -107,10 +107,11 @@ def watch_reject_rate(
     """
 
     def add(tables: Transaction, rows: DataFrame) -> None:
-        windows = flag_faults(rows, customers, products).groupBy(F.window("delivered_at", "24 hours", "6 hours"))
-        counts = windows.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("order_ts").isNull() | F.col("is_faulty")).alias("rejected_rows"),
+        flagged = flag_faults(rows.groupBy(*rows.columns).count(), customers, products)
+        is_rejected = F.col("order_ts").isNull() | F.col("is_faulty")
+        counts = flagged.groupBy(F.window("delivered_at", "24 hours", "6 hours")).agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_rejected, F.col("count")).otherwise(0)).alias("rejected_rows"),
         )
         increments = counts.select(F.col("window.start").alias("window_start"), "row_count", "rejected_rows")
         add_to_totals(tables, REJECT_COUNTS, ["window_start"], increments)

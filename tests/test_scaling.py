@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.orders import normalize_order_lines
 from orderloom.cli import named_queries
 from orderloom.metrics import queries as metrics
+from orderloom.model.views import ModelViews
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import number_rows
 from orderloom.reports import queries as reports
@@ -57,6 +58,13 @@ def test_no_lookup_table_is_broadcast_unless_spark_finds_it_small(spark, awkward
     assert_as_defined(result, "top_products_by_region", awkward_dir)
 
 
+def test_copies_are_dropped_before_lookups_that_shuffle(spark, awkward_dir, nothing_is_small):
+    lines = normalize_order_lines(read_table(spark, awkward_dir, "raw_orders"))
+    assert ModelViews.open(spark, awkward_dir).flagged_rows.count() == lines.count()
+    for name in ("daily_active_users", "orphan_keys"):
+        assert_as_defined(named_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_lines_are_parsed_once_and_shuffled_once(spark, small_dir):
     plan = final_plan(normalize_order_lines(read_table(spark, small_dir, "raw_orders")))
     assert plan.count("regexp_replace(order_date") == 1
