@@ -40,7 +40,7 @@ class CleanLayer(TableSet):
 
 
 def clean_feeds(feeds: RawFeeds) -> CleanLayer:
-    """The clean layer as lazy views of the feeds."""
+    """The clean layer as views of the feeds. Only the rates are read at once, to plan their join."""
     categories = clean_categories(feeds.categories)
     products = clean_products(feeds.products, categories)
     rates = clean_rates(feeds.rates)

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.faults import activity
 from orderloom.functions.dates import month_start
-from orderloom.metrics.standard import with_region
+from orderloom.metrics.standard import active_customer_days
 from orderloom.operators.columns import union_all
 from orderloom.session import run_together
 
@@ -21,7 +20,7 @@ _QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
 def daily_customer_sketches(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """One theta ``sketch`` of the active customers for each day and region."""
-    days = with_region(activity(fact), dim_customer).groupBy("date_key", "region")
+    days = active_customer_days(fact, dim_customer).groupBy("date_key", "region")
     return days.agg(F.theta_sketch_agg("customer_id", _SKETCH_LOG_SIZE).alias("sketch"))
 
 

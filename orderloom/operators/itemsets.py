@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.columns import spread, union_all
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, never_broadcast
 from orderloom.sources.scratch import materialize
 
 # Each basket that is held back costs one lookup per candidate pair.
@@ -26,7 +26,8 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
     block = ["basket", "low", "high"]
     lows = tiles.where(tile < last).select("basket", tile, F.explode(F.sequence(tile + 1, last)), "items")
     highs = tiles.where(tile > 0).select("basket", F.explode(F.sequence(F.lit(0), tile - 1)), tile, "items")
-    blocks = spread(lows.toDF(*block, "ones"), *block).join(spread(highs.toDF(*block, "others"), *block), block)
+    lows, highs = spread(lows.toDF(*block, "ones"), *block), spread(highs.toDF(*block, "others"), *block)
+    blocks = lows.join(never_broadcast(highs), block)
     pairs = blocks.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
     return pairs.select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
 

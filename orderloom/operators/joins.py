@@ -1,5 +1,6 @@
 """Joins from a large table with hot keys to a lookup table of unknown size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 # An as-of join copies the dated rows into time buckets. Buckets are as short as this budget of copies allows.
 _COPIES_PER_ROW = 4
 _SPARE_COPIES = 100_000
+_MOST_BROADCAST_COPIES = 500_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -16,6 +18,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join shuffle. For exploded rows, which Spark takes to be as small as they were before."""
+    return rows.hint("merge")
+
+
 def _with_private_keys(rows: DataFrame, keys: Sequence[str], side: str) -> tuple[DataFrame, list[str]]:
     """Add copies of the keys that Spark cannot trace back to the originals, and so to their partitioning."""
     copies = {f"_{side}_{key}": F.greatest(key, key) for key in keys}
@@ -49,21 +56,25 @@ def asof_join(facts: DataFrame, dated: DataFrame, by: str, facts_on: str, dated_
     on key and bucket. The facts are never sorted or grouped by key. Dense series, such as exchange rates, get
     one-day buckets and so a single hash probe per fact. Sparse ones get longer buckets, so the copies stay within a
     small multiple of the table even if a stray date lies centuries away.
+    The dated rows are measured when this is called, and their copies are broadcast only if they are few.
     """
     dated = dated.where(F.col(by).isNotNull() & F.col(dated_on).isNotNull())
-    key_days = F.approx_count_distinct(by) * (F.datediff(F.max(dated_on), F.min(dated_on)) + 1)
-    bucket_days = F.greatest(F.ceil(key_days / (_COPIES_PER_ROW * F.count("*") + _SPARE_COPIES)), F.lit(1))
-    layout = dated.agg(F.struct(F.max(dated_on).alias("last_day"), bucket_days.alias("bucket_days"))).scalar()
+    since = F.unix_date(dated_on)
+    measures = dated.agg(F.count("*"), F.approx_count_distinct(by), F.min(since), F.max(since)).first()
+    row_count, key_count, first_day, last_day = (measure or 0 for measure in measures)
+    key_days = key_count * (last_day - first_day + 1)
+    bucket_days = max(math.ceil(key_days / (_COPIES_PER_ROW * row_count + _SPARE_COPIES)), 1)
 
     def bucket(day: Column) -> Column:
         # Nothing changes after the last dated row, so later days and open ends share its bucket.
-        return F.floor(F.unix_date(F.least(day, F.col("_layout.last_day"))) / F.col("_layout.bucket_days"))
+        return F.floor(F.least(day, F.lit(last_day)) / bucket_days)
 
     ranges = dated.withColumn("_until", F.lead(dated_on).over(Window.partitionBy(by).orderBy(dated_on)))
-    buckets = F.sequence(bucket(F.col(dated_on)), bucket(F.date_sub("_until", 1)))
-    copies = ranges.withColumn("_layout", layout).withColumn("_dated_bucket", F.explode(buckets))
-    copies = copies.drop("_layout").withColumnRenamed(by, "_dated_key")
-    bucketed = facts.withColumn("_layout", layout).withColumn("_bucket", bucket(F.col(facts_on))).drop("_layout")
+    buckets = F.sequence(bucket(since), bucket(F.unix_date("_until") - 1))
+    copies = ranges.withColumn("_dated_bucket", F.explode(buckets)).withColumnRenamed(by, "_dated_key")
+    if row_count + key_days / bucket_days > _MOST_BROADCAST_COPIES:
+        copies = never_broadcast(copies)
+    bucketed = facts.withColumn("_bucket", bucket(F.unix_date(facts_on)))
 
     in_force = [
         F.col(by) == F.col("_dated_key"),

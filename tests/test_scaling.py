@@ -9,7 +9,7 @@ from orderloom.cleaning.orders import normalize_order_lines
 from orderloom.cli import named_queries
 from orderloom.metrics import queries as metrics
 from orderloom.model.views import ModelViews
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import asof_join, fits_broadcast, lookup
 from orderloom.operators.ordering import number_rows
 from orderloom.reports import queries as reports
 from orderloom.sources.tables import read_table
@@ -58,6 +58,16 @@ def test_no_lookup_table_is_broadcast_unless_spark_finds_it_small(spark, awkward
     assert_as_defined(result, "top_products_by_region", awkward_dir)
 
 
+def test_an_asof_join_does_not_broadcast_many_copies_of_a_small_table(spark):
+    day = F.date_from_unix_date(F.pmod(F.hash("id"), 2000))
+    dated = spark.range(150_000).select(F.col("id").alias("key"), day.alias("since"))
+    facts = spark.range(3).select(F.col("id").alias("key"), day.alias("day"))
+    assert fits_broadcast(dated)
+    joined = asof_join(facts, dated, "key", "day", "since")
+    assert "Broadcast" not in final_plan(joined)
+    assert [on == since for _, on, since in rows(joined)] == [True] * 3
+
+
 def test_copies_are_dropped_before_lookups_that_shuffle(spark, awkward_dir, nothing_is_small):
     lines = normalize_order_lines(read_table(spark, awkward_dir, "raw_orders"))
     assert ModelViews.open(spark, awkward_dir).flagged_rows.count() == lines.count()
