@@ -43,7 +43,6 @@ def clean_customers(raw_customers: DataFrame, *extra: Column) -> DataFrame:
 
     This is one aggregation with a fixed-size state, so it combines before the shuffle and also runs on a stream.
     """
-    customers = parse_snapshots(raw_customers).groupBy("cust_id")
-    return customers.agg(F.max("created_at").alias("created_at"), *latest_attributes(), *extra).fillna(
-        {"is_active": False}
-    )
+    snapshots = parse_snapshots(raw_customers).groupBy("cust_id")
+    customers = snapshots.agg(F.max("created_at").alias("created_at"), *latest_attributes(), *extra)
+    return customers.fillna({"is_active": False})

@@ -56,6 +56,7 @@ def asof_join(facts: DataFrame, dated: DataFrame, by: str, facts_on: str, dated_
     on key and bucket. The facts are never sorted or grouped by key. Dense series, such as exchange rates, get
     one-day buckets and so a single hash probe per fact. Sparse ones get longer buckets, so the copies stay within a
     small multiple of the table even if a stray date lies centuries away.
+
     The dated rows are measured when this is called, and their copies are broadcast only if they are few.
     """
     dated = dated.where(F.col(by).isNotNull() & F.col(dated_on).isNotNull())

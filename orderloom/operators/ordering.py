@@ -35,6 +35,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     for index, size, last_slot in ranges:
         last_number += size
         shifts[index] = last_number - last_slot
+    # As JSON, tens of thousands of shifts reach the plan as one constant instead of one expression each.
     listed = json.dumps([shifts.get(index) for index in range(max(shifts, default=0) + 1)])
     shift = F.from_json(F.lit(listed), "array<bigint>")[F.col("_range")]
     return ranged.select((F.col("_slot") + shift).alias(name), *rows.columns)
