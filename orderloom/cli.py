@@ -3,10 +3,8 @@
 import argparse
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +17,25 @@ from orderloom.sources.feeds import DEFAULT_FILE_NAMES, FeedFiles, read_csv_feed
 from orderloom.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 50
+_QUERY_PACKAGES = (
+    "baskets",
+    "cleaning",
+    "estimates",
+    "incremental",
+    "learning",
+    "metrics",
+    "model",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    packages = [found.name for found in pkgutil.iter_modules(orderloom.__path__, "orderloom.") if found.ispkg]
-    modules = [import_module(f"{package}.queries") for package in packages if find_spec(f"{package}.queries")]
+    """The queries on the order feeds, by name: the public functions of each package's ``queries`` module."""
+    modules = [import_module(f"orderloom.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: function
         for module in modules
