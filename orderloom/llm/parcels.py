@@ -26,8 +26,9 @@ _FIELDS = pa.schema(
 )
 PARCELS = from_arrow_schema(_FIELDS)
 
-# Before each packed array: its NumPy type, whether it holds differences, and the sizes of its two compressed parts.
-_HEADER = "<c?II"
+# Before each packed array: its NumPy type, its form, and the sizes of its two compressed parts.
+_HEADER = "<cBII"
+_UNSORTED, _SORTED, _MATRIX = range(3)
 _BYTE_RANKS = np.arange(8, dtype=np.uint8)[:, None]
 _FEWEST_SHARDS = 64
 
@@ -47,20 +48,29 @@ def shard_count(entries: int, per_shard: int) -> int:
     return max(math.ceil(entries / per_shard), _FEWEST_SHARDS)
 
 
+def _significant_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes each value needs, and those bytes: first all the lowest, then all the second lowest, and so on."""
+    widest = (int(values.max(initial=0)).bit_length() + 7) // 8
+    widths = np.zeros(len(values), np.uint8)
+    for rank in range(widest):
+        widths += values >= np.uint64(256**rank)
+    return widths, values.view(np.uint8).reshape(-1, 8).T[:widest][_BYTE_RANKS[:widest] < widths]
+
+
 def pack(*arrays: np.ndarray) -> bytes:
-    """Encode integer arrays without loss. Sorted ones become differences, and leading zero bytes are left out."""
+    """Compress integer arrays and byte matrices without loss. Sorted integers are stored as their differences."""
     compress, parts = zstandard.ZstdCompressor(level=1).compress, []
     for array in arrays:
-        values = array.astype("<u8")
-        if is_sorted := bool((array[1:] >= array[:-1]).all()):
-            values[1:] -= values[:-1].copy()
-        widest = (int(values.max(initial=0)).bit_length() + 7) // 8
-        widths = np.zeros(len(values), np.uint8)
-        for rank in range(widest):
-            widths += values >= np.uint64(256**rank)
-        digits = values.view(np.uint8).reshape(-1, 8).T[:widest][_BYTE_RANKS[:widest] < widths]
-        frames = compress(widths.tobytes()), compress(digits.tobytes())
-        parts += [struct.pack(_HEADER, array.dtype.char.encode(), is_sorted, *map(len, frames)), *frames]
+        if array.ndim == 2:
+            form, contents = _MATRIX, (np.array(array.shape, "<i8"), array)
+        elif (array[1:] >= array[:-1]).all():
+            steps = array.astype("<u8")
+            steps[1:] -= array[:-1].astype("<u8")
+            form, contents = _SORTED, _significant_bytes(steps)
+        else:
+            form, contents = _UNSORTED, _significant_bytes(array.astype("<u8"))
+        frames = [compress(content.tobytes()) for content in contents]
+        parts += [struct.pack(_HEADER, array.dtype.char.encode(), form, *map(len, frames)), *frames]
     return b"".join(parts)
 
 
@@ -68,14 +78,17 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     """The arrays that ``pack`` was given."""
     decompress, arrays, end = zstandard.ZstdDecompressor().decompress, [], 0
     while end < len(payload):
-        data_type, is_sorted, widths_size, digits_size = struct.unpack_from(_HEADER, payload, end)
+        data_type, form, layout_size, digits_size = struct.unpack_from(_HEADER, payload, end)
         start = end + struct.calcsize(_HEADER)
-        middle, end = start + widths_size, start + widths_size + digits_size
-        widths = np.frombuffer(decompress(payload[start:middle]), np.uint8)
+        middle, end = start + layout_size, start + layout_size + digits_size
+        layout = np.frombuffer(decompress(payload[start:middle]), np.uint8)
         digits = np.frombuffer(decompress(payload[middle:end]), np.uint8)
-        values, widest = np.zeros(len(widths), "<u8"), widths.max(initial=0)
-        values.view(np.uint8).reshape(-1, 8).T[:widest][_BYTE_RANKS[:widest] < widths] = digits
-        arrays.append((values.cumsum() if is_sorted else values).astype(data_type.decode()))
+        if form == _MATRIX:
+            arrays.append(digits.reshape(layout.view("<i8")))
+            continue
+        values, widest = np.zeros(len(layout), "<u8"), layout.max(initial=0)
+        values.view(np.uint8).reshape(-1, 8).T[:widest][_BYTE_RANKS[:widest] < layout] = digits
+        arrays.append((values.cumsum() if form == _SORTED else values).astype(data_type.decode()))
     return arrays
 
 
