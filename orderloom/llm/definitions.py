@@ -1,11 +1,9 @@
 """Plain SQL definitions of the corpus queries, in DuckDB's dialect, for checking them against another engine.
 
-They state the leading columns of a result in the most direct way, with no regard for scale. Columns that depend on a
-compressor, a sampler or mined rules are left out.
+They state a result in the most direct way, with no regard for scale. The other queries are checked by brute force.
 """
 
 _FOLDED = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _NUMBERED = "SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text FROM documents"
 
 EXACT_DUPLICATES = r"""

@@ -7,7 +7,11 @@ from orderloom.llm.compression_quality import judge_quality
 from orderloom.llm.corpus import read_corpus_table, whole_text
 from orderloom.llm.curriculum import Curriculum, tiered_schedules
 from orderloom.llm.exact_dedup import DigestIndex
+from orderloom.llm.jaccard_join import group_near_duplicates
 from orderloom.llm.line_dedup import drop_common_lines
+from orderloom.llm.pitman_yor import PitmanYorModel
+from orderloom.llm.sentence_pieces import PieceCodec
+from orderloom.llm.substring_dedup import remove_repeated_passages
 from orderloom.llm.url_rules import judge_urls, mine_block_rules
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import working_folder
@@ -46,6 +50,35 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a Pitman-Yor model that is learned from about nine tenths of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    scored = PitmanYorModel().score(read_corpus_table(spark, data_dir), ~held_out)
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scored.select("doc_id", held_out.alias("held_out"), *measures)
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's four best segmentations into SentencePiece ids, and whether the best decodes to its text."""
+    return PieceCodec(model_file).encode(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one holds."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by ``SITE_RULES``, or else by rules mined from the pages labelled poor or toxic."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
