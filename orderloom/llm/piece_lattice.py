@@ -12,6 +12,8 @@ from orderloom.llm.arrays import offsets_of, runs, stable_order
 
 # The loss of a word that can be cut in one way only.
 NO_ALTERNATIVE = 2**62
+# Words are solved in portions whose arrays fit a processor's cache.
+_PORTION_BYTES = 2**15
 
 
 class PieceTrie(NamedTuple):
@@ -52,6 +54,57 @@ class PieceTrie(NamedTuple):
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+class _Solution(NamedTuple):
+    """The edges by their end, how many end after each byte, and each word's best ids and second least loss."""
+
+    losses: np.ndarray
+    lengths: np.ndarray
+    pieces: np.ndarray
+    n_edges: np.ndarray
+    best_ids: np.ndarray
+    n_best_ids: np.ndarray
+    next_loss: np.ndarray
+
+
+def _losses(sources: np.ndarray, ends: np.ndarray, scores: np.ndarray, depths: np.ndarray, size: int) -> np.ndarray:
+    """Viterbi's forward pass, over all edges that end equally far into their part at once. Parts begin at source 0."""
+    best = np.full(size, -NO_ALTERNATIVE)
+    best[0] = 0
+    order = stable_order(depths)
+    for edges in np.split(order, runs(depths[order])[0][1:]):
+        np.maximum.at(best, ends[edges], best[sources[edges]] + scores[edges])
+    return best[ends] - best[sources] - scores
+
+
+def _solve(trie: PieceTrie, data: np.ndarray, bounds: np.ndarray) -> _Solution:
+    starts, ends, pieces = trie.edges(data, bounds)
+    order, size = stable_order(ends), len(data) + 1
+    starts, ends, pieces = starts[order], ends[order], pieces[order].astype(np.int32)
+    n_edges = np.bincount(ends, minlength=size)
+
+    # Every path passes the positions that no edge spans, so the parts between them are solved side by side.
+    is_joint = (np.bincount(starts + 1, minlength=size) - n_edges).cumsum() == 0
+    joints = np.flatnonzero(is_joint)
+    depths = np.arange(1, size) - np.repeat(joints[:-1], np.diff(joints))
+    sources = np.where(is_joint[starts], 0, starts)
+    losses = _losses(sources, ends, trie.scores[pieces], depths[ends - 1], size)
+
+    best_into, is_on_path, lossless = np.zeros(size, np.int64), np.zeros(size, bool), np.flatnonzero(losses == 0)
+    np.maximum.at(best_into, ends[lossless], lossless)
+    positions = joints[1:]
+    while len(positions):
+        is_on_path[positions] = True
+        positions = sources[best_into[positions]]
+        positions = positions[positions > 0]
+    path = best_into[is_on_path]
+
+    detours = np.where(is_on_path[ends], losses, NO_ALTERNATIVE)
+    detours[path] = NO_ALTERNATIVE
+    next_loss = np.minimum.reduceat(detours, n_edges.cumsum()[bounds[:-1]])
+    lengths, n_best_ids = (ends - starts).astype(np.int16), np.diff(is_on_path.cumsum()[bounds])
+    return _Solution(losses, lengths, pieces, n_edges[1:].astype(np.int16), pieces[path], n_best_ids, next_loss)
+
+
 class Lattice:
     """The pieces of many words, where word i is ``data[bounds[i]:bounds[i + 1]]``.
 
@@ -63,37 +116,20 @@ class Lattice:
     """
 
     def __init__(self, trie: PieceTrie, data: np.ndarray, bounds: np.ndarray):
-        starts, ends, pieces = trie.edges(data, bounds)
-        order = stable_order(ends)
-        self._starts, ends, self._pieces, self._bounds = starts[order], ends[order], pieces[order], bounds
-        self._edges_into = offsets_of(np.bincount(ends, minlength=len(data) + 1))
-
-        # Every path passes the positions that no edge spans, so the parts between them are solved side by side.
-        spanning = np.bincount(self._starts + 1, minlength=len(data) + 1).cumsum() - self._edges_into[1:]
-        joints = np.flatnonzero(spanning == 0)
-        depths = np.arange(1, len(data) + 1) - np.repeat(joints[:-1], np.diff(joints))
-        sources = np.where(spanning[self._starts] == 0, 0, self._starts)
-        self._losses = _losses(sources, ends, trie.scores[self._pieces], depths[ends - 1], len(data) + 1)
-
-        best_into, is_on_path = np.zeros(len(data) + 1, np.int64), np.zeros(len(data) + 1, bool)
-        np.maximum.at(best_into, ends[self._losses == 0], np.flatnonzero(self._losses == 0))
-        positions = joints[1:]
-        while len(positions):
-            is_on_path[positions] = True
-            positions = sources[best_into[positions]]
-            positions = positions[positions > 0]
-        self.best_ids = self._pieces[best_into[is_on_path]].astype(np.int32)
-        self.best_bounds = is_on_path.cumsum()[bounds]
-
-        detours = np.where(is_on_path[ends], self._losses, NO_ALTERNATIVE)
-        detours[best_into[is_on_path]] = NO_ALTERNATIVE
-        self.next_loss = np.minimum.reduceat(detours, self._edges_into[bounds[:-1] + 1])
-        self._listed_edges = {}
+        cuts = [0, *runs(bounds[:-1] // _PORTION_BYTES)[0][1:], len(bounds) - 1]
+        portions = [
+            _solve(trie, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+            for first, last in itertools.pairwise(cuts)
+        ]
+        self._solved = _Solution(*map(np.concatenate, zip(*portions, strict=True)))
+        self._bounds, self._edges_into, self._listed_edges = bounds, offsets_of(self._solved.n_edges), {}
+        self.best_ids, self.best_bounds = self._solved.best_ids, offsets_of(self._solved.n_best_ids)
+        self.next_loss = self._solved.next_loss
 
     def _edges(self, end: int) -> list[tuple[int, int, int]]:
         if end not in self._listed_edges:
-            own = slice(self._edges_into[end], self._edges_into[end + 1])
-            columns = [column[own].tolist() for column in (self._losses, self._starts, self._pieces)]
+            own, solved = slice(self._edges_into[end - 1], self._edges_into[end]), self._solved
+            columns = [column[own].tolist() for column in (solved.losses, solved.lengths, solved.pieces)]
             self._listed_edges[end] = list(zip(*columns, strict=True))
         return self._listed_edges[end]
 
@@ -112,21 +148,11 @@ class Lattice:
             if position == starts[word]:
                 word, position = word - 1, ends[word - 1]
             if word >= 0:
-                for edge_loss, start, piece in self._edges(position):
-                    heappush(agenda, (loss + edge_loss, next(newest_first), word, start, (word, piece, rest)))
+                for more, length, piece in self._edges(position):
+                    heappush(agenda, (loss + more, next(newest_first), word, position - length, (word, piece, rest)))
                 continue
             path = [[] for _ in starts]
             while rest:
                 word, piece, rest = rest
                 path[word].append(piece)
             yield loss, path
-
-
-def _losses(sources: np.ndarray, ends: np.ndarray, scores: np.ndarray, depths: np.ndarray, size: int) -> np.ndarray:
-    """Viterbi's forward pass, over all edges that end equally far into their part at once. Parts begin at source 0."""
-    best = np.full(size, -NO_ALTERNATIVE)
-    best[0] = 0
-    order = stable_order(depths)
-    for edges in np.split(order, runs(depths[order])[0][1:]):
-        np.maximum.at(best, ends[edges], best[sources[edges]] + scores[edges])
-    return best[ends] - best[sources] - scores
