@@ -33,7 +33,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_LARGEST_UNSPLIT_FILE = 256 * 2**20
+# Files of this many rows stay small enough to be read whole, line breaks in values included.
+CSV_FILE_ROWS = 1_000_000
+
+# A line whose last field opens a quote and never closes it.
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_UNCLOSED_LINE = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 class FeedError(ValueError):
@@ -44,14 +49,14 @@ class FeedError(ValueError):
 class FeedFiles:
     """Where the feed files lie. A CSV feed is one file or a folder of files with the same header.
 
-    ``names`` replaces default file names, by feed. ``multi_line`` says whether quoted values may hold line
-    breaks, in which case a file cannot be split between tasks. By default a feed of small files is read file by
-    file, and a feed with a large one is split at line ends.
+    ``names`` replaces default file names, by feed. With ``multi_line``, quoted values may hold line breaks, and
+    each file is read by one task. Turn it off for feeds that come as a few very large files: these are then split
+    at line ends, and a line with an unclosed quote is an error.
     """
 
     folder: str
     names: Mapping[str, str] = field(default_factory=dict)
-    multi_line: bool | None = None
+    multi_line: bool = True
 
     def path(self, feed: str) -> str:
         return join_path(self.folder, self.names.get(feed, DEFAULT_FILE_NAMES[feed]))
@@ -64,8 +69,10 @@ def _existing_path(spark: SparkSession, files: FeedFiles, feed: str) -> str:
     return path
 
 
-def _largest_file_size(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+def _require_one_line_records(spark: SparkSession, path: str) -> None:
+    lines = spark.read.text(path)
+    if unclosed := lines.where(F.col("value").contains('"') & F.col("value").rlike(_UNCLOSED_LINE)).first():
+        raise FeedError(f"A line of {path} has an unclosed quote, which needs multi_line: {unclosed.value[:200]}")
 
 
 def _checked_id(header: str) -> Column:
@@ -87,9 +94,8 @@ def read_csv_feed(spark: SparkSession, files: FeedFiles, feed: str) -> DataFrame
     if missing:
         raise FeedError(f"The {feed} feed lacks the columns {missing}: {path}")
 
-    multi_line = files.multi_line
-    if multi_line is None:
-        multi_line = _largest_file_size(spark, path) <= _LARGEST_UNSPLIT_FILE
+    if not files.multi_line:
+        _require_one_line_records(spark, path)
     doubles = {headers[name] for name in types if types[name] == "double"}
     schema = schema_text({header: "double" if header in doubles else "string" for header in found})
     reader = spark.read.schema(schema).options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False)
@@ -97,7 +103,7 @@ def read_csv_feed(spark: SparkSession, files: FeedFiles, feed: str) -> DataFrame
         (_checked_id(header) if types[name] == "bigint" else F.col(header)).alias(name)
         for name, header in headers.items()
     ]
-    return reader.csv(path, multiLine=multi_line).select(columns)
+    return reader.csv(path, multiLine=files.multi_line).select(columns)
 
 
 def read_rate_feed(spark: SparkSession, files: FeedFiles) -> DataFrame:
@@ -119,8 +125,7 @@ def read_feeds(spark: SparkSession, files: FeedFiles) -> RawFeeds:
 
 
 def _write_csv_feed(rows: DataFrame, path: str) -> None:
-    # Files of this many rows stay small enough to be read whole, line breaks in values included.
-    rows.withColumnsRenamed(FILE_HEADERS).write.options(**CSV_DIALECT, maxRecordsPerFile=1_000_000).csv(path)
+    rows.withColumnsRenamed(FILE_HEADERS).write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def _write_rate_feed(rates: DataFrame, path: str) -> None:

@@ -1,6 +1,7 @@
 """The raw tables: their declared schemas, and reading them as Parquet in a batch or as a stream."""
 
 from dataclasses import dataclass, fields
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +15,20 @@ _ORDER_FIELDS = {
     "quantity": "double",
     "status": "string",
 }
+_CUSTOMER_FIELDS = {
+    "cust_id": "bigint",
+    "created_at": "string",
+    "country": "string",
+    "region": "string",
+    "cust_type": "string",
+    "zip": "string",
+    "active": "string",
+}
 _LANDED_FILE_FIELDS = {"file_id": "bigint", "file_name": "string", "landed_at": "timestamp_ntz", "body": "string"}
 
 RAW_SCHEMAS = {
     "raw_orders": _ORDER_FIELDS,
-    "raw_customers": {
-        "cust_id": "bigint",
-        "created_at": "string",
-        "country": "string",
-        "region": "string",
-        "cust_type": "string",
-        "zip": "string",
-        "active": "string",
-    },
+    "raw_customers": _CUSTOMER_FIELDS,
     "raw_products": {
         "prod_id": "bigint",
         "cat_id": "bigint",
@@ -42,6 +44,7 @@ RAW_SCHEMAS = {
         "changed_at": "timestamp_ntz",
         **_ORDER_FIELDS,
     },
+    "customer_deliveries": {"delivery_id": "bigint", "delivered_at": "timestamp_ntz", **_CUSTOMER_FIELDS},
     "order_files": _LANDED_FILE_FIELDS,
     "rate_files": _LANDED_FILE_FIELDS,
 }
@@ -82,23 +85,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_text(RAW_SCHEMAS[name])).parquet(join_path(data_dir, f"{name}.parquet"))
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> RawFeeds:
-    """Read the five feeds from their Parquet tables."""
-    return RawFeeds(**{feed: read_table(spark, data_dir, f"raw_{feed}") for feed in RawFeeds.names()})
+class _RawTables(RawFeeds):
+    """Feeds that are opened when they are first asked for."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._open = cache(partial(read_table, spark, data_dir))
 
-def stream_files(spark: SparkSession, folder: str, name: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Follow the Parquet file or folder ``name``, which may appear later. A backlog comes ``batch_bytes`` at a time."""
-    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # By default the source skips files a week older than the newest one, which would lose files that are copied late.
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    # A plain path must be an existing folder, so the name is given as a pattern.
-    return reader.parquet(join_path(folder, "{" + name + "}"))
+    def __getattr__(self, feed: str) -> DataFrame:
+        if feed not in self.names():
+            raise AttributeError(feed)
+        return self._open(f"raw_{feed}")
+
+
+def read_raw_tables(spark: SparkSession, data_dir: str) -> RawFeeds:
+    """The five feeds from their Parquet tables. Only those that a job uses need to exist."""
+    return _RawTables(spark, data_dir)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
-    """Follow the file or folder ``<name>.parquet`` in ``data_dir`` as a stream."""
+    """Follow the file or folder ``<name>.parquet`` in ``data_dir``. A backlog comes ``batch_bytes`` at a time."""
     table = f"{name}.parquet"
     if not exists(spark, join_path(data_dir, table)):
         raise FileNotFoundError(join_path(data_dir, table))
-    return stream_files(spark, data_dir, table, schema_text(RAW_SCHEMAS[name]), batch_bytes)
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # By default the source skips files a week older than the newest one, which would lose files that are copied late.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # A plain path must be an existing folder, so the name is given as a pattern.
+    return reader.schema(schema_text(RAW_SCHEMAS[name])).parquet(join_path(data_dir, "{" + table + "}"))

@@ -45,6 +45,21 @@ def test_columns_are_found_by_name_and_spreadsheet_habits_are_accepted(spark, tm
     assert rows(orders) == [("A-1", 7, "1/2/2025 3:04", 5, 2.0, "paid")]
 
 
+@pytest.mark.parametrize("parent", ["Sweet\n2,x,y", "Sweet\n", 'say ""hi"",\n'])
+def test_a_quoted_line_break_is_one_record_or_else_an_error(spark, tmp_path, settings, parent):
+    (tmp_path / "categories.csv").write_text("cat_id,child,parent\n" + f'1,"a,b","{parent}"\n' * 50)
+    settings({"spark.sql.files.maxPartitionBytes": "64"})
+    assert bag(read_csv_feed(spark, FeedFiles(tmp_path), "categories")) == {(1, "a,b", parent.replace('""', '"')): 50}
+    with pytest.raises(FeedError, match="unclosed quote"):
+        read_csv_feed(spark, FeedFiles(tmp_path, multi_line=False), "categories")
+
+
+def test_line_mode_takes_closed_quotes_and_bare_inch_marks(spark, tmp_path):
+    (tmp_path / "categories.csv").write_text('cat_id,child,parent\n1,12" rolls,"a, ""b"""\n')
+    categories = read_csv_feed(spark, FeedFiles(tmp_path, multi_line=False), "categories")
+    assert rows(categories) == [(1, '12" rolls', 'a, "b"')]
+
+
 def test_a_missing_feed_or_column_fails_at_once(spark, tmp_path):
     with pytest.raises(FeedError, match="orders feed is missing"):
         read_csv_feed(spark, FeedFiles(tmp_path), "orders")
@@ -97,8 +112,19 @@ def test_a_rate_of_the_wrong_type_does_not_cost_its_neighbours(spark):
     ]
 
 
+def test_a_repeated_key_loses_no_rate_and_a_string_is_no_object(spark):
+    body = r"""[{"date": "a\"b", "note": 1, "note": 2, "conversion": 1, "conversion": 0.5}, "{\"date\": \"x\"}",
+                null, [{"date": "y"}], {}, {"currency": "YEN", "more": {"k": 1, "k": 2}}]"""
+    assert rows(landed.parse_rate_files(bodies(spark, body)), "rate_date", "currency", "conversion") == [
+        ('a"b', None, 0.5),
+        *[(None, None, None)] * 4,
+        (None, "YEN", None),
+    ]
+
+
 def test_only_one_whole_json_array_is_a_readable_rate_file(spark):
     unreadable = [None, "", "null", "{}", '"[{}]"', "[{}", "[{}] x", "[{}]]", "[{}], [{}]", "[{'date': 1}]", "[{},]"]
+    unreadable += ['[{}], "end of body"', '[{"conversion": NaN}]', '[{"date": "']
     files = bodies(spark, *unreadable, " [] ")
     assert bag(landed.unreadable_rate_files(files), "body") == Counter((body,) for body in unreadable)
     assert landed.parse_rate_files(files).isEmpty()
