@@ -8,7 +8,7 @@ from orderloom.model.views import ModelViews
 
 def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
-    baskets = copurchase.order_baskets(ModelViews.open(spark, data_dir).flagged_rows)
+    baskets = copurchase.order_baskets(ModelViews.open(spark, data_dir).flagged_by("order_id"))
     return copurchase.product_pairs(baskets, min_orders)
 
 
@@ -24,5 +24,5 @@ def product_centrality(spark: SparkSession, data_dir: str, iterations: int = 20)
 
 def frequent_baskets(spark: SparkSession, data_dir: str, min_orders: int = 5, one_in: int = 5000) -> DataFrame:
     """All sets of two to four products that are often ordered together."""
-    baskets = copurchase.order_baskets(ModelViews.open(spark, data_dir).flagged_rows)
+    baskets = copurchase.order_baskets(ModelViews.open(spark, data_dir).flagged_by("order_id"))
     return copurchase.frequent_baskets(baskets, min_orders, one_in)

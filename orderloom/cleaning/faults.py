@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import fits_broadcast, lookup
+from orderloom.operators.joins import lookup
 
 # Each rule's flag and the reason that is reported for it, highest priority first.
 FAULT_REASONS = {
@@ -63,15 +63,13 @@ def flag_faults(
     return flag_and_join_products(lines, customers, products.select("prod_id").distinct(), sale_statuses)
 
 
-def flag_ignoring_copies(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Like ``flag_faults``, for callers to whom it does not matter how often a row occurs.
+def flag_distinct(rows: DataFrame, customers: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """Flag the distinct combinations of ``columns`` and of what the rules read, where repeats do not matter.
 
-    While the ids are few enough to broadcast, copies stay and nothing is shuffled. Beyond that they are dropped
-    first, since identical rows compress so well that Spark would not see their join partition as oversized.
+    Copies go before the lookups, since they compress so well that Spark would not see their partition as oversized.
     """
-    if not (fits_broadcast(customers.select("cust_id")) and fits_broadcast(products.select("prod_id"))):
-        rows = rows.distinct()
-    return flag_faults(rows, customers, products)
+    distinct = rows.select("cust_id", "prod_id", "quantity", "status", *columns).distinct()
+    return flag_faults(distinct, customers, products)
 
 
 def broken_rule_reasons() -> list[Column]:

@@ -1,16 +1,13 @@
 """Distinct counts, quantiles and heavy hitters from sketches that combine before the shuffle."""
 
-import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.cleaning.faults import activity
 from orderloom.functions.dates import month_start
-from orderloom.metrics.standard import active_customer_days
-from orderloom.operators.columns import union_all
-from orderloom.session import run_together
+from orderloom.metrics.standard import with_region
 
 # A sketch keeps the 2**13 smallest hashes, which is 64 KiB. It is exact up to that many customers, and its standard
 # error beyond is 1.1%. Unlike HyperLogLog's running estimate, its result does not depend on the order of the rows.
@@ -19,8 +16,8 @@ _QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
 
 def daily_customer_sketches(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """One theta ``sketch`` of the active customers for each day and region."""
-    days = active_customer_days(fact, dim_customer).groupBy("date_key", "region")
+    """One theta ``sketch`` of the active customers for each day and region. A sketch ignores repeats by itself."""
+    days = with_region(activity(fact), dim_customer).groupBy("date_key", "region")
     return days.agg(F.theta_sketch_agg("customer_id", _SKETCH_LOG_SIZE).alias("sketch"))
 
 
@@ -44,19 +41,23 @@ def order_value_quantiles(order_totals: DataFrame, accuracy: int = 10_000) -> Da
     return summary.withColumns({name: F.col("values")[index] for index, name in enumerate(_QUANTILES)}).drop("values")
 
 
-def _heavy_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
-    values = rows.select(column).where(F.col(column).isNotNull())
-    # The summary holds a few hundred candidates at most. It may name too many values but never misses a heavy one.
-    candidates = values.stat.freqItems([column], 1 / (2 * one_in)).first()[0]
-    counts = values.where(F.col(column).isin(candidates)).groupBy(column).count()
-    heavy = counts.where(F.col("count") >= math.ceil(values.count() / one_in))
-    return heavy.select(F.lit(column), column, "count").toDF("key_name", "key_value", "row_estimate")
-
-
 def heavy_keys(rows: DataFrame, columns: Sequence[str], one_in: int = 200) -> DataFrame:
     """The ids that fill at least one in ``one_in`` of a column's non-null rows, with their number of rows.
 
-    A fixed-size frequent-items summary names the candidates and a second scan counts only those, so the long tail
-    of ids is never shuffled.
+    One scan fills a fixed-size frequent-items summary for each column, and a second counts the ids that these name,
+    so the long tail of ids is never shuffled.
     """
-    return union_all(run_together(rows.sparkSession, *[partial(_heavy_values, rows, name, one_in) for name in columns]))
+    # A summary may name too many ids but never misses a heavy one. Nulls, however many, take up one of its counters.
+    summaries = rows.stat.freqItems(list(columns), 1 / (2 * one_in + 1)).first()
+    keys = [
+        F.struct(
+            F.lit(name).alias("key_name"),
+            F.when(F.col(name).isin(candidates), F.col(name)).alias("key_value"),
+            F.col(name).isNotNull().alias("is_filled"),
+        )
+        for name, candidates in zip(columns, summaries, strict=True)
+    ]
+    ids = rows.select(F.inline(F.array(*keys))).where("is_filled").groupBy("key_name", "key_value")
+    counts = ids.agg(F.count("*").alias("row_estimate"))
+    shares = counts.withColumn("filled", F.sum("row_estimate").over(Window.partitionBy("key_name")))
+    return shares.where(one_in * F.col("row_estimate") >= F.col("filled")).drop("filled").dropna()

@@ -2,15 +2,16 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
 
+DEFAULT_HASH_WIDTH = 2**14
+
 # One labelled product in this many is kept out of training, to measure the model on.
 _HOLD_OUT_ONE_IN = 5
-_VOCABULARY_SIZE = 20_000
 # A term that every name has, so that a product without a name gets the commonest category.
 _ANY_PRODUCT = "<product>"
 
@@ -30,14 +31,18 @@ def product_examples(products: DataFrame) -> DataFrame:
     return materialize(distinct.select("prod_id", role.alias("role"), "known_category", terms.alias("terms")), "names")
 
 
-def train_categories(examples: DataFrame, path: str) -> bool:
-    """Fit a classifier to the 'train' rows and store it at ``path``. Returns false if there are no such rows."""
+def train_categories(examples: DataFrame, path: str, hash_width: int = DEFAULT_HASH_WIDTH) -> bool:
+    """Fit a classifier to the 'train' rows and store it at ``path``. Returns false if there are no such rows.
+
+    Every term is hashed to one of ``hash_width`` features, so none is dropped. The model has that many weights per
+    category; widen it when the names hold so many different words that too many share a feature.
+    """
     training = examples.where(F.col("role") == "train").select("terms", F.col("known_category").alias("category"))
     if training.isEmpty():
         return False
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=hash_width),
         LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4),
     ]
     Pipeline(stages=stages).fit(training).save(path)

@@ -21,6 +21,8 @@ from orderloom.learning import (
     segments,
     unusual_orders,
 )
+from orderloom.learning.product_categories import DEFAULT_HASH_WIDTH
+from orderloom.learning.recommendations import DEFAULT_TASTE_GROUPS
 from orderloom.model.views import ModelViews
 from orderloom.reports.customers import buyer_measures
 from orderloom.sources.tables import read_table
@@ -35,7 +37,7 @@ def predict_customer_churn(
 ) -> DataFrame:
     """How likely each buyer is to buy nothing in the half year from ``cutoff``."""
     path = Warehouse(spark, out_dir).new_version("models", "customer_churn")
-    earlier, current = customer_outlook.buyer_outlooks(ModelViews.open(spark, data_dir).flagged_rows, cutoff)
+    earlier, current = customer_outlook.buyer_outlooks(ModelViews.open(spark, data_dir).flagged_lines, cutoff)
     customer_outlook.train_churn(earlier, path)
     return customer_outlook.score_churn(current, path)
 
@@ -61,11 +63,13 @@ def predict_order_cancellation(
     return cancellations.score_cancellation(current, path)
 
 
-def predict_product_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_product_category(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, hash_width: int = DEFAULT_HASH_WIDTH
+) -> DataFrame:
     """A category for every product, learned from the names of labelled ones."""
     path = Warehouse(spark, out_dir).new_version("models", "product_category")
     examples = product_categories.product_examples(clean_products(spark, data_dir))
-    is_trained = product_categories.train_categories(examples, path)
+    is_trained = product_categories.train_categories(examples, path, hash_width)
     return product_categories.score_categories(examples, path if is_trained else None)
 
 
@@ -74,7 +78,7 @@ def forecast_category_demand(
 ) -> DataFrame:
     """Daily units per category group for the weeks from ``start``."""
     model = ModelViews.open(spark, data_dir)
-    return demand.forecast_category_demand(model.priced_lines, model.dim_product, start, horizon_days)
+    return demand.forecast_category_demand(model.listed_lines, model.dim_product, start, horizon_days)
 
 
 def segment_customers(
@@ -86,10 +90,16 @@ def segment_customers(
     return segments.assign_segments(buyers, centres)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, count: int = 5) -> DataFrame:
+def recommend_products(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    count: int = 5,
+    taste_groups: int = DEFAULT_TASTE_GROUPS,
+) -> DataFrame:
     """Products beyond the best sellers for each buyer, learned from the valid sales before ``cutoff``."""
     sales = valid_sales(ModelViews.open(spark, data_dir).flagged_lines)
-    return recommendations.recommend_products(sales.where(F.col("date_key") < cutoff), count)
+    return recommendations.recommend_products(sales.where(F.col("date_key") < cutoff), count, taste_groups=taste_groups)
 
 
 def detect_unusual_orders(spark: SparkSession, data_dir: str, min_score: float = 4.5) -> DataFrame:

@@ -1,10 +1,10 @@
 """The standard metrics, answered straight from the raw Parquet tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.metrics import standard
 from orderloom.metrics.standard import DEFAULT_CATEGORY_GROUP, DEFAULT_TOP_K
-from orderloom.model.star import LINE_ORDER, with_line_ids
 from orderloom.model.views import ModelViews
 from orderloom.sources.tables import read_table
 
@@ -12,13 +12,14 @@ from orderloom.sources.tables import read_table
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers who ordered, per day and region."""
     model = ModelViews.open(spark, data_dir)
-    return standard.daily_active_users(model.flagged_rows, model.dim_customer)
+    return standard.daily_active_users(model.flagged_by("order_date"), model.dim_customer)
 
 
 def category_revenue(spark: SparkSession, data_dir: str, group: str = DEFAULT_CATEGORY_GROUP) -> DataFrame:
     """Orders, units and revenue per category of one category group."""
     model = ModelViews.open(spark, data_dir)
-    return standard.category_revenue(model.priced_lines, model.dim_product, group)
+    in_group = model.of_products(model.dim_product.where(F.col("category_group") == group))
+    return standard.category_revenue(in_group.priced_lines, model.dim_product, group)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -46,5 +47,4 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faulty_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty or cancelled order lines with their reason."""
-    lines = ModelViews.open(spark, data_dir).priced_lines.select(*LINE_ORDER, "is_faulty", "fault_reason")
-    return standard.faulty_transactions(with_line_ids(lines))
+    return standard.faulty_transactions(ModelViews.open(spark, data_dir).fact_order_line)

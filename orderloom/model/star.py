@@ -96,11 +96,10 @@ def unnumbered_fact(orders: DataFrame) -> DataFrame:
     return with_model_names(orders).select(*_FACT_COLUMNS)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Number all lines of the fact table from 1 without gaps in ``LINE_ORDER``, nulls last."""
-    return number_rows(lines, [F.asc_nulls_last(name) for name in LINE_ORDER], "order_line_id")
+def fact_order_line(orders: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Every clean order line, faulty and cancelled ones included, numbered from 1 in ``LINE_ORDER``, nulls last.
 
-
-def fact_order_line(orders: DataFrame) -> DataFrame:
-    """Every clean order line, faulty and cancelled ones included, with its id."""
-    return with_line_ids(unnumbered_fact(orders))
+    A ``sample`` of the lines, priced or not, saves reading ``orders`` for one. See ``number_rows``.
+    """
+    sample = None if sample is None else with_model_names(sample)
+    return number_rows(unnumbered_fact(orders), LINE_ORDER, "order_line_id", sample)

@@ -3,13 +3,16 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.cleaning.catalog import clean_categories, clean_products
 from orderloom.cleaning.customers import clean_customers
-from orderloom.cleaning.faults import flag_faults, flag_ignoring_copies
+from orderloom.cleaning.faults import flag_and_join_products, flag_distinct, flag_faults
 from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines, rows_per_day
 from orderloom.cleaning.rates import clean_rates
 from orderloom.model import history, star
+from orderloom.operators.joins import lookup
+from orderloom.operators.ordering import range_sample
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import RawFeeds, read_raw_tables
 
@@ -18,7 +21,7 @@ class ModelViews:
     """Dimensions, and order lines at rising levels of cost, all under the model's column names.
 
     A report takes the cheapest view of the lines that answers it. The published fact table can stand in for
-    ``priced_lines``, and also for ``flagged_rows``.
+    ``priced_lines``, and for the other views where repeats do not matter.
     """
 
     def __init__(self, feeds: RawFeeds):
@@ -54,11 +57,22 @@ class ModelViews:
     def dim_date(self) -> DataFrame:
         return star.dim_date(rows_per_day(self.feeds.orders))
 
+    def of_products(self, products: DataFrame) -> "ModelViews":
+        """The views with only the orders of some rows of ``dim_product``, which are picked before any cleaning."""
+        ids = products.select(F.col("product_id").alias("prod_id"))
+        orders = lookup(self.feeds.orders, ids, "prod_id", "left_semi")
+        return ModelViews(RawFeeds(**self.feeds.tables() | {"orders": orders}))
+
     @cached_property
     def flagged_rows(self) -> DataFrame:
-        """Flagged rows that may still hold copies. This can save a shuffle where repeats do not matter."""
+        """Every dated raw row with its flags, copies included."""
+        rows = dated_rows(self.feeds.orders)
+        return star.with_model_names(flag_faults(rows, self.feeds.customers, self.feeds.products))
+
+    def flagged_by(self, *columns: str) -> DataFrame:
+        """Flagged lines with only these further columns of a clean line, each combination once."""
         rows = dated_rows(self.feeds.orders)
-        return star.with_model_names(flag_ignoring_copies(rows, self.feeds.customers, self.feeds.products))
+        return star.with_model_names(flag_distinct(rows, self.feeds.customers, self.feeds.products, *columns))
 
     @cached_property
     def flagged_lines(self) -> DataFrame:
@@ -66,6 +80,12 @@ class ModelViews:
         lines = normalize_order_lines(self.feeds.orders)
         return star.with_model_names(flag_faults(lines, self.feeds.customers, self.feeds.products))
 
+    @cached_property
+    def listed_lines(self) -> DataFrame:
+        """The rows of the fact table, so one per listing of a line's product, flagged but not priced."""
+        lines, listings = normalize_order_lines(self.feeds.orders), self._products.select("prod_id")
+        return star.with_model_names(flag_and_join_products(lines, self.feeds.customers, listings))
+
     @cached_property
     def priced_lines(self) -> DataFrame:
         """The fact table without its line ids."""
@@ -73,8 +93,8 @@ class ModelViews:
 
     @cached_property
     def fact_order_line(self) -> DataFrame:
-        """The fact table. Numbering sorts and stores all lines when this is first used."""
-        return star.fact_order_line(self._orders)
+        """The fact table. Its sort is planned from a sample of the raw rows, so that the lines are cleaned once."""
+        return star.fact_order_line(self._orders, dated_rows(range_sample(self.feeds.orders)))
 
     @cached_property
     def _products(self) -> DataFrame:

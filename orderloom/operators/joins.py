@@ -12,12 +12,6 @@ _SPARE_COPIES = 100_000
 _MOST_BROADCAST_COPIES = 500_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join shuffle. For exploded rows, which Spark takes to be as small as they were before."""
     return rows.hint("merge")

@@ -5,8 +5,8 @@ similar size instead, work inside each range, and add what the earlier ranges ho
 range is ever looked at in one place.
 """
 
-import json
 from collections.abc import Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from orderloom.functions import ColumnOrName
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
+_RANGES_PER_PARTITION = 8
+_SAMPLES_PER_RANGE = 8
+
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_range`` and ``_slot``, which both rise with the sort order; slots are consecutive within a range.
@@ -26,19 +29,47 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(ranged.withColumns(marks), "sorted")
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, in a new first column. Tied rows take consecutive numbers."""
-    ranged = _sorted_ranges(rows, order)
-    # One row per shuffle partition, whatever the size of the table.
-    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_slot")).collect())
-    shifts, last_number = {}, 0
-    for index, size, last_slot in ranges:
-        last_number += size
-        shifts[index] = last_number - last_slot
-    # As JSON, tens of thousands of shifts reach the plan as one constant instead of one expression each.
-    listed = json.dumps([shifts.get(index) for index in range(max(shifts, default=0) + 1)])
-    shift = F.from_json(F.lit(listed), "array<bigint>")[F.col("_range")]
-    return ranged.select((F.col("_slot") + shift).alias(name), *rows.columns)
+def _range_count(rows: DataFrame) -> int:
+    return _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_sample(rows: DataFrame) -> DataFrame:
+    """Enough random rows to cut a table into even ranges. Their number follows the partitions, not the table."""
+    return rows.sample(min(_SAMPLES_PER_RANGE * _range_count(rows) / max(rows.count(), 1), 1.0), seed=0)
+
+
+def _with_range(rows: DataFrame, sample: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which rises with ``columns``. Its bounds are fixed now, so every evaluation agrees."""
+    key = F.struct(*[part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
+    keys = sample.select(F.sort_array(F.collect_set(key)).alias("keys"))
+    step = F.ceil(F.size("keys") / _range_count(rows))
+    chosen = F.filter("keys", lambda _, place: (place + 1) % step == 0)
+    listed, count = keys.select(F.to_json(chosen), F.size(chosen)).first()
+    # As JSON, tens of thousands of bounds reach the plan as one constant instead of one expression each.
+    bounds = F.from_json(F.lit(listed), keys.schema["keys"].dataType)
+
+    rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    for power in reversed(range(count.bit_length())):
+        is_beyond = F.col("_key") > F.get(bounds, F.col("_range") + 2**power - 1)
+        rows = rows.withColumn("_range", F.col("_range") + F.when(is_beyond, 2**power).otherwise(0))
+    return rows.drop("_key")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, sample: DataFrame | None = None) -> DataFrame:
+    """Number all rows from 1 without gaps by the rising ``order`` columns, nulls last, in a new first column.
+
+    Tied rows take consecutive numbers. Nothing is stored: the rows are counted by range and sorted once. The ranges
+    come from ``sample``, which has some leading ``order`` columns and is by default the ``range_sample`` of the rows.
+    A poor sample makes the tasks uneven but never changes a number.
+    """
+    sample = range_sample(rows) if sample is None else sample
+    ranged = _with_range(rows, sample, list(takewhile(lambda column: column in sample.columns, order)))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    # A few rows per shuffle partition, whatever the size of the table.
+    offsets = F.broadcast(ranged.groupBy("_range").count().select("_range", before.alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, order)))
+    placed = ranged.withColumn("_place", place).join(offsets, "_range", "left")
+    return placed.select((F.col("_before") + F.col("_place")).alias(name), *rows.columns)
 
 
 def running_totals(

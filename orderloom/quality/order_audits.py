@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.customers import parse_snapshots
-from orderloom.cleaning.faults import CANCELLED, SALE_STATUSES, flag_and_join_products, flag_ignoring_copies
+from orderloom.cleaning.faults import CANCELLED, SALE_STATUSES, flag_and_join_products, flag_distinct
 from orderloom.cleaning.orders import LINE_COLUMNS, dated_rows, standardize_rows
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import total_usd
@@ -37,8 +37,8 @@ def orphan_keys(raw_orders: DataFrame, customers: DataFrame, products: DataFrame
     The orphans are picked out first, so only they have to be parsed and respelled.
     """
     rules = {"cust_id": "unknown_customer", "prod_id": "unknown_product"}
-    flagged = flag_ignoring_copies(raw_orders, customers, products).where(" OR ".join(rules.values()))
-    orphans = dated_rows(flagged).select(*LINE_COLUMNS, *rules.values()).distinct()
+    flagged = flag_distinct(raw_orders, customers, products, "order_id", "order_date")
+    orphans = dated_rows(flagged.where(" OR ".join(rules.values()))).select(*LINE_COLUMNS, *rules.values()).distinct()
     keys = [
         F.struct(F.lit(key).alias("key_name"), F.col(key).alias("key_value"), F.col(flag).alias("is_unknown"))
         for key, flag in rules.items()

@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.cleaning.faults import SALE_STATUSES, activity, flag_faults, flag_ignoring_copies, valid_sales
+from orderloom.cleaning.faults import SALE_STATUSES, activity, flag_distinct, flag_faults, valid_sales
 from orderloom.cleaning.orders import LINE_COLUMNS, dated_rows, price_lines, standardize_rows
-from orderloom.functions.dates import hour_start
+from orderloom.functions.dates import hour_start, month_start
 from orderloom.functions.money import exact_sum
 from orderloom.operators.joins import lookup
 from orderloom.quality.order_audits import DEFAULT_ALERT_SHARE
-from orderloom.sources.files import join_path
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import TableStore, Transaction
-from orderloom.sources.tables import stream_files
-from orderloom.streaming.runner import add_to_totals, first_seen, start_batches, start_into_store
+from orderloom.sources.store import TableStore, Transaction, distinct_days
+from orderloom.streaming.runner import add_to_totals, first_seen, start_into_store
 
 ACTIVITY = "activity"
 ACTIVE_USERS = "daily_active_users"
@@ -26,36 +24,29 @@ HOURLY_REVENUE = "hourly_revenue"
 REJECT_COUNTS = "reject_counts"
 REJECT_ALERTS = "reject_alerts"
 
-_ACTIVITY_SCHEMA = "order_date date, cust_id bigint, region string"
 
-
-def record_activity(
+def count_active_users(
     raw_orders: DataFrame, customers: DataFrame, products: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append each batch's active customers by day and region to the folder that ``count_active_users`` follows.
+    """Keep the exact number of distinct customers per order day and region, from the clean ``customers``.
 
-    That query counts a customer's day once, so a batch that is appended twice does no harm.
+    Who was active on which day is stored by month, and committed with the counts. A batch looks up only its own days.
     """
-
-    def append(rows: DataFrame) -> None:
-        active = activity(flag_ignoring_copies(rows, customers, products)).select("order_date", "cust_id").distinct()
-        located = lookup(active, customers.select("cust_id", "region"), "cust_id")
-        located.write.mode("append").parquet(join_path(store.root, ACTIVITY))
+    keys, visit = ["order_date", "region"], ["order_date", "cust_id"]
+
+    def count(tables: Transaction, rows: DataFrame) -> None:
+        active = activity(flag_distinct(rows, customers, products, "order_date")).select(*visit).distinct()
+        new = materialize(active, "activity", store.spark)
+        if ACTIVITY in tables:
+            days = distinct_days(new, "order_date")
+            known = tables.read(ACTIVITY, {day.replace(day=1) for day in days}).where(F.col("order_date").isin(days))
+            new = materialize(new.join(known, visit, "left_anti"), "newcomers")
+        tables.append(ACTIVITY, new.withColumn("month", month_start("order_date")), partition_by="month")
+        located = lookup(new, customers.select("cust_id", "region"), "cust_id")
+        add_to_totals(tables, ACTIVE_USERS, keys, located.groupBy(*keys).agg(F.count("*").alias("daily_active_users")))
 
     rows = dated_rows(raw_orders).select("order_date", "cust_id", "prod_id", "quantity", "status")
-    return start_batches(rows, store, ACTIVITY, append, every)
-
-
-def count_active_users(store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep the exact number of distinct customers per order day and region, from the recorded activity."""
-    keys = ["order_date", "region"]
-
-    def count(tables: Transaction, newcomers: DataFrame) -> None:
-        increments = newcomers.groupBy(*keys).agg(F.count("*").alias("daily_active_users"))
-        add_to_totals(tables, ACTIVE_USERS, keys, increments)
-
-    recorded = stream_files(store.spark, store.root, ACTIVITY, _ACTIVITY_SCHEMA)
-    return start_into_store(first_seen(recorded), store, count, every)
+    return start_into_store(rows, store, count, every)
 
 
 def total_hourly_revenue(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.cleaning.queries import clean_customers, clean_products
 from orderloom.cleaning.rates import clean_rates
 from orderloom.quality.order_audits import DEFAULT_ALERT_SHARE
+from orderloom.sources.scratch import materialize, working_space
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_table, stream_table
 from orderloom.streaming import fulfilment, ingest, live_metrics, sessions
@@ -24,10 +25,17 @@ def _finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _known_ids(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    """The distinct ids of a fixed table, stored once so that no batch has to work them out again."""
+    return materialize(read_table(spark, data_dir, table).select(key).distinct(), table)
+
+
 def _master_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "raw_customers"), read_table(spark, data_dir, "raw_products")
+    customers = _known_ids(spark, data_dir, "raw_customers", "cust_id")
+    return customers, _known_ids(spark, data_dir, "raw_products", "prod_id")
 
 
+@working_space()
 def stream_order_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest order files as they land, and count each file's records by outcome."""
     store = TableStore(spark, out_dir)
@@ -59,25 +67,29 @@ def stream_latest_customers(spark: SparkSession, data_dir: str, out_dir: str | N
     return store.read(ingest.CURRENT_CUSTOMERS)
 
 
+@working_space()
 def stream_daily_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily active users by region current."""
     store = TableStore(spark, out_dir)
-    customers, products = clean_customers(spark, data_dir), read_table(spark, data_dir, "raw_products")
-    _finish(live_metrics.record_activity(stream_table(spark, data_dir, "raw_orders"), customers, products, store))
-    _finish(live_metrics.count_active_users(store))
+    customers = materialize(clean_customers(spark, data_dir).select("cust_id", "region"), "customers")
+    products = _known_ids(spark, data_dir, "raw_products", "prod_id")
+    _finish(live_metrics.count_active_users(stream_table(spark, data_dir, "raw_orders"), customers, products, store))
     return store.read(live_metrics.ACTIVE_USERS)
 
 
+@working_space()
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep valid revenue per hour and currency current."""
     store = TableStore(spark, out_dir)
     raw_orders = stream_table(spark, data_dir, "raw_orders")
-    customers, products = read_table(spark, data_dir, "raw_customers"), clean_products(spark, data_dir)
-    rates = clean_rates(read_table(spark, data_dir, "raw_rates"))
+    customers = _known_ids(spark, data_dir, "raw_customers", "cust_id")
+    products = materialize(clean_products(spark, data_dir).select("prod_id", "price", "currency"), "products")
+    rates = materialize(clean_rates(read_table(spark, data_dir, "raw_rates")), "rates")
     _finish(live_metrics.total_hourly_revenue(raw_orders, customers, products, rates, store))
     return live_metrics.read_hourly_revenue(store)
 
 
+@working_space()
 def stream_reject_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alert_share: float = DEFAULT_ALERT_SHARE
 ) -> DataFrame:
@@ -94,7 +106,7 @@ def stream_customer_sessions(
     """Keep each customer's buying sessions current."""
     store = TableStore(spark, out_dir)
     _finish(sessions.track_sessions(stream_table(spark, data_dir, "raw_orders"), store, gap_minutes))
-    return store.read(sessions.SESSIONS).drop("month")
+    return sessions.read_sessions(store)
 
 
 def stream_paid_to_shipped(

@@ -60,14 +60,6 @@ def start_into_files(stream: DataFrame, store: TableStore, name: str, every: str
     return _start(store.spark, writer, join_path(store.root, "_progress", name), every)
 
 
-def start_batches(
-    stream: DataFrame, store: TableStore, name: str, handle: Callable[[DataFrame], None], every: str | None = None
-) -> StreamingQuery:
-    """Start a query that calls ``handle`` for each batch, and again for a batch that is replayed after a failure."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
-    return _start(store.spark, writer, join_path(store.root, "_progress", name), every)
-
-
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first arrives. For use with ``start_into_store``.
 

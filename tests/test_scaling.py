@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import normalize_order_lines
 from orderloom.cli import named_queries
+from orderloom.estimates import sketches
 from orderloom.metrics import queries as metrics
 from orderloom.model.views import ModelViews
-from orderloom.operators.joins import asof_join, fits_broadcast, lookup
+from orderloom.operators.joins import asof_join, lookup
 from orderloom.operators.ordering import number_rows
 from orderloom.reports import queries as reports
 from orderloom.sources.tables import read_table
-from tests.support import assert_as_defined, final_plan, rows
+from tests.support import assert_as_defined, bag, final_plan, rows
 
 
 @pytest.fixture
@@ -46,8 +47,26 @@ def test_a_hot_key_is_split_in_every_lookup_even_next_to_aggregations_on_it(spar
 def test_numbering_spreads_a_hot_leading_key_over_many_tasks(skewed, nothing_is_small):
     numbered = number_rows(skewed, ["key", "value"], "n")
     assert rows(numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n"))) == [(1, 150_000, 150_000)]
-    sorted_files = skewed.sparkSession.read.parquet(*numbered.inputFiles()).groupBy(F.input_file_name()).count()
-    assert max(count for _, count in rows(sorted_files)) < 150_000 / 10
+    sorting_tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("n"))
+    assert max(count for _, count in rows(sorting_tasks)) < 150_000 / 10
+
+
+def test_numbered_lines_are_cleaned_once_and_not_stored(spark, small_dir):
+    report = metrics.faulty_transactions(spark, small_dir)
+    assert all("/raw_" in path for path in report.inputFiles())
+    assert final_plan(report).count("regexp_replace(order_date") == 1
+
+
+def test_category_revenue_picks_its_products_before_it_parses_any_order(spark, small_dir):
+    plan = final_plan(metrics.category_revenue(spark, small_dir))
+    assert plan.index("regexp_replace(order_date") < plan.rindex("LeftSemi")
+
+
+def test_sketches_need_no_shuffle_of_customers_and_one_counting_scan(spark, small_dir):
+    model = ModelViews.open(spark, small_dir)
+    plan = final_plan(sketches.daily_customer_sketches(model.flagged_rows, model.dim_customer))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*(?:date_key|order_date)", plan)) == 1
+    assert final_plan(sketches.heavy_keys(model.feeds.orders, ["cust_id", "prod_id"])).count("FileScan") == 1
 
 
 def test_no_lookup_table_is_broadcast_unless_spark_finds_it_small(spark, awkward_dir, nothing_is_small):
@@ -62,15 +81,25 @@ def test_an_asof_join_does_not_broadcast_many_copies_of_a_small_table(spark):
     day = F.date_from_unix_date(F.pmod(F.hash("id"), 2000))
     dated = spark.range(150_000).select(F.col("id").alias("key"), day.alias("since"))
     facts = spark.range(3).select(F.col("id").alias("key"), day.alias("day"))
-    assert fits_broadcast(dated)
+    assert "Broadcast" in final_plan(facts.join(dated, "key", "left"))
     joined = asof_join(facts, dated, "key", "day", "since")
     assert "Broadcast" not in final_plan(joined)
     assert [on == since for _, on, since in rows(joined)] == [True] * 3
 
 
+def test_flagged_views_hold_the_same_rows_with_and_without_broadcasts(spark, awkward_dir, settings):
+    def views():
+        model = ModelViews.open(spark, awkward_dir)
+        return bag(model.flagged_rows), bag(model.flagged_by("order_date"))
+
+    with_broadcasts = views()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert views() == with_broadcasts
+
+
 def test_copies_are_dropped_before_lookups_that_shuffle(spark, awkward_dir, nothing_is_small):
     lines = normalize_order_lines(read_table(spark, awkward_dir, "raw_orders"))
-    assert ModelViews.open(spark, awkward_dir).flagged_rows.count() == lines.count()
+    assert ModelViews.open(spark, awkward_dir).flagged_by("order_id", "order_ts").count() == lines.count()
     for name in ("daily_active_users", "orphan_keys"):
         assert_as_defined(named_queries()[name](spark, awkward_dir), name, awkward_dir)
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom.cleaning.orders import undated_rows
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_table, stream_table
-from orderloom.streaming import ingest, queries
+from orderloom.streaming import ingest, live_metrics, queries, sessions
 from tests.awkward_data import awkward_tables
 from tests.support import (
     RESULT_NAMES,
@@ -20,6 +20,7 @@ from tests.support import (
     bag,
     defined,
     failing_commits,
+    frame,
     rows,
     write_tables,
 )
@@ -110,3 +111,33 @@ def test_a_late_line_merges_two_sessions_across_a_month_end(spark, tmp_path):
             (1, datetime(2024, 1, 31, 23, 20), datetime(2024, 2, 1, 0, 20), 3, 2),
             (1, datetime(2024, 2, 1, 0, 51), datetime(2024, 2, 1, 0, 51), 1, 1),
         ]
+
+
+def test_late_lines_neither_read_the_months_between_nor_rewrite_other_sessions(spark, tmp_path):
+    def line(month, time):
+        return "A-1", 1, f"{month}/15/2024 {time}", 10, 1.0, "paid"
+
+    early = [line(month, time) for month in range(1, 7) for time in ("9:00", "18:00")]
+    data_dir, out_dir = write_tables(tmp_path / "data", raw_orders=early), tmp_path / "out"
+    queries.stream_customer_sessions(spark, data_dir, out_dir)
+    between = [path for month in range(2, 6) for path in out_dir.glob(f"*/*/month=2024-0{month}-01/*.parquet")]
+    for path in between:
+        path.write_text("made unreadable for this test")
+    add_file(data_dir, "raw_orders", [line(1, "9:10"), line(6, "9:10")])
+    queries.stream_customer_sessions(spark, data_dir, out_dir)
+    changes = spark.read.parquet(str(max(out_dir.glob(f"{sessions.SESSION_CHANGES}/commit=*"))))
+    assert between and bag(changes, "line_count", "sign") == {(1, -1): 2, (2, 1): 2}
+
+
+def test_active_users_are_counted_after_every_order_batch(spark, tmp_path):
+    customers = frame(spark, "cust_id bigint, region string", [(1, "north"), (2, "north")])
+    data_dir, store = write_tables(tmp_path / "data"), TableStore(spark, tmp_path / "out")
+    stream, products = stream_table(spark, data_dir, "raw_orders"), frame(spark, "prod_id bigint", [(10,)])
+    query = live_metrics.count_active_users(stream, customers, products, store, every="100 milliseconds")
+    try:
+        for buyers in ([1], [1, 2]):
+            add_file(data_dir, "raw_orders", [("A-1", buyer, "1/2/2024 9:00", 10, 1.0, "paid") for buyer in buyers])
+            query.processAllAvailable()
+            assert rows(store.read(live_metrics.ACTIVE_USERS), "daily_active_users") == [(len(buyers),)]
+    finally:
+        query.stop()
