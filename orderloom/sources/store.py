@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions, and overwriting a table while reading it loses data. So every write goes to a
 new folder, and a numbered commit file then lists the folders that make up each table. A job that stops before
-that file is written has changed nothing. One job writes to a store at a time, and no data is ever deleted.
+that file is written has changed nothing. One job writes to a store at a time. Jobs delete no data, since a
+reader may still need it; ``expired_folders`` tells a retention job what can go.
 """
 
 import json
@@ -39,6 +40,10 @@ class _Table:
         return [folder for folder in self.folders if folder.rsplit("/", 1)[-1] in wanted]
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The sorted values of a date column. The calendar bounds their number, whatever the size of ``rows``."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
@@ -60,7 +65,7 @@ class _Snapshot:
         return self._tables[name].partition_by
 
     def live_folders(self) -> set[str]:
-        """The data folders in use. Others hold former versions and may be expired once nobody reads them."""
+        """The data folders in use."""
         return {join_path(self.root, name, folder) for name, table in self._tables.items() for folder in table.folders}
 
     def read(self, name: str, partitions: Collection[date] | None = None) -> DataFrame:
@@ -146,15 +151,16 @@ class Transaction(_Snapshot):
 class TableStore(_Snapshot):
     """The tables under ``root``, as of the last commit that was there when it was opened or was made through it.
 
-    Without a ``root``, a new shared folder is used.
+    Without a ``root``, a new shared folder is used. With a ``version``, that former commit is opened for reading.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         root = output_folder(spark, root)
         commits = [name for name in list_names(spark, join_path(root, "_commits")) if name.endswith(".json")]
         state = {"version": 0, "last_batch": -1, "tables": {}}
         if commits:
-            state = json.loads(read_text(spark, join_path(root, "_commits", commits[-1])))
+            name = commits[-1] if version is None else _commit_name(version)
+            state = json.loads(read_text(spark, join_path(root, "_commits", name)))
         tables = {name: _Table(**table) for name, table in state["tables"].items()}
         super().__init__(spark, root, state["version"], tables)
         self.last_batch: int = state["last_batch"]
@@ -167,5 +173,18 @@ class TableStore(_Snapshot):
         last_batch = self.last_batch if batch_id is None else batch_id
         described = {name: asdict(table) for name, table in tables.items()}
         state = {"version": version, "last_batch": last_batch, "tables": described}
-        publish_text(self.spark, join_path(self.root, "_commits", f"{version:010d}.json"), json.dumps(state))
+        publish_text(self.spark, join_path(self.root, "_commits", _commit_name(version)), json.dumps(state))
         self.version, self.last_batch, self._tables = version, last_batch, tables
+
+    def expired_folders(self, keep_versions: int = 2) -> set[str]:
+        """The data folders that none of the last ``keep_versions`` commits uses, and that no open one is writing."""
+        kept = range(max(self.version - max(keep_versions, 1), 0) + 1, self.version + 1)
+        live = {folder for version in kept for folder in TableStore(self.spark, self.root, version).live_folders()}
+        partly_live, expired = {folder.rpartition("/")[0] for folder in live}, set()
+        for table in (join_path(self.root, name) for name in self._tables):
+            for name in list_names(self.spark, table):
+                if (folder := join_path(table, name)) in partly_live:
+                    expired |= {join_path(folder, child) for child in list_names(self.spark, folder) if "=" in child}
+                elif name < f"commit={self.version + 1:010d}":
+                    expired.add(folder)
+        return expired - live

@@ -78,3 +78,18 @@ def test_upserts_keep_the_newest_row_of_each_key_through_a_compaction(spark, tmp
             tables.upsert("latest", ["key"], frame(spark, "key bigint, step bigint", changes.items()))
     assert len(store.live_folders()) == 2
     assert sorted(rows(store.read("latest")), key=str) == sorted(expected.items(), key=str)
+
+
+def test_only_folders_that_no_kept_version_uses_have_expired(spark, tmp_path):
+    store, days = TableStore(spark, tmp_path / "expiring"), [date(2024, 1, 1), date(2024, 1, 2)]
+    lines = frame(spark, "id bigint, day date", list(enumerate(days)))
+    with store.transaction() as tables:
+        tables.create("lines", lines, partition_by="day")
+        tables.create("totals", lines)
+    first = store.live_folders()
+    with store.transaction() as tables:
+        tables.overwrite_partitions("lines", lines.where("id = 1"), days[1:])
+        tables.overwrite("totals", lines)
+        assert store.expired_folders(1) == set()
+    assert store.expired_folders(2) == set()
+    assert store.expired_folders(1) == first - store.live_folders() and len(first - store.live_folders()) == 2
