@@ -1,7 +1,6 @@
 """The five clean tables as a whole, derived from the feeds or stored as a restart point."""
 
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -9,11 +8,10 @@ from orderloom.cleaning.catalog import clean_categories, clean_products
 from orderloom.cleaning.customers import clean_customers
 from orderloom.cleaning.orders import normalize_order_lines, price_lines
 from orderloom.cleaning.rates import clean_rates
+from orderloom.rules import DEFAULT_RULES, BusinessRules
 from orderloom.session import run_together
 from orderloom.sources.tables import RawFeeds, TableSet
-from orderloom.sources.warehouse import Warehouse
-
-FileFormat = Literal["parquet", "csv"]
+from orderloom.sources.warehouse import FileFormat, Warehouse
 
 CLEAN_SCHEMAS = {
     "customers": """cust_id bigint, created_at date, country string, region string, customer_type string,
@@ -48,29 +46,34 @@ def clean_feeds(feeds: RawFeeds) -> CleanLayer:
     return CleanLayer(clean_customers(feeds.customers), categories, products, rates, orders)
 
 
-def store_clean_layer(feeds: RawFeeds, warehouse: Warehouse, file_format: FileFormat = "parquet") -> CleanLayer:
-    """Clean the feeds, replace the stored clean tables and return them as stored.
+def store_clean_layer(
+    feeds: RawFeeds,
+    warehouse: Warehouse,
+    file_format: FileFormat = "parquet",
+    rules: BusinessRules = DEFAULT_RULES,
+    layer: str = "clean",
+) -> CleanLayer:
+    """Clean the feeds, replace the clean tables in the folder ``layer`` and return them as stored.
 
     The lookup tables are written first, so that the order joins are planned from their true sizes.
     """
     write = {"parquet": warehouse.write, "csv": warehouse.write_csv}[file_format]
     category_tree = clean_categories(feeds.categories)
-    warehouse.mark_incomplete("clean")
+    warehouse.mark_incomplete(layer)
     customers, categories, products, rates = run_together(
         warehouse.spark,
-        lambda: write("clean", "clean_customers", clean_customers(feeds.customers)),
-        lambda: write("clean", "clean_categories", category_tree),
-        lambda: write("clean", "clean_products", clean_products(feeds.products, category_tree)),
-        lambda: write("clean", "clean_rates", clean_rates(feeds.rates)),
+        lambda: write(layer, "clean_customers", clean_customers(feeds.customers)),
+        lambda: write(layer, "clean_categories", category_tree),
+        lambda: write(layer, "clean_products", clean_products(feeds.products, category_tree)),
+        lambda: write(layer, "clean_rates", clean_rates(feeds.rates)),
     )
-    lines = normalize_order_lines(feeds.orders)
-    orders = write("clean", "clean_orders", price_lines(lines, customers, products, rates))
-    warehouse.mark_complete("clean")
+    lines = normalize_order_lines(feeds.orders, rules)
+    orders = write(layer, "clean_orders", price_lines(lines, customers, products, rates, rules))
+    warehouse.mark_complete(layer, file_format)
     return CleanLayer(customers, categories, products, rates, orders)
 
 
-def open_clean_layer(warehouse: Warehouse, file_format: FileFormat = "parquet") -> CleanLayer:
-    """The stored clean tables with their dates and times typed. Fails if the layer is half-written."""
-    warehouse.require_complete("clean")
-    read = {"parquet": warehouse.read, "csv": warehouse.read_csv}[file_format]
+def open_clean_layer(warehouse: Warehouse) -> CleanLayer:
+    """The stored clean tables, in either format, with their dates and times typed. Fails if they are half-written."""
+    read = {"parquet": warehouse.read, "csv": warehouse.read_csv}[warehouse.require_complete("clean")]
     return CleanLayer(**{feed: read("clean", f"clean_{feed}", schema) for feed, schema in CLEAN_SCHEMAS.items()})

@@ -8,6 +8,7 @@ from orderloom.cleaning.rates import convert_to_usd
 from orderloom.functions.dates import parse_order_time
 from orderloom.functions.text import lower_trimmed, standard_id
 from orderloom.operators.columns import with_column_once
+from orderloom.rules import DEFAULT_RULES, BusinessRules
 
 # What the change feed identifies a line by.
 LINE_KEY = ("order_id", "prod_id")
@@ -25,53 +26,64 @@ PRICED_LINE_COLUMNS = (
 )
 
 
-def standardize_text(raw_orders: DataFrame) -> DataFrame:
+def standardize_text(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Give ``order_id`` and ``status`` their standard spelling."""
-    return raw_orders.withColumns({"order_id": standard_id("order_id"), "status": lower_trimmed("status")})
+    order_id = standard_id("order_id", rules.id_prefix, rules.id_width)
+    return raw_orders.withColumns({"order_id": order_id, "status": lower_trimmed("status")})
 
 
-def standardize_rows(raw_orders: DataFrame) -> DataFrame:
+def with_order_time(raw_orders: DataFrame) -> DataFrame:
+    """Add ``order_ts``, null where the time is unreadable. Rows that were stored with it are not parsed again."""
+    if "order_ts" in raw_orders.columns:
+        return raw_orders
+    return with_column_once(raw_orders, "order_ts", parse_order_time("order_date"))
+
+
+def standardize_rows(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Respell every raw row as ``LINE_COLUMNS``, followed by any other columns it has.
 
     No row is dropped: ``order_ts`` and ``order_date`` are null where the time is missing or unreadable.
     """
     others = [name for name in raw_orders.columns if name not in LINE_COLUMNS]
-    rows = with_column_once(raw_orders, "order_ts", parse_order_time("order_date"))
-    rows = rows.withColumn("order_date", F.col("order_ts").cast("date"))
-    return standardize_text(rows).select(*LINE_COLUMNS, *others)
+    rows = with_order_time(raw_orders).withColumn("order_date", F.col("order_ts").cast("date"))
+    return standardize_text(rows, rules).select(*LINE_COLUMNS, *others)
 
 
-def dated_rows(raw_orders: DataFrame) -> DataFrame:
+def dated_rows(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The standardised rows that have a readable time, copies included."""
-    return standardize_rows(raw_orders).where(F.col("order_ts").isNotNull())
+    return standardize_rows(raw_orders, rules).where(F.col("order_ts").isNotNull())
 
 
 def undated_rows(raw_orders: DataFrame) -> DataFrame:
     """The raw rows that cleaning leaves out because their time is missing or unreadable."""
-    return raw_orders.where(parse_order_time("order_date").isNull())
+    return with_order_time(raw_orders).where(F.col("order_ts").isNull()).drop("order_ts")
 
 
 def rows_per_day(raw_orders: DataFrame) -> DataFrame:
     """The ``row_count`` of each ``order_date``, copies included. Undated rows are left out.
 
-    Rows are counted by their raw time first, so that each distinct text is parsed only once.
+    Rows are counted by their time first, so that each distinct text is parsed at most once.
     """
-    times = raw_orders.groupBy("order_date").count()
-    days = with_column_once(times, "order_date", parse_order_time("order_date").cast("date")).dropna()
-    return days.groupBy("order_date").agg(F.sum("count").alias("row_count"))
+    times = raw_orders.groupBy("order_ts" if "order_ts" in raw_orders.columns else "order_date").count()
+    days = with_order_time(times).dropna().groupBy(F.col("order_ts").cast("date").alias("order_date"))
+    return days.agg(F.sum("count").alias("row_count"))
 
 
-def normalize_order_lines(raw_orders: DataFrame) -> DataFrame:
+def normalize_order_lines(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The distinct dated lines. Copies are found after respelling, so ``A-7`` is a copy of ``A-007``."""
-    lines = dated_rows(raw_orders).select(*LINE_COLUMNS).drop("order_date").distinct()
+    lines = dated_rows(raw_orders, rules).select(*LINE_COLUMNS).drop("order_date").distinct()
     return lines.withColumn("order_date", F.col("order_ts").cast("date")).select(*LINE_COLUMNS)
 
 
-def price_lines(lines: DataFrame, customers: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
-    """Flag normalised lines and price them in dollars from the clean products and rates.
+def price_lines(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, rates: DataFrame, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """Flag normalised lines and price them in dollars from the clean products and rates. Other columns come last.
 
     Faulty lines stay. A product that is listed twice gives two priced lines, and a line without a price or rate
     has null amounts but can still be a valid sale.
     """
-    listed = flag_and_join_products(lines, customers, products.select("prod_id", "price", "currency"))
-    return convert_to_usd(listed, rates).select(*PRICED_LINE_COLUMNS)
+    others = [name for name in lines.columns if name not in PRICED_LINE_COLUMNS]
+    prices = products.select("prod_id", "price", "currency")
+    listed = flag_and_join_products(lines, customers, prices, rules.sale_statuses)
+    return convert_to_usd(listed, rates).select(*PRICED_LINE_COLUMNS, *others)

@@ -49,5 +49,5 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five clean tables as CSV with headers under ``clean``, and return the order lines as read back."""
-    return store_clean_layer(read_raw_tables(spark, data_dir), Warehouse(spark, out_dir), "csv").orders
+    """Write the five clean tables as CSV with headers under ``export``, and return the order lines as read back."""
+    return store_clean_layer(read_raw_tables(spark, data_dir), Warehouse(spark, out_dir), "csv", layer="export").orders

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ import orderloom
 from orderloom.model.publish import query_model
 from orderloom.plans import tasks
 from orderloom.plans.daily_run import run_daily
+from orderloom.rules import DEFAULT_RULES, BusinessRules
 from orderloom.session import build_session
 from orderloom.sources.feeds import DEFAULT_FILE_NAMES, FeedFiles, read_csv_feed
 from orderloom.sources.warehouse import Warehouse
@@ -48,26 +50,31 @@ def _feed_files(args: argparse.Namespace) -> FeedFiles:
     return FeedFiles(args.feeds, {feed: getattr(args, feed) for feed in DEFAULT_FILE_NAMES}, args.multi_line)
 
 
+def _rules(args: argparse.Namespace) -> BusinessRules:
+    return BusinessRules(tuple(args.sale_statuses), args.id_prefix, args.id_width, args.category_group, args.top_k)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run all three tasks, or those that an earlier attempt with the same run id left open."""
-    return run_daily(
-        spark, _feed_files(args), args.out, run_id=args.run_id, strict=args.strict, clean_format=args.clean_format
-    )
+    options = {"run_id": args.run_id, "strict": args.strict, "clean_format": args.clean_format, "rules": _rules(args)}
+    return run_daily(spark, _feed_files(args), args.out, **options)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the feed files and store the clean layer and the quality findings."""
-    return tasks.extract_and_clean(_feed_files(args), Warehouse(spark, args.out), args.strict, args.clean_format)
+    warehouse = Warehouse(spark, args.out)
+    return tasks.extract_and_clean(_feed_files(args), warehouse, args.strict, args.clean_format, _rules(args))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the star schema from the stored clean layer."""
-    return tasks.load_star_schema(Warehouse(spark, args.out), args.clean_format)
+    return tasks.load_star_schema(Warehouse(spark, args.out))
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the seven standard metrics from the published model."""
-    return tasks.run_metrics(Warehouse(spark, args.out), read_csv_feed(spark, _feed_files(args), "orders"))
+    raw_orders = read_csv_feed(spark, _feed_files(args), "orders")
+    return tasks.run_metrics(Warehouse(spark, args.out), raw_orders, _rules(args))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,6 +89,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.data, out_dir=args.out) if stores_tables else query(spark, args.data)
 
 
+def _add_rule_options(command: argparse.ArgumentParser) -> None:
+    rules = command.add_argument_group("business rules")
+    rules.add_argument("--sale-statuses", nargs="+", metavar="STATUS", help="the statuses that count as revenue")
+    rules.add_argument("--id-prefix", help="order ids of this prefix and digits are padded")
+    rules.add_argument("--id-width", type=int, help="the digits that they are padded to")
+    rules.add_argument("--category-group", help="the group that category revenue reports on")
+    rules.add_argument("--top-k", type=int, help="how many products the rankings list")
+    command.set_defaults(**asdict(DEFAULT_RULES))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=orderloom.__doc__)
     subparsers = parser.add_subparsers(required=True)
@@ -97,12 +114,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out", required=True, help="the warehouse folder")
     for command in (run, clean, metrics):
         command.add_argument("--feeds", required=True, help="the folder of the feed files")
-        command.add_argument("--multi-line", action=argparse.BooleanOptionalAction, help="values may hold line breaks")
+        command.add_argument(
+            "--multi-line", action=argparse.BooleanOptionalAction, default=True, help="values may hold line breaks"
+        )
+        _add_rule_options(command)
         for feed, name in DEFAULT_FILE_NAMES.items():
             command.add_argument(f"--{feed}", default=name, metavar="NAME", help=f"the feed's file (default {name})")
     for command in (run, clean):
         command.add_argument("--strict", action="store_true", help="stop at bad dates instead of setting rows aside")
-    for command in (run, clean, load):
         command.add_argument("--clean-format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--run-id", help="names the run, so that a second attempt resumes it")
     sql.add_argument("text", help="the query")

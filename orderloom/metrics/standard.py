@@ -11,9 +11,10 @@ from orderloom.functions.money import exact_sum, round_to_cents
 from orderloom.functions.text import empty_to_null
 from orderloom.model.star import StarSchema
 from orderloom.operators.joins import lookup
+from orderloom.rules import DEFAULT_RULES, BusinessRules
 
-DEFAULT_CATEGORY_GROUP = "Sweet"
-DEFAULT_TOP_K = 3
+DEFAULT_CATEGORY_GROUP = DEFAULT_RULES.category_group
+DEFAULT_TOP_K = DEFAULT_RULES.top_k
 
 
 def with_region(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -117,14 +118,14 @@ def faulty_transactions(fact: DataFrame) -> DataFrame:
     return listed.orderBy("order_ts", "order_line_id")
 
 
-def all_metrics(model: StarSchema, raw_orders: DataFrame) -> dict[str, DataFrame]:
-    """The seven metrics by name, with their default parameters."""
+def all_metrics(model: StarSchema, raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The seven metrics by name."""
     fact, customers, products = model.fact_order_line, model.dim_customer, model.dim_product
     return {
         "daily_active_users": daily_active_users(fact, customers),
-        "category_revenue": category_revenue(fact, products),
-        "top_products": top_products(fact, products),
-        "top_products_by_region": top_products_by_region(fact, customers, products),
+        "category_revenue": category_revenue(fact, products, rules.category_group),
+        "top_products": top_products(fact, products, rules.top_k),
+        "top_products_by_region": top_products_by_region(fact, customers, products, rules.top_k),
         "customer_lifetime_value": customer_lifetime_value(fact, customers),
         "duplicate_orders": duplicate_orders(raw_orders),
         "faulty_transactions": faulty_transactions(fact),

@@ -1,5 +1,7 @@
 """Quality reports on the raw Parquet tables in ``data_dir``. Stored results go under ``<out_dir>/quality``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning.layer import clean_feeds
@@ -22,9 +24,12 @@ def validate_raw_dates(spark: SparkSession, data_dir: str, strict: bool = False)
     return feed_checks.offending_dates(feeds)
 
 
-def order_volume_drops(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
-    """Days on which the order feed holds far fewer rows than usual, or none."""
-    return feed_checks.order_volume_drops(read_table(spark, data_dir, "raw_orders"), min_share=min_share)
+def order_volume_drops(
+    spark: SparkSession, data_dir: str, min_share: float = 0.5, through: date | None = None
+) -> DataFrame:
+    """Days up to ``through`` on which the order feed holds far fewer rows than usual, or none."""
+    raw_orders = read_table(spark, data_dir, "raw_orders")
+    return feed_checks.order_volume_drops(raw_orders, min_share=min_share, through=through)
 
 
 def quality_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,10 +56,12 @@ def hidden_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.hidden_duplicates(read_table(spark, data_dir, "raw_orders"))
 
 
-def match_resubmitted_orders(spark: SparkSession, data_dir: str, within_minutes: int = 60) -> DataFrame:
-    """Orders that were probably entered twice under different ids."""
+def match_resubmitted_orders(
+    spark: SparkSession, data_dir: str, within_minutes: int = 60, routine_chance: float = 0.001
+) -> DataFrame:
+    """Orders that were probably entered twice under different ids, with a mark on those that look like a habit."""
     rows = dated_rows(read_table(spark, data_dir, "raw_orders"))
-    return resubmissions.match_resubmitted_orders(rows, within_minutes)
+    return resubmissions.match_resubmitted_orders(rows, within_minutes, routine_chance)
 
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

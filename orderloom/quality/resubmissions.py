@@ -8,7 +8,7 @@ match for an order is just the previous order on the timeline of one of its fing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import seconds_between
+from orderloom.functions.dates import seconds_between, time_slice
 from orderloom.operators.columns import union_all
 from orderloom.operators.joins import lookup
 from orderloom.operators.timelines import with_previous
@@ -58,22 +58,25 @@ def _hashed_orders_and_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(orders, "orders"), lines
 
 
-def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, max_chance: float = 0.001) -> DataFrame:
-    """Each order that repeats another of its customer's from the last ``within_minutes``, with that original.
+def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, routine_chance: float = 0.001) -> DataFrame:
+    """Every order that repeats another of its customer's from the last ``within_minutes``, with that original.
 
     ``rows`` are dated order rows, and copies among them do not matter. ``match_kind`` is the closest of
-    ``MATCH_KINDS`` that applies, and the original is the latest order that matches so. ``chance`` is the probability
-    of such a repeat by habit, given how often the customer orders that content at all. Above ``max_chance`` it is
-    routine and is not listed.
+    ``MATCH_KINDS`` that applies, and the original is the latest order that matches so.
+
+    ``chance`` is the probability of such a repeat by habit: the share of the feed's periods, each as long as the
+    window, in which the customer orders that content. The two periods that one burst of retries can touch do not
+    count. Above ``routine_chance`` a match ``is_routine``.
     """
     orders, lines = _hashed_orders_and_lines(rows)
     fingerprints = materialize(_fingerprints(orders, lines), "fingerprints")
     span = orders.agg(seconds_between(F.min("order_ts"), F.max("order_ts")).cast("double") / 60).first()[0]
-    chance = 1 - F.exp(-(F.col("count") - 1) * within_minutes / max(span or 0, _SHORTEST_HISTORY_MINUTES))
-    contents = fingerprints.groupBy(*_CONTENT).count().withColumn("chance", chance)
-    rare_repeats = materialize(contents.where((F.col("count") > 1) & (F.col("chance") <= max_chance)), "repeats")
+    period_minutes = max(within_minutes, 1)
+    other_periods = F.greatest(F.count_distinct(time_slice("order_ts", 60 * period_minutes)) - 2, F.lit(0))
+    chance = other_periods * period_minutes / max(span or 0, _SHORTEST_HISTORY_MINUTES)
+    contents = fingerprints.groupBy(*_CONTENT).agg(F.count("*").alias("count"), chance.alias("chance"))
 
-    repeated = lookup(fingerprints, rare_repeats, _CONTENT, "inner")
+    repeated = lookup(fingerprints, materialize(contents.where(F.col("count") > 1), "repeats"), _CONTENT, "inner")
     order = ["order_ts", "order_id"]
     linked = with_previous(repeated, _CONTENT, order, F.struct(*order, "line_count"), "original")
     near = linked.where(seconds_between("original.order_ts", "order_ts") <= within_minutes * 60)
@@ -88,6 +91,7 @@ def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, max_chan
                 "original_line_count": F.col("match.original.line_count"),
                 "match_kind": F.lit(list(MATCH_KINDS))[F.col("match.kind")],
                 "chance": F.col("match.chance"),
+                "is_routine": F.col("match.chance") > routine_chance,
             }
         )
         .drop("match")

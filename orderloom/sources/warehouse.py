@@ -1,14 +1,18 @@
 """The output folder of the batch jobs: plain Parquet and CSV tables at ``<root>/<layer>/<name>``."""
 
+import hashlib
 from datetime import UTC, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.sources.feeds import CSV_DIALECT
-from orderloom.sources.files import exists, join_path, read_text, write_text
+from orderloom.sources.feeds import CSV_DIALECT, CSV_FILE_ROWS
+from orderloom.sources.files import exists, join_path, list_names, read_text, write_text
 from orderloom.sources.scratch import output_folder
 
+FileFormat = Literal["parquet", "csv"]
+
 _CSV_OPTIONS = {**CSV_DIALECT, "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _STATE_FILE = "_STATE"
 
@@ -42,7 +46,8 @@ class Warehouse:
 
     def write_csv(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a CSV table and return it as stored. Sorted rows stay sorted across the numbered files."""
-        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(layer, name))
+        writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS)
+        writer.csv(self.path(layer, name))
         return self.read_csv(layer, name, rows.schema)
 
     def read_csv(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
@@ -50,14 +55,22 @@ class Warehouse:
         reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue="\0")
         return reader.csv(self.path(layer, name), multiLine=True, mode="FAILFAST")
 
+    def generation(self, layer: str, name: str) -> str:
+        """A name for the present content of a table. Spark names the files of every write anew."""
+        return hashlib.sha256(" ".join(list_names(self.spark, self.path(layer, name))).encode()).hexdigest()[:16]
+
     def mark_incomplete(self, layer: str) -> None:
         """Tell readers that the layer's tables no longer belong together."""
         write_text(self.spark, self.path(layer, _STATE_FILE), "incomplete")
 
-    def mark_complete(self, layer: str) -> None:
-        write_text(self.spark, self.path(layer, _STATE_FILE), "complete")
+    def mark_complete(self, layer: str, file_format: FileFormat = "parquet") -> None:
+        write_text(self.spark, self.path(layer, _STATE_FILE), f"complete {file_format}")
 
-    def require_complete(self, layer: str) -> None:
+    def require_complete(self, layer: str) -> FileFormat:
+        """The format of a layer that is completely written."""
         state_file = self.path(layer, _STATE_FILE)
-        if not exists(self.spark, state_file) or read_text(self.spark, state_file) != "complete":
+        text = read_text(self.spark, state_file) if exists(self.spark, state_file) else ""
+        state, _, file_format = text.partition(" ")
+        if state != "complete":
             raise IncompleteLayerError(f"The {layer} layer under {self.root} is not completely written")
+        return file_format or "parquet"

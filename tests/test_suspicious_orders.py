@@ -84,7 +84,7 @@ def test_resubmissions_equal_a_comparison_of_all_pairs(spark):
 
     lines = [(order_id, buyer, time, *line) for time, order_id, buyer, content in orders for line in content.items()]
     odd = [*lines[:50], (None, 1, START, 1, 1.0), ("B-1", None, START, 1, 1.0), ("B-2", None, START, 1, 1.0)]
-    found = match_resubmitted_orders(frame(spark, ROWS, lines + odd), max_chance=1.0)
+    found = match_resubmitted_orders(frame(spark, ROWS, lines + odd))
     assert bag(found, "order_id", "original_order_id", "match_kind") == expected
     assert {kind for *_, kind in expected} == set(MATCH_KINDS)
 
@@ -93,7 +93,17 @@ def test_a_customers_routine_is_not_a_resubmission(spark):
     routine = [(f"routine-{number}", 1, START + timedelta(minutes=45 * number), 7, 1.0) for number in range(5000)]
     twice = [("first", 1, START, 8, 3.0), ("again", 1, START + timedelta(minutes=2), 8, 3.0)]
     found = match_resubmitted_orders(frame(spark, ROWS, routine + twice))
-    assert rows(found, "order_id", "original_order_id", "match_kind") == [("again", "first", "same_lines")]
+    suspects = found.where("NOT is_routine")
+    assert rows(suspects, "order_id", "original_order_id", "match_kind") == [("again", "first", "same_lines")]
+    assert found.where("is_routine").count() == 4999
+
+
+@pytest.mark.parametrize("within_minutes", [60, 120])
+def test_a_burst_of_retries_is_found_in_a_feed_of_one_day(spark, within_minutes):
+    times = [START + timedelta(minutes=57 + 3 * attempt) for attempt in range(4)]
+    lines = [(f"try-{attempt}", 1, time, product, 1.0) for attempt, time in enumerate(times) for product in range(3)]
+    found = match_resubmitted_orders(frame(spark, ROWS, lines), within_minutes)
+    assert sorted(rows(found, "order_id", "is_routine")) == [("try-1", False), ("try-2", False), ("try-3", False)]
 
 
 @pytest.mark.parametrize("query", [learning.detect_unusual_orders, quality.match_resubmitted_orders])
