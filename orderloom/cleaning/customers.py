@@ -1,5 +1,7 @@
 """Collapsing dated customer snapshots into one state per customer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,34 +10,35 @@ from orderloom.functions.text import empty_to_null, lower_trimmed, upper_trimmed
 from orderloom.operators.columns import with_column_once
 
 ATTRIBUTES = ("country", "region", "customer_type", "zip", "is_active")
-_RAW_ATTRIBUTES = ("country", "region", "cust_type", "zip", "active")
+RAW_ATTRIBUTES = ("country", "region", "cust_type", "zip", "active")
 
 
 def parse_snapshots(raw_customers: DataFrame) -> DataFrame:
     """The snapshots that name a customer, with ``created_at`` as a date, null if it is unreadable."""
     snapshots = raw_customers.where(F.col("cust_id").isNotNull())
-    snapshots = snapshots.withColumns({name: empty_to_null(name) for name in _RAW_ATTRIBUTES})
+    snapshots = snapshots.withColumns({name: empty_to_null(name) for name in RAW_ATTRIBUTES})
     return with_column_once(snapshots, "created_at", parse_snapshot_day("created_at"))
 
 
+def normalized_attributes(raw_value: Callable[[str], Column]) -> list[Column]:
+    """The ``ATTRIBUTES`` in their standard spelling, given the value that counts for each raw attribute."""
+    return [
+        upper_trimmed(raw_value("country")).alias("country"),
+        lower_trimmed(raw_value("region")).alias("region"),
+        lower_trimmed(raw_value("cust_type")).alias("customer_type"),
+        raw_value("zip").alias("zip"),
+        (lower_trimmed(raw_value("active")) == "y").alias("is_active"),
+    ]
+
+
 def latest_attributes() -> list[Column]:
     """Aggregates over parsed snapshots: each attribute's latest known value, normalised, or null if never given.
 
     A gap in a newer snapshot inherits the older value. Undated snapshots count as the newest, and snapshots of the
     same day are ordered by their raw text, so the order of the rows never matters.
     """
-    recency = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", *_RAW_ATTRIBUTES)
-
-    def latest(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), recency))
-
-    return [
-        upper_trimmed(latest("country")).alias("country"),
-        lower_trimmed(latest("region")).alias("region"),
-        lower_trimmed(latest("cust_type")).alias("customer_type"),
-        latest("zip").alias("zip"),
-        (lower_trimmed(latest("active")) == "y").alias("is_active"),
-    ]
+    recency = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", *RAW_ATTRIBUTES)
+    return normalized_attributes(lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), recency)))
 
 
 def clean_customers(raw_customers: DataFrame, *extra: Column) -> DataFrame:

@@ -1,52 +1,58 @@
-"""Keeping a stored type 2 customer dimension up to date.
+"""Keeping a stored type 2 customer dimension up to date from snapshots that come in any order.
 
-Closed versions never change, so they lie in an append-only table that a merge neither reads nor rewrites.
+A late snapshot can split, move or remove versions, and can make one count that changed nothing before. So the store
+keeps every customer's daily updates beside their versions, and a merge writes anew only the customers with news.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model.history import build_versions, daily_updates
+from orderloom.model.history import build_versions, combine_updates, daily_updates
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, working_space
 from orderloom.sources.store import TableStore
 
-CURRENT_VERSIONS = "current_versions"
-CLOSED_VERSIONS = "closed_versions"
+DAILY_UPDATES = "daily_updates"
+VERSIONS = "versions"
 
 
-def _closed(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT is_current").drop("last_snapshot")
+def _versions_by_customer(updates: DataFrame) -> DataFrame:
+    """One row per customer, so that one upsert replaces all their versions. These are at most one a day."""
+    versions = build_versions(updates)
+    version = F.struct(*versions.drop("customer_id").columns)
+    return versions.groupBy("customer_id").agg(F.collect_list(version).alias("versions"))
 
 
 def store_history(store: TableStore, raw_customers: DataFrame) -> None:
     """Start the stored history from the snapshots so far."""
-    versions = materialize(build_versions(daily_updates(raw_customers)), "versions")
     with store.transaction() as tables:
-        tables.create(CURRENT_VERSIONS, versions.where("is_current"))
-        tables.create(CLOSED_VERSIONS, _closed(versions))
-
-
-def merge_snapshots(store: TableStore, raw_customers: DataFrame) -> DataFrame:
-    """Close the versions that a batch of snapshots changes and open new ones, without the older snapshots.
-
-    A snapshot counts only if it is dated after the last one merged for its customer. The others are returned, as
-    daily updates: they are either repeats, or news about the past that only a rebuild of the history can place.
-    """
-    current = store.read(CURRENT_VERSIONS)
-    updates = lookup(daily_updates(raw_customers), current.select("customer_id", "last_snapshot"), "customer_id")
-    updates = materialize(updates, "updates")
-    is_news = F.col("last_snapshot").isNull() | (F.col("valid_from") > F.col("last_snapshot"))
-    news = updates.where(is_news).drop("last_snapshot")
+        tables.create(DAILY_UPDATES, daily_updates(raw_customers))
+        tables.create(VERSIONS, _versions_by_customer(tables.read(DAILY_UPDATES)))
+
+
+@working_space()
+def merge_snapshots(store: TableStore, raw_customers: DataFrame) -> None:
+    """Place a batch of snapshots into the history, whatever their dates. A batch without news commits nothing."""
+    offered = materialize(daily_updates(raw_customers), "offered")
+    known = lookup(store.read(DAILY_UPDATES), offered.select("customer_id"), "customer_id", "left_semi")
+    known = materialize(known, "known")
+    merged = materialize(combine_updates(known.unionByName(offered)), "merged")
+    news = materialize(merged.subtract(known), "news")
     if not news.isEmpty():
-        versions = materialize(build_versions(news, current.join(news, "customer_id", "left_semi")), "versions")
-        untouched = current.join(news, "customer_id", "left_anti")
+        affected = merged.join(news, "customer_id", "left_semi")
         with store.transaction() as tables:
-            tables.overwrite(CURRENT_VERSIONS, untouched.unionByName(versions.where("is_current")))
-            tables.append(CLOSED_VERSIONS, _closed(versions))
-    return updates.where(~is_news)
+            tables.append(DAILY_UPDATES, news)
+            tables.upsert(VERSIONS, ["customer_id"], _versions_by_customer(affected))
 
 
 def read_history(store: TableStore) -> DataFrame:
     """All stored versions, closed and current."""
-    return store.read(CLOSED_VERSIONS).unionByName(store.read(CURRENT_VERSIONS).drop("last_snapshot"))
+    return store.read(VERSIONS).select("customer_id", F.inline("versions"))
+
+
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The later history with an ``action``: 'kept', 'changed' or 'inserted', by customer and first day."""
+    key, version = ["customer_id", "valid_from"], F.struct(*after.columns)
+    action = F.when(F.isnull("former"), "inserted").when(F.col("former") == version, "kept").otherwise("changed")
+    paired = after.join(before.select(*key, version.alias("former")), key, "left")
+    return paired.select(*after.columns, action.alias("action"))

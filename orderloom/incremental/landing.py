@@ -1,9 +1,11 @@
-"""Loading landed order files into an append-only raw table, each content once."""
+"""Loading landed order files into an append-only raw table, each content once, and from there into priced lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cleaning.orders import LINE_KEY, price_lines
 from orderloom.functions.text import empty_to_null
+from orderloom.incremental.deliveries import PRICED_LINES, not_yet_applied, rejected_deliveries, winning_deliveries
 from orderloom.operators.joins import lookup
 from orderloom.sources.landed import malformed_records, parse_order_files
 from orderloom.sources.scratch import materialize, working_space
@@ -12,6 +14,11 @@ from orderloom.sources.store import TableStore
 RAW_RECORDS = "raw_records"
 MALFORMED_RECORDS = "malformed_records"
 LOAD_LOG = "load_log"
+PRICED_FILES = "priced_files"
+UNUSABLE_RECORDS = "unusable_records"
+
+# What makes one landed record of a line newer than another.
+_RECORD_VERSION = ("landed_at", "file_id", "line_no")
 
 
 def _decide_outcomes(fresh: DataFrame, log: DataFrame | None) -> DataFrame:
@@ -52,3 +59,32 @@ def land_order_files(store: TableStore, files: DataFrame) -> None:
         tables.append(RAW_RECORDS, records.where(F.col("error").isNull()).drop("error", "text"))
         tables.append(MALFORMED_RECORDS, malformed_records(records))
         tables.append(LOAD_LOG, outcomes.join(counts, "file_id", "left").fillna({"rows_loaded": 0, "rows_rejected": 0}))
+
+
+@working_space()
+def price_landed_records(store: TableStore, customers: DataFrame, products: DataFrame, rates: DataFrame) -> None:
+    """Upsert the records of the files that are landed but not yet priced into the priced lines, kept by order day.
+
+    The last record of an order and product wins as a whole, and keeps its ``landed_at``, ``file_id`` and ``line_no``.
+    Records without an order id, a product or a readable time are set aside.
+    """
+    is_started = PRICED_FILES in store
+    files = store.read(LOAD_LOG).where(F.col("outcome") == "loaded").select("file_id", "landed_at")
+    files = materialize(files.join(store.read(PRICED_FILES), "file_id", "left_anti") if is_started else files, "files")
+    if is_started and files.isEmpty():
+        return
+    records = lookup(store.read(RAW_RECORDS), files, "file_id", "inner")
+    winners = materialize(winning_deliveries(records, _RECORD_VERSION), "winners")
+    if is_started:
+        winners = not_yet_applied(winners, store.read(PRICED_LINES), _RECORD_VERSION)
+    priced = price_lines(winners, customers, products, rates)
+    with store.transaction() as tables:
+        tables.append(PRICED_FILES, files)
+        tables.append(UNUSABLE_RECORDS, rejected_deliveries(records))
+        if is_started:
+            priced = materialize(priced, "priced")
+            matched = lookup(tables.read(PRICED_LINES), priced.select(*LINE_KEY), LINE_KEY, "left_semi")
+            replaced = materialize(matched.select(*LINE_KEY, "order_date"), "replaced")
+            tables.merge(PRICED_LINES, LINE_KEY, remove=replaced, insert=priced)
+        else:
+            tables.create(PRICED_LINES, priced, partition_by="order_date")

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.layer import clean_feeds
 from orderloom.cleaning.orders import normalize_order_lines
+from orderloom.cleaning.queries import clean_products
 from orderloom.cleaning.rates import clean_rates
 from orderloom.functions.dates import parse_snapshot_day
-from orderloom.incremental import customer_history, deliveries, landing, quarantine, rates
+from orderloom.incremental import customer_history, deliveries, landing, quarantine, rates, statuses
 from orderloom.incremental.deliveries import ORDER_LINES, PRICED_LINES
+from orderloom.model.views import ModelViews
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_raw_tables, read_table
 
+_STARTING_HISTORY = "starting_history"
+
 
 def land_order_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the landed order files into the raw table, each content once, and return the load log."""
@@ -66,6 +70,18 @@ def backfill_late_rates(spark: SparkSession, data_dir: str, out_dir: str | None
     return rates.backfill_rates(store, _merged_rates(store, data_dir))
 
 
+def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the landed order and rate files through to priced lines, each with the file and line that it came from."""
+    store = TableStore(spark, out_dir)
+    landing.land_order_files(store, read_table(spark, data_dir, "order_files"))
+    all_rates = _merged_rates(store, data_dir)
+    if PRICED_LINES in store:
+        rates.backfill_rates(store, all_rates)
+    customers, products = read_table(spark, data_dir, "raw_customers"), clean_products(spark, data_dir)
+    landing.price_landed_records(store, customers, products, all_rates)
+    return store.read(PRICED_LINES).drop("landed_at")
+
+
 def merge_customer_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2024, 10, 1)
 ) -> DataFrame:
@@ -73,13 +89,46 @@ def merge_customer_history(
     store = TableStore(spark, out_dir)
     snapshots = read_table(spark, data_dir, "raw_customers")
     is_old = parse_snapshot_day("created_at") < cutoff
-    if customer_history.CURRENT_VERSIONS not in store:
+    if customer_history.VERSIONS not in store:
         customer_history.store_history(store, snapshots.where(is_old))
     customer_history.merge_snapshots(store, snapshots.where(~is_old))
     action = F.when(F.col("valid_from") >= cutoff, "inserted").when(F.col("valid_to") >= cutoff, "closed")
     return customer_history.read_history(store).withColumn("action", action.otherwise("kept"))
 
 
+def _with_history(spark: SparkSession, data_dir: str, out_dir: str | None) -> TableStore:
+    store = TableStore(spark, out_dir)
+    if customer_history.VERSIONS not in store:
+        customer_history.store_history(store, read_table(spark, data_dir, "raw_customers"))
+    return store
+
+
+def merge_late_customer_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 2, 1)
+) -> DataFrame:
+    """Merge the snapshots delivered before ``cutoff`` and then the rest, and say what became of each version."""
+    store = _with_history(spark, data_dir, out_dir)
+    if _STARTING_HISTORY not in store:
+        with store.transaction() as tables:
+            tables.create(_STARTING_HISTORY, customer_history.read_history(store))
+    delivered = read_table(spark, data_dir, "customer_deliveries")
+    is_early = (F.col("delivered_at").cast("date") < cutoff).eqNullSafe(True)
+    for batch in (is_early, ~is_early):
+        customer_history.merge_snapshots(store, delivered.where(batch))
+    return customer_history.compare_versions(store.read(_STARTING_HISTORY), customer_history.read_history(store))
+
+
+def backfill_status_at_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the customer status on stored sales after the delivered snapshots, and report the revenue that moves."""
+    store = _with_history(spark, data_dir, out_dir)
+    if statuses.SALES not in store:
+        statuses.store_sales(store, ModelViews.open(spark, data_dir).priced_lines, customer_history.read_history(store))
+    delivered = read_table(spark, data_dir, "customer_deliveries")
+    customer_history.merge_snapshots(store, delivered)
+    customers = delivered.select(F.col("cust_id").alias("customer_id"))
+    return statuses.backfill_statuses(store, customer_history.read_history(store), customers)
+
+
 def quarantine_faulty_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the order lines into an accepted table and a quarantine table, and return the latter."""
     store = TableStore(spark, out_dir)

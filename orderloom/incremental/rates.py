@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.orders import PRICED_LINE_COLUMNS
 from orderloom.cleaning.rates import RATE_KEY, convert_to_usd, dated_quotes, with_rate_in_force
 from orderloom.functions.money import total_usd
 from orderloom.incremental.deliveries import PRICED_LINES
@@ -33,7 +32,7 @@ def merge_rate_files(store: TableStore, files: DataFrame) -> None:
 
 
 def backfill_rates(store: TableStore, rates: DataFrame) -> DataFrame:
-    """Reprice the stored priced lines with ``rates``, and report each day and currency whose rate changed.
+    """Reprice the priced lines, stored by day, with ``rates``, and report each day and currency whose rate changed.
 
     The affected days are found from two columns of the table, and only they are rewritten.
     """
@@ -42,10 +41,11 @@ def backfill_rates(store: TableStore, rates: DataFrame) -> DataFrame:
     used = store.read(PRICED_LINES).withColumns(before).select("order_date", "currency", "old_rate").distinct()
     days = distinct_days(with_rate_in_force(used, rates).where(has_changed), "order_date")
 
-    repriced = convert_to_usd(store.read(PRICED_LINES, days).withColumns(before), rates)
+    stored = store.read(PRICED_LINES, days)
+    repriced = convert_to_usd(stored.withColumns(before), rates)
     if days:
         with store.transaction() as tables:
-            tables.overwrite_partitions(PRICED_LINES, repriced.select(*PRICED_LINE_COLUMNS), days)
+            tables.overwrite_partitions(PRICED_LINES, repriced.select(stored.columns), days)
     return (
         repriced.where(has_changed)
         .groupBy("order_date", "currency", "old_rate", F.col("rate_to_usd").alias("new_rate"))

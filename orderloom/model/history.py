@@ -3,47 +3,58 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.customers import ATTRIBUTES, latest_attributes, parse_snapshots
+from orderloom.cleaning.customers import ATTRIBUTES, RAW_ATTRIBUTES, normalized_attributes, parse_snapshots
+from orderloom.operators.joins import asof_join
+
+
+def combine_updates(updates: DataFrame) -> DataFrame:
+    """Reduce daily updates to one row per customer and day. Their order and grouping never matter."""
+    return updates.groupBy("customer_id", "valid_from").agg(*[F.max(name).alias(name) for name in RAW_ATTRIBUTES])
 
 
 def daily_updates(raw_customers: DataFrame) -> DataFrame:
-    """What the dated snapshots say, one row per ``customer_id`` and day (``valid_from``). Null means no news."""
+    """What the dated snapshots say, one row per ``customer_id`` and day (``valid_from``).
+
+    Each raw attribute holds the whole snapshot that decides it on that day, or null if none gives it. Snapshots of a
+    day are ordered by their raw text, so this is all that a later one for the same day has to be compared with.
+    """
     snapshots = parse_snapshots(raw_customers).where(F.col("created_at").isNotNull())
-    days = snapshots.groupBy(F.col("cust_id").alias("customer_id"), F.col("created_at").alias("valid_from"))
-    return days.agg(*latest_attributes())
+    claims = [F.when(F.col(name).isNotNull(), F.struct(*RAW_ATTRIBUTES)).alias(name) for name in RAW_ATTRIBUTES]
+    day = F.col("cust_id").alias("customer_id"), F.col("created_at").alias("valid_from")
+    return combine_updates(snapshots.select(*day, *claims))
 
 
-def build_versions(updates: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def build_versions(updates: DataFrame) -> DataFrame:
     """Turn daily updates into versions. An update that changes nothing opens none, and gaps inherit older values.
 
-    Given the ``current`` versions, which must be older than the updates, these are continued and closed.
-    ``valid_to`` is exclusive, and ``last_snapshot`` is the day of the customer's latest update, changing or not.
-    The windows see one row per customer and day, however many snapshots there were.
+    ``valid_to`` is exclusive. The windows see one row per customer and day, however many snapshots there were.
     """
-    steps = updates.withColumn("version", F.lit(1).cast("long"))
-    if current is not None:
-        steps = steps.unionByName(current.select(*steps.columns))
-
+    steps = updates.select("customer_id", "valid_from", *normalized_attributes(lambda name: F.col(name)[name]))
     timeline = Window.partitionBy("customer_id").orderBy("valid_from")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = steps.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ATTRIBUTES})
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    states = states.withColumn("last_snapshot", F.max("valid_from").over(whole)).fillna({"is_active": False})
     state = F.struct(*ATTRIBUTES)
-    changes = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(timeline))).where(~F.col("_same"))
+    states = states.fillna({"is_active": False}).withColumn("_same", state.eqNullSafe(F.lag(state).over(timeline)))
 
     valid_to = F.lead("valid_from").over(timeline)
-    return changes.select(
+    return states.where(~F.col("_same")).select(
         "customer_id",
-        (F.first("version").over(so_far) + F.row_number().over(timeline) - 1).alias("version"),
+        F.row_number().over(timeline).cast("long").alias("version"),
         "valid_from",
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
         *ATTRIBUTES,
-        "last_snapshot",
     )
 
 
 def customer_history(raw_customers: DataFrame) -> DataFrame:
     """All versions of all customers. Undated snapshots cannot be placed and are ignored."""
-    return build_versions(daily_updates(raw_customers)).drop("last_snapshot")
+    return build_versions(daily_updates(raw_customers))
+
+
+def with_status_at_order(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``status_at_order``: whether the customer was 'active' or 'inactive' on the ``date_key``, or 'unknown'."""
+    versions = history.select("customer_id", "valid_from", "is_active")
+    status = F.when(F.col("is_active"), "active").when(~F.col("is_active"), "inactive").otherwise("unknown")
+    dated = asof_join(lines, versions, "customer_id", "date_key", "valid_from")
+    return dated.select(*lines.columns, status.alias("status_at_order"))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.layer import store_clean_layer
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import total_usd
+from orderloom.metrics.standard import faulty_transactions
 from orderloom.model.publish import open_model, publish_model, query_model
 from orderloom.plans import tasks
-from orderloom.plans.daily_run import run_daily
+from orderloom.plans.daily_run import run_daily, run_once
+from orderloom.plans.incremental_run import run_incremental
 from orderloom.quality.feed_checks import profile_feeds
+from orderloom.rules import DEFAULT_RULES, BusinessRules
 from orderloom.sources.feeds import FeedFiles, read_feeds, write_feeds
 from orderloom.sources.scratch import output_folder, working_folder
 from orderloom.sources.tables import read_raw_tables, read_table
@@ -39,6 +42,9 @@ LEFT JOIN dim_currency_rate r ON r.rate_date = f.date_key AND r.currency = f.cur
 GROUP BY d.year, d.day_name, f.currency
 """
 
+# Revenue is recognised on shipment, and the reports look at the savoury range.
+SHIPMENT_RULES = BusinessRules(sale_statuses=("shipped",), id_width=8, category_group="Savoury", top_k=5)
+
 
 class _DrillStop(Exception):
     """The deliberate stop of a restart drill."""
@@ -61,6 +67,29 @@ def run_full_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return run_daily(spark, _export_feeds(spark, data_dir), output_folder(spark, out_dir), strict=strict)
 
 
+def run_with_business_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: BusinessRules = SHIPMENT_RULES
+) -> DataFrame:
+    """Run the whole daily job under other business ``rules``, and report each metric export."""
+    warehouse = Warehouse(spark, out_dir)
+    run_daily(spark, _export_feeds(spark, data_dir), warehouse.root, rules=rules)
+    schema = faulty_transactions(warehouse.read("model", "fact_order_line")).schema
+    least_id = warehouse.read_csv("metric", "faulty_transactions", schema).agg(F.min("order_id")).scalar()
+    report = warehouse.read("reports", "run_metrics")
+    return report.withColumn("least_order_id", F.when(F.col("metric_name") == "faulty_transactions", least_id))
+
+
+def run_incremental_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the model once, carry the change feed through to it and its exports, and report their totals."""
+    warehouse = Warehouse(spark, out_dir)
+    run_once(warehouse, "starting-model", DEFAULT_RULES, "publish", lambda: _published(spark, data_dir, warehouse.root))
+    deliveries, raw_orders = (read_table(spark, data_dir, name) for name in ("order_deliveries", "raw_orders"))
+    report = run_incremental(warehouse, deliveries, raw_orders).withColumnRenamed("metric_name", "output_name")
+    for name, column in {"fact_order_line": "revenue_usd", "dim_date": "day"}.items():
+        report = report.union(warehouse.read("model", name).select(F.lit(name), F.count("*"), total_usd(column)))
+    return report
+
+
 def extract_raw_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the tables as new feed files in ``out_dir``, read these back, and profile every column that arrived."""
     return profile_feeds(read_feeds(spark, _export_feeds(spark, data_dir, output_folder(spark, out_dir))))

@@ -9,7 +9,8 @@ from orderloom.cleaning.faults import valid_sales
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import exact_sum, round_to_cents
 from orderloom.metrics.standard import active_customer_days
-from orderloom.operators.joins import asof_join, lookup
+from orderloom.model.history import with_status_at_order
+from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import exact_percentiles, running_totals
 from orderloom.operators.timelines import fill_days
 from orderloom.sources.scratch import materialize
@@ -112,10 +113,7 @@ def lifetime_value_by_status(fact: DataFrame, history: DataFrame) -> DataFrame:
 
     Sales before a customer's first dated snapshot have the status 'unknown'.
     """
-    versions = history.select("customer_id", "valid_from", "is_active")
-    sales = asof_join(valid_sales(fact), versions, "customer_id", "date_key", "valid_from")
-    status = F.when(F.col("is_active"), "active").when(~F.col("is_active"), "inactive").otherwise("unknown")
-    return sales.groupBy("customer_id", status.alias("status_at_order")).agg(
+    return with_status_at_order(valid_sales(fact), history).groupBy("customer_id", "status_at_order").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
         F.coalesce(round_to_cents(exact_sum("revenue_usd")), F.lit(0.0)).alias("revenue_usd"),
@@ -123,7 +121,7 @@ def lifetime_value_by_status(fact: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def customer_status_changes(history: DataFrame) -> DataFrame:
-    """Per month of the customer history: who was new, deactivated or reactivated, and how many ended it active."""
+    """For every month of the history: who was new, deactivated or reactivated, and how many ended it active."""
     was_active = F.lag("is_active").over(Window.partitionBy("customer_id").orderBy("valid_from"))
     before, after = F.col("was_active"), F.col("is_active")
     months = (
@@ -136,5 +134,14 @@ def customer_status_changes(history: DataFrame) -> DataFrame:
             (F.count_if(after) - F.count_if(before)).alias("gain"),
         )
     )
-    # One row per month, so this window is small at any scale.
-    return months.withColumn("active_at_month_end", F.sum("gain").over(Window.orderBy("month"))).drop("gain")
+    # One row per month, so this window is small at any scale. Each row is stretched over the quiet months after it.
+    calendar = Window.orderBy("month")
+    last_quiet = F.coalesce(F.add_months(F.lead("month").over(calendar), -1), "month")
+    months = months.withColumns({"active_at_month_end": F.sum("gain").over(calendar), "until": last_quiet})
+    stretch = F.posexplode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("since", "each_month")
+    changes = ("new_customers", "deactivations", "reactivations")
+    return months.select("*", stretch).select(
+        F.col("each_month").alias("month"),
+        *[F.when(F.col("since") == 0, F.col(name)).otherwise(0).alias(name) for name in changes],
+        "active_at_month_end",
+    )

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cleaning.queries import flag_order_faults
+from orderloom.cleaning.queries import clean_products, flag_order_faults
+from orderloom.cleaning.rates import clean_rates
 from orderloom.metrics.queries import customer_lifetime_value
 from orderloom.model.category_tree import category_ancestors
 from orderloom.model.history import customer_history
 from orderloom.model.views import ModelViews
-from orderloom.reports import change_feed, customers, products, revenue
-from orderloom.sources.tables import read_table
+from orderloom.reports import backlog, change_feed, customers, products, revenue
+from orderloom.sources.tables import read_raw_tables, read_table
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,12 @@ def revenue_by_region_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active customers per region, for every day."""
     model = ModelViews.open(spark, data_dir)
-    return customers.rolling_active_users(model.flagged_rows, model.dim_customer, model.dim_date)
+    return customers.rolling_active_users(model.flagged_by("order_date"), model.dim_customer, model.dim_date)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new buyers buy in each later month."""
-    return customers.cohort_retention(ModelViews.open(spark, data_dir).flagged_rows)
+    return customers.cohort_retention(ModelViews.open(spark, data_dir).flagged_by("order_date"))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,10 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late changes arrive and how far back each day's deliveries reach."""
     return change_feed.delivery_lateness(read_table(spark, data_dir, "order_deliveries"))
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str, overdue_days: int = 7) -> DataFrame:
+    """Each day's lines that await payment or shipment, with their value and how many are overdue."""
+    deliveries, feeds = read_table(spark, data_dir, "order_deliveries"), read_raw_tables(spark, data_dir)
+    products, rates = clean_products(spark, data_dir), clean_rates(feeds.rates)
+    return backlog.open_order_backlog(deliveries, feeds.customers, products, rates, overdue_days)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -104,6 +105,22 @@ def bag(result, *columns):
     return Counter(rows(result, *columns))
 
 
+def _spelled(value):
+    if isinstance(value, datetime):
+        return value.isoformat(timespec="minutes")
+    return "-" if value is None else f"{round(value, 4):.10g}" if isinstance(value, float) else str(value)
+
+
+def as_lines(result):
+    """The rows of a DataFrame as sorted lines of text, with - for null and at most four decimals."""
+    return sorted(" ".join(map(_spelled, row)) for row in result.collect())
+
+
+def text_lines(table):
+    """The rows of a table that is written out as text, in the form of ``as_lines``."""
+    return sorted(" ".join(line.split()) for line in table.strip().splitlines())
+
+
 def files_under(folder):
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

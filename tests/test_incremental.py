@@ -1,19 +1,42 @@
 """Incremental jobs end where a full rebuild would, however their input is batched, repeated or interrupted."""
 
+import random
+from dataclasses import replace
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.layer import clean_feeds
+from orderloom.cleaning.layer import CLEAN_SCHEMAS, clean_feeds
 from orderloom.cleaning.orders import LINE_COLUMNS, normalize_order_lines
 from orderloom.cleaning.queries import flag_order_faults
 from orderloom.functions.dates import parse_snapshot_day
-from orderloom.incremental import customer_history, deliveries, landing, quarantine, queries
+from orderloom.incremental import customer_history, deliveries, landing, quarantine, queries, statuses
 from orderloom.incremental.deliveries import ORDER_LINES, PRICED_LINES, REJECTED_DELIVERIES
+from orderloom.metrics.standard import all_metrics
+from orderloom.model import star
+from orderloom.model.publish import open_model
+from orderloom.plans.queries import run_incremental_etl
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_raw_tables, read_table
-from tests.support import assert_as_defined, bag, failing_commits, raw, raw_feeds, rows
+from orderloom.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    add_file,
+    as_lines,
+    assert_as_defined,
+    bag,
+    defined,
+    failing_commits,
+    files_under,
+    raw,
+    raw_feeds,
+    rows,
+    text_lines,
+    write_tables,
+)
+from tests.worked_examples import LANDED_FILES, LANDED_LINES, LATE_SNAPSHOTS
 
 
 @pytest.fixture
@@ -104,14 +127,77 @@ def test_history_merged_batch_by_batch_equals_one_built_at_once(spark, store, aw
     day = parse_snapshot_day("created_at")
     spring = snapshots.where(day.between(date(2024, 1, 1), date(2024, 7, 1)))
     customer_history.store_history(store, snapshots.where(day < date(2024, 1, 1)))
-    assert customer_history.merge_snapshots(store, spring).isEmpty()
-    assert customer_history.merge_snapshots(store, snapshots.where(day > date(2024, 7, 1))).isEmpty()
-
-    assert not customer_history.merge_snapshots(store, spring).isEmpty()
+    for batch in (spring, snapshots.where(day > date(2024, 7, 1)), spring):
+        customer_history.merge_snapshots(store, batch)
     assert store.version == 3
     assert_as_defined(customer_history.read_history(store), "customer_history", awkward_dir)
 
 
+def test_shuffled_snapshots_with_a_same_day_correction_end_in_the_full_history(spark, store, tmp_path):
+    snapshots = awkward_tables()["raw_customers"]
+    random.Random(3).shuffle(snapshots)
+    claims = [("b", None), ("a", "y"), ("c", None)]
+    same_day = [(99, "3/1/2024", None, region, None, None, active) for region, active in claims]
+    waves = [raw(spark, "raw_customers", [*snapshots[wave::3], same_day[wave]]) for wave in range(3)]
+    customer_history.store_history(store, waves[0])
+    start = bag(customer_history.read_history(store))
+    with failing_commits(), pytest.raises(ConnectionError):
+        customer_history.merge_snapshots(store, waves[1])
+    assert bag(customer_history.read_history(TableStore(spark, store.root))) == start
+    for wave in waves[1:]:
+        customer_history.merge_snapshots(store, wave)
+    data_dir = write_tables(tmp_path / "all", raw_customers=snapshots + same_day)
+    assert_as_defined(customer_history.read_history(store), "customer_history", data_dir)
+
+
+def test_a_repeated_status_backfill_changes_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **LATE_SNAPSHOTS)
+    assert not queries.backfill_status_at_order(spark, data_dir, tmp_path / "out").isEmpty()
+    store = TableStore(spark, tmp_path / "out")
+    assert sorted(rows(store.read(statuses.SALES), "order_id", "status_at_order")) == [
+        ("A-001", "active"),
+        ("A-002", "active"),
+        ("A-003", "inactive"),
+        ("A-004", "inactive"),
+        ("A-005", "active"),
+        ("A-006", "active"),
+    ]
+    assert queries.backfill_status_at_order(spark, data_dir, store.root).isEmpty()
+    assert TableStore(spark, store.root).version == store.version
+
+
+def test_files_loaded_in_several_runs_give_the_lines_of_one_run(spark, tmp_path):
+    order_files, rate_files = LANDED_FILES["order_files"], LANDED_FILES["rate_files"]
+    data_dir = write_tables(tmp_path / "data", **LANDED_FILES | {"order_files": order_files[:1], "rate_files": []})
+    queries.load_landed_files(spark, data_dir, tmp_path / "out")
+    add_file(data_dir, "order_files", order_files[1:])
+    add_file(data_dir, "rate_files", rate_files)
+    assert as_lines(queries.load_landed_files(spark, data_dir, tmp_path / "out")) == text_lines(LANDED_LINES)
+    store = TableStore(spark, tmp_path / "out")
+    assert rows(store.read(landing.UNUSABLE_RECORDS), "file_id", "line_no") == [(9, 5)]
+    queries.load_landed_files(spark, data_dir, store.root)
+    assert TableStore(spark, store.root).version == store.version
+
+
+def test_an_incremental_run_resumes_and_exports_the_metrics_of_a_full_rebuild(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    with mock.patch("orderloom.plans.tasks.run_metrics", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        run_incremental_etl(spark, awkward_dir, tmp_path)
+    report = bag(run_incremental_etl(spark, awkward_dir, tmp_path))
+
+    merged = spark.createDataFrame(defined("merged_priced_lines", awkward_dir), CLEAN_SCHEMAS["orders"])
+    model = open_model(warehouse)
+    rebuilt = replace(model, fact_order_line=star.fact_order_line(merged), dim_date=star.dim_date(merged))
+    assert bag(spark.table("fact_order_line")) == bag(rebuilt.fact_order_line)
+    assert bag(model.dim_date) == bag(rebuilt.dim_date)
+    for name, metric in all_metrics(rebuilt, read_table(spark, awkward_dir, "raw_orders")).items():
+        assert bag(warehouse.read_csv("metric", name, metric.schema)) == bag(metric)
+
+    before = files_under(tmp_path)
+    assert bag(run_incremental_etl(spark, awkward_dir, tmp_path)) == report and len(report) == 9
+    assert files_under(tmp_path) == before
+
+
 @pytest.mark.parametrize("job", [queries.quarantine_faulty_lines, queries.release_quarantined_lines])
 def test_every_line_ends_up_once_in_the_accepted_table_or_the_quarantine(spark, awkward_dir, tmp_path, job):
     for _ in range(2):
