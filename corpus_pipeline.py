@@ -51,7 +51,10 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of near duplicates, and one of repeated rows. Wordless texts form no group."""
+    """Keep the least ``doc_id`` of each group of near duplicates, and one of repeated rows.
+
+    Null and wordless texts form no group, so they stay.
+    """
     return _with_same_columns(docs, drop_near_duplicates)
 
 

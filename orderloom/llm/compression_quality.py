@@ -124,6 +124,7 @@ def judge_quality(
         return [*_word_measures(texts), *_compression_measures(texts, bands)]
 
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    failures = {"base_failed": (F.col("n_words") < min_words) | too_repetitive, "band_violation": _band_violation(bands)}
+    base_failed = (F.col("n_words") < min_words) | too_repetitive
+    failures = {"base_failed": base_failed, "band_violation": _band_violation(bands)}
     judged = add_computed(documents, measure, _MEASURES).withColumns(failures)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("band_violation").isNull())

@@ -11,7 +11,6 @@ A table of documents has an integer ``doc_id``, a ``text`` and any other columns
 import string
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -27,7 +27,15 @@ _NODES = pa.schema(
         "node": pa.string(),
         "parent": pa.string(),
         "digest": pa.string(),
-        "record": pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "uri": pa.string(), "is_readable": pa.bool_()}),
+        "record": pa.struct(
+            {
+                "file": pa.string(),
+                "offset": pa.int64(),
+                "length": pa.int64(),
+                "uri": pa.string(),
+                "is_readable": pa.bool_(),
+            }
+        ),
     }
 )
 
@@ -51,18 +59,19 @@ def _file_nodes(file: str, data: bytes) -> Iterator[dict]:
     for level in range(_RECORD - 1, _SHELF, -1):
         families = [list(family) for _, family in itertools.groupby(below, lambda child: name(level, child[0]))]
         listings = ["".join(f"{offset} {digest}\n" for offset, digest in family) for family in families]
-        below = [(family[0][0], hashlib.sha256(text.encode()).hexdigest()) for family, text in zip(families, listings, strict=True)]
+        digests = [hashlib.sha256(listing.encode()).hexdigest() for listing in listings]
+        below = [(family[0][0], digest) for family, digest in zip(families, digests, strict=True)]
         yield from (node(level, *entry) for entry in below)
 
 
 def _parents(children: DataFrame, level: int, grandparent: Column) -> DataFrame:
     listing = F.array_join(F.sort_array(F.collect_list(F.concat_ws(" ", "node", "digest"))), "\n")
     parents = children.groupBy(F.col("parent").alias("name")).agg(F.sha2(listing, 256).alias("digest"))
-    return parents.select(F.lit(level).alias("level"), F.col("name").alias("node"), grandparent.alias("parent"), "digest")
+    return parents.select(F.lit(level), "name", grandparent, "digest").toDF("level", "node", "parent", "digest")
 
 
 def merkle_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The tree of the WARC files in ``folder``: each ``node`` with its ``level`` (0 at the root), ``parent`` and ``digest``.
+    """The tree of the WARC files in ``folder``, as rows of ``level`` (0 at the root), ``node``, ``parent`` and digest.
 
     Every byte is read once, and no content is shuffled. The tree is a plain table of about 150 bytes per record: keep
     it, to audit the same replica again later. An empty file counts as absent, and an archive without files has no node.

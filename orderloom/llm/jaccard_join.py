@@ -62,9 +62,11 @@ def _with_originals(profiles: DataFrame) -> DataFrame:
 def _cell_members(sets: DataFrame) -> DataFrame:
     """Each ``cell`` with the ``key`` and ``load`` of its documents, and whether they are ``indexing`` there."""
     load = (F.size("lists") + _DOCUMENT_LOAD).alias("load")
-    entries = sets.select("key", load, "n_indexing", F.posexplode(F.slice("lists", 1, "n_probing")).alias("rank", "list"))
+    probed = F.posexplode(F.slice("lists", 1, "n_probing")).alias("rank", "list")
+    entries = sets.select("key", load, "n_indexing", probed)
     entries = entries.select("list", "key", "load", (F.col("rank") < F.col("n_indexing")).alias("indexing"))
-    leaders = entries.groupBy("list").agg(F.min(F.when(F.col("indexing"), F.col("key"))).alias("cell"), F.count("*").alias("n"))
+    leader = F.min(F.when(F.col("indexing"), F.col("key")))
+    leaders = entries.groupBy("list").agg(leader.alias("cell"), F.count("*").alias("n"))
     leaders = leaders.where(F.col("cell").isNotNull() & (F.col("n") > 1))
     members = lookup(never_broadcast(entries), leaders, "list", "inner")
     return members.groupBy("cell", "key", "load").agg(F.max("indexing").alias("indexing"))
@@ -84,7 +86,7 @@ def _first_tiles(members: DataFrame, large_cells: DataFrame) -> DataFrame:
 
 
 def _visitors(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents of which every missing link of a cell has one: those outside its main group, or else the indexing ones."""
+    """Documents that cover every link a cell still misses: those outside its main group, or if fewer, the indexing."""
     members = lookup(members, groups.toDF("key", "group"), "key").withColumn("group", F.coalesce("group", "key"))
     counts = members.groupBy("cell", "group").agg(F.count("*").alias("n"), F.count_if("indexing").alias("n_indexing"))
     few_outside = (F.sum("n") - F.max("n") <= F.sum("n_indexing")).alias("few_outside")
@@ -111,7 +113,8 @@ def _groups(profiles: DataFrame, percent: int, tile_load: int) -> DataFrame:
     """Each linked key (``node``) with the least key that it is connected to (``component``)."""
     sets = store(_with_originals(profiles), "sets")
     members = store(_cell_members(sets.where(F.col("key") == F.col("original"))), "cells")
-    cells = members.groupBy("cell").agg(F.ceil(F.sum("load") / tile_load).alias("n_tiles"), F.count("*").alias("n_members"))
+    n_tiles = F.ceil(F.sum("load") / tile_load)
+    cells = members.groupBy("cell").agg(n_tiles.alias("n_tiles"), F.count("*").alias("n_members"))
     large_cells = store(cells.where(F.col("n_tiles") > 1), "large-cells")
 
     links = _search(_first_tiles(members, large_cells), sets, percent)
@@ -161,7 +164,8 @@ def _labels(corpus: Corpus, width: int, percent: int, shard_bytes: int, tile_loa
     rows = corpus.select("doc_id", distinct=True).join(profiles.select("key", "size"), "key")
     rows = lookup(rows, _groups(profiles, percent, tile_load).toDF("key", "group"), "key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
-    labels = lookup(rows.withColumn("group", F.coalesce("group", "key")), rows.groupBy("group").agg(first), "group").select(
+    firsts = rows.dropna(subset="group").groupBy("group").agg(first)
+    labels = lookup(rows.withColumn("group", F.coalesce("group", "key")), firsts, "group").select(
         "key",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),

@@ -98,7 +98,8 @@ class LineIndex:
             is_common = _probe_shard(mail["index"], hashes, fingerprints) >= min_documents
             return pa.table({"key": keys[is_common], "line": numbers[is_common]})
 
-        return deliver(shards.union(post(corpus.texts(distinct=True), send_probes)), answer_probes, "key long, line long")
+        probes = post(corpus.texts(distinct=True), send_probes)
+        return deliver(shards.union(probes), answer_probes, "key long, line long")
 
 
 def drop_common_lines(documents: DataFrame, min_documents: int = 10, index: LineIndex | None = None) -> DataFrame:

@@ -22,7 +22,19 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bucket_of, first_of, offsets_of, owners, runs, scramble, stable_order, sum_by
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts
-from orderloom.llm.parcels import Lanes, Mail, Parcel, address, deliver, opened, pack, post, relay, shard_count, with_lanes
+from orderloom.llm.parcels import (
+    Lanes,
+    Mail,
+    Parcel,
+    address,
+    deliver,
+    opened,
+    pack,
+    post,
+    relay,
+    shard_count,
+    with_lanes,
+)
 from orderloom.llm.restaurants import Prior
 from orderloom.llm.words import word_hashes
 
@@ -80,7 +92,7 @@ class _Seating(NamedTuple):
 
 @dataclass(frozen=True)
 class _Franchise:
-    """The layout of the shards, and the work of each. ``parent_totals`` holds the customers and tables of each sweep."""
+    """The layout of the shards and their work. ``parent_totals`` has the parent's customers and tables per sweep."""
 
     frequent: Broadcast
     n_tokens: int
@@ -141,7 +153,7 @@ class _Franchise:
         return _Seating(tables, *totals, *self._replies(menus.words, mail[f"words {sweep}"]))
 
     def _parent_masses(self, seating: _Seating, sweep: int) -> tuple[np.ndarray, float]:
-        """The parent's predictive weight of each word, and the sum of all. One uniform share is left for unseen words."""
+        """The parent's predictive weight of each word, and the sum of all, with one uniform share for unseen words."""
         prior, (customers, tables) = self.parent_prior, self.parent_totals[sweep]
         uniform = prior.parent_mass(tables) / (self.n_words + 1)
         return prior.own_mass(seating.parent_customers, seating.parent_tables) + uniform, prior.strength + customers
@@ -155,7 +167,8 @@ class _Franchise:
             before = self._seating(menus, mail, sweep - 1)
             masses, all_mass = self._parent_masses(before, sweep - 1)
             parent = rng.gamma(masses) / all_mass
-            odds = self.context_prior.table_appetite(before.context_tables, rng)[menus.context_of] * parent[menus.word_of]
+            appetites = self.context_prior.table_appetite(before.context_tables, rng)
+            odds = appetites[menus.context_of] * parent[menus.word_of]
             tables = self.context_prior.draw_tables(menus.customers, odds, rng)
         yield Parcel(shard, f"tables {sweep}", shard, 0, pack(tables))
 
@@ -238,7 +251,7 @@ class PitmanYorModel:
     shard_bytes: int = 6 * 2**20
 
     def _franchise(self, texts: DataFrame) -> _Franchise:
-        """Count the training words. Those that are broadcast have over a 2^22nd of all tokens each, so under 2^22 do."""
+        """Count the training words, and broadcast those with over a 2^22nd of all tokens, so fewer than 2^22."""
         n_shards = shard_count(total(texts, F.octet_length("text") + 1), self.shard_bytes)
         words = post(texts.where("is_training"), partial(_send_words, n_shards=n_shards // 4))
         vocabulary = store(deliver(words, _count_words, "word long, count long"), "vocabulary")
@@ -247,7 +260,8 @@ class PitmanYorModel:
         ranked = ranked.sort_by([("count", "descending"), ("word", "ascending")])
         frequent = pd.Series(ranked["count"].to_numpy(), ranked["word"].to_numpy())
         shared = texts.sparkSession.sparkContext.broadcast(frequent)
-        return _Franchise(shared, n_tokens, vocabulary.count(), n_shards, self.context_prior, self.parent_prior, self.seed)
+        priors = self.context_prior, self.parent_prior
+        return _Franchise(shared, n_tokens, vocabulary.count(), n_shards, *priors, self.seed)
 
     def score(self, documents: DataFrame, is_training: Column) -> DataFrame:
         """Learn from the rows where ``is_training`` holds, and add the scores of all rows.

@@ -85,7 +85,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")
     labels = read_corpus_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(is_bad)
     judged = judge_urls(pages, SITE_RULES, mine_block_rules(lookup(pages, labels, "page_id", "inner")))
-    return judged.select("page_id", "host", "path", "rule", "verdict", F.array_join("mined_rule.tokens", " ").alias("mined_rule"))
+    mined_rule = F.array_join("mined_rule.tokens", " ").alias("mined_rule")
+    return judged.select("page_id", "host", "path", "rule", "verdict", mined_rule)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

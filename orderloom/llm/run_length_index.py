@@ -74,7 +74,7 @@ class RunLengthIndex:
 
         The source is where the text from that position has its longest match among the suffixes that sort before it.
         Looking only that way leaves out the trivial match with itself, and chains all occurrences of a string.
-        Inside a run the previous match grows by one byte. At the head of a run it breaks, and the sample names the next.
+        Inside a run the last match grows by one byte. At the head of a run it breaks, and a sample names the next.
         """
         rows = np.argsort(-self._lengths, kind="stable")
         positions, sources = (self.starts + self._lengths)[rows], self.starts[rows] - 1

@@ -70,7 +70,8 @@ class PieceCodec:
     """
 
     def __init__(self, model_file: str | None = None):
-        model = SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL))
+        model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL)
+        model = SentencePieceProcessor(model_file=model_file)
         byte_pieces = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         is_special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
         pieces = {
@@ -81,8 +82,10 @@ class PieceCodec:
         if not all(map(model.is_byte, byte_pieces)) or any(b" " in piece.lstrip(b" ") for piece in pieces):
             raise ValueError("The model needs byte fallback, and pieces that do not span words")
         self.log_probabilities = _log_probabilities(model)
-        self._trie = PieceTrie.build(pieces, byte_pieces, np.rint(self.log_probabilities / _SCORE_UNIT).astype(np.int64))
-        spellings = {piece: text for text, piece in pieces.items()} | {piece: bytes([byte]) for byte, piece in enumerate(byte_pieces)}
+        scores = np.rint(self.log_probabilities / _SCORE_UNIT).astype(np.int64)
+        self._trie = PieceTrie.build(pieces, byte_pieces, scores)
+        spellings = {piece: text for text, piece in pieces.items()}
+        spellings |= {piece: bytes([byte]) for byte, piece in enumerate(byte_pieces)}
         self._spellings = pa.array([spellings.get(piece, b"") for piece in range(len(model))], pa.binary())
 
     def encode(self, documents: DataFrame, n_best: int = 4) -> DataFrame:

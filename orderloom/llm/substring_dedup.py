@@ -21,7 +21,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bucket_of, eight_bytes, first_of, offsets_of, owners, ranges, run_heads, runs, scramble
+from orderloom.llm.arrays import (
+    bucket_of,
+    eight_bytes,
+    first_of,
+    offsets_of,
+    owners,
+    ranges,
+    run_heads,
+    runs,
+    scramble,
+    stable_order,
+)
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts, whole_text
 from orderloom.llm.parcels import Mail, Parcel, address, deliver, opened, post, relay, shard_count
 from orderloom.llm.run_length_index import RunLengthIndex
@@ -32,6 +43,7 @@ _LOW_HALF = np.uint64(2**32 - 1)
 # Text is scanned, and indexed, in portions whose arrays fit a processor's cache.
 _SCAN_BYTES = 2**16
 _INDEX_BYTES = 2**17
+_STRETCHES_AT_ONCE = 2**16
 
 
 class _Stretches(NamedTuple):
@@ -42,9 +54,12 @@ class _Stretches(NamedTuple):
     start: np.ndarray
     n_windows: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "_Stretches":
+    def take(self, chosen: np.ndarray | slice) -> "_Stretches":
         return _Stretches(*[column[chosen] for column in self])
 
+    def extended(self, others: "_Stretches") -> "_Stretches":
+        return _Stretches(*map(np.concatenate, zip(self, others, strict=True)))
+
 
 def _anchor_bytes(width: int) -> int:
     return width // 16 * 8
@@ -125,12 +140,25 @@ def _copies(strings: np.ndarray, n_windows: np.ndarray, doc_ids: np.ndarray) ->
     return string_of, earliest
 
 
+def _single_windows(data: bytes, stretches: _Stretches, width: int) -> _Stretches:
+    """Each window as a stretch of its own, with the hash of all its bytes as its anchor."""
+    starts, eights = ranges(stretches.start, stretches.n_windows), eight_bytes(data)
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in [*range(0, width - 8, 8), width - 8]:
+        hashes = scramble(hashes ^ eights[starts + offset])
+    rows = np.repeat(stretches.row, stretches.n_windows)
+    return _Stretches(hashes.view(np.int64), rows, starts, np.ones_like(starts))
+
+
 def _send_stretches(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator[Parcel]:
-    """Send the stretches with shared anchors to their shards. A slice settles its own later copies, as marks."""
+    """Send the stretches with shared anchors to their shards.
+
+    Two steps keep a hot passage from flooding one shard. Copies of an earlier document's stretch in the same slice are
+    marked at once, and the windows of a crowded anchor are dealt singly.
+    """
     data, text_starts = _concatenated(rows)
     keys, doc_ids = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
-    stretches = _stretches(data, text_starts, width)
-    stretches = stretches.take(pd.Index(stretches.anchor).isin(rows["shared"].flatten().to_numpy()))
+    shared, crowded = (rows[name].flatten().to_numpy() for name in ("shared", "crowded"))
 
     def split_off_copies(some: _Stretches) -> tuple[_Stretches, _Stretches]:
         string_of, earliest = _copies(_cut_out(data, some, width), some.n_windows, doc_ids[some.row])
@@ -140,42 +168,45 @@ def _send_stretches(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator
     def places(some: _Stretches) -> tuple[np.ndarray, ...]:
         return keys[some.row], some.start - text_starts[some.row], some.n_windows
 
-    stretches, copies = split_off_copies(stretches)
-
-    # A crowded anchor may have too many stretches for one index. Its windows are dealt singly, by all their bytes.
-    is_crowded = pd.Index(stretches.anchor).isin(rows["crowded"].flatten().to_numpy())
-    crowded = stretches.take(is_crowded)
-    starts, eights = ranges(crowded.start, crowded.n_windows), eight_bytes(data)
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in [*range(0, width - 8, 8), width - 8]:
-        hashes = scramble(hashes ^ eights[starts + offset])
-    windows = _Stretches(hashes.view(np.int64), np.repeat(crowded.row, crowded.n_windows), starts, np.ones_like(starts))
-    windows, window_copies = split_off_copies(windows)
-
-    sent = _Stretches(*map(np.concatenate, zip(stretches.take(~is_crowded), windows, strict=True)))
-    portions, shards = np.divmod(bucket_of(sent.anchor, n_shards * 2**16), n_shards)
-    yield from address("stretches", shards, *places(sent), doc_ids[sent.row], portions, _cut_out(data, sent, width))
-    marks = places(_Stretches(*map(np.concatenate, zip(copies, window_copies, strict=True))))
-    yield from address("marks", np.full(len(marks[0]), bucket_of(keys[:1], n_shards)), *marks)
+    stretches = _stretches(data, text_starts, width)
+    stretches = stretches.take(pd.Index(stretches.anchor).isin(shared))
+    for done in range(0, len(stretches.row), _STRETCHES_AT_ONCE):
+        some, copies = split_off_copies(stretches.take(slice(done, done + _STRETCHES_AT_ONCE)))
+        is_crowded = pd.Index(some.anchor).isin(crowded)
+        windows, window_copies = split_off_copies(_single_windows(data, some.take(is_crowded), width))
+        sent, marked = some.take(~is_crowded).extended(windows), copies.extended(window_copies)
+        portions, shards = np.divmod(bucket_of(sent.anchor, n_shards * 2**16), n_shards)
+        yield from address("stretches", shards, portions, *places(sent), doc_ids[sent.row], _cut_out(data, sent, width))
+        yield from address("marks", np.full(len(marked.row), bucket_of(keys[:1], n_shards)), *places(marked))
+
+
+def _repeated_windows(
+    strings: np.ndarray, n_windows: np.ndarray, doc_ids: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index the distinct stretches, and give each run of windows that an earlier document holds.
+
+    A run is the number of its stretch, its first window in there, and its length.
+    """
+    string_of, earliest = _copies(strings, n_windows, doc_ids)
+    distinct = first_of(string_of)
+    index = RunLengthIndex(strings[distinct], n_windows[distinct] + width - 1)
+    stretch, positions = owners(n_windows), ranges(index.starts[string_of], n_windows)
+    is_repeat = index.least_label(earliest, width)[positions] < doc_ids[stretch]
+    firsts, counts = runs(stretch, is_repeat)
+    firsts, counts = firsts[is_repeat[firsts]], counts[is_repeat[firsts]]
+    return stretch[firsts], firsts - offsets_of(n_windows)[stretch[firsts]], counts
 
 
 def _mark_matches(_: int, mail: Mail, width: int, n_shards: int) -> Iterator[Parcel]:
-    """Index a shard's stretches, and send each document the runs of its windows that an earlier one holds."""
+    """Match a shard's stretches portion by portion, and send the marks on to their documents."""
     marks = [opened(mail["marks"])] if mail["marks"] else []
     if mail["stretches"]:
-        keys, starts, n_windows, doc_ids, portions, strings = opened(mail["stretches"])
+        portions, keys, starts, n_windows, doc_ids, strings = opened(mail["stretches"])
         portions %= math.ceil(strings.size / _INDEX_BYTES)
-        order = np.argsort(portions, kind="stable")
+        order = stable_order(portions)
         for part in np.split(order, runs(portions[order])[0][1:]):
-            string_of, earliest = _copies(strings[part], n_windows[part], doc_ids[part])
-            distinct = part[first_of(string_of)]
-            index = RunLengthIndex(strings[distinct], n_windows[distinct] + width - 1)
-            stretch, positions = owners(n_windows[part]), ranges(index.starts[string_of], n_windows[part])
-            is_repeat = index.least_label(earliest, width)[positions] < doc_ids[part][stretch]
-            firsts, counts = runs(stretch, is_repeat)
-            firsts, counts = firsts[is_repeat[firsts]], counts[is_repeat[firsts]]
-            found, skipped = part[stretch[firsts]], positions[firsts] - index.starts[string_of[stretch[firsts]]]
-            marks.append([keys[found], starts[found] + skipped, counts])
+            found, skipped, counts = _repeated_windows(strings[part], n_windows[part], doc_ids[part], width)
+            marks.append([keys[part[found]], starts[part[found]] + skipped, counts])
     keys, starts, n_windows = map(np.concatenate, zip(*marks, strict=True))
     return address("marks", bucket_of(keys, n_shards), keys, starts, n_windows)
 
@@ -200,7 +231,8 @@ def _repeated_spans(corpus: Corpus, width: int, shard_bytes: int, crowd: int) ->
     held = store(held, "anchors")
     crowded = store(held.where("is_crowded").select("anchor", F.col("anchor").alias("crowded")).distinct(), "crowded")
     by_key = lookup(held, crowded, "anchor").groupBy("key")
-    by_key = store(by_key.agg(F.collect_list("anchor").alias("shared"), F.collect_list("crowded").alias("crowded")), "held")
+    lists = F.collect_list("anchor").alias("shared"), F.collect_list("crowded").alias("crowded")
+    by_key = store(by_key.agg(*lists), "anchor-lists")
 
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
     texts = corpus.select(doc_id, "text", distinct=True).join(by_key, "key").sortWithinPartitions("key")

@@ -43,7 +43,8 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 def _frequent_combinations(baskets: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
     """The sorted combinations of ``tokens`` that FP-growth finds ``min_count`` times or more."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("basket"), F.lit(1)), F.lit(basket_tokens))
-    pieces = baskets.select(F.explode(F.transform(starts, lambda at: F.slice("basket", at, basket_tokens))).alias("items"))
+    cut = F.transform(starts, lambda start: F.slice("basket", start, basket_tokens))
+    pieces = baskets.select(F.explode(cut).alias("items"))
     model = FPGrowth(minSupport=(min_count - 0.5) / pieces.count()).fit(pieces)
     return store(model.freqItemsets.select(F.sort_array("items").alias("tokens")), "combinations")
 

@@ -22,14 +22,16 @@ def corpus(spark, records):
 def test_each_stage_works_on_what_the_one_before_it_kept(spark):
     clean = {number: prose(number, 80) for number in range(30)}
     records = [(number, f"Accept all cookies\n{text}") for number, text in clean.items()]
-    records += [(40, "too short"), (41, "spam " * 200), (42, None), (43, f"{clean[3]} plus"), (None, clean[4]), records[5]]
+    records += [(40, "too short"), (41, "spam " * 200), (42, None)]
+    records += [(43, f"{clean[3]} plus"), (None, clean[4]), records[5]]
     docs, results = corpus(spark, records), {}
     for name, stage in STAGES:
         assert docs.columns == corpus(spark, []).columns
         results[name] = docs = store(stage(spark, docs, "unused"), name)
 
     assert Counter(rows(results["quality_rules"], "doc_id")) == Counter((name,) for name in [*clean, 43, None, 5])
-    assert all("cookies" not in text and len(text) == size for text, size in rows(results["line_dedup"], "text", "n_chars"))
+    shortened = rows(results["line_dedup"], "text", "n_chars")
+    assert all("cookies" not in text and len(text) == size for text, size in shortened)
     assert sorted(rows(results["near_duplicates"], "doc_id", "text")) == list(clean.items())
     assert Counter(rows(results["source_mix"], "source")) == {("books",): 5, ("web",): 10, (None,): 15}
     assert rows(docs, "round_trip", *CLASHES) == [(True, *["extra"] * 4)] * 30

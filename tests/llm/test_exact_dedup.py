@@ -22,7 +22,8 @@ def test_verdicts_match_their_definition(request, spark, tables):
 
 
 def test_the_longest_spelling_stays_then_the_smallest_id(spark, tmp_path):
-    records = [(1, "ab"), (3, "a b"), (2, "a\tb"), (None, "ab\n"), (4, "a\u00a0b"), (5, None), (6, " "), (7, "c"), (7, "c")]
+    records = [(1, "ab"), (3, "a b"), (2, "a\tb"), (None, "ab\n"), (4, "a\u00a0b")]
+    records += [(5, None), (6, " "), (7, "c"), (7, "c")]
     verdicts = DigestIndex(spark, tmp_path, 4).add(documents(spark, records), "first")
     assert bag(verdicts, *VERDICT) == Counter(
         [(1, 2, 4, False), (3, 2, 4, False), (2, 2, 4, True), (None, 2, 4, False), (4, 4, 1, True)]
@@ -59,4 +60,5 @@ def test_kept_documents_come_back_whole_and_an_empty_batch_is_fine(spark, tmp_pa
     batch = with_clashes(documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, None)]), "digest", "kept")
     kept = index.deduplicate(batch, "full")
     assert kept.columns == batch.columns
-    assert bag(kept, "doc_id", "text", "kept", "_key") == Counter([(1, "a", "extra", "extra"), (None, None, "extra", "extra")])
+    assert bag(kept, "doc_id", "text") == Counter([(1, "a"), (None, None)])
+    assert bag(kept, "kept", "_key") == {("extra", "extra"): 2}

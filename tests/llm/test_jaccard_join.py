@@ -19,7 +19,8 @@ GROUPS = "doc_id", "n_shingles", "component_id"
 
 def plain_groups(records, width=5, percent=80):
     texts = [words_of(folded(text)) for _, text in records]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    starts = [range(max(len(words) - width + 1, bool(words))) for words in texts]
+    sets = [{tuple(words[at : at + width]) for at in own} for words, own in zip(texts, starts, strict=True)]
     groups = [{row} for row in range(len(records))]
     for (left, one), (right, other) in combinations(enumerate(sets), 2):
         shared = len(one & other)
@@ -73,7 +74,7 @@ def test_odd_rows_chains_and_a_hot_family_lose_no_link_in_tiny_tiles(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 100)
-    table = with_clashes(documents(spark, [(None, text), (5, text), (3, f"{text} more"), (3, f"{text} more"), (8, None)]))
+    table = with_clashes(documents(spark, [(None, text), (5, text), *[(3, f"{text} more")] * 2, (8, None)]))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns and bag(kept, "doc_id") == {(3,): 1, (8,): 1}
 

@@ -35,7 +35,8 @@ def test_keys_count_once_per_row_and_ignore_ascii_case_and_margins(spark):
     records += [(5, "copy\n")] * 3
     cleaned = drop_common_lines(with_clashes(documents(spark, records), "n_lines", "dropped_lines", "line"), 3)
     assert bag(cleaned.selectExpr("doc_id", "text", "n_lines", "string(dropped_lines)", "line")) == Counter(
-        [(1, "É\n\ntwice\ntwice", 5, "[0]", "extra"), (2, "é\n\ntwice", 4, "[0]", "extra"), (None, "", 1, "[0]", "extra")]
+        [(1, "É\n\ntwice\ntwice", 5, "[0]", "extra"), (2, "é\n\ntwice", 4, "[0]", "extra")]
+        + [(None, "", 1, "[0]", "extra")]
         + [(3, None, 1, "[]", "extra"), (4, "É\n", 2, "[]", "extra")]
         + [(5, "", 2, "[0]", "extra")] * 3
     )

@@ -11,7 +11,8 @@ from orderloom.llm.parcels import address, opened, pack, unpack
 def test_packed_arrays_come_back_exactly(data_type):
     limits = np.iinfo(data_type)
     values = np.random.default_rng(1).integers(limits.min, limits.max, 500, data_type, endpoint=True)
-    arrays = [values, np.sort(values), values[:0], values * 0, np.array([limits.min, limits.max], data_type), values > 9]
+    extremes = np.array([limits.min, limits.max], data_type)
+    arrays = [values, np.sort(values), values[:0], values * 0, extremes, values > 9, values.view(np.uint8)[None]]
     for given, returned in zip(arrays, unpack(pack(*arrays)), strict=True):
         assert returned.dtype == given.dtype and np.array_equal(returned, given)
 

@@ -30,7 +30,8 @@ def plain_base(records, is_training):
 
 
 def assert_base_scores(scored, records, is_training):
-    found = sorted(((row.doc_id, row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in scored), key=str)
+    measures = [(row.doc_id, row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in scored]
+    found = sorted(measures, key=str)
     expected = sorted(plain_base(records, is_training), key=str)
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], rel=1e-9)
@@ -75,7 +76,8 @@ def test_the_model_beats_the_unigram_counts_on_held_out_documents(spark, medium_
 
 def test_probabilities_add_up_to_one_and_follow_the_context(spark):
     chance, letters = random.Random(1), "abcdef"
-    pairs = [f"{first} {letters[at - 1] if chance.random() < 0.8 else chance.choice(letters)}" for at, first in enumerate(letters) for _ in range(150)]
+    usual = dict(zip(letters, letters[-1] + letters[:-1], strict=True))
+    pairs = [f"{first} {usual[first] if chance.random() < 0.8 else chance.choice(letters)}" for first in letters * 150]
     probes = ["", *letters, "unseen", "b a", "a b"]
     records = list(enumerate(pairs)) + [(-1 - number, text) for number, text in enumerate(probes)]
     model = PitmanYorModel(burn_in=1, samples=1)

@@ -36,7 +36,8 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, model, codec):
     texts = ["a", "\n", "the cat sat", "aaaaaaa", "on on on on", "é🦩 x\ty", "a   b ", "a b c d e f g h i", "unrelated"]
     encoded = codec.encode(documents(spark, list(enumerate(texts))), n_best=6)
     for text, best, others, *paths in rows(encoded, "text", "score", "alternatives.score", *map(nth_best, range(6))):
-        scores = {ids: codec.log_probabilities[list(ids)].sum() for ids in segmentations(model, f" {text}".replace(" ", "▁"))}
+        marked = f" {text}".replace(" ", "▁")
+        scores = {ids: codec.log_probabilities[list(ids)].sum() for ids in segmentations(model, marked)}
         paths = [tuple(ids) for ids in paths if ids is not None]
         assert len(set(paths)) == min(6, len(scores))
         assert [best, *others] == pytest.approx(sorted(scores.values(), reverse=True)[:6])
@@ -48,7 +49,8 @@ def test_odd_texts_survive_a_round_trip_by_any_segmentation(spark, codec):
     encoded = codec.encode(with_clashes(documents(spark, records), "piece_ids", "score"), n_best=2)
     for ids in ("piece_ids", "coalesce(second, piece_ids)"):
         chosen = encoded.withColumn("second", nth_best(1)).selectExpr("doc_id", "round_trip", f"{ids} AS piece_ids")
-        assert bag(codec.decode(chosen)) == Counter((doc_id, True, text or "") for doc_id, text in records)
+        decoded = bag(codec.decode(chosen), "doc_id", "round_trip", "text")
+        assert decoded == Counter((doc_id, True, text or "") for doc_id, text in records)
 
 
 def test_the_sentencepiece_library_decodes_the_ids_to_the_texts(spark, small_dir, model):

@@ -60,14 +60,17 @@ def test_copies_add_no_runs():
 
 def test_the_query_matches_brute_force(spark, small_dir):
     plain = plain_removal(rows(read_corpus_table(spark, small_dir), "doc_id", "text"), 50)
-    expected = [(name, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest()) for name, size, spans, kept in plain]
+    expected = [
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest()) for doc_id, size, spans, kept in plain
+    ]
     assert bag(repeated_passage_removal(spark, small_dir)) == Counter(expected)
 
 
 @pytest.mark.parametrize(("width", "crowd"), [(50, 4096), (21, 3)])
 def test_odd_and_highly_repetitive_rows_match_brute_force(spark, width, crowd):
     chance, passage = random.Random(width), prose("passage", 40)
-    records = odd_documents() + [(9, "x" * width), (10, "x" * (width - 1)), (11, "xx"), (12, prose("long", 30_000)[60_000:])]
+    records = odd_documents() + [(9, "x" * width), (10, "x" * (width - 1)), (11, "xx")]
+    records += [(12, prose("long", 30_000)[60_000:])]
     records += [(20, f"é{passage}é"), (21, f"-{passage}è"), (22, passage[:30]), (23, passage[30:60])]
     records += [(100 + number, "".join(chance.choices(["ab" * 9, "a", "\0" * 20, "é"], k=40))) for number in range(60)]
     table = with_clashes(documents(spark, records), "n_bytes", "removed_spans", "shared")

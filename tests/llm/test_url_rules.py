@@ -55,7 +55,8 @@ def test_mined_rules_match_brute_force_and_predict_held_out_labels(spark):
         seen.update(subsets)
         blocked.update(subsets * is_blocked)
     strong = {rule: count / seen[rule] for rule, count in blocked.items() if count >= 30 and count / seen[rule] >= 0.8}
-    pruned = {rule: own for rule, own in strong.items() if not any(part < rule and strong[part] >= own for part in strong)}
+    redundant = {rule for rule in strong for part in strong if part < rule and strong[part] >= strong[rule]}
+    pruned = {rule: confidence for rule, confidence in strong.items() if rule not in redundant}
     assert {frozenset(tokens): own for tokens, own in rows(rules, "tokens", "confidence")} == pytest.approx(pruned)
     assert {frozenset(["host:casino"]), frozenset(["path:free", "path:pills"])} <= set(pruned)
 
