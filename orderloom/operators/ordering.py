@@ -15,8 +15,8 @@ from orderloom.functions import ColumnOrName
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
-_RANGES_PER_PARTITION = 8
-_SAMPLES_PER_RANGE = 8
+_RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 16
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -39,7 +39,7 @@ def range_sample(rows: DataFrame) -> DataFrame:
 
 
 def _with_range(rows: DataFrame, sample: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which rises with ``columns``. Its bounds are fixed now, so every evaluation agrees."""
+    """Add ``_range``, which rises with ``columns``, by binary search in bounds that every evaluation shares."""
     key = F.struct(*[part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
     keys = sample.select(F.sort_array(F.collect_set(key)).alias("keys"))
     step = F.ceil(F.size("keys") / _range_count(rows))
@@ -48,11 +48,11 @@ def _with_range(rows: DataFrame, sample: DataFrame, columns: Sequence[str]) -> D
     # As JSON, tens of thousands of bounds reach the plan as one constant instead of one expression each.
     bounds = F.from_json(F.lit(listed), keys.schema["keys"].dataType)
 
-    rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
-    for power in reversed(range(count.bit_length())):
-        is_beyond = F.col("_key") > F.get(bounds, F.col("_range") + 2**power - 1)
-        rows = rows.withColumn("_range", F.col("_range") + F.when(is_beyond, 2**power).otherwise(0))
-    return rows.drop("_key")
+    def advance(passed: Column, leap: Column) -> Column:
+        return F.when(F.col("_key") > F.get(bounds, passed + leap - 1), passed + leap).otherwise(passed)
+
+    leaps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
+    return rows.withColumn("_key", key).withColumn("_range", F.aggregate(leaps, F.lit(0), advance)).drop("_key")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, sample: DataFrame | None = None) -> DataFrame:
