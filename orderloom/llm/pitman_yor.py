@@ -291,6 +291,7 @@ class PitmanYorModel:
             loads = [F.when(F.col("kind") == f"parent {name}", F.col("load")) for name in ("customers", "tables")]
             totals = tuple(count or 0 for count in seating.agg(*map(F.sum, loads)).first())
             franchise = replace(franchise, parent_totals=(*franchise.parent_totals, totals))
+            seating = seating.where(~F.col("kind").startswith("parent"))
             state = menus.union(seating)
             if sweep in samples:
                 sampled = sampled.union(seating)

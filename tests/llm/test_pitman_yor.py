@@ -3,7 +3,8 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -29,6 +30,48 @@ def plain_base(records, is_training):
         yield doc_id, len(tokens), sum(token in counts for token in tokens), size, score
 
 
+class PlainRestaurant:
+    """A restaurant that knows the size of every table, and seats one customer at a time."""
+
+    def __init__(self, prior, parent, chance):
+        self.prior, self.parent, self.chance, self.tables = prior, parent, chance, defaultdict(list)
+
+    def weights(self, dish):
+        n_tables = sum(map(len, self.tables.values()))
+        inherited = self.parent if isinstance(self.parent, float) else self.parent.probability(dish)
+        opening = (self.prior.strength + self.prior.discount * n_tables) * inherited
+        return [size - self.prior.discount for size in self.tables[dish]] + [opening]
+
+    def probability(self, dish):
+        return sum(self.weights(dish)) / (self.prior.strength + sum(map(sum, self.tables.values())))
+
+    def move(self, dish, change):
+        """Let a customer come (1) or go (-1). A table that opens or closes does the same at the parent."""
+        sizes = self.tables[dish]
+        weights = self.weights(dish) if change > 0 else sizes
+        (table,) = self.chance.choices(range(len(weights)), weights)
+        resized = [size + change * (at == table) for at, size in enumerate([*sizes, 0])]
+        self.tables[dish] = [size for size in resized if size]
+        if len(self.tables[dish]) != len(sizes) and not isinstance(self.parent, float):
+            self.parent.move(dish, change)
+
+
+def plain_scores(model, training, probes, sweeps=60):
+    """The scores by reseating every single customer, averaged over all but the first ten sweeps."""
+    pairs = [pair for text in training for pair in pairwise([None, *text.split(), None])]
+    chance = random.Random(0)
+    parent = PlainRestaurant(model.parent_prior, 1 / (len({word for _, word in pairs}) + 1), chance)
+    restaurants, means = defaultdict(lambda: PlainRestaurant(model.context_prior, parent, chance)), Counter()
+    asked = {text: list(pairwise([None, *text.split(), None])) for text in probes}
+    for sweep in range(sweeps):
+        for context, word in pairs:
+            for change in (-1, 1) if sweep else (1,):
+                restaurants[context].move(word, change)
+        for context, word in {pair for own in asked.values() for pair in own} if sweep >= 10 else ():
+            means[context, word] += restaurants[context].probability(word) / (sweeps - 10)
+    return {text: sum(math.log10(means[pair]) for pair in own) for text, own in asked.items()}
+
+
 def assert_base_scores(scored, records, is_training):
     measures = [(row.doc_id, row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in scored]
     found = sorted(measures, key=str)
@@ -74,18 +117,22 @@ def test_the_model_beats_the_unigram_counts_on_held_out_documents(spark, medium_
     assert 0 > sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
-def test_probabilities_add_up_to_one_and_follow_the_context(spark):
-    chance, letters = random.Random(1), "abcdef"
-    usual = dict(zip(letters, letters[-1] + letters[:-1], strict=True))
-    pairs = [f"{first} {usual[first] if chance.random() < 0.8 else chance.choice(letters)}" for first in letters * 150]
-    probes = ["", *letters, "unseen", "b a", "a b"]
-    records = list(enumerate(pairs)) + [(-1 - number, text) for number, text in enumerate(probes)]
-    model = PitmanYorModel(burn_in=1, samples=1)
-    scored = model.score(documents(spark, records), F.col("doc_id") >= 0).where("doc_id < 0")
-    probability = {text: 10**score for text, score in rows(scored, "text", "score")}
-    assert probability["b a"] > 10 * probability["a b"]
-    # Half of all words are followed by the end, so half of the probability falls on texts of one word.
-    assert sum(probability[text] for text in probes[:-2]) == pytest.approx(0.5, abs=0.04)
+def probe_scores(spark, model, training, probes):
+    records = list(enumerate(training)) + [(-1 - number, text) for number, text in enumerate(probes)]
+    return dict(rows(model.score(documents(spark, records), F.col("doc_id") >= 0).where("doc_id < 0"), "text", "score"))
+
+
+def test_scores_are_exact_where_only_one_seating_is_possible(spark):
+    training, probes = ["a b c"], ["", "a b c", "c a", "unseen b"]
+    assert probe_scores(spark, BRIEF, training, probes) == pytest.approx(plain_scores(BRIEF, training, probes))
+
+
+def test_scores_agree_with_reseating_single_customers_although_hot_contexts_are_split(spark):
+    chance, model, words = random.Random(1), PitmanYorModel(), [f"w{number}" for number in range(30)]
+    texts = [" ".join(f"hot {word} {word}s" for word in chance.choices(words, range(1, 31), k=3)) for _ in range(130)]
+    training, probes = texts[:120], [*texts[120:], "w29s w29 unseen hot hot w3s w28 w27s"]
+    expected = plain_scores(model, training, probes)
+    assert probe_scores(spark, model, training, probes) == pytest.approx(expected, rel=0.04)
 
 
 def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark):
