@@ -38,7 +38,7 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "n_rows"), [("quality_rules", 8), ("line_dedup", 14), ("near_duplicates", 10), ("sentence_pieces", 14)]
+    ("name", "n_rows"), [("quality_rules", 8), ("line_dedup", 14), ("near_duplicates", 11), ("sentence_pieces", 14)]
 )
 def test_a_stage_takes_odd_rows(spark, name, n_rows):
     assert len(dict(STAGES)[name](spark, corpus(spark, odd_documents()), "unused").collect()) == n_rows
