@@ -11,22 +11,27 @@ import numpy as np
 from orderloom.llm.arrays import eight_bytes, offsets_of, run_heads, runs, stable_order
 
 
-def _suffix_order(symbols: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
-    """Sort all suffixes by prefix doubling. Each stops at its terminator in ``ends``, and equal ones stay in order."""
-    positions, free_bits = np.arange(len(symbols)), 63 - len(symbols).bit_length()
+def _suffix_order(symbols: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+    """Sort all suffixes by prefix doubling. Each stops after its ``bytes_left``, and equal ones stay in order."""
+    longest, free_bits = int(bytes_left.max()), 63 - len(symbols).bit_length()
     ranks, depth = symbols.astype(np.int64), 1
     while True:
         rank_bits = max(int(ranks.max()).bit_length(), 1)
         parts = max(free_bits // rank_bits, 2)
         keys = ranks
-        for part in range(1, parts):
-            keys = keys << rank_bits | ranks[np.minimum(positions + part * depth, ends)]
+        for skipped in range(depth, min(parts * depth, longest), depth):
+            keys = keys << rank_bits
+            keys[:-skipped] |= ranks[skipped:] * (bytes_left[:-skipped] > skipped)
         order, depth = stable_order(keys), depth * parts
         if depth >= longest:
             return order
         ranks[order] = np.cumsum(run_heads(keys[order])) - 1
 
 
+def _equal_low_bytes(differences: np.ndarray) -> np.ndarray:
+    return (np.bitwise_count(~differences & (differences - np.uint64(1))) >> 3).astype(np.int16)
+
+
 class RunLengthIndex:
     """The index of the first ``lengths[i]`` bytes of each row of ``strings``, a matrix with at least one row.
 
@@ -34,20 +39,23 @@ class RunLengthIndex:
     ``starts[i]``. Beside that text, the index keeps three numbers for each run of equal symbols in the transform: its
     first row, the row that this maps to one position earlier in the text, and the position sampled at the end of the
     run that maps to the rows just above.
+
+    Only matches of at least ``width`` bytes are of interest, and no string is shorter. So each string enters the index
+    at one more sample, ``width`` bytes before its end.
     """
 
-    def __init__(self, strings: np.ndarray, lengths: np.ndarray):
+    def __init__(self, strings: np.ndarray, lengths: np.ndarray, width: int = 1):
         padded = np.pad(strings, ((0, 0), (0, 1)))
         text = padded[np.arange(padded.shape[1]) <= lengths[:, None]]
-        self.starts, self._lengths = offsets_of(lengths + 1)[:-1], lengths
+        self.starts, self._lengths, self._width = offsets_of(lengths + 1)[:-1], lengths, width
         self.size = len(text)
-        self._eights = eight_bytes(text.tobytes())
+        self._eights = eight_bytes(text.tobytes()).copy()
 
         terminators = self.starts + lengths
         symbols, ends = text.astype(np.int16) + 1, np.repeat(terminators, lengths + 1)
         symbols[terminators] = 0
         self._bytes_left = (ends - np.arange(self.size)).astype(np.int16)
-        suffixes = _suffix_order(symbols, ends, lengths.max())
+        suffixes = _suffix_order(symbols, self._bytes_left)
         transform = symbols[suffixes - 1]
 
         self.run_rows, run_lengths = runs(transform)
@@ -58,15 +66,20 @@ class RunLengthIndex:
         self._run_targets[by_symbol] = offsets_of(run_lengths[by_symbol])[:-1]
         self._samples_above[by_symbol] = np.roll(end_samples[by_symbol], 1)
 
+        rows = np.flatnonzero(self._bytes_left[suffixes] == width)
+        longest_first = rows[np.argsort(suffixes[rows])][np.argsort(-lengths, kind="stable")]
+        self._entries = longest_first, suffixes[longest_first], suffixes[longest_first - 1]
+
     def _common_lengths(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many bytes agree from each pair of positions on."""
         limits = np.minimum(self._bytes_left[left], self._bytes_left[right])
-        lengths, pairs, done = np.zeros(len(left), np.int64), np.flatnonzero(limits), 0
-        while len(pairs):
-            difference = self._eights[left[pairs] + done] ^ self._eights[right[pairs] + done]
-            lengths[pairs] += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-            done += 8
-            pairs = pairs[(difference == 0) & (limits[pairs] > done)]
+        lengths = _equal_low_bytes(self._eights[left] ^ self._eights[right])
+        # Nearly all pairs differ within eight bytes. The few others are compared to their ends in one step.
+        if len(longer := np.flatnonzero((lengths == 8) & (limits > 8))):
+            offsets = np.arange(8, limits[longer].max(), 8)
+            sides = [self._eights.take(side[longer, None] + offsets, mode="clip") for side in (left, right)]
+            equal = _equal_low_bytes(sides[0] ^ sides[1])
+            lengths[longer] = np.where(equal < 8, offsets + equal, offsets[-1] + 8).min(axis=1)
         return np.minimum(lengths, limits)
 
     def matching_statistics(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -76,10 +89,10 @@ class RunLengthIndex:
         Looking only that way leaves out the trivial match with itself, and chains all occurrences of a string.
         Inside a run the last match grows by one byte. At the head of a run it breaks, and a sample names the next.
         """
-        rows = np.argsort(-self._lengths, kind="stable")
-        positions, sources = (self.starts + self._lengths)[rows], self.starts[rows] - 1
-        lengths = np.zeros(len(rows), np.int64)
-        for unfinished in len(rows) - np.cumsum(np.bincount(self._lengths))[:-1]:
+        rows, positions, sources = self._entries
+        lengths = self._common_lengths(positions, sources)
+        yield positions, sources, lengths
+        for unfinished in len(rows) - np.cumsum(np.bincount(self._lengths - self._width))[:-1]:
             rows = rows[:unfinished]
             run = np.searchsorted(self.run_rows, rows, side="right") - 1
             into_run = rows - self.run_rows[run]
@@ -90,11 +103,11 @@ class RunLengthIndex:
             lengths[broken] = self._common_lengths(positions[broken], sources[broken])
             yield positions, sources, lengths
 
-    def least_label(self, labels: np.ndarray, width: int) -> np.ndarray:
+    def least_label(self, labels: np.ndarray) -> np.ndarray:
         """For each position, the least of ``labels`` among the strings that hold the ``width`` bytes starting there."""
         chain_end = np.arange(self.size)
         for positions, sources, lengths in self.matching_statistics():
-            is_long = lengths >= width
+            is_long = lengths >= self._width
             chain_end[positions[is_long]] = sources[is_long]
         matched = np.flatnonzero(chain_end != np.arange(self.size))
         while not np.array_equal(further := chain_end[chain_end[matched]], chain_end[matched]):

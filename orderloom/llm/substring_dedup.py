@@ -4,9 +4,10 @@ No machine could index the whole corpus, so the windows (strings of the minimum
 *anchor*: the substring of about half their length with the least hash. Equal windows have the same anchor and so meet
 in one index. Neighbouring windows mostly share their anchor too, and travel together as one *stretch* of text.
 
-1. Anchors alone are shuffled, to learn which occur in two documents. Only their stretches can hold a match.
-2. Those stretches go to their shards, which index them and mark the long matches by matching statistics.
-3. The marks return to their documents and are merged into spans.
+1. Whole texts that repeat an earlier one are set aside, so that a large group of copies is matched only once.
+2. Anchors alone are shuffled, to learn which occur in two documents. Only their stretches can hold a match.
+3. Those stretches go to their shards, which index them and mark the long matches by matching statistics.
+4. The marks return to their documents and are merged into spans.
 """
 
 import math
@@ -189,9 +190,9 @@ def _repeated_windows(
     """
     string_of, earliest = _copies(strings, n_windows, doc_ids)
     distinct = first_of(string_of)
-    index = RunLengthIndex(strings[distinct], n_windows[distinct] + width - 1)
+    index = RunLengthIndex(strings[distinct], n_windows[distinct] + width - 1, width)
     stretch, positions = owners(n_windows), ranges(index.starts[string_of], n_windows)
-    is_repeat = index.least_label(earliest, width)[positions] < doc_ids[stretch]
+    is_repeat = index.least_label(earliest)[positions] < doc_ids[stretch]
     firsts, counts = runs(stretch, is_repeat)
     firsts, counts = firsts[is_repeat[firsts]], counts[is_repeat[firsts]]
     return stretch[firsts], firsts - offsets_of(n_windows)[stretch[firsts]], counts
@@ -224,24 +225,38 @@ def _merge_marks(_: int, mail: Mail, width: int) -> pa.Table:
     return pa.table({"key": keys[firsts], "removed_spans": spans})
 
 
-def _repeated_spans(corpus: Corpus, width: int, shard_bytes: int, crowd: int) -> DataFrame:
-    n_shards = shard_count(total(corpus.select("text"), F.octet_length("text")), shard_bytes)
-    anchors = post(corpus.texts(distinct=True), partial(_send_anchors, width=width, n_shards=n_shards))
+def _rank() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
+
+
+def _anchor_lists(texts: DataFrame, width: int, n_shards: int, crowd: int) -> DataFrame:
+    """For each ``key`` with any: the anchors that it has ``shared`` with other texts, and the ``crowded`` ones."""
+    anchors = post(texts.sortWithinPartitions("key"), partial(_send_anchors, width=width, n_shards=n_shards))
     held = deliver(anchors, partial(_shared_anchors, crowd=crowd), "key long, anchor long, is_crowded boolean")
     held = store(held, "anchors")
     crowded = store(held.where("is_crowded").select("anchor", F.col("anchor").alias("crowded")).distinct(), "crowded")
     by_key = lookup(held, crowded, "anchor").groupBy("key")
     lists = F.collect_list("anchor").alias("shared"), F.collect_list("crowded").alias("crowded")
-    by_key = store(by_key.agg(*lists), "anchor-lists")
+    return store(by_key.agg(*lists, F.count("*").alias("n_shared")), "anchor-lists")
 
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
-    texts = corpus.select(doc_id, "text", distinct=True).join(by_key, "key").sortWithinPartitions("key")
-    n_stretches = held.count()
+
+def _repeated_spans(corpus: Corpus, width: int, shard_bytes: int, crowd: int) -> DataFrame:
+    n_bytes, digest = F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")
+    digests = store(corpus.select(_rank(), n_bytes, digest, distinct=True).where(F.col("n_bytes") >= width), "digests")
+    dated = lookup(digests, digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "digest")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    copies = store(dated.where(F.col("first_id") < F.col("doc_id")).select("key", whole.alias("spans")), "copies")
+
+    texts = corpus.select(_rank(), "text", distinct=True)
+    n_shards = shard_count(total(digests, "n_bytes"), shard_bytes)
+    anchors = _anchor_lists(texts.join(copies, "key", "left_anti"), width, n_shards, crowd)
+    texts = texts.join(anchors, "key").sortWithinPartitions("key")
+    n_stretches = total(anchors, "n_shared")
     n_shards = shard_count(n_stretches * 2 * width, shard_bytes)
     stretches = post(texts, partial(_send_stretches, width=width, n_shards=n_shards))
     marks = relay(stretches, partial(_mark_matches, width=width, n_shards=shard_count(8 * n_stretches, shard_bytes)))
     spans = "key long, removed_spans array<struct<start long, end long>>"
-    return store(deliver(marks, partial(_merge_marks, width=width), spans), "spans")
+    return store(deliver(marks, partial(_merge_marks, width=width), spans), "spans").union(copies)
 
 
 def _without_spans(data: Column, spans: Column) -> Column:

@@ -70,6 +70,7 @@ def test_the_query_matches_brute_force(spark, small_dir):
 def test_odd_and_highly_repetitive_rows_match_brute_force(spark, width, crowd):
     chance, passage = random.Random(width), prose("passage", 40)
     records = odd_documents() + [(9, "x" * width), (10, "x" * (width - 1)), (11, "xx")]
+    records += [(13, "x" * width), (14, "x" * (width - 1)), (15, "x" * 70_001)]
     records += [(12, prose("long", 30_000)[60_000:])]
     records += [(20, f"é{passage}é"), (21, f"-{passage}è"), (22, passage[:30]), (23, passage[30:60])]
     records += [(100 + number, "".join(chance.choices(["ab" * 9, "a", "\0" * 20, "é"], k=40))) for number in range(60)]
