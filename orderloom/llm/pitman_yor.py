@@ -66,21 +66,36 @@ def _count_words(_: int, mail: Mail) -> pa.Table:
     return pa.table({"word": distinct, "count": sum_by(word_of, counts, len(distinct))})
 
 
+def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return scramble(contexts).view(np.int64) + words
+
+
 class _Menus(NamedTuple):
-    """A context shard: its sorted ``contexts`` and ``words``, and for each pair that occurs their places and count.
+    """A context shard: its sorted ``contexts`` and ``words``, and the places and ``customers`` of its shared dishes.
 
-    Pairs that occur only outside the training texts have no customers. They are listed so that they can be scored.
+    Most pairs have a lone customer, or none if they occur only outside the training texts. Their seating is settled,
+    so the sweeps need only their totals.
     """
 
     contexts: np.ndarray
     words: np.ndarray
+    lone_by_context: np.ndarray
+    lone_by_word: np.ndarray
     context_of: np.ndarray
     word_of: np.ndarray
     customers: np.ndarray
 
+    def by_context(self, tables: np.ndarray) -> list[np.ndarray]:
+        """Each context's customers and tables, given the ``tables`` of the shared dishes."""
+        return [self.lone_by_context + sum_by(self.context_of, n, len(self.contexts)) for n in (self.customers, tables)]
+
+    def by_word(self, tables: np.ndarray) -> list[np.ndarray]:
+        """Each word's customers and tables, given the ``tables`` of the shared dishes."""
+        return [self.lone_by_word + sum_by(self.word_of, n, len(self.words)) for n in (self.customers, tables)]
+
 
 class _Seating(NamedTuple):
-    """A sample as one context shard sees it: per pair, per context over all shards, and per word at the parent."""
+    """A sample as one context shard sees it: per shared dish, per context over all shards, and per parent's word."""
 
     tables: np.ndarray
     context_customers: np.ndarray
@@ -123,7 +138,7 @@ class _Franchise:
 
     def send_counts(self, rows: pa.RecordBatch) -> Iterator[Parcel]:
         contexts, words, row_of, shards = self._pairs(rows)
-        pair_of, distinct = pd.factorize(scramble(contexts).view(np.int64) + words)
+        pair_of, distinct = pd.factorize(_pair_hashes(contexts, words))
         once, is_training = first_of(pair_of), rows["is_training"].to_numpy(zero_copy_only=False)[row_of]
         customers, loads = np.bincount(pair_of[is_training], minlength=len(distinct)), np.bincount(shards)
         for parcel in address("counts", shards[once], contexts[once], words[once], customers):
@@ -135,9 +150,13 @@ class _Franchise:
         pairs = context_of * len(words) + word_of
         order = stable_order(pairs)
         starts, _ = runs(pairs[order])
-        once = order[starts]
-        menus = _Menus(contexts, words, context_of[once], word_of[once], np.add.reduceat(customers[order], starts))
+        context_of, word_of = np.divmod(pairs[order[starts]], len(words))
+        customers = np.add.reduceat(customers[order], starts)
+        shared, settled, lone = (np.flatnonzero(test) for test in (customers > 1, customers <= 1, customers == 1))
+        sums = np.bincount(context_of[lone], minlength=len(contexts)), np.bincount(word_of[lone], minlength=len(words))
+        menus = _Menus(contexts, words, *sums, context_of[shared], word_of[shared], customers[shared])
         yield Parcel(shard, "menus", shard, sum(parcel.load for parcel in mail["counts"]), pack(*menus))
+        yield Parcel(shard, "settled", shard, 0, pack(context_of[settled], word_of[settled], customers[settled]))
 
     def _replies(self, asked: np.ndarray, parcels: Iterable[Parcel]) -> list[np.ndarray]:
         """The parent's answers, in the order of the words ``asked`` about."""
@@ -147,7 +166,7 @@ class _Franchise:
 
     def _seating(self, menus: _Menus, mail: Mail, sweep: int) -> _Seating:
         (tables,) = opened(mail[f"tables {sweep}"])
-        totals = [sum_by(menus.context_of, counts, len(menus.contexts)) for counts in (menus.customers, tables)]
+        totals = menus.by_context(tables)
         if (is_split := self._spread(menus.contexts) > 1).any():
             totals[0][is_split], totals[1][is_split] = self._replies(menus.contexts[is_split], mail[f"split {sweep}"])
         return _Seating(tables, *totals, *self._replies(menus.words, mail[f"words {sweep}"]))
@@ -166,17 +185,18 @@ class _Franchise:
         if sweep:
             before = self._seating(menus, mail, sweep - 1)
             masses, all_mass = self._parent_masses(before, sweep - 1)
-            parent = rng.gamma(masses) / all_mass
+            parent, is_served = np.zeros(len(masses)), np.bincount(menus.word_of, minlength=len(masses)) > 0
+            parent[is_served] = rng.gamma(masses[is_served]) / all_mass
             appetites = self.context_prior.table_appetite(before.context_tables, rng)
             odds = appetites[menus.context_of] * parent[menus.word_of]
             tables = self.context_prior.draw_tables(menus.customers, odds, rng)
         yield Parcel(shard, f"tables {sweep}", shard, 0, pack(tables))
 
-        by_word = [sum_by(menus.word_of, counts, len(menus.words)) for counts in (menus.customers, tables)]
+        by_word = menus.by_word(tables)
         yield from address("words", self._parent_shards(menus.words), menus.words, *by_word, sender=shard)
         is_split = self._spread(menus.contexts) > 1
         split = menus.contexts[is_split]
-        by_context = [sum_by(menus.context_of, counts, len(is_split))[is_split] for counts in (menus.customers, tables)]
+        by_context = [counts[is_split] for counts in menus.by_context(tables)]
         yield from address("split", self._parent_shards(split), split, *by_context, sender=shard)
 
     def reseat_parent(self, shard: int, mail: Mail) -> Iterator[Parcel]:
@@ -212,19 +232,21 @@ class _Franchise:
         if not mail["tokens"]:
             return
         menus, prior, probability = _Menus(*opened(mail["menus"])), self.context_prior, 0.0
+        settled = opened(mail["settled"])
+        context_of, word_of, customers = map(np.concatenate, zip(menus[-3:], settled, strict=True))
         for sweep in samples:
             seating = self._seating(menus, mail, sweep)
             masses, all_mass = self._parent_masses(seating, sweep)
-            inherited = prior.parent_mass(seating.context_tables)[menus.context_of] * (masses / all_mass)[menus.word_of]
-            probability += prior.own_mass(menus.customers, seating.tables) + inherited
-        probability /= len(samples) * (prior.strength + seating.context_customers)[menus.context_of]
+            inherited = prior.parent_mass(seating.context_tables)[context_of] * (masses / all_mass)[word_of]
+            probability += prior.own_mass(customers, np.concatenate([seating.tables, settled[-1]])) + inherited
+        probability /= len(samples) * (prior.strength + seating.context_customers)[context_of]
         base = (seating.word_counts + _BASE_SMOOTHING) / (self.n_tokens + _BASE_SMOOTHING * (self.n_words + 1))
         base_logs, logs = (np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64) for values in (base, probability))
 
         contexts, words, keys = opened(mail["tokens"])
-        word_of = pd.Index(menus.words).get_indexer(words)
-        pairs = pd.Index(menus.contexts).get_indexer(contexts) * len(menus.words) + word_of
-        pair_of = pd.Index(menus.context_of * len(menus.words) + menus.word_of).get_indexer(pairs)
+        listed = pd.Index(_pair_hashes(menus.contexts[context_of], menus.words[word_of]))
+        pair_of = listed.get_indexer(_pair_hashes(contexts, words))
+        word_of = word_of[pair_of]
         key_of, keys = pd.factorize(keys, sort=True)
         parts = (seating.word_counts == 0)[word_of], -base_logs[word_of], -logs[pair_of]
         sums = np.bincount(key_of), *[sum_by(key_of, part, len(keys)) for part in parts]
@@ -283,9 +305,10 @@ class PitmanYorModel:
         corpus = Corpus(documents)
         texts = corpus.texts(F.coalesce(is_training, F.lit(False)).alias("is_training"))
         franchise = self._franchise(texts)
-        menus = store(relay(post(texts, franchise.send_counts), franchise.write_menus), "menus")
+        pairs = store(relay(post(texts, franchise.send_counts), franchise.write_menus), "pairs")
+        menus = pairs.where(F.col("kind") == "menus")
 
-        samples, state, sampled = range(self.burn_in, self.burn_in + self.samples), menus, menus
+        samples, state, sampled = range(self.burn_in, self.burn_in + self.samples), menus, pairs
         for sweep in range(samples.stop):
             seating = store(relay(relay(state, franchise.reseat_contexts), franchise.reseat_parent), "seating")
             loads = [F.when(F.col("kind") == f"parent {name}", F.col("load")) for name in ("customers", "tables")]
