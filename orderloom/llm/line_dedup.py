@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import first_of, owners, ranges, sum_by
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts, whole_text
-from orderloom.llm.parcels import Mail, Parcel, address, deliver, opened, pack, post, relay, shard_count, with_lanes
+from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, pack, process, with_lanes
 from orderloom.llm.perfect_hash import PerfectHash
 
 # A line's 128-bit digest, in three independent parts.
@@ -37,7 +37,7 @@ def _build_shard(shard: int, mail: Mail) -> Iterator[Parcel]:
     slot_fingerprints[slots] = fingerprints
     counts = sum_by(slots, n_documents, len(distinct))
     arrays = pack(*function, slot_fingerprints, counts.astype(np.min_scalar_type(counts.max())))
-    yield Parcel(shard, "index", shard, int(n_lines.sum()), arrays)
+    yield Parcel(shard, "index", int(n_lines.sum()), arrays)
 
 
 def _probe_shard(index: list[Parcel], hashes: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -56,15 +56,15 @@ class LineIndex:
     Neither lines nor hashes are stored. The 32-bit fingerprints turn away lines that the corpus does not have.
     """
 
-    shards: DataFrame
-    n_shards: int
+    arrays: DataFrame
+    shards: Shards
 
     @classmethod
     def build(cls, documents: DataFrame, lines_per_shard: int = 1_000_000) -> "LineIndex":
         """Count the lines of all rows. Tasks add up their own first, so a hot line reaches its shard pre-counted."""
         texts = documents.select(whole_text().alias("text"))
         breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-        n_shards = shard_count(total(texts, breaks + 1), lines_per_shard)
+        shards = Shards.holding(total(texts, breaks + 1), lines_per_shard)
 
         def count_lines(rows: pa.RecordBatch) -> Iterator[Parcel]:
             digests, row_of, _ = _line_digests(rows)
@@ -72,9 +72,10 @@ class LineIndex:
             distinct = digests[first_of(line_of)]
             n_documents = np.bincount(pd.unique(line_of * len(rows) + row_of) // len(rows))
             counts = distinct["hash"], distinct["fingerprint"], n_documents, np.bincount(line_of)
-            return address("counts", distinct["route"] % n_shards, *counts)
+            return shards.address("counts", shards.of(distinct["route"]), *counts)
 
-        return cls(store(relay(post(texts, count_lines), _build_shard), "line-index"), n_shards)
+        counts = shards.post(texts.sortWithinPartitions("text"), count_lines)
+        return cls(store(process(counts, _build_shard), "line-index"), shards)
 
     def common_lines(self, corpus: Corpus, min_documents: int) -> DataFrame:
         """The ``key`` and ``line`` number of all lines in ``corpus`` that are counted ``min_documents`` times or more.
@@ -82,24 +83,24 @@ class LineIndex:
         The index grows with the corpus, so it is never gathered in one place: documents send their probes to the
         shards. A shard with a hot line is copied, and the copies share its probes.
         """
-        n_shards = self.n_shards
-        shards, lanes = with_lanes(self.shards, self.shards, n_shards)
+        shards = self.shards
+        arrays, lanes = with_lanes(self.arrays, self.arrays, shards)
 
         def send_probes(rows: pa.RecordBatch) -> Iterator[Parcel]:
             digests, row_of, numbers = _line_digests(rows)
             keys = rows["key"].to_numpy()[row_of]
-            targets = lanes.route(digests["route"] % n_shards, keys)
-            return address("probes", targets, digests["hash"], digests["fingerprint"], keys, numbers)
+            targets = shards.of(digests["route"])
+            return lanes.address("probes", targets, keys, numbers, digests["hash"], digests["fingerprint"])
 
         def answer_probes(_: int, mail: Mail) -> pa.Table:
             if not (mail["index"] and mail["probes"]):
                 return pa.schema({"key": pa.int64(), "line": pa.int64()}).empty_table()
-            hashes, fingerprints, keys, numbers = opened(mail["probes"])
+            keys, numbers, hashes, fingerprints = opened(mail["probes"])
             is_common = _probe_shard(mail["index"], hashes, fingerprints) >= min_documents
             return pa.table({"key": keys[is_common], "line": numbers[is_common]})
 
-        probes = post(corpus.texts(distinct=True), send_probes)
-        return deliver(shards.union(probes), answer_probes, "key long, line long")
+        probes = lanes.shards.post(corpus.texts(distinct=True), send_probes)
+        return deliver(arrays.union(probes), answer_probes, "key long, line long")
 
 
 def drop_common_lines(documents: DataFrame, min_documents: int = 10, index: LineIndex | None = None) -> DataFrame:

@@ -4,25 +4,30 @@ The sharded operators move about one value for each word of the corpus. As rows,
 than the text. So a task packs all it has for a shard into one row, and ``deliver`` groups these rows by shard.
 """
 
+import itertools
 import math
 import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from orderloom.llm.arrays import bucket_of, runs, stable_order
+from orderloom.llm.arrays import bucket_of, offsets_of, runs, stable_order
 from orderloom.llm.corpus import slices, store, total
 from orderloom.operators.joins import lookup
 
 _FIELDS = pa.schema(
-    {"shard": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "load": pa.int64(), "payload": pa.binary()}
+    {"shard": pa.int64(), "kind": pa.string(), "load": pa.int64(), "payload": pa.binary(), "span": pa.int64()}
 )
 PARCELS = from_arrow_schema(_FIELDS)
 
@@ -31,21 +36,23 @@ _HEADER = "<cBII"
 _UNSORTED, _SORTED, _MATRIX = range(3)
 _BYTE_RANKS = np.arange(8, dtype=np.uint8)[:, None]
 _FEWEST_SHARDS = 64
+_MOST_DESTINATIONS = 256
 
 
 class Parcel(NamedTuple):
-    """Packed arrays for a ``shard``. ``load`` is the amount of work that they stand for, by default their length."""
+    """Packed arrays for a ``shard``. ``load`` is the amount of work that they stand for, by default their length.
+
+    With a ``span`` above 1 the parcel goes to a hub for that many shards, and its first array has each row's own.
+    """
 
     shard: int
     kind: str
-    sender: int
     load: int
     payload: bytes
+    span: int = 1
 
 
-def shard_count(entries: int, per_shard: int) -> int:
-    """Enough shards to hold ``entries`` and to keep a small cluster busy."""
-    return max(math.ceil(entries / per_shard), _FEWEST_SHARDS)
+Mail = dict[str, list[Parcel]]
 
 
 def _significant_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,14 +99,6 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def address(kind: str, shards: np.ndarray, *columns: np.ndarray, sender: int = 0) -> Iterator[Parcel]:
-    """Pack the rows of ``columns`` into one parcel for each of their ``shards``, keeping their order."""
-    order = stable_order(shards)
-    for start, length in zip(*runs(shards[order]), strict=True):
-        rows = order[start : start + length]
-        yield Parcel(int(shards[rows[0]]), kind, sender, len(rows), pack(*[column[rows] for column in columns]))
-
-
 def opened(parcels: Iterable[Parcel]) -> list[np.ndarray]:
     """The columns of one or more parcels of a kind, each concatenated."""
     return [np.concatenate(parts) for parts in zip(*[unpack(parcel.payload) for parcel in parcels], strict=True)]
@@ -109,55 +108,117 @@ def _as_table(parcels: Iterable[Parcel]) -> pa.Table:
     return pa.Table.from_pylist([parcel._asdict() for parcel in parcels], _FIELDS)
 
 
-def post(texts: DataFrame, sender: Callable[[pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
-    """The parcels that ``sender`` makes from each slice of ``texts``."""
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            yield from _as_table(sender(rows)).to_batches()
-
-    return texts.mapInArrow(send, PARCELS)
-
-
-Mail = dict[str, list[Parcel]]
-
-
-def deliver(parcels: DataFrame, receiver: Callable[[int, Mail], pa.Table], schema: object) -> DataFrame:
+def deliver(parcels: DataFrame, receiver: Callable[[int, Mail], pa.Table], schema: StructType | str) -> DataFrame:
     """The rows that ``receiver`` makes from each shard's number and its parcels, listed by kind."""
 
     def receive(rows: pa.Table) -> pa.Table:
         mail = defaultdict(list)
-        for fields in rows.sort_by("sender").to_pylist():
+        for fields in rows.to_pylist():
             mail[fields["kind"]].append(Parcel(**fields))
         return receiver(rows["shard"][0].as_py(), mail)
 
     return parcels.groupBy("shard").applyInArrow(receive, schema)
 
 
-def relay(parcels: DataFrame, receiver: Callable[[int, Mail], Iterable[Parcel]]) -> DataFrame:
-    """Like ``deliver``, for a receiver that answers with new parcels."""
+def _dispatch(kind: str, targets: np.ndarray, columns: Sequence[np.ndarray], span: int, hub: int) -> Iterator[Parcel]:
+    """One parcel for each block of ``span`` shards among the ``targets``, to that block's hub number ``hub``."""
+    blocks, columns = (targets // span, [targets, *columns]) if span > 1 else (targets, columns)
+    order = stable_order(blocks)
+    for start, length in zip(*runs(blocks[order]), strict=True):
+        rows = order[start : start + length]
+        payload = pack(*[column[rows] for column in columns])
+        yield Parcel(int(blocks[rows[0]]) * span + hub % span, kind, len(rows), payload, span)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """``count`` shards that parcels can be sent to.
+
+    If every task wrote to every shard, parcels would shrink to single values as the corpus grows. So a task has at most
+    256 destinations. More shards are reached through hubs, which repack about one shard's worth each: one level of hubs
+    serves 65,536 shards, and two serve 16 million. The rows from one sender to one shard keep their order.
+    """
+
+    count: int
+
+    @classmethod
+    def holding(cls, amount: int, per_shard: int) -> "Shards":
+        """Enough shards to hold an ``amount`` and to keep a small cluster busy."""
+        return cls(max(math.ceil(amount / per_shard), _FEWEST_SHARDS))
+
+    def _spans(self) -> list[int]:
+        """How many shards each destination stands for, at each hop."""
+        hops = next(hops for hops in itertools.count(1) if _MOST_DESTINATIONS**hops >= self.count)
+        return [math.ceil(self.count ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        """The shard that each value belongs to."""
+        return bucket_of(values, self.count)
+
+    def address(self, kind: str, targets: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
+        """Pack the rows of ``columns`` for the shards in ``targets``."""
+        span = self._spans()[0]
+        # The hub must not depend on the order of the rows, or a repeated task could send them another way.
+        return _dispatch(kind, targets, columns, span, int(bucket_of(targets.sum(keepdims=True), span)[0]))
+
+    def post(self, texts: DataFrame, sender: Callable[[pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
+        """The parcels that ``sender`` addresses to these shards from each slice of ``texts``.
+
+        Each partition of ``texts`` must be sorted, so that a repeated task cuts the same slices.
+        """
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in slices(batches):
+                yield from _as_table(sender(rows)).to_batches()
+
+        return self._through_hubs(texts.mapInArrow(send, PARCELS))
+
+    def relay(self, parcels: DataFrame, receiver: Callable[[int, Mail], Iterable[Parcel]]) -> DataFrame:
+        """The parcels that ``receiver`` addresses to these shards when other ``parcels`` are delivered to it."""
+        return self._through_hubs(process(parcels, receiver))
+
+    def _through_hubs(self, parcels: DataFrame) -> DataFrame:
+        for span in self._spans()[1:]:
+            parcels = process(parcels, partial(_forward, span=span))
+        return parcels
+
+
+def process(parcels: DataFrame, receiver: Callable[[int, Mail], Iterable[Parcel]]) -> DataFrame:
+    """Like ``deliver``, for a receiver that makes parcels."""
     return deliver(parcels, lambda shard, mail: _as_table(receiver(shard, mail)), PARCELS)
 
 
+def _forward(hub: int, mail: Mail, span: int) -> Iterator[Parcel]:
+    for kind, parcels in mail.items():
+        yield from (parcel for parcel in parcels if parcel.span == 1)
+        if columns := opened(parcel for parcel in parcels if parcel.span > 1):
+            yield from _dispatch(kind, columns[0], columns[1:], span, hub)
+
+
 class Lanes(NamedTuple):
-    """How many copies of each read-only shard there are. Documents spread their requests over the copies."""
+    """Read-only shards, of which the ``busy`` ones have several ``copies``, numbered from ``firsts`` on."""
 
+    shards: Shards
+    busy: pd.Index
     copies: np.ndarray
-
-    def route(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The copy of each shard that serves the document with that key."""
-        return shards + len(self.copies) * bucket_of(keys, self.copies[shards])
-
-
-def with_lanes(shards: DataFrame, loads: DataFrame, n_shards: int) -> tuple[DataFrame, Lanes]:
-    """Copy the parcels of ``shards`` until no copy has over twice the mean of ``loads``, which has a row per shard."""
-    capacity = max(2 * total(loads, "load") / n_shards, 1)
-    busy = loads.select("shard", F.ceil(F.col("load") / capacity).alias("copies")).where(F.col("copies") > 1)
-    busy = store(busy, "lanes")
-    copies = np.ones(n_shards, np.int32)
-    for shard, count in busy.collect():
-        copies[shard] = count
-    lanes = lookup(shards, busy, "shard").withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1))
-    )
-    return lanes.withColumn("shard", F.col("shard") + n_shards * F.col("lane")).select(PARCELS.names), Lanes(copies)
+    firsts: np.ndarray
+
+    def address(self, kind: str, targets: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
+        """Pack the requests of the documents with these ``keys``, which spread them over a busy shard's copies."""
+        places, targets = self.busy.get_indexer(targets), targets.astype(np.int64)
+        moved = np.flatnonzero(places >= 0)
+        targets[moved] = self.firsts[places[moved]] + bucket_of(keys[moved], self.copies[places[moved]])
+        return self.shards.address(kind, targets, keys, *columns)
+
+
+def with_lanes(parcels: DataFrame, loads: DataFrame, shards: Shards) -> tuple[DataFrame, Lanes]:
+    """Copy the ``parcels`` of busy shards until no copy has over twice the mean of ``loads``, one row per shard."""
+    capacity = max(2 * total(loads, "load") / shards.count, 1)
+    busy = loads.select("shard", F.ceil(F.col("load") / capacity).alias("copies")).where(F.col("copies") > 1).toArrow()
+    firsts = shards.count + offsets_of(busy["copies"].to_numpy())
+    lanes = Lanes(Shards(int(firsts[-1])), pd.Index(busy["shard"].to_numpy()), np.diff(firsts), firsts[:-1])
+    if len(busy):
+        busy = store(parcels.sparkSession.createDataFrame(busy.append_column("first", [firsts[:-1]])), "lanes")
+        numbers = F.coalesce(F.sequence("first", F.col("first") + F.col("copies") - 1), F.array("shard"))
+        parcels = lookup(parcels, busy, "shard").withColumn("shard", F.explode(numbers)).select(PARCELS.names)
+    return parcels, lanes

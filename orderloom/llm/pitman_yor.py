@@ -22,19 +22,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bucket_of, first_of, offsets_of, owners, runs, scramble, stable_order, sum_by
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts
-from orderloom.llm.parcels import (
-    Lanes,
-    Mail,
-    Parcel,
-    address,
-    deliver,
-    opened,
-    pack,
-    post,
-    relay,
-    shard_count,
-    with_lanes,
-)
+from orderloom.llm.parcels import Lanes, Mail, Parcel, Shards, deliver, opened, pack, process, with_lanes
 from orderloom.llm.restaurants import Prior
 from orderloom.llm.words import word_hashes
 
@@ -55,9 +43,9 @@ def _tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets_of(n_words)[1:], _BOUNDARY), owners(n_words + 1)
 
 
-def _send_words(rows: pa.RecordBatch, n_shards: int) -> Iterator[Parcel]:
+def _send_words(rows: pa.RecordBatch, shards: Shards) -> Iterator[Parcel]:
     words, counts = np.unique(_tokens(rows)[0], return_counts=True)
-    return address("words", bucket_of(words, n_shards), words, counts)
+    return shards.address("words", shards.of(words), words, counts)
 
 
 def _count_words(_: int, mail: Mail) -> pa.Table:
@@ -112,7 +100,8 @@ class _Franchise:
     frequent: Broadcast
     n_tokens: int
     n_words: int
-    n_shards: int
+    context_shards: Shards
+    parent_shards: Shards
     context_prior: Prior
     parent_prior: Prior
     seed: int
@@ -120,32 +109,29 @@ class _Franchise:
 
     def _spread(self, contexts: np.ndarray) -> np.ndarray:
         """Over how many shards each context's restaurant lies. None puts over an eighth of a shard's load on one."""
-        shares = self.frequent.value.to_numpy()[: 8 * self.n_shards] / max(self.n_tokens, 1)
-        spreads = np.append(np.clip(np.ceil(8 * self.n_shards * shares), 1, self.n_shards), 1).astype(np.int64)
+        count = self.context_shards.count
+        shares = self.frequent.value.to_numpy()[: 8 * count] / max(self.n_tokens, 1)
+        spreads = np.append(np.clip(np.ceil(8 * count * shares), 1, count), 1).astype(np.int64)
         return spreads[np.minimum(contexts, len(shares))]
 
-    def _parent_shards(self, words: np.ndarray) -> np.ndarray:
-        return bucket_of(words, self.n_shards // 4)
-
     def _pairs(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The context, word, row and context shard of every token."""
         hashes, row_of = _tokens(rows)
         ranks = self.frequent.value.index.get_indexer(hashes)
         words = np.where(ranks >= 0, ranks, np.maximum(hashes, _MOST_RANKS - 1))
         contexts = np.roll(words, 1)
-        shards = (bucket_of(contexts, self.n_shards) + bucket_of(~words, self._spread(contexts))) % self.n_shards
-        return contexts, words, row_of, shards
+        targets = self.context_shards.of(contexts) + bucket_of(~words, self._spread(contexts))
+        return contexts, words, row_of, targets % self.context_shards.count
 
     def send_counts(self, rows: pa.RecordBatch) -> Iterator[Parcel]:
-        contexts, words, row_of, shards = self._pairs(rows)
+        contexts, words, row_of, targets = self._pairs(rows)
         pair_of, distinct = pd.factorize(_pair_hashes(contexts, words))
         once, is_training = first_of(pair_of), rows["is_training"].to_numpy(zero_copy_only=False)[row_of]
-        customers, loads = np.bincount(pair_of[is_training], minlength=len(distinct)), np.bincount(shards)
-        for parcel in address("counts", shards[once], contexts[once], words[once], customers):
-            yield parcel._replace(load=int(loads[parcel.shard]))
+        counts = [np.bincount(pair_of[side], minlength=len(distinct)) for side in (is_training, ~is_training)]
+        return self.context_shards.address("counts", targets[once], contexts[once], words[once], *counts)
 
     def write_menus(self, shard: int, mail: Mail) -> Iterator[Parcel]:
-        contexts, words, customers = opened(mail["counts"])
+        contexts, words, customers, held_out = opened(mail["counts"])
         (context_of, contexts), (word_of, words) = pd.factorize(contexts, sort=True), pd.factorize(words, sort=True)
         pairs = context_of * len(words) + word_of
         order = stable_order(pairs)
@@ -155,14 +141,15 @@ class _Franchise:
         shared, settled, lone = (np.flatnonzero(test) for test in (customers > 1, customers <= 1, customers == 1))
         sums = np.bincount(context_of[lone], minlength=len(contexts)), np.bincount(word_of[lone], minlength=len(words))
         menus = _Menus(contexts, words, *sums, context_of[shared], word_of[shared], customers[shared])
-        yield Parcel(shard, "menus", shard, sum(parcel.load for parcel in mail["counts"]), pack(*menus))
-        yield Parcel(shard, "settled", shard, 0, pack(context_of[settled], word_of[settled], customers[settled]))
+        yield Parcel(shard, "menus", int(customers.sum() + held_out.sum()), pack(*menus))
+        yield Parcel(shard, "settled", 0, pack(context_of[settled], word_of[settled], customers[settled]))
 
     def _replies(self, asked: np.ndarray, parcels: Iterable[Parcel]) -> list[np.ndarray]:
         """The parent's answers, in the order of the words ``asked`` about."""
+        senders, *answers = opened(parcels)
         places = np.empty(len(asked), np.int64)
-        places[stable_order(self._parent_shards(asked))] = np.arange(len(asked))
-        return [column[places] for column in opened(parcels)]
+        places[stable_order(self.parent_shards.of(asked))] = stable_order(senders)
+        return [column[places] for column in answers]
 
     def _seating(self, menus: _Menus, mail: Mail, sweep: int) -> _Seating:
         (tables,) = opened(mail[f"tables {sweep}"])
@@ -190,14 +177,16 @@ class _Franchise:
             appetites = self.context_prior.table_appetite(before.context_tables, rng)
             odds = appetites[menus.context_of] * parent[menus.word_of]
             tables = self.context_prior.draw_tables(menus.customers, odds, rng)
-        yield Parcel(shard, f"tables {sweep}", shard, 0, pack(tables))
+        yield Parcel(shard, f"tables {sweep}", 0, pack(tables))
 
-        by_word = menus.by_word(tables)
-        yield from address("words", self._parent_shards(menus.words), menus.words, *by_word, sender=shard)
         is_split = self._spread(menus.contexts) > 1
-        split = menus.contexts[is_split]
-        by_context = [counts[is_split] for counts in menus.by_context(tables)]
-        yield from address("split", self._parent_shards(split), split, *by_context, sender=shard)
+        reports = {
+            "words": [menus.words, *menus.by_word(tables)],
+            "split": [column[is_split] for column in (menus.contexts, *menus.by_context(tables))],
+        }
+        for kind, (words, *counts) in reports.items():
+            senders = np.full(len(words), shard)
+            yield from self.parent_shards.address(kind, self.parent_shards.of(words), senders, words, *counts)
 
     def reseat_parent(self, shard: int, mail: Mail) -> Iterator[Parcel]:
         """Add up the context shards' reports, seat their tables as the parent's customers, and answer each report."""
@@ -206,8 +195,8 @@ class _Franchise:
         for kind in ("words", "split"):
             if not mail[kind]:
                 continue
-            asked, *reported = opened(mail[kind])
-            word_of, words = pd.factorize(asked)
+            askers, asked, *reported = opened(mail[kind])
+            word_of, words = pd.factorize(asked, sort=True)
             answers = [sum_by(word_of, counts, len(words)) for counts in reported]
             if kind == "words":
                 # All shards of the parent must draw the same appetite.
@@ -216,18 +205,17 @@ class _Franchise:
                 odds = np.full(len(words), appetite / (self.n_words + 1))
                 rng = np.random.default_rng([self.seed, sweep, 2, shard])
                 answers.append(self.parent_prior.draw_tables(answers[1], odds, rng))
-                yield Parcel(shard, "parent customers", shard, int(answers[1].sum()), b"")
-                yield Parcel(shard, "parent tables", shard, int(answers[2].sum()), b"")
-            reports = np.split(word_of, offsets_of([parcel.load for parcel in mail[kind]])[1:-1])
-            for parcel, places in zip(mail[kind], reports, strict=True):
-                yield Parcel(parcel.sender, f"{kind} {sweep}", shard, 0, pack(*[counts[places] for counts in answers]))
+                yield Parcel(shard, "parent customers", int(answers[1].sum()), b"")
+                yield Parcel(shard, "parent tables", int(answers[2].sum()), b"")
+            replies = np.full(len(asked), shard), *[counts[word_of] for counts in answers]
+            yield from self.context_shards.address(f"{kind} {sweep}", askers, *replies)
 
     def send_tokens(self, rows: pa.RecordBatch, lanes: Lanes) -> Iterator[Parcel]:
-        contexts, words, row_of, shards = self._pairs(rows)
+        contexts, words, row_of, targets = self._pairs(rows)
         keys = rows["key"].to_numpy()[row_of]
-        return address("tokens", lanes.route(shards, keys), contexts, words, keys)
+        return lanes.address("tokens", targets, keys, contexts, words)
 
-    def score_tokens(self, _: int, mail: Mail, samples: range) -> Iterator[Parcel]:
+    def score_tokens(self, _: int, mail: Mail, samples: range, by_document: Shards) -> Iterator[Parcel]:
         """Average each pair's predictive probability over the samples, and send each document its part of the sums."""
         if not mail["tokens"]:
             return
@@ -243,14 +231,14 @@ class _Franchise:
         base = (seating.word_counts + _BASE_SMOOTHING) / (self.n_tokens + _BASE_SMOOTHING * (self.n_words + 1))
         base_logs, logs = (np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64) for values in (base, probability))
 
-        contexts, words, keys = opened(mail["tokens"])
+        keys, contexts, words = opened(mail["tokens"])
         listed = pd.Index(_pair_hashes(menus.contexts[context_of], menus.words[word_of]))
         pair_of = listed.get_indexer(_pair_hashes(contexts, words))
         word_of = word_of[pair_of]
         key_of, keys = pd.factorize(keys, sort=True)
         parts = (seating.word_counts == 0)[word_of], -base_logs[word_of], -logs[pair_of]
         sums = np.bincount(key_of), *[sum_by(key_of, part, len(keys)) for part in parts]
-        yield from address("sums", bucket_of(keys, self.n_shards // 2), keys, *sums)
+        yield from by_document.address("sums", by_document.of(keys), keys, *sums)
 
 
 def _add_up_scores(_: int, mail: Mail) -> pa.Table:
@@ -274,8 +262,9 @@ class PitmanYorModel:
 
     def _franchise(self, texts: DataFrame) -> _Franchise:
         """Count the training words, and broadcast those with over a 2^22nd of all tokens, so fewer than 2^22."""
-        n_shards = shard_count(total(texts, F.octet_length("text") + 1), self.shard_bytes)
-        words = post(texts.where("is_training"), partial(_send_words, n_shards=n_shards // 4))
+        by_context = Shards.holding(total(texts, F.octet_length("text") + 1), self.shard_bytes)
+        by_word = Shards(by_context.count // 4)
+        words = by_word.post(texts.where("is_training"), partial(_send_words, shards=by_word))
         vocabulary = store(deliver(words, _count_words, "word long, count long"), "vocabulary")
         n_tokens = total(vocabulary, "count")
         ranked = vocabulary.where(F.col("count") > max(n_tokens / (_MOST_RANKS - 1), 1)).toArrow()
@@ -283,7 +272,7 @@ class PitmanYorModel:
         frequent = pd.Series(ranked["count"].to_numpy(), ranked["word"].to_numpy())
         shared = texts.sparkSession.sparkContext.broadcast(frequent)
         priors = self.context_prior, self.parent_prior
-        return _Franchise(shared, n_tokens, vocabulary.count(), n_shards, *priors, self.seed)
+        return _Franchise(shared, n_tokens, vocabulary.count(), by_context, by_word, *priors, self.seed)
 
     def score(self, documents: DataFrame, is_training: Column) -> DataFrame:
         """Learn from the rows where ``is_training`` holds, and add the scores of all rows.
@@ -305,12 +294,14 @@ class PitmanYorModel:
         corpus = Corpus(documents)
         texts = corpus.texts(F.coalesce(is_training, F.lit(False)).alias("is_training"))
         franchise = self._franchise(texts)
-        pairs = store(relay(post(texts, franchise.send_counts), franchise.write_menus), "pairs")
+        by_context, by_word = franchise.context_shards, franchise.parent_shards
+        pairs = store(process(by_context.post(texts, franchise.send_counts), franchise.write_menus), "pairs")
         menus = pairs.where(F.col("kind") == "menus")
 
         samples, state, sampled = range(self.burn_in, self.burn_in + self.samples), menus, pairs
         for sweep in range(samples.stop):
-            seating = store(relay(relay(state, franchise.reseat_contexts), franchise.reseat_parent), "seating")
+            reports = by_word.relay(state, franchise.reseat_contexts)
+            seating = store(by_context.relay(reports, franchise.reseat_parent), "seating")
             loads = [F.when(F.col("kind") == f"parent {name}", F.col("load")) for name in ("customers", "tables")]
             totals = tuple(count or 0 for count in seating.agg(*map(F.sum, loads)).first())
             franchise = replace(franchise, parent_totals=(*franchise.parent_totals, totals))
@@ -319,9 +310,11 @@ class PitmanYorModel:
             if sweep in samples:
                 sampled = sampled.union(seating)
 
-        shards, lanes = with_lanes(sampled, menus, franchise.n_shards)
-        tokens = post(corpus.texts(distinct=True), partial(franchise.send_tokens, lanes=lanes))
-        sums = relay(shards.union(tokens), partial(franchise.score_tokens, samples=samples))
+        model, lanes = with_lanes(sampled, menus, by_context)
+        tokens = lanes.shards.post(corpus.texts(distinct=True), partial(franchise.send_tokens, lanes=lanes))
+        by_document = Shards(by_context.count // 2)
+        score_tokens = partial(franchise.score_tokens, samples=samples, by_document=by_document)
+        sums = by_document.relay(model.union(tokens), score_tokens)
         scores = store(deliver(sums, _add_up_scores, _SCORES), "scores").withColumns(
             {
                 "train_tokens": F.lit(franchise.n_tokens).cast("long"),

@@ -15,9 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bucket_of, first_of, offsets_of, owners, runs, scramble, sum_by
+from orderloom.llm.arrays import first_of, offsets_of, owners, runs, scramble, sum_by
 from orderloom.llm.corpus import store, total, utf8_texts
-from orderloom.llm.parcels import Mail, Parcel, address, deliver, opened, pack, post, relay, shard_count
+from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, pack
 from orderloom.llm.words import window_hashes, word_hashes
 
 _MOST_HOT_SHINGLES = 2**20
@@ -40,16 +40,16 @@ def _shingles(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.insert(shingles, places, whole).view(np.int64), np.insert(row_of, places, short)
 
 
-def _take_census(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator[Parcel]:
+def _take_census(rows: pa.RecordBatch, width: int, shards: Shards) -> Iterator[Parcel]:
     """A slice's set sizes, and the counts of the shingles that several of its documents hold."""
     shingles, row_of = _shingles(rows, width)
     keys = rows["key"].to_numpy()
     sizes = pack(keys, np.bincount(row_of, minlength=len(rows)))
-    yield Parcel(int(bucket_of(keys[:1], n_shards)[0]), "sizes", 0, len(shingles), sizes)
+    yield Parcel(int(shards.of(keys[:1])[0]), "sizes", len(shingles), sizes)
     shingles.sort()
     starts, counts = runs(shingles)
     common, counts = shingles[starts[counts >= _HOLDERS_WORTH_REPORTING]], counts[counts >= _HOLDERS_WORTH_REPORTING]
-    yield from address("counts", bucket_of(common, n_shards), common, counts)
+    yield from shards.address("counts", shards.of(common), common, counts)
 
 
 def _hot_shingles(_: int, mail: Mail, min_count: float) -> pa.Table:
@@ -59,19 +59,19 @@ def _hot_shingles(_: int, mail: Mail, min_count: float) -> pa.Table:
     return pa.table({"shingle": distinct[totals > min_count], "holders": totals[totals > min_count]})
 
 
-def _send_postings(rows: pa.RecordBatch, width: int, n_shards: int, hot: Broadcast) -> Iterator[Parcel]:
+def _send_postings(rows: pa.RecordBatch, width: int, shards: Shards, hot: Broadcast) -> Iterator[Parcel]:
     """Postings meet at their shingle's shard, except that those of hot shingles are spread by document."""
     shingles, row_of = _shingles(rows, width)
     keys = rows["key"].to_numpy()[row_of]
     is_hot = hot.value.index.get_indexer(shingles) >= 0
-    return address("postings", bucket_of(np.where(is_hot, keys, shingles), n_shards), shingles, keys)
+    return shards.address("postings", shards.of(np.where(is_hot, keys, shingles)), shingles, keys)
 
 
-def _name_lists(_: int, mail: Mail, n_shards: int, hot: Broadcast) -> Iterator[Parcel]:
+def _name_lists(_: int, mail: Mail, shards: Shards, hot: Broadcast) -> Iterator[Parcel]:
     """Tell each document its shared lists. A list is named by a hash of its documents, or if hot by its shingle."""
     if mail["sizes"]:
         keys, sizes = opened(mail["sizes"])
-        yield from address("sizes", bucket_of(keys, n_shards), keys, sizes)
+        yield from shards.address("sizes", shards.of(keys), keys, sizes)
     if not mail["postings"]:
         return
     shingles, keys = opened(mail["postings"])
@@ -86,7 +86,7 @@ def _name_lists(_: int, mail: Mail, n_shards: int, hot: Broadcast) -> Iterator[P
     entry_of, _ = pd.factorize(scramble(names).view(np.int64) + keys)
     once = first_of(entry_of)
     entries = keys[once], names[once], lengths[once], np.bincount(entry_of)
-    yield from address("lists", bucket_of(keys[once], n_shards), *entries)
+    yield from shards.address("lists", shards.of(keys[once]), *entries)
 
 
 def _assemble_profiles(_: int, mail: Mail, percent: int) -> pa.Table:
@@ -122,14 +122,14 @@ def list_profiles(texts: DataFrame, width: int, percent: int, shard_bytes: int)
     The hot shingles are broadcast. Each holds over a 2^20th of all postings, so there are fewer than 2^20.
     """
     n_bytes = total(texts, F.octet_length("text"))
-    n_shards, n_profile_shards = shard_count(n_bytes, shard_bytes), shard_count(n_bytes, 2 * shard_bytes)
-    census = store(post(texts, partial(_take_census, width=width, n_shards=n_profile_shards)), "census")
+    by_shingle, by_document = Shards.holding(n_bytes, shard_bytes), Shards.holding(n_bytes, 2 * shard_bytes)
+    census = store(by_shingle.post(texts, partial(_take_census, width=width, shards=by_shingle)), "census")
     sizes, counts = census.where(F.col("kind") == "sizes"), census.where(F.col("kind") == "counts")
 
-    min_count = total(sizes, "load") / min(8 * n_shards, _MOST_HOT_SHINGLES)
+    min_count = total(sizes, "load") / min(8 * by_shingle.count, _MOST_HOT_SHINGLES)
     found = deliver(counts, partial(_hot_shingles, min_count=min_count), "shingle long, holders long").toArrow()
     hot = texts.sparkSession.sparkContext.broadcast(pd.Series(found["holders"].to_numpy(), found["shingle"].to_numpy()))
 
-    postings = post(texts, partial(_send_postings, width=width, n_shards=n_shards, hot=hot))
-    lists = relay(postings.union(sizes), partial(_name_lists, n_shards=n_profile_shards, hot=hot))
+    postings = by_shingle.post(texts, partial(_send_postings, width=width, shards=by_shingle, hot=hot))
+    lists = by_document.relay(postings.union(sizes), partial(_name_lists, shards=by_document, hot=hot))
     return store(deliver(lists, partial(_assemble_profiles, percent=percent), _PROFILES), "profiles")

@@ -35,7 +35,7 @@ from orderloom.llm.arrays import (
     stable_order,
 )
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts, whole_text
-from orderloom.llm.parcels import Mail, Parcel, address, deliver, opened, post, relay, shard_count
+from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened
 from orderloom.llm.run_length_index import RunLengthIndex
 from orderloom.operators.joins import lookup
 
@@ -102,7 +102,7 @@ def _concatenated(rows: pa.RecordBatch) -> tuple[bytes, np.ndarray]:
     return b"".join(texts), offsets_of([len(text) for text in texts])
 
 
-def _send_anchors(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator[Parcel]:
+def _send_anchors(rows: pa.RecordBatch, width: int, shards: Shards) -> Iterator[Parcel]:
     """Each anchor's first holder in the slice reports to the anchor's shard, for all of them.
 
     The other holders are known to share it. They go to the shard of their key, so that a hot anchor is spread.
@@ -112,8 +112,8 @@ def _send_anchors(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator[P
     held, holders = np.divmod(pd.unique(anchor_of * len(rows) + stretches.row), len(rows))
     keys, counts = rows["key"].to_numpy()[holders], np.zeros(len(held), np.int64)
     counts[first_of(held)] = np.bincount(anchor_of)
-    shards = bucket_of(np.where(counts > 0, anchors[held], keys), n_shards)
-    return address("anchors", shards, anchors[held], keys, counts, np.bincount(held)[held] > 1)
+    targets = shards.of(np.where(counts > 0, anchors[held], keys))
+    return shards.address("anchors", targets, anchors[held], keys, counts, np.bincount(held)[held] > 1)
 
 
 def _shared_anchors(_: int, mail: Mail, crowd: int) -> pa.Table:
@@ -151,7 +151,7 @@ def _single_windows(data: bytes, stretches: _Stretches, width: int) -> _Stretche
     return _Stretches(hashes.view(np.int64), rows, starts, np.ones_like(starts))
 
 
-def _send_stretches(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator[Parcel]:
+def _send_stretches(rows: pa.RecordBatch, width: int, shards: Shards) -> Iterator[Parcel]:
     """Send the stretches with shared anchors to their shards.
 
     Two steps keep a hot passage from flooding one shard. Copies of an earlier document's stretch in the same slice are
@@ -176,9 +176,10 @@ def _send_stretches(rows: pa.RecordBatch, width: int, n_shards: int) -> Iterator
         is_crowded = pd.Index(some.anchor).isin(crowded)
         windows, window_copies = split_off_copies(_single_windows(data, some.take(is_crowded), width))
         sent, marked = some.take(~is_crowded).extended(windows), copies.extended(window_copies)
-        portions, shards = np.divmod(bucket_of(sent.anchor, n_shards * 2**16), n_shards)
-        yield from address("stretches", shards, portions, *places(sent), doc_ids[sent.row], _cut_out(data, sent, width))
-        yield from address("marks", np.full(len(marked.row), bucket_of(keys[:1], n_shards)), *places(marked))
+        portions, targets = np.divmod(bucket_of(sent.anchor, shards.count * 2**16), shards.count)
+        strings = _cut_out(data, sent, width)
+        yield from shards.address("stretches", targets, portions, *places(sent), doc_ids[sent.row], strings)
+        yield from shards.address("marks", np.full(len(marked.row), shards.of(keys[:1])), *places(marked))
 
 
 def _repeated_windows(
@@ -198,7 +199,7 @@ def _repeated_windows(
     return stretch[firsts], firsts - offsets_of(n_windows)[stretch[firsts]], counts
 
 
-def _mark_matches(_: int, mail: Mail, width: int, n_shards: int) -> Iterator[Parcel]:
+def _mark_matches(_: int, mail: Mail, width: int, shards: Shards) -> Iterator[Parcel]:
     """Match a shard's stretches portion by portion, and send the marks on to their documents."""
     marks = [opened(mail["marks"])] if mail["marks"] else []
     if mail["stretches"]:
@@ -209,7 +210,7 @@ def _mark_matches(_: int, mail: Mail, width: int, n_shards: int) -> Iterator[Par
             found, skipped, counts = _repeated_windows(strings[part], n_windows[part], doc_ids[part], width)
             marks.append([keys[part[found]], starts[part[found]] + skipped, counts])
     keys, starts, n_windows = map(np.concatenate, zip(*marks, strict=True))
-    return address("marks", bucket_of(keys, n_shards), keys, starts, n_windows)
+    return shards.address("marks", shards.of(keys), keys, starts, n_windows)
 
 
 def _merge_marks(_: int, mail: Mail, width: int) -> pa.Table:
@@ -229,9 +230,9 @@ def _rank() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
 
 
-def _anchor_lists(texts: DataFrame, width: int, n_shards: int, crowd: int) -> DataFrame:
+def _anchor_lists(texts: DataFrame, width: int, shards: Shards, crowd: int) -> DataFrame:
     """For each ``key`` with any: the anchors that it has ``shared`` with other texts, and the ``crowded`` ones."""
-    anchors = post(texts.sortWithinPartitions("key"), partial(_send_anchors, width=width, n_shards=n_shards))
+    anchors = shards.post(texts.sortWithinPartitions("key"), partial(_send_anchors, width=width, shards=shards))
     held = deliver(anchors, partial(_shared_anchors, crowd=crowd), "key long, anchor long, is_crowded boolean")
     held = store(held, "anchors")
     crowded = store(held.where("is_crowded").select("anchor", F.col("anchor").alias("crowded")).distinct(), "crowded")
@@ -248,13 +249,13 @@ def _repeated_spans(corpus: Corpus, width: int, shard_bytes: int, crowd: int) ->
     copies = store(dated.where(F.col("first_id") < F.col("doc_id")).select("key", whole.alias("spans")), "copies")
 
     texts = corpus.select(_rank(), "text", distinct=True)
-    n_shards = shard_count(total(digests, "n_bytes"), shard_bytes)
-    anchors = _anchor_lists(texts.join(copies, "key", "left_anti"), width, n_shards, crowd)
+    by_anchor = Shards.holding(total(digests, "n_bytes"), shard_bytes)
+    anchors = _anchor_lists(texts.join(copies, "key", "left_anti"), width, by_anchor, crowd)
     texts = texts.join(anchors, "key").sortWithinPartitions("key")
     n_stretches = total(anchors, "n_shared")
-    n_shards = shard_count(n_stretches * 2 * width, shard_bytes)
-    stretches = post(texts, partial(_send_stretches, width=width, n_shards=n_shards))
-    marks = relay(stretches, partial(_mark_matches, width=width, n_shards=shard_count(8 * n_stretches, shard_bytes)))
+    indexes, by_document = (Shards.holding(n_stretches * size, shard_bytes) for size in (2 * width, 8))
+    stretches = indexes.post(texts, partial(_send_stretches, width=width, shards=indexes))
+    marks = by_document.relay(stretches, partial(_mark_matches, width=width, shards=by_document))
     spans = "key long, removed_spans array<struct<start long, end long>>"
     return store(deliver(marks, partial(_merge_marks, width=width), spans), "spans").union(copies)
 

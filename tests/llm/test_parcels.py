@@ -1,10 +1,12 @@
 """Packing and addressing arrays loses nothing."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderloom.llm.arrays import stable_order
-from orderloom.llm.parcels import address, opened, pack, unpack
+from orderloom.llm.parcels import Shards, deliver, opened, pack, unpack
+from tests.support import rows
 
 
 @pytest.mark.parametrize("data_type", [np.int64, np.uint64, np.int32, np.uint32, np.uint8])
@@ -23,11 +25,31 @@ def test_sorted_ids_take_almost_no_room():
 
 def test_each_shard_gets_its_rows_in_order():
     values = np.arange(20)[::-1]
-    parcels = list(address("numbers", values % 3, values))
+    parcels = list(Shards(3).address("numbers", values % 3, values))
     assert [(parcel.shard, parcel.load) for parcel in parcels] == [(0, 7), (1, 7), (2, 6)]
     assert list(opened(parcels[2:])[0]) == [17, 14, 11, 8, 5, 2]
 
 
+def test_parcels_stay_large_however_many_shards_there_are():
+    shards, values = Shards(16_000_000), np.arange(300_000)
+    assert len(list(shards.address("numbers", shards.of(values), values))) <= 256
+
+
+def test_rows_reach_their_shards_in_order_through_two_levels_of_hubs(spark, few_destinations):
+    shards = Shards(300)
+
+    def send(texts):
+        return shards.address("numbers", texts["id"].to_numpy() % 300, texts["id"].to_numpy())
+
+    def receive(shard, mail):
+        return pa.table({"shard": [shard], "numbers": opened(mail["numbers"])})
+
+    parcels = shards.post(spark.range(3000, numPartitions=5).selectExpr("id", "'' AS text"), send)
+    received = dict(rows(deliver(parcels, receive, "shard long, numbers array<long>")))
+    by_sender = {shard: sorted(numbers, key=lambda number: number // 600) for shard, numbers in received.items()}
+    assert by_sender == {shard: list(range(shard, 3000, 300)) for shard in range(300)}
+
+
 @pytest.mark.parametrize("step", [1, 2**60])
 def test_ties_keep_their_order(step):
     assert list(stable_order(np.array([2, 0, 2, 1, 0]) * step)) == [1, 4, 3, 0, 2]

@@ -135,7 +135,7 @@ def test_scores_agree_with_reseating_single_customers_although_hot_contexts_are_
     assert probe_scores(spark, model, training, probes) == pytest.approx(expected, rel=0.04)
 
 
-def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark):
+def test_odd_rows_get_the_same_scores_however_they_are_partitioned_and_routed(request, spark):
     def scores(partitions):
         table = with_clashes(documents(spark, odd_documents(), partitions), "score", "is_training")
         return BRIEF.score(table, F.col("doc_id") > 2).collect()
@@ -143,6 +143,7 @@ def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark):
     scored = scores(1)
     assert_base_scores(scored, odd_documents(), lambda doc_id: doc_id is not None and doc_id > 2)
     assert all(-math.inf < row.score < 0 and row.is_training == "extra" for row in scored)
+    request.getfixturevalue("few_destinations")
     assert Counter(scores(4)) == Counter(scored)
 
 
