@@ -96,10 +96,10 @@ def unnumbered_fact(orders: DataFrame) -> DataFrame:
     return with_model_names(orders).select(*_FACT_COLUMNS)
 
 
-def fact_order_line(orders: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def fact_order_line(orders: DataFrame, **stand_ins: DataFrame) -> DataFrame:
     """Every clean order line, faulty and cancelled ones included, numbered from 1 in ``LINE_ORDER``, nulls last.
 
-    A ``sample`` of the lines, priced or not, saves reading ``orders`` for one. See ``number_rows``.
+    Unpriced lines can stand in as the ``sample`` and the ``keys`` of ``number_rows``, so that pricing runs once.
     """
-    sample = None if sample is None else with_model_names(sample)
-    return number_rows(unnumbered_fact(orders), LINE_ORDER, "order_line_id", sample)
+    stand_ins = {role: with_model_names(lines) for role, lines in stand_ins.items()}
+    return number_rows(unnumbered_fact(orders), LINE_ORDER, "order_line_id", **stand_ins)

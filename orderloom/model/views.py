@@ -93,8 +93,9 @@ class ModelViews:
 
     @cached_property
     def fact_order_line(self) -> DataFrame:
-        """The fact table. Its sort is planned from a sample of the raw rows, so that the lines are cleaned once."""
-        return star.fact_order_line(self._orders, dated_rows(range_sample(self.feeds.orders)))
+        """The fact table. Its sort is planned from raw rows and unpriced lines, so each line is priced once."""
+        listed = lookup(normalize_order_lines(self.feeds.orders), self._products.select("prod_id"), "prod_id")
+        return star.fact_order_line(self._orders, sample=dated_rows(range_sample(self.feeds.orders)), keys=listed)
 
     @cached_property
     def _products(self) -> DataFrame:

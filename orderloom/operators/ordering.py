@@ -5,7 +5,7 @@ similar size instead, work inside each range, and add what the earlier ranges ho
 range is ever looked at in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,37 +38,43 @@ def range_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(_SAMPLES_PER_RANGE * _range_count(rows) / max(rows.count(), 1), 1.0), seed=0)
 
 
-def _with_range(rows: DataFrame, sample: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which rises with ``columns``, by binary search in bounds that every evaluation shares."""
+def _range_finder(sample: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``_range``, which rises with ``columns``, by binary search in bounds that are fixed now."""
     key = F.struct(*[part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
     keys = sample.select(F.sort_array(F.collect_set(key)).alias("keys"))
-    step = F.ceil(F.size("keys") / _range_count(rows))
+    step = F.ceil(F.size("keys") / _range_count(sample))
     chosen = F.filter("keys", lambda _, place: (place + 1) % step == 0)
-    listed, count = keys.select(F.to_json(chosen), F.size(chosen)).first()
-    # As JSON, tens of thousands of bounds reach the plan as one constant instead of one expression each.
-    bounds = F.from_json(F.lit(listed), keys.schema["keys"].dataType)
+    bounds = keys.select(F.transform(chosen, lambda bound: F.to_json(bound))).first()[0]
 
-    def advance(passed: Column, leap: Column) -> Column:
-        return F.when(F.col("_key") > F.get(bounds, passed + leap - 1), passed + leap).otherwise(passed)
+    def with_range(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
+        for power in reversed(range(len(bounds).bit_length())):
+            # As JSON, the bounds that a step can meet reach the plan as one constant instead of one expression each.
+            listed = ",".join(bounds[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{listed}]"), keys.schema["keys"].dataType), "_range")
+            rows = rows.withColumn("_range", 2 * F.col("_range") + F.when(F.col("_key") > middle, 1).otherwise(0))
+        return rows.drop("_key")
 
-    leaps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    return rows.withColumn("_key", key).withColumn("_range", F.aggregate(leaps, F.lit(0), advance)).drop("_key")
+    return with_range
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, sample: DataFrame | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, sample: DataFrame | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """Number all rows from 1 without gaps by the rising ``order`` columns, nulls last, in a new first column.
 
-    Tied rows take consecutive numbers. Nothing is stored: the rows are counted by range and sorted once. The ranges
-    come from ``sample``, which has some leading ``order`` columns and is by default the ``range_sample`` of the rows.
-    A poor sample makes the tasks uneven but never changes a number.
+    Tied rows take consecutive numbers. Nothing is stored: the rows are counted by range and sorted once. Where they
+    are costly to compute, two cheaper tables with the same leading ``order`` columns can stand in for them. The ranges
+    are cut from ``sample``, which may be rough, and counted in ``keys``, which must have one row for each of the rows.
     """
     sample = range_sample(rows) if sample is None else sample
-    ranged = _with_range(rows, sample, list(takewhile(lambda column: column in sample.columns, order)))
+    with_range = _range_finder(sample, list(takewhile(lambda column: column in sample.columns, order)))
+    counts = with_range(rows if keys is None else keys).groupBy("_range").count()
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     # A few rows per shuffle partition, whatever the size of the table.
-    offsets = F.broadcast(ranged.groupBy("_range").count().select("_range", before.alias("_before")))
+    offsets = F.broadcast(counts.select("_range", before.alias("_before")))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, order)))
-    placed = ranged.withColumn("_place", place).join(offsets, "_range", "left")
+    placed = with_range(rows).withColumn("_place", place).join(offsets, "_range", "left")
     return placed.select((F.col("_before") + F.col("_place")).alias(name), *rows.columns)
 
 

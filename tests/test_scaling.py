@@ -51,10 +51,12 @@ def test_numbering_spreads_a_hot_leading_key_over_many_tasks(skewed, nothing_is_
     assert max(count for _, count in rows(sorting_tasks)) < 150_000 / 10
 
 
-def test_numbered_lines_are_cleaned_once_and_not_stored(spark, small_dir):
+def test_numbered_lines_are_cleaned_and_priced_once_and_not_stored(spark, small_dir):
     report = metrics.faulty_transactions(spark, small_dir)
     assert all("/raw_" in path for path in report.inputFiles())
-    assert final_plan(report).count("regexp_replace(order_date") == 1
+    plan = final_plan(report)
+    assert plan.count("regexp_replace(order_date") == 1
+    assert len(re.findall(r"Join \[currency", plan)) == 1
 
 
 def test_category_revenue_picks_its_products_before_it_parses_any_order(spark, small_dir):
