@@ -30,8 +30,10 @@ def eight_bytes(data: bytes) -> np.ndarray:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The indices that sort non-negative integers, with ties in their given order."""
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
+    key_bits, index_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 8:
+        return np.argsort(keys.astype(np.uint8), kind="stable")
+    if key_bits + index_bits > 64:
         return np.argsort(keys, kind="stable")
     # Sorting keys that carry their index is several times faster than an indirect sort.
     tagged = keys.astype(np.uint64) << np.uint64(index_bits)

@@ -35,6 +35,7 @@ PARCELS = from_arrow_schema(_FIELDS)
 _HEADER = "<cBII"
 _UNSORTED, _SORTED, _MATRIX = range(3)
 _BYTE_RANKS = np.arange(8, dtype=np.uint8)[:, None]
+_BYTE_LIMITS = np.uint64(256) ** _BYTE_RANKS
 _FEWEST_SHARDS = 64
 _MOST_DESTINATIONS = 256
 
@@ -58,10 +59,9 @@ Mail = dict[str, list[Parcel]]
 def _significant_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes each value needs, and those bytes: first all the lowest, then all the second lowest, and so on."""
     widest = (int(values.max(initial=0)).bit_length() + 7) // 8
-    widths = np.zeros(len(values), np.uint8)
-    for rank in range(widest):
-        widths += values >= np.uint64(256**rank)
-    return widths, values.view(np.uint8).reshape(-1, 8).T[:widest][_BYTE_RANKS[:widest] < widths]
+    is_needed = values >= _BYTE_LIMITS[:widest]
+    digits = values.view(np.uint8).reshape(-1, 8).T[:widest].ravel()
+    return is_needed.view(np.uint8).sum(axis=0, dtype=np.uint8), digits.compress(is_needed.ravel())
 
 
 def pack(*arrays: np.ndarray) -> bytes:

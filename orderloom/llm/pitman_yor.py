@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bucket_of, first_of, offsets_of, owners, runs, scramble, stable_order, sum_by
+from orderloom.llm.arrays import first_of, offsets_of, owners, runs, scramble, stable_order, sum_by
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts
 from orderloom.llm.parcels import Lanes, Mail, Parcel, Shards, deliver, opened, pack, process, with_lanes
 from orderloom.llm.restaurants import Prior
@@ -120,7 +120,8 @@ class _Franchise:
         ranks = self.frequent.value.index.get_indexer(hashes)
         words = np.where(ranks >= 0, ranks, np.maximum(hashes, _MOST_RANKS - 1))
         contexts = np.roll(words, 1)
-        targets = self.context_shards.of(contexts) + bucket_of(~words, self._spread(contexts))
+        # The high half of a word's hash places its restaurant, and the low half picks its part of a split one.
+        targets = np.roll(hashes >> 32, 1) + ((hashes & (2**31 - 1)) * self._spread(contexts) >> 31)
         return contexts, words, row_of, targets % self.context_shards.count
 
     def send_counts(self, rows: pa.RecordBatch) -> Iterator[Parcel]:
@@ -258,7 +259,7 @@ class PitmanYorModel:
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
-    shard_bytes: int = 6 * 2**20
+    shard_bytes: int = 10 * 2**20
 
     def _franchise(self, texts: DataFrame) -> _Franchise:
         """Count the training words, and broadcast those with over a 2^22nd of all tokens, so fewer than 2^22."""
