@@ -1,7 +1,8 @@
 """Filtering pages by URL: hand-written site rules first, then association rules mined from labelled URLs."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial, reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -40,53 +41,97 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(probes, rules, "index_token", "inner").where(F.size(F.array_except("tokens", "basket")) == 0)
 
 
-def _frequent_combinations(baskets: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
+def _frequent_parts(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each blocked ``row``'s ``basket`` with only its ``frequent`` tokens, as no other can be part of a rule."""
+    tokens = baskets.where("blocked").select("row", F.explode("basket").alias("token"))
+    parts = lookup(tokens, frequent, "token", "inner").groupBy("row")
+    return parts.agg(F.sort_array(F.collect_list("token")).alias("basket")).drop("row")
+
+
+def _frequent_combinations(baskets: DataFrame, min_count: int) -> DataFrame:
     """The sorted combinations of ``tokens`` that FP-growth finds ``min_count`` times or more."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("basket"), F.lit(1)), F.lit(basket_tokens))
-    cut = F.transform(starts, lambda start: F.slice("basket", start, basket_tokens))
-    pieces = baskets.select(F.explode(cut).alias("items"))
-    model = FPGrowth(minSupport=(min_count - 0.5) / pieces.count()).fit(pieces)
+    n_baskets = baskets.count()
+    if n_baskets < min_count:
+        return baskets.sparkSession.createDataFrame([], "tokens array<string>")
+    model = FPGrowth(itemsCol="basket", minSupport=(min_count - 0.5) / n_baskets).fit(baskets)
     return store(model.freqItemsets.select(F.sort_array("items").alias("tokens")), "combinations")
 
 
+def _supported(combinations: DataFrame, baskets: DataFrame, frequent: DataFrame, min_count: int) -> DataFrame:
+    """The combinations whose ``support`` reaches ``min_count``, with the number of ``allowed`` URLs that hold them."""
+    counted = lookup(combinations.select("tokens", F.explode("tokens").alias("token")), frequent, "token")
+    rarest = F.min(F.struct("count", "token"))["token"].alias("index_token")
+    candidates = store(counted.groupBy("tokens").agg(rarest), "candidates")
+    counts = F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+    measured = _matches(baskets, candidates).groupBy("tokens", "index_token").agg(*counts)
+    return store(measured.where(F.col("support") >= min_count), "supported")
+
+
+def _grown_combinations(baskets: DataFrame, supported: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The supported combinations within ``baskets`` that can become rules, as one table for each number of tokens.
+
+    A token that rules out no allowed URL cannot raise the confidence, neither of this combination nor of any larger
+    one, so the growth ends there. Tokens that always come together are thus never combined beyond pairs.
+    """
+    grown = supported(baskets.select(F.explode("basket").alias("token")).select(F.array("token").alias("tokens")))
+    while not grown.isEmpty():
+        yield grown
+        later = F.filter("basket", lambda token: token > F.array_max("tokens"))
+        steps = _matches(baskets, grown.where(F.col("allowed") > 0)).withColumn("token", F.explode(later))
+        steps = steps.select(F.array_append("tokens", F.col("token")).alias("tokens"), F.col("allowed").alias("before"))
+        steps = store(steps.distinct(), "steps")
+        grown = supported(steps).join(steps, "tokens").where(F.col("allowed") < F.col("before")).drop("before")
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than all their parts."""
+    parts = _matches(rules.select(F.col("tokens").alias("basket"), F.col("confidence").alias("own")), rules)
+    redundant = parts.where((F.size("tokens") < F.size("basket")) & (F.col("confidence") >= F.col("own")))
+    return rules.join(redundant.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
+
+
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
     min_count: int = 3,
     min_confidence: float = 0.6,
+    min_deviations: float = 4.0,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn which combinations of URL tokens mark a page as bad, from all rows of ``url`` and boolean ``blocked``.
 
     A rule has its ``tokens``, its ``support`` (blocked URLs that hold them all) and its ``confidence`` (their share
     among all labelled URLs that do). Its support must reach both ``min_count`` and the share ``min_support`` of the
-    labelled rows. It is pruned below ``min_confidence``, or if a part of it is at least as confident.
+    labelled rows. It is pruned below ``min_confidence``, or if a part of it is at least as confident. Among thousands
+    of combinations some are confident by luck, so the support must also lie ``min_deviations`` standard deviations
+    above what labels that ignore the URL would give.
 
-    FP-growth lists every subset of a frequent basket. So a URL with over ``basket_tokens`` tokens is mined as several
-    baskets of neighbouring tokens, and support and confidence are then counted on whole URLs.
+    FP-growth lists every subset of a frequent basket. So the combinations in URLs with over ``basket_tokens`` frequent
+    tokens are grown one token at a time instead. That limit bounds the work and does not change the rules.
 
     Rows with a null label are ignored, repeated rows count each time, and too few labels give no rules.
     """
     baskets = labelled.where(F.col("blocked").isNotNull()).select(url_tokens(F.col("url")).alias("basket"), "blocked")
-    baskets = store(baskets, "baskets")
+    baskets = store(baskets.withColumn("row", F.monotonically_increasing_id()), "baskets")
     n_labelled, n_blocked = baskets.agg(F.count("*"), F.count_if("blocked")).first()
     min_count = max(min_count, math.ceil(min_support * n_labelled), 1)
     if n_blocked < min_count:
         return labelled.sparkSession.createDataFrame([], _RULES)
 
-    combinations = _frequent_combinations(baskets.where("blocked"), min_count, basket_tokens)
-    token_counts = baskets.select(F.explode("basket").alias("token")).groupBy("token").count()
-    counted = lookup(combinations.withColumn("token", F.explode("tokens")), token_counts, "token")
-    rarest = F.min(F.struct("count", "token"))["token"].alias("index_token")
-    candidates = store(counted.groupBy("tokens").agg(rarest), "candidates")
+    tokens = baskets.select(F.explode("basket").alias("token"), "blocked").groupBy("token")
+    frequent = tokens.agg(F.count("*").alias("count"), F.count_if("blocked").alias("support"))
+    frequent = store(frequent.where(F.col("support") >= min_count).drop("support"), "tokens")
+    parts, is_long = store(_frequent_parts(baskets, frequent), "parts"), F.size("basket") > basket_tokens
 
-    measures = F.count_if("blocked").alias("support"), (F.count_if("blocked") / F.count("*")).alias("confidence")
-    measured = _matches(baskets, candidates).groupBy("tokens", "index_token").agg(*measures)
-    rules = store(measured.where((F.col("support") >= min_count) & (F.col("confidence") >= min_confidence)), "rules")
+    supported = partial(_supported, baskets=baskets, frequent=frequent, min_count=min_count)
+    mined = supported(_frequent_combinations(parts.where(~is_long), min_count))
+    found = reduce(DataFrame.unionByName, _grown_combinations(parts.where(is_long).distinct(), supported), mined)
 
-    parts = _matches(rules.select(F.col("tokens").alias("basket"), F.col("confidence").alias("own")), rules)
-    redundant = parts.where((F.size("tokens") < F.size("basket")) & (F.col("confidence") >= F.col("own")))
-    return store(rules.join(redundant.select(F.col("basket").alias("tokens")), "tokens", "left_anti"), "rules")
+    n_urls, blocked_share = F.col("support") + F.col("allowed"), n_blocked / n_labelled
+    by_luck = n_urls * blocked_share + min_deviations * F.sqrt(n_urls * blocked_share * (1 - blocked_share))
+    rules = found.where(F.col("support") >= by_luck).withColumn("confidence", F.col("support") / n_urls)
+    rules = store(rules.where(F.col("confidence") >= min_confidence).drop("allowed").distinct(), "rules")
+    return store(_without_redundant(rules), "rules")
 
 
 def _site_rule(site_rules: Mapping[str, str]) -> Column:

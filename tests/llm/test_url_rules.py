@@ -45,9 +45,10 @@ def test_the_longest_fitting_site_rule_decides(spark):
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter(expected)
 
 
-def test_mined_rules_match_brute_force_and_predict_held_out_labels(spark):
+@pytest.mark.parametrize("basket_tokens", [12, 3])
+def test_mined_rules_match_brute_force_and_predict_held_out_labels(spark, basket_tokens):
     training = frame(spark, LABELLED, labelled_urls(1, 1500))
-    rules = mine_block_rules(training, min_support=0.02, min_confidence=0.8)
+    rules = mine_block_rules(training, min_support=0.02, min_confidence=0.8, basket_tokens=basket_tokens)
 
     seen, blocked = Counter(), Counter()
     for basket, is_blocked in rows(training, url_tokens(F.col("url")), "blocked"):
@@ -73,6 +74,22 @@ def test_a_repeated_long_url_does_not_blow_up_the_mining(spark):
     assert bag(rules, F.size("tokens"), "support") == {(1, 5): 66}
 
 
+def test_a_rule_needs_its_tokens_neither_close_together_nor_in_short_urls(spark):
+    middle = "/".join(first + second for first in "abcde" for second in "abcde")
+    ends = [("free", "pills")] * 10 + [("free", "help"), ("about", "pills")] * 40
+    records = [(f"http://a.test/{first}/{middle}/{last}", (first, last) == ("free", "pills")) for first, last in ends]
+    records += [("http://a.test/free/pills", True)] * 10
+    rules = mine_block_rules(frame(spark, LABELLED, records), min_count=10)
+    assert rows(rules, "tokens", "support", "confidence") == [(["path:free", "path:pills"], 20, 1.0)]
+
+
+def test_labels_that_ignore_the_url_give_no_rules(spark):
+    chance, sites = random.Random(3), ["".join(letters) for letters in combinations("abcdefghijkl", 3)]
+    records = [(f"http://{chance.choice(sites)}.test/", chance.random() < 0.25) for _ in range(900)]
+    assert mine_block_rules(frame(spark, LABELLED, records), min_deviations=0).count() > 0
+    assert mine_block_rules(frame(spark, LABELLED, records)).count() == 0
+
+
 def test_every_page_gets_a_verdict(spark, medium_dir):
     verdicts = bag(url_verdicts(spark, medium_dir), "rule", "verdict")
     assert verdicts.total() == spark.read.parquet(f"{medium_dir}/pages.parquet").count()
