@@ -12,7 +12,7 @@ from orderloom.llm.line_dedup import drop_common_lines
 from orderloom.llm.pitman_yor import PitmanYorModel
 from orderloom.llm.sentence_pieces import PieceCodec
 from orderloom.llm.substring_dedup import remove_repeated_passages
-from orderloom.llm.url_rules import judge_urls, mine_block_rules
+from orderloom.llm.url_rules import judge_urls, mine_block_rules, url_part
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import working_folder
 
@@ -79,12 +79,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by ``SITE_RULES``, or else by rules mined from the pages labelled poor or toxic."""
+def url_verdicts(spark: SparkSession, data_dir: str, doc_id_pattern: str = r"/([0-9]+)[^/]*/?$") -> DataFrame:
+    """Allow or block each page by ``SITE_RULES``, or else by rules mined from the pages labelled poor or toxic.
+
+    Labels belong to documents. A page shows the one whose id ``doc_id_pattern`` captures in its path, by default the
+    number that starts the last segment. A page without such an id is judged, but teaches nothing.
+    """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_part(F.col("url"), "path"), doc_id_pattern, 1).try_cast("long")
     is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")
-    labels = read_corpus_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(is_bad)
-    judged = judge_urls(pages, SITE_RULES, mine_block_rules(lookup(pages, labels, "page_id", "inner")))
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad)
+    labelled = lookup(pages.withColumn("doc_id", shown), labels, "doc_id", "inner")
+    judged = judge_urls(pages, SITE_RULES, mine_block_rules(labelled))
     mined_rule = F.array_join("mined_rule.tokens", " ").alias("mined_rule")
     return judged.select("page_id", "host", "path", "rule", "verdict", mined_rule)
 

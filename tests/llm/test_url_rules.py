@@ -90,6 +90,19 @@ def test_labels_that_ignore_the_url_give_no_rules(spark):
     assert mine_block_rules(frame(spark, LABELLED, records)).count() == 0
 
 
+def test_a_page_takes_the_label_of_the_document_that_its_path_names(spark, tmp_path):
+    urls = [f"http://{'casino' if doc_id < 20 else 'news'}.test/7/{doc_id}.html?page=2" for doc_id in range(80)]
+    pages = list(enumerate([*reversed(urls), "http://casino.test/new", f"http://news.test/{'9' * 30}", None]))
+    labels = [(doc_id, int(doc_id >= 10), int(10 <= doc_id < 20)) for doc_id in range(80)]
+    frame(spark, "page_id bigint, url string", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    frame(spark, "doc_id bigint, quality bigint, toxic bigint", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    assert bag(url_verdicts(spark, str(tmp_path)), "host", "verdict", "mined_rule") == {
+        ("casino.test", "block", "host:casino"): 21,
+        ("news.test", "allow", None): 61,
+        ("", "allow", None): 1,
+    }
+
+
 def test_every_page_gets_a_verdict(spark, medium_dir):
     verdicts = bag(url_verdicts(spark, medium_dir), "rule", "verdict")
     assert verdicts.total() == spark.read.parquet(f"{medium_dir}/pages.parquet").count()
