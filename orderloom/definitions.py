@@ -2,13 +2,16 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect. They state a result in the most direct way, with
 no regard for scale. A file can name others that it reads as tables in a line such as ``-- uses: clean_rates``.
+A line such as ``-- replaces: clean_rates with merged_rates`` works out everything that the file uses from other input.
 """
 
 import re
+from collections.abc import Container
 from functools import cache
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_REPLACES = re.compile(r"^-- replaces: (\w+) with (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -18,10 +21,12 @@ def _texts() -> dict[str, str]:
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
 
 
-def _needed(name: str) -> list[str]:
-    """The definitions behind ``name``, each after those it uses."""
-    direct = [used for line in _USES.findall(_texts()[name]) for used in line.split(", ")]
-    return list(dict.fromkeys(step for used in direct for step in [*_needed(used), used]))
+def _steps(name: str, replaced: Container[str]) -> dict[str, str]:
+    """The queries that lead to ``name`` from the raw and the ``replaced`` tables, each after those it uses."""
+    steps = {}
+    for used in [used for line in _USES.findall(_texts()[name]) for used in line.split(", ") if used not in replaced]:
+        steps |= {used: definition(used)} if _REPLACES.search(_texts()[used]) else _steps(used, replaced)
+    return steps | {name: _texts()[name]}
 
 
 def definition_names() -> set[str]:
@@ -31,5 +36,7 @@ def definition_names() -> set[str]:
 
 def definition(name: str) -> str:
     """One self-contained query over the raw tables that computes the named result."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in [*_needed(name), name])
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    replaced = {table: definition(other) for table, other in _REPLACES.findall(_texts()[name])}
+    steps = replaced | _steps(name, replaced)
+    listed = ",\n".join(f"{step} AS MATERIALIZED (\n{query})" for step, query in steps.items())
+    return f"WITH {listed}\nSELECT * FROM {name}"

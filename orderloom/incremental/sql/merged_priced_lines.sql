@@ -1,27 +1,4 @@
 -- A full rebuild from the merged lines.
--- uses: merged_order_lines, clean_products, clean_rates
-WITH flagged AS (
-    SELECT *,
-           unknown_product OR unknown_customer OR bad_quantity OR missing_customer AS is_faulty,
-           CASE WHEN unknown_product THEN 'prod_id not in product table'
-                WHEN unknown_customer THEN 'cust_id not in customer table'
-                WHEN bad_quantity THEN 'non-integer or zero quantity'
-                WHEN missing_customer THEN 'missing cust_id' END AS fault_reason,
-           coalesce(NOT is_faulty AND status IN ('paid', 'shipped'), false) AS is_valid_sale
-    FROM (
-        SELECT *,
-               NOT EXISTS (FROM raw_products p WHERE p.prod_id = l.prod_id) AS unknown_product,
-               cust_id IS NOT NULL
-                   AND NOT EXISTS (FROM raw_customers c WHERE c.cust_id = l.cust_id) AS unknown_customer,
-               (isfinite(quantity) AND quantity >= 1 AND quantity = floor(quantity)) IS NOT TRUE AS bad_quantity,
-               cust_id IS NULL AS missing_customer
-        FROM merged_order_lines l
-    )
-)
-SELECT order_id, cust_id, l.prod_id, order_ts, order_date, status, quantity, p.currency, price, rate_to_usd,
-       round_even(price * rate_to_usd * 10000, 0) / 10000 AS unit_price_usd,
-       round_even(unit_price_usd * quantity * 10000, 0) / 10000 AS revenue_usd,
-       is_faulty, fault_reason, is_valid_sale
-FROM flagged l
-LEFT JOIN clean_products p ON p.prod_id = l.prod_id
-ASOF LEFT JOIN clean_rates r ON r.currency = p.currency AND order_date >= rate_date
+-- replaces: normalize_order_lines with merged_order_lines
+-- uses: clean_orders
+SELECT * FROM clean_orders

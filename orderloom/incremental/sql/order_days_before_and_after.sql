@@ -1,4 +1,4 @@
--- uses: clean_orders, merged_priced_lines
+-- uses: clean_orders, winning_deliveries, merged_priced_lines
 SELECT order_date,
        order_date IN (SELECT order_date FROM winning_deliveries
                       UNION SELECT order_date FROM clean_orders SEMI JOIN winning_deliveries USING (order_id, prod_id))

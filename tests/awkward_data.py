@@ -144,4 +144,8 @@ def awkward_tables(seed=7):
         "order_deliveries": [mess.delivery(delivery_id) for delivery_id in mess.sample(range(900), 200)],
         "order_files": mess.landed([*order_bodies, *order_bodies[:3], None, ""]),
         "rate_files": mess.landed([*rate_bodies, rate_bodies[0], rate_bodies[1][:-9], "[]", '{"error": 1}', None]),
+        "customer_deliveries": [
+            (delivery_id, datetime(2025, mess.randint(1, 2), mess.randint(1, 28)), *snapshot)
+            for delivery_id, snapshot in enumerate([*[mess.snapshot() for _ in range(40)], *snapshots[3:8]])
+        ],
     }

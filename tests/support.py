@@ -16,6 +16,7 @@ from orderloom.sources.tables import RAW_SCHEMAS, RawFeeds, schema_text
 # The definition of each query that is named after its job and not after its result.
 RESULT_NAMES = {
     "run_full_etl": "output_counts",
+    "run_incremental_etl": "control_totals_after_deliveries",
     "extract_raw_feeds": "feed_profile",
     "extract_and_clean": "feed_counts",
     "load_star_schema": "model_key_counts",
@@ -36,6 +37,9 @@ RESULT_NAMES = {
     "merge_rate_files": "merged_rates",
     "backfill_late_rates": "repriced_days",
     "merge_customer_history": "merged_customer_history",
+    "merge_late_customer_snapshots": "history_after_late_snapshots",
+    "backfill_status_at_order": "sales_with_changed_status",
+    "load_landed_files": "priced_landed_lines",
     "quarantine_faulty_lines": "quarantined_lines",
     "release_quarantined_lines": "rechecked_lines",
     "stream_order_files": "outcomes_by_file",
@@ -137,13 +141,18 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
-def defined(name, data_dir):
-    """The result of an SQL definition over the raw tables in a folder, computed by DuckDB."""
+def sql_result(sql, data_dir):
+    """The result of a query over the raw tables in a folder, computed by DuckDB."""
     with duckdb.connect() as connection:
         for table in RAW_SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(definition(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def defined(name, data_dir):
+    """The result of the named SQL definition."""
+    return sql_result(definition(name), data_dir)
 
 
 def _in_order(table):
