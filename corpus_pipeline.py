@@ -29,7 +29,7 @@ def _with_same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFram
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short (null and empty ones too), repetitive or incompressible.
 
-    Repeated rows stay or go together.
+    The limits on compression are fitted to these documents. Repeated rows stay or go together.
     """
     return _with_same_columns(docs, lambda rows: judge_quality(rows).where("kept"))
 

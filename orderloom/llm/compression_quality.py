@@ -1,6 +1,6 @@
 """Quality rules: word statistics, and bands of Zstandard ratios that prose stays within."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,16 @@ _SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 3
 
+# Length classes are half an octave wide. These are their middles, up to the 2 GB that a text can have.
+_CLASS_STEP = 2**0.5
+_CLASS_BYTES = _CLASS_STEP ** (np.arange(63) + 0.5)
+# All chunks have one size, and form a class of their own.
+_CHUNK_CLASS = -1
+# Ratios are counted in steps of one in this many, so their histogram does not grow with the corpus.
+_RATIO_STEPS = 1024
+# Turns a median absolute deviation into the standard deviation of a normal distribution.
+_NORMAL_SCALE = 1.4826
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, compression_ratio double, "
     "lowest_ratio double, highest_ratio double, repetitive_chunk_share double, incompressible_chunk_share double"
@@ -30,13 +40,15 @@ class CompressionBands:
 
     ``limits`` lists a size in bytes with its lowest and highest ratio, by rising size. Short texts compress worse, so
     both limits fall with the size. They are interpolated on a logarithmic scale, and constant beyond the ends. The
-    defaults leave room for prose in one- to three-byte scripts, and exclude Base64, whose ratio is above 0.75.
+    defaults are only outer limits, which ``fit_bands`` narrows to a corpus. They leave room for prose in one- to
+    three-byte scripts, and exclude Base64, whose ratio is above 0.75.
 
     A long text can hide bad parts behind a normal overall ratio. So it is also cut into chunks of ``chunk_bytes``, the
-    last of which ends with the text, and at most ``max_chunk_share`` of them may lie outside the band for that size.
+    last of which ends with the text, and at most ``max_chunk_share`` of them may lie outside ``chunk_limits``, by
+    default the band for that size.
     """
 
-    limits: tuple[tuple[int, float, float], ...] = (
+    limits: tuple[tuple[float, float, float], ...] = (
         (128, 0.45, 1.10),
         (256, 0.40, 0.92),
         (1024, 0.32, 0.76),
@@ -46,6 +58,7 @@ class CompressionBands:
     chunk_bytes: int = 1024
     max_chunk_share: float = 0.3
     level: int = 3
+    chunk_limits: tuple[float, float] | None = None
 
     def band(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest ratio for texts of ``size`` bytes."""
@@ -53,6 +66,10 @@ class CompressionBands:
         place = np.log(np.maximum(size, 1))
         return np.interp(place, np.log(sizes), lowest), np.interp(place, np.log(sizes), highest)
 
+    def chunk_band(self) -> tuple[float, float]:
+        """The lowest and the highest ratio for a chunk."""
+        return self.chunk_limits or tuple(map(float, self.band(self.chunk_bytes)))
+
 
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
@@ -77,14 +94,18 @@ def _word_measures(texts: list[bytes]) -> list[pa.Array]:
     return [pa.array(measure, pa.int64()) for measure in measures]
 
 
+def _chunks(text: bytes, size: int) -> list[bytes]:
+    starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
+    return [text[start : start + size] for start in starts]
+
+
 def _compression_measures(texts: list[bytes], bands: CompressionBands) -> list[pa.Array]:
     compress = zstandard.ZstdCompressor(level=bands.level, write_content_size=False).compress
     step = bands.chunk_bytes
-    fewest, most = (float(ratio) * step for ratio in bands.band(step))
+    fewest, most = (ratio * step for ratio in bands.chunk_band())
     ratios, repetitive, incompressible = [], [], []
     for text in texts:
-        starts = [*range(0, len(text) - step, step), len(text) - step] if len(text) >= step else []
-        sizes = [len(compress(text[start : start + step])) for start in starts]
+        sizes = [len(compress(chunk)) for chunk in _chunks(text, step)]
         ratios.append(len(compress(text)) / len(text) if text else None)
         repetitive.append(sum(size < fewest for size in sizes) / max(len(sizes), 1))
         incompressible.append(sum(size > most for size in sizes) / max(len(sizes), 1))
@@ -102,10 +123,96 @@ def _band_violation(bands: CompressionBands) -> Column:
     )
 
 
+def _families(texts: list[bytes]) -> pa.Array:
+    """The least hash among each text's word windows, which its copies and most of its near copies share."""
+    hashes, n_words = word_hashes(texts)
+    windows, firsts = window_hashes(hashes, n_words, _REPEAT_WINDOW)
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, owners(n_words)[firsts], scramble(windows).view(np.int64))
+    return pa.array(least)
+
+
+def _ratio_histogram(judged: DataFrame, bands: CompressionBands) -> pd.DataFrame:
+    """The ``weight`` of each ratio ``step`` in each ``length_class``.
+
+    One text stands for its family in a class, and its chunks together weigh as much as it does. So neither a crowd of
+    copies nor one huge text decides what is normal.
+    """
+
+    def measure(rows: pa.RecordBatch) -> list[pa.Array]:
+        compress = zstandard.ZstdCompressor(level=bands.level, write_content_size=False).compress
+        texts = utf8_texts(rows)
+        ratios = [[len(compress(chunk)) / len(chunk) for chunk in _chunks(text, bands.chunk_bytes)] for text in texts]
+        return [_families(texts), pa.array(ratios, pa.list_(pa.float64()))]
+
+    measured = add_computed(judged.select("text", "compression_ratio"), measure, "family long, chunks array<double>")
+    length_class = F.floor(F.log(_CLASS_STEP, F.octet_length("text"))).alias("length_class")
+    member = F.struct(F.xxhash64("text").alias("lot"), "compression_ratio", "chunks")
+    members = measured.groupBy(length_class, "family").agg(F.min(member).alias("member"))
+
+    whole = F.struct("length_class", F.array("member.compression_ratio").alias("ratios"))
+    chunks = F.struct(F.lit(_CHUNK_CLASS).cast("long").alias("length_class"), F.col("member.chunks").alias("ratios"))
+    # Decimals add up to the same total in any order.
+    weight = (1 / F.size("ratios")).cast("decimal(10, 9)").alias("weight")
+    ratios = members.select(F.inline(F.array(whole, chunks))).where(F.size("ratios") > 0)
+    ratios = ratios.select("*", weight).select("length_class", "weight", F.explode("ratios").alias("ratio"))
+    steps = ratios.groupBy("length_class", F.round(F.col("ratio") * _RATIO_STEPS).alias("step"))
+    histogram = steps.agg(F.sum("weight").cast("double").alias("weight")).toArrow().to_pandas()
+    return histogram.sort_values(["length_class", "step"])
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
+
+
+def fit_bands(
+    documents: DataFrame,
+    outer: CompressionBands | None = None,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    deviations: tuple[float, float] = (3.5, 5.0),
+    min_spread: float = 0.02,
+    min_texts: int = 30,
+) -> CompressionBands:
+    """Narrow the ``outer`` bands to the ratios of all ``documents`` that pass both them and the word rules.
+
+    Each length class, and the class of all chunks, gets limits so many ``deviations`` below and above its median ratio.
+    There is more room above, where prose with rare words or accents lies. A deviation is the scaled median absolute
+    one, which a minority of junk hardly moves, and at least the share ``min_spread`` of the median.
+
+    A class with under ``min_texts`` unrelated texts cannot tell what is normal. Next to a fitted class its limits are
+    interpolated, and elsewhere they are the outer ones. The bands describe the majority, so fit and judge texts in a
+    different script separately.
+    """
+    outer = outer or CompressionBands()
+    judged = judge_quality(documents.select("text"), outer, min_words, max_repeat_percent)
+    histogram = _ratio_histogram(judged.where(F.col("kept") & F.col("compression_ratio").isNotNull()), outer)
+
+    fitted = {}
+    for length_class, counts in histogram.groupby("length_class"):
+        ratios, weights = counts["step"].to_numpy() / _RATIO_STEPS, counts["weight"].to_numpy()
+        if round(weights.sum()) >= min_texts:
+            centre = _median(ratios, weights)
+            spread = max(_NORMAL_SCALE * _median(abs(ratios - centre), weights), min_spread * centre)
+            widest = outer.chunk_band() if length_class == _CHUNK_CLASS else outer.band(_CLASS_BYTES[length_class])
+            band = centre - deviations[0] * spread, centre + deviations[1] * spread
+            fitted[length_class] = tuple(np.clip(band, *widest).tolist())
+
+    chunk_limits = fitted.pop(_CHUNK_CLASS, outer.chunk_band())
+    limits = tuple(
+        (size, *map(float, fitted.get(length_class) or outer.band(size)))
+        for length_class, size in enumerate(_CLASS_BYTES.tolist())
+        if length_class in fitted or fitted.keys().isdisjoint([length_class - 1, length_class + 1])
+    )
+    return replace(outer, limits=limits if fitted else outer.limits, chunk_limits=chunk_limits)
+
+
 def judge_quality(
     documents: DataFrame, bands: CompressionBands | None = None, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
-    """Add each document's measures, and whether it is ``kept``. This needs no shuffle.
+    """Add each document's measures, and whether it is ``kept``. No text is shuffled.
+
+    Without ``bands``, a first pass over all documents derives them with ``fit_bands``.
 
     - ``n_words``, ``word_chars`` (their code points) and ``n_symbols`` (of ``#*$%&|<>``).
     - ``n_dup_lines``: lines with a word that equal an earlier line.
@@ -114,10 +221,10 @@ def judge_quality(
     - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` percent of them repeated.
     - ``band_violation``: how the text leaves the ``bands``, or null. A value exactly on a limit passes.
 
-    A null or empty text has zero counts and no ratio, and fails for lack of words. Each row is judged by its text
-    alone, so repeated rows agree and an empty table stays empty. Input columns with these names are replaced.
+    A null or empty text has zero counts and no ratio, and fails for lack of words. Each row is judged by its text and
+    the bands, so repeated rows agree and an empty table stays empty. Input columns with these names are replaced.
     """
-    bands = bands or CompressionBands()
+    bands = bands or fit_bands(documents, min_words=min_words, max_repeat_percent=max_repeat_percent)
 
     def measure(rows: pa.RecordBatch) -> list[pa.Array]:
         texts = utf8_texts(rows)

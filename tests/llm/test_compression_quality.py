@@ -2,11 +2,12 @@
 
 import base64
 import random
+import string
 from collections import Counter
 
 import pytest
 
-from orderloom.llm.compression_quality import CompressionBands, judge_quality
+from orderloom.llm.compression_quality import CompressionBands, fit_bands, judge_quality
 from orderloom.llm.corpus import read_corpus_table
 from orderloom.llm.queries import quality_verdicts
 from tests.llm.support import documents, prose, with_clashes, words_of
@@ -71,6 +72,39 @@ def test_documents_labelled_good_stay_inside_the_bands(spark, medium_dir):
     assert verdicts[True,] > 200 and verdicts[False,] == 0
 
 
+def test_most_documents_labelled_poor_go_although_they_pass_the_word_rules(spark, medium_dir):
+    poor = read_corpus_table(spark, medium_dir, "labels").where("quality = 0")
+    verdicts = bag(quality_verdicts(spark, medium_dir).join(poor, "doc_id").where("NOT base_failed"), "kept")
+    assert verdicts[False,] > verdicts[True,]
+
+
+def test_fitted_bands_reject_junk_that_lies_within_the_outer_limits(spark):
+    def decorated(seed, n_words):
+        return " ".join(f"{word}###" for word in prose(seed, n_words).split())
+
+    # Made-up junk among made-up clean texts.
+    chance = random.Random(1)
+    junk = {
+        "repetitive": decorated("all", 400),
+        "incompressible": " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(500)),
+    }
+    texts = [*junk.values(), f"{prose('start', 6000)} {decorated('end', 3000)}"]
+    table = documents(spark, list(enumerate([*texts, *(prose(seed, 300 + 3 * seed) for seed in range(300))])))
+    assert bag(judge_quality(table, CompressionBands()), "kept") == {(True,): 303}
+    rejected = judge_quality(table).where("NOT kept").orderBy("doc_id")
+    assert rows(rejected, "doc_id", "band_violation") == list(enumerate([*junk, "repetitive chunks"]))
+
+
+def test_neither_copies_nor_partitions_decide_the_bands(spark):
+    clean = [prose(seed, 500 + seed) for seed in range(100)]
+    # One made-up junk text, in far more near copies than there are clean texts.
+    junk = " ".join(f"{word}###" for word in prose("junk", 380).split())
+    table = documents(spark, list(enumerate([*clean, *(f"{junk} {number}" for number in range(500))])))
+    bands = fit_bands(table)
+    assert bands == fit_bands(table.repartition(7))
+    assert sorted(rows(judge_quality(table, bands).where("kept"), "doc_id")) == [(number,) for number in range(100)]
+
+
 def test_clashing_columns_and_empty_tables(spark):
     judged = judge_quality(with_clashes(documents(spark, [(1, None)]), "kept", "N_WORDS"))
     assert rows(judged, "kept", "n_words", "compression_ratio", "key") == [(False, 0, None, "extra")]
