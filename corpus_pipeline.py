@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.compression_quality import judge_quality
-from orderloom.llm.corpus import read_corpus_table, store
+from orderloom.llm.corpus import number_as_stored, read_corpus_table, store
 from orderloom.llm.curriculum import Curriculum, tiered_schedules
 from orderloom.llm.jaccard_join import drop_near_duplicates
 from orderloom.llm.line_dedup import drop_common_lines
@@ -69,9 +69,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its best SentencePiece ids and their alternatives; a null or empty text has none.
 
-    Columns with the names of the encoder's results are replaced too.
+    ``training_order`` numbers the rows of the stored mix from 0. Sort by it to train, since a table of several files is
+    not read in order. Columns with that name or those of the encoder's results are replaced too.
     """
-    return PieceCodec().encode(docs).drop("text")
+    return PieceCodec().encode(number_as_stored(docs, "training_order")).drop("text")
 
 
 STAGES = [
@@ -84,7 +85,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder. Each result is written to the shared folder and read again."""
+    """Apply the stages to the ``documents`` in a folder. Each result is written to the shared folder and read again.
+
+    The rows come in any order, and ``training_order`` holds that of the curriculum.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)

@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,39 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def _with_places(rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's ``file``, which sorts in the order of writing, and its ``row`` in that file."""
+    metadata = rows.metadataColumn("_metadata")
+    # The numbers of the task and of its file outgrow their zero padding, so the names alone would not sort.
+    task, piece = (
+        F.regexp_extract(metadata["file_name"], pattern, 1).try_cast("long")
+        for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\.")
+    )
+    file = F.struct(task.alias("task"), piece.alias("piece"), metadata["file_path"].alias("path"))
+    return rows.withColumn(name, F.struct(file.alias("file"), metadata["row_index"].alias("row")))
+
+
+def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which numbers the rows of a Parquet table from 0 in the order they were written.
+
+    Spark reads a table's files by size, so a sorted table does not come back sorted. Rows that are not read straight
+    from Parquet are stored first, in the order they come. An input column with that name is replaced.
+    """
+    rows = rows.drop(name)
+    try:
+        placed = _with_places(rows, name)
+    except AnalysisException:
+        placed = _with_places(store(rows, "ordered"), name)
+    columns = [f"_{place}" for place in range(len(rows.columns))]
+    placed = placed.toDF(*columns, "place").select(*columns, "place.*")
+
+    files = placed.groupBy("file").agg((F.max("row") + 1).alias("size"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = store(files.select("file", (F.sum("size").over(earlier) - F.col("size")).alias("offset")), "offsets")
+    numbered = lookup(placed, offsets, "file").select(*columns, F.col("offset") + F.col("row"))
+    return numbered.toDF(*rows.columns, name)
+
+
 class Corpus:
     """Documents with a 64-bit ``key``, by which results that are computed elsewhere find their way back.
 

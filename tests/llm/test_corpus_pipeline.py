@@ -6,6 +6,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from orderloom.llm.corpus import store
+from orderloom.llm.curriculum import Curriculum, tiered_schedules
 from tests.llm.support import odd_documents, prose, with_clashes
 from tests.support import frame, rows
 
@@ -37,6 +38,17 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark):
     assert rows(docs, "round_trip", *CLASHES) == [(True, *["extra"] * 4)] * 30
 
 
+def test_the_training_order_survives_a_mix_of_several_files(spark, settings, many_partitions):
+    docs = store(corpus(spark, [(number, prose(number, 60 + number)) for number in range(90)]), "documents")
+    expected = rows(Curriculum(docs, tiered_schedules(docs)).documents(), "doc_id")
+    settings({"spark.sql.files.maxRecordsPerFile": "5"})
+    mix = store(dict(STAGES)["source_mix"](spark, docs.selectExpr("*", "1 _metadata", "2 training_order"), ""), "mix")
+    assert len(mix.inputFiles()) > 8 and rows(mix, "doc_id") != expected
+
+    encoded = store(dict(STAGES)["sentence_pieces"](spark, mix, "unused"), "encoded")
+    assert sorted(rows(encoded, "training_order", "doc_id")) == [(place, *row) for place, row in enumerate(expected)]
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"), [("quality_rules", 8), ("line_dedup", 14), ("near_duplicates", 11), ("sentence_pieces", 14)]
 )
