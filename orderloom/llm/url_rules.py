@@ -13,6 +13,7 @@ from orderloom.operators.joins import lookup
 
 _URL_PATTERN = r"://([^/?#]*)([^?#]*)([^#]*)"
 _PARTS = ("host", "path", "query")
+_WHOLE_HOST = "authority:"
 _RULES = "tokens array<string>, index_token string, support long, confidence double"
 
 
@@ -23,13 +24,17 @@ def url_part(url: Column, part: str) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct runs of letters in a URL, lower-cased and marked with their part, such as ``host:casino``."""
+    """The distinct runs of letters and digits in a URL, lower-cased and marked with their part, like ``host:bet365``.
+
+    The whole host is a token too, like ``authority:192.0.2.1``, since different hosts can consist of the same runs.
+    """
 
     def tokens(part: str) -> Column:
-        letters = F.regexp_extract_all(ascii_lower(url_part(url, part)), F.lit(r"\p{L}+"), 0)
-        return F.transform(letters, lambda word: F.concat(F.lit(f"{part}:"), word))
+        words = F.regexp_extract_all(ascii_lower(url_part(url, part)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+        return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
-    return F.array_distinct(F.concat(*map(tokens, _PARTS)))
+    whole_host = F.array_remove(F.array(F.concat(F.lit(_WHOLE_HOST), url_part(url, "host"))), _WHOLE_HOST)
+    return F.array_distinct(F.concat(whole_host, *map(tokens, _PARTS)))
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:

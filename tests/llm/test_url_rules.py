@@ -68,10 +68,17 @@ def test_mined_rules_match_brute_force_and_predict_held_out_labels(spark, basket
     assert judge_urls(frame(spark, "url string", []), SITE_RULES, rules).count() == 0
 
 
+def test_rules_single_out_hosts_by_their_digits_and_by_the_order_of_their_parts(spark):
+    bad, good = ["888.test", "bet365.test", "192.0.2.1"], ["777.test", "bet.test", "192.0.1.2"]
+    pages = frame(spark, LABELLED, [(f"http://{host}/", host in bad) for host in bad + good] * 30)
+    verdicts = bag(judge_urls(pages, {}, mine_block_rules(pages)), "host", "verdict")
+    assert verdicts == {(host, "block" if host in bad else "allow"): 30 for host in bad + good}
+
+
 def test_a_repeated_long_url_does_not_blow_up_the_mining(spark):
     url = "http://long.test/" + "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rules = mine_block_rules(frame(spark, LABELLED, [(url, True)] * 5), basket_tokens=4)
-    assert bag(rules, F.size("tokens"), "support") == {(1, 5): 66}
+    assert bag(rules, F.size("tokens"), "support") == {(1, 5): 67}
 
 
 def test_a_rule_needs_its_tokens_neither_close_together_nor_in_short_urls(spark):
