@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import first_of, owners, ranges, sum_by
-from orderloom.llm.corpus import Corpus, store, total, utf8_texts, whole_text
-from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, pack, process, with_lanes
+from orderloom.llm.corpus import Corpus, total, utf8_texts, whole_text
+from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, post, process, store_parcels, with_lanes
 from orderloom.llm.perfect_hash import PerfectHash
 
 # A line's 128-bit digest, in three independent parts.
@@ -36,7 +36,7 @@ def _build_shard(shard: int, mail: Mail) -> Iterator[Parcel]:
     slot_fingerprints = np.zeros(len(distinct), np.uint32)
     slot_fingerprints[slots] = fingerprints
     counts = sum_by(slots, n_documents, len(distinct))
-    arrays = pack(*function, slot_fingerprints, counts.astype(np.min_scalar_type(counts.max())))
+    arrays = [*function, slot_fingerprints, counts.astype(np.min_scalar_type(counts.max()))]
     yield Parcel(shard, "index", int(n_lines.sum()), arrays)
 
 
@@ -74,8 +74,8 @@ class LineIndex:
             counts = distinct["hash"], distinct["fingerprint"], n_documents, np.bincount(line_of)
             return shards.address("counts", shards.of(distinct["route"]), *counts)
 
-        counts = shards.post(texts.sortWithinPartitions("text"), count_lines)
-        return cls(store(process(counts, _build_shard), "line-index"), shards)
+        counts = post(texts.sortWithinPartitions("text"), count_lines)
+        return cls(store_parcels(process(counts, _build_shard), "line-index"), shards)
 
     def common_lines(self, corpus: Corpus, min_documents: int) -> DataFrame:
         """The ``key`` and ``line`` number of all lines in ``corpus`` that are counted ``min_documents`` times or more.
@@ -99,7 +99,7 @@ class LineIndex:
             is_common = _probe_shard(mail["index"], hashes, fingerprints) >= min_documents
             return pa.table({"key": keys[is_common], "line": numbers[is_common]})
 
-        probes = lanes.shards.post(corpus.texts(distinct=True), send_probes)
+        probes = post(corpus.texts(distinct=True), send_probes)
         return deliver(arrays.union(probes), answer_probes, "key long, line long")
 
 

@@ -1,22 +1,18 @@
-"""Shuffling integer arrays in compressed parcels instead of as one Spark row per value.
+"""Shuffling values in array columns instead of as one Spark row each.
 
 The sharded operators move about one value for each word of the corpus. As rows, those would weigh several times more
-than the text. So a task packs all it has for a shard into one row, and ``deliver`` groups these rows by shard.
+than the text. So a task puts all it has for a shard into one row, and ``deliver`` groups these rows by shard and salt.
 """
 
-import itertools
 import math
-import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,120 +21,131 @@ from pyspark.sql.types import StructType
 from orderloom.llm.arrays import bucket_of, offsets_of, runs, stable_order
 from orderloom.llm.corpus import slices, store, total
 from orderloom.operators.joins import lookup
-
-_FIELDS = pa.schema(
-    {"shard": pa.int64(), "kind": pa.string(), "load": pa.int64(), "payload": pa.binary(), "span": pa.int64()}
+from orderloom.session import session_defaults
+
+_INTEGERS = {"bytes": np.int8, "shorts": np.int16, "ints": np.int32, "longs": np.int64}
+_LARGEST = {name: np.iinfo(data_type).max for name, data_type in _INTEGERS.items()}
+# An array has its NumPy type, a width if it is a matrix, and its values in the narrowest Spark type that holds them.
+_ARRAY = pa.struct(
+    {"type": pa.string(), "width": pa.int32()}
+    | {name: pa.list_(pa.from_numpy_dtype(data_type)) for name, data_type in _INTEGERS.items()}
 )
+_LABELS = {"shard": pa.int64(), "salt": pa.int64(), "kind": pa.string(), "load": pa.int64()}
+_FIELDS = pa.schema(_LABELS | {"arrays": pa.list_(_ARRAY)})
 PARCELS = from_arrow_schema(_FIELDS)
 
-# Before each packed array: its NumPy type, its form, and the sizes of its two compressed parts.
-_HEADER = "<cBII"
-_UNSORTED, _SORTED, _MATRIX = range(3)
-_BYTE_RANKS = np.arange(8, dtype=np.uint8)[:, None]
-_BYTE_LIMITS = np.uint64(256) ** _BYTE_RANKS
 _FEWEST_SHARDS = 64
-_MOST_DESTINATIONS = 256
+# Spark reads thousands of rows of a row group at once, and one parcel can hold a whole shard.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 
 class Parcel(NamedTuple):
-    """Packed arrays for a ``shard``. ``load`` is the amount of work that they stand for, by default their length.
+    """Integer arrays and byte matrices for a ``shard``, or for the copy of it that ``salt`` numbers.
 
-    With a ``span`` above 1 the parcel goes to a hub for that many shards, and its first array has each row's own.
+    ``load`` is the amount of work that they stand for, by default their length.
     """
 
     shard: int
     kind: str
     load: int
-    payload: bytes
-    span: int = 1
+    arrays: Sequence[np.ndarray] = ()
+    salt: int = 0
 
 
 Mail = dict[str, list[Parcel]]
 
 
-def _significant_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many bytes each value needs, and those bytes: first all the lowest, then all the second lowest, and so on."""
-    widest = (int(values.max(initial=0)).bit_length() + 7) // 8
-    is_needed = values >= _BYTE_LIMITS[:widest]
-    digits = values.view(np.uint8).reshape(-1, 8).T[:widest].ravel()
-    return is_needed.view(np.uint8).sum(axis=0, dtype=np.uint8), digits.compress(is_needed.ravel())
-
-
-def pack(*arrays: np.ndarray) -> bytes:
-    """Compress integer arrays and byte matrices without loss. Sorted integers are stored as their differences."""
-    compress, parts = zstandard.ZstdCompressor(level=1).compress, []
-    for array in arrays:
-        if array.ndim == 2:
-            form, contents = _MATRIX, (np.array(array.shape, "<i8"), array)
-        elif (array[1:] >= array[:-1]).all():
-            steps = array.astype("<u8")
-            steps[1:] -= array[:-1].astype("<u8")
-            form, contents = _SORTED, _significant_bytes(steps)
-        else:
-            form, contents = _UNSORTED, _significant_bytes(array.astype("<u8"))
-        frames = [compress(content.tobytes()) for content in contents]
-        parts += [struct.pack(_HEADER, array.dtype.char.encode(), form, *map(len, frames)), *frames]
-    return b"".join(parts)
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    """The arrays that ``pack`` was given."""
-    decompress, arrays, end = zstandard.ZstdDecompressor().decompress, [], 0
-    while end < len(payload):
-        data_type, form, layout_size, digits_size = struct.unpack_from(_HEADER, payload, end)
-        start = end + struct.calcsize(_HEADER)
-        middle, end = start + layout_size, start + layout_size + digits_size
-        layout = np.frombuffer(decompress(payload[start:middle]), np.uint8)
-        digits = np.frombuffer(decompress(payload[middle:end]), np.uint8)
-        if form == _MATRIX:
-            arrays.append(digits.reshape(layout.view("<i8")))
-            continue
-        values, widest = np.zeros(len(layout), "<u8"), layout.max(initial=0)
-        values.view(np.uint8).reshape(-1, 8).T[:widest][_BYTE_RANKS[:widest] < layout] = digits
-        arrays.append((values.cumsum() if form == _SORTED else values).astype(data_type.decode()))
-    return arrays
-
-
 def opened(parcels: Iterable[Parcel]) -> list[np.ndarray]:
     """The columns of one or more parcels of a kind, each concatenated."""
-    return [np.concatenate(parts) for parts in zip(*[unpack(parcel.payload) for parcel in parcels], strict=True)]
+    return [np.concatenate(parts) for parts in zip(*[parcel.arrays for parcel in parcels], strict=True)]
+
+
+def _narrowest(array: np.ndarray) -> str:
+    """The list for an array's values. Spark has no unsigned types, so unsigned values may wrap around in it."""
+    reach = min(max(int(array.max(initial=0)), ~int(array.min(initial=0))), 2 ** (8 * array.itemsize - 1) - 1)
+    return next(name for name, largest in _LARGEST.items() if reach <= largest)
 
 
 def _as_table(parcels: Iterable[Parcel]) -> pa.Table:
-    return pa.Table.from_pylist([parcel._asdict() for parcel in parcels], _FIELDS)
+    parcels = list(parcels)
+    arrays = [array for parcel in parcels for array in parcel.arrays]
+    homes = [_narrowest(array) for array in arrays]
+    fields = [
+        pa.array([array.dtype.str for array in arrays], pa.string()),
+        pa.array([array.shape[1] if array.ndim == 2 else None for array in arrays], pa.int32()),
+    ]
+    for name, data_type in _INTEGERS.items():
+        held = [array.ravel() for array, home in zip(arrays, homes, strict=True) if home == name]
+        sizes = [array.size if home == name else 0 for array, home in zip(arrays, homes, strict=True)]
+        values = np.concatenate([np.zeros(0, data_type), *held], dtype=data_type, casting="unsafe")
+        fields.append(pa.ListArray.from_arrays(offsets_of(sizes), values))
+    bounds = offsets_of([len(parcel.arrays) for parcel in parcels])
+    contents = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, fields=list(_ARRAY)))
+    labels = {name: [getattr(parcel, name) for parcel in parcels] for name in _LABELS}
+    return pa.table(labels | {"arrays": contents}, _FIELDS)
+
+
+def _as_parcels(rows: pa.RecordBatch) -> Iterator[Parcel]:
+    contents = rows["arrays"].flatten()
+    types, widths = contents.field("type").to_pylist(), contents.field("width").to_pylist()
+    arrays = [np.zeros(0, data_type) for data_type in types]
+    for name in _INTEGERS:
+        lists = contents.field(name)
+        values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        bounds = offsets_of(sizes).tolist()
+        for place in np.flatnonzero(sizes).tolist():
+            arrays[place] = values[bounds[place] : bounds[place + 1]].astype(types[place], copy=False)
+    arrays = [array.reshape(-1, width) if width else array for array, width in zip(arrays, widths, strict=True)]
+    bounds = offsets_of(rows["arrays"].value_lengths().to_numpy()).tolist()
+    for row, labels in enumerate(rows.select(list(_LABELS)).to_pylist()):
+        yield Parcel(**labels, arrays=arrays[bounds[row] : bounds[row + 1]])
 
 
 def deliver(parcels: DataFrame, receiver: Callable[[int, Mail], pa.Table], schema: StructType | str) -> DataFrame:
-    """The rows that ``receiver`` makes from each shard's number and its parcels, listed by kind."""
+    """The rows that ``receiver`` makes from each shard's number and its parcels of one salt, listed by kind."""
 
     def receive(rows: pa.Table) -> pa.Table:
         mail = defaultdict(list)
-        for fields in rows.to_pylist():
-            mail[fields["kind"]].append(Parcel(**fields))
+        for batch in rows.to_batches():
+            for parcel in _as_parcels(batch):
+                mail[parcel.kind].append(parcel)
         return receiver(rows["shard"][0].as_py(), mail)
 
-    return parcels.groupBy("shard").applyInArrow(receive, schema)
+    return parcels.groupBy("shard", "salt").applyInArrow(receive, schema)
 
 
-def _dispatch(kind: str, targets: np.ndarray, columns: Sequence[np.ndarray], span: int, hub: int) -> Iterator[Parcel]:
-    """One parcel for each block of ``span`` shards among the ``targets``, to that block's hub number ``hub``."""
-    blocks, columns = (targets // span, [targets, *columns]) if span > 1 else (targets, columns)
-    order = stable_order(blocks)
-    for start, length in zip(*runs(blocks[order]), strict=True):
-        rows = order[start : start + length]
-        payload = pack(*[column[rows] for column in columns])
-        yield Parcel(int(blocks[rows[0]]) * span + hub % span, kind, len(rows), payload, span)
+def process(parcels: DataFrame, receiver: Callable[[int, Mail], Iterable[Parcel]]) -> DataFrame:
+    """Like ``deliver``, for a receiver that makes parcels."""
+    return deliver(parcels, lambda shard, mail: _as_table(receiver(shard, mail)), PARCELS)
 
 
-@dataclass(frozen=True)
-class Shards:
-    """``count`` shards that parcels can be sent to.
+def post(texts: DataFrame, sender: Callable[[pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
+    """The parcels that ``sender`` makes from each slice of ``texts``.
 
-    If every task wrote to every shard, parcels would shrink to single values as the corpus grows. So a task has at most
-    256 destinations. More shards are reached through hubs, which repack about one shard's worth each: one level of hubs
-    serves 65,536 shards, and two serve 16 million. The rows from one sender to one shard keep their order.
+    Each partition of ``texts`` must be sorted, so that a repeated task cuts the same slices.
     """
 
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            yield from _as_table(sender(rows)).to_batches()
+
+    return texts.mapInArrow(send, PARCELS)
+
+
+def store_parcels(parcels: DataFrame, label: str) -> DataFrame:
+    """Like ``store``, in row groups that are small enough to be read whole."""
+    with session_defaults(parcels.sparkSession, _SMALL_ROW_GROUPS):
+        return store(parcels, label)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """``count`` shards that parcels can be sent to."""
+
     count: int
 
     @classmethod
@@ -146,79 +153,41 @@ class Shards:
         """Enough shards to hold an ``amount`` and to keep a small cluster busy."""
         return cls(max(math.ceil(amount / per_shard), _FEWEST_SHARDS))
 
-    def _spans(self) -> list[int]:
-        """How many shards each destination stands for, at each hop."""
-        hops = next(hops for hops in itertools.count(1) if _MOST_DESTINATIONS**hops >= self.count)
-        return [math.ceil(self.count ** (1 / hops)) ** left for left in reversed(range(hops))]
-
     def of(self, values: np.ndarray) -> np.ndarray:
         """The shard that each value belongs to."""
         return bucket_of(values, self.count)
 
     def address(self, kind: str, targets: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
-        """Pack the rows of ``columns`` for the shards in ``targets``."""
-        span = self._spans()[0]
-        # The hub must not depend on the order of the rows, or a repeated task could send them another way.
-        return _dispatch(kind, targets, columns, span, int(bucket_of(targets.sum(keepdims=True), span)[0]))
-
-    def post(self, texts: DataFrame, sender: Callable[[pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
-        """The parcels that ``sender`` addresses to these shards from each slice of ``texts``.
-
-        Each partition of ``texts`` must be sorted, so that a repeated task cuts the same slices.
-        """
-
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in slices(batches):
-                yield from _as_table(sender(rows)).to_batches()
-
-        return self._through_hubs(texts.mapInArrow(send, PARCELS))
-
-    def relay(self, parcels: DataFrame, receiver: Callable[[int, Mail], Iterable[Parcel]]) -> DataFrame:
-        """The parcels that ``receiver`` addresses to these shards when other ``parcels`` are delivered to it."""
-        return self._through_hubs(process(parcels, receiver))
-
-    def _through_hubs(self, parcels: DataFrame) -> DataFrame:
-        for span in self._spans()[1:]:
-            parcels = process(parcels, partial(_forward, span=span))
-        return parcels
-
-
-def process(parcels: DataFrame, receiver: Callable[[int, Mail], Iterable[Parcel]]) -> DataFrame:
-    """Like ``deliver``, for a receiver that makes parcels."""
-    return deliver(parcels, lambda shard, mail: _as_table(receiver(shard, mail)), PARCELS)
-
-
-def _forward(hub: int, mail: Mail, span: int) -> Iterator[Parcel]:
-    for kind, parcels in mail.items():
-        yield from (parcel for parcel in parcels if parcel.span == 1)
-        if columns := opened(parcel for parcel in parcels if parcel.span > 1):
-            yield from _dispatch(kind, columns[0], columns[1:], span, hub)
+        """One parcel for each shard in ``targets``, with its rows of ``columns`` in their given order."""
+        order = stable_order(targets)
+        for start, length in zip(*runs(targets[order]), strict=True):
+            rows = order[start : start + length]
+            yield Parcel(int(targets[rows[0]]), kind, len(rows), [column[rows] for column in columns])
 
 
 class Lanes(NamedTuple):
-    """Read-only shards, of which the ``busy`` ones have several ``copies``, numbered from ``firsts`` on."""
+    """Read-only shards, of which the ``busy`` ones have several ``copies``, told apart by their salt."""
 
     shards: Shards
     busy: pd.Index
     copies: np.ndarray
-    firsts: np.ndarray
 
     def address(self, kind: str, targets: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
-        """Pack the requests of the documents with these ``keys``, which spread them over a busy shard's copies."""
-        places, targets = self.busy.get_indexer(targets), targets.astype(np.int64)
+        """The requests of the documents with these ``keys``, which spread them over a busy shard's copies."""
+        places, salted = self.busy.get_indexer(targets), targets.astype(np.int64)
         moved = np.flatnonzero(places >= 0)
-        targets[moved] = self.firsts[places[moved]] + bucket_of(keys[moved], self.copies[places[moved]])
-        return self.shards.address(kind, targets, keys, *columns)
+        salted[moved] += self.shards.count * bucket_of(keys[moved], self.copies[places[moved]])
+        for parcel in self.shards.address(kind, salted, keys, *columns):
+            salt, shard = divmod(parcel.shard, self.shards.count)
+            yield parcel._replace(shard=shard, salt=salt)
 
 
 def with_lanes(parcels: DataFrame, loads: DataFrame, shards: Shards) -> tuple[DataFrame, Lanes]:
     """Copy the ``parcels`` of busy shards until no copy has over twice the mean of ``loads``, one row per shard."""
     capacity = max(2 * total(loads, "load") / shards.count, 1)
     busy = loads.select("shard", F.ceil(F.col("load") / capacity).alias("copies")).where(F.col("copies") > 1).toArrow()
-    firsts = shards.count + offsets_of(busy["copies"].to_numpy())
-    lanes = Lanes(Shards(int(firsts[-1])), pd.Index(busy["shard"].to_numpy()), np.diff(firsts), firsts[:-1])
     if len(busy):
-        busy = store(parcels.sparkSession.createDataFrame(busy.append_column("first", [firsts[:-1]])), "lanes")
-        numbers = F.coalesce(F.sequence("first", F.col("first") + F.col("copies") - 1), F.array("shard"))
-        parcels = lookup(parcels, busy, "shard").withColumn("shard", F.explode(numbers)).select(PARCELS.names)
-    return parcels, lanes
+        copies = store(parcels.sparkSession.createDataFrame(busy), "lanes")
+        salts = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
+        parcels = lookup(parcels, copies, "shard").withColumn("salt", F.explode(salts)).select(PARCELS.names)
+    return parcels, Lanes(shards, pd.Index(busy["shard"].to_numpy()), busy["copies"].to_numpy())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import first_of, offsets_of, owners, runs, scramble, stable_order, sum_by
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts
-from orderloom.llm.parcels import Lanes, Mail, Parcel, Shards, deliver, opened, pack, process, with_lanes
+from orderloom.llm.parcels import Lanes, Mail, Parcel, Shards, deliver, opened, post, process, store_parcels, with_lanes
 from orderloom.llm.restaurants import Prior
 from orderloom.llm.words import word_hashes
 
@@ -142,8 +142,8 @@ class _Franchise:
         shared, settled, lone = (np.flatnonzero(test) for test in (customers > 1, customers <= 1, customers == 1))
         sums = np.bincount(context_of[lone], minlength=len(contexts)), np.bincount(word_of[lone], minlength=len(words))
         menus = _Menus(contexts, words, *sums, context_of[shared], word_of[shared], customers[shared])
-        yield Parcel(shard, "menus", int(customers.sum() + held_out.sum()), pack(*menus))
-        yield Parcel(shard, "settled", 0, pack(context_of[settled], word_of[settled], customers[settled]))
+        yield Parcel(shard, "menus", int(customers.sum() + held_out.sum()), menus)
+        yield Parcel(shard, "settled", 0, [context_of[settled], word_of[settled], customers[settled]])
 
     def _replies(self, asked: np.ndarray, parcels: Iterable[Parcel]) -> list[np.ndarray]:
         """The parent's answers, in the order of the words ``asked`` about."""
@@ -178,7 +178,7 @@ class _Franchise:
             appetites = self.context_prior.table_appetite(before.context_tables, rng)
             odds = appetites[menus.context_of] * parent[menus.word_of]
             tables = self.context_prior.draw_tables(menus.customers, odds, rng)
-        yield Parcel(shard, f"tables {sweep}", 0, pack(tables))
+        yield Parcel(shard, f"tables {sweep}", 0, [tables])
 
         is_split = self._spread(menus.contexts) > 1
         reports = {
@@ -206,8 +206,8 @@ class _Franchise:
                 odds = np.full(len(words), appetite / (self.n_words + 1))
                 rng = np.random.default_rng([self.seed, sweep, 2, shard])
                 answers.append(self.parent_prior.draw_tables(answers[1], odds, rng))
-                yield Parcel(shard, "parent customers", int(answers[1].sum()), b"")
-                yield Parcel(shard, "parent tables", int(answers[2].sum()), b"")
+                yield Parcel(shard, "parent customers", int(answers[1].sum()))
+                yield Parcel(shard, "parent tables", int(answers[2].sum()))
             replies = np.full(len(asked), shard), *[counts[word_of] for counts in answers]
             yield from self.context_shards.address(f"{kind} {sweep}", askers, *replies)
 
@@ -265,7 +265,7 @@ class PitmanYorModel:
         """Count the training words, and broadcast those with over a 2^22nd of all tokens, so fewer than 2^22."""
         by_context = Shards.holding(total(texts, F.octet_length("text") + 1), self.shard_bytes)
         by_word = Shards(by_context.count // 4)
-        words = by_word.post(texts.where("is_training"), partial(_send_words, shards=by_word))
+        words = post(texts.where("is_training"), partial(_send_words, shards=by_word))
         vocabulary = store(deliver(words, _count_words, "word long, count long"), "vocabulary")
         n_tokens = total(vocabulary, "count")
         ranked = vocabulary.where(F.col("count") > max(n_tokens / (_MOST_RANKS - 1), 1)).toArrow()
@@ -296,13 +296,13 @@ class PitmanYorModel:
         texts = corpus.texts(F.coalesce(is_training, F.lit(False)).alias("is_training"))
         franchise = self._franchise(texts)
         by_context, by_word = franchise.context_shards, franchise.parent_shards
-        pairs = store(process(by_context.post(texts, franchise.send_counts), franchise.write_menus), "pairs")
+        pairs = store_parcels(process(post(texts, franchise.send_counts), franchise.write_menus), "pairs")
         menus = pairs.where(F.col("kind") == "menus")
 
         samples, state, sampled = range(self.burn_in, self.burn_in + self.samples), menus, pairs
         for sweep in range(samples.stop):
-            reports = by_word.relay(state, franchise.reseat_contexts)
-            seating = store(by_context.relay(reports, franchise.reseat_parent), "seating")
+            reports = process(state, franchise.reseat_contexts)
+            seating = store_parcels(process(reports, franchise.reseat_parent), "seating")
             loads = [F.when(F.col("kind") == f"parent {name}", F.col("load")) for name in ("customers", "tables")]
             totals = tuple(count or 0 for count in seating.agg(*map(F.sum, loads)).first())
             franchise = replace(franchise, parent_totals=(*franchise.parent_totals, totals))
@@ -312,10 +312,10 @@ class PitmanYorModel:
                 sampled = sampled.union(seating)
 
         model, lanes = with_lanes(sampled, menus, by_context)
-        tokens = lanes.shards.post(corpus.texts(distinct=True), partial(franchise.send_tokens, lanes=lanes))
+        tokens = post(corpus.texts(distinct=True), partial(franchise.send_tokens, lanes=lanes))
         by_document = Shards(by_context.count // 2)
         score_tokens = partial(franchise.score_tokens, samples=samples, by_document=by_document)
-        sums = by_document.relay(model.union(tokens), score_tokens)
+        sums = process(model.union(tokens), score_tokens)
         scores = store(deliver(sums, _add_up_scores, _SCORES), "scores").withColumns(
             {
                 "train_tokens": F.lit(franchise.n_tokens).cast("long"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import first_of, offsets_of, owners, runs, scramble, sum_by
 from orderloom.llm.corpus import store, total, utf8_texts
-from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, pack
+from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, post, process, store_parcels
 from orderloom.llm.words import window_hashes, word_hashes
 
 _MOST_HOT_SHINGLES = 2**20
@@ -44,7 +44,7 @@ def _take_census(rows: pa.RecordBatch, width: int, shards: Shards) -> Iterator[P
     """A slice's set sizes, and the counts of the shingles that several of its documents hold."""
     shingles, row_of = _shingles(rows, width)
     keys = rows["key"].to_numpy()
-    sizes = pack(keys, np.bincount(row_of, minlength=len(rows)))
+    sizes = keys, np.bincount(row_of, minlength=len(rows))
     yield Parcel(int(shards.of(keys[:1])[0]), "sizes", len(shingles), sizes)
     shingles.sort()
     starts, counts = runs(shingles)
@@ -123,13 +123,13 @@ def list_profiles(texts: DataFrame, width: int, percent: int, shard_bytes: int)
     """
     n_bytes = total(texts, F.octet_length("text"))
     by_shingle, by_document = Shards.holding(n_bytes, shard_bytes), Shards.holding(n_bytes, 2 * shard_bytes)
-    census = store(by_shingle.post(texts, partial(_take_census, width=width, shards=by_shingle)), "census")
+    census = store_parcels(post(texts, partial(_take_census, width=width, shards=by_shingle)), "census")
     sizes, counts = census.where(F.col("kind") == "sizes"), census.where(F.col("kind") == "counts")
 
     min_count = total(sizes, "load") / min(8 * by_shingle.count, _MOST_HOT_SHINGLES)
     found = deliver(counts, partial(_hot_shingles, min_count=min_count), "shingle long, holders long").toArrow()
     hot = texts.sparkSession.sparkContext.broadcast(pd.Series(found["holders"].to_numpy(), found["shingle"].to_numpy()))
 
-    postings = by_shingle.post(texts, partial(_send_postings, width=width, shards=by_shingle, hot=hot))
-    lists = by_document.relay(postings.union(sizes), partial(_name_lists, shards=by_document, hot=hot))
+    postings = post(texts, partial(_send_postings, width=width, shards=by_shingle, hot=hot))
+    lists = process(postings.union(sizes), partial(_name_lists, shards=by_document, hot=hot))
     return store(deliver(lists, partial(_assemble_profiles, percent=percent), _PROFILES), "profiles")

@@ -35,7 +35,7 @@ from orderloom.llm.arrays import (
     stable_order,
 )
 from orderloom.llm.corpus import Corpus, store, total, utf8_texts, whole_text
-from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened
+from orderloom.llm.parcels import Mail, Parcel, Shards, deliver, opened, post, process
 from orderloom.llm.run_length_index import RunLengthIndex
 from orderloom.operators.joins import lookup
 
@@ -232,7 +232,7 @@ def _rank() -> Column:
 
 def _anchor_lists(texts: DataFrame, width: int, shards: Shards, crowd: int) -> DataFrame:
     """For each ``key`` with any: the anchors that it has ``shared`` with other texts, and the ``crowded`` ones."""
-    anchors = shards.post(texts.sortWithinPartitions("key"), partial(_send_anchors, width=width, shards=shards))
+    anchors = post(texts.sortWithinPartitions("key"), partial(_send_anchors, width=width, shards=shards))
     held = deliver(anchors, partial(_shared_anchors, crowd=crowd), "key long, anchor long, is_crowded boolean")
     held = store(held, "anchors")
     crowded = store(held.where("is_crowded").select("anchor", F.col("anchor").alias("crowded")).distinct(), "crowded")
@@ -254,8 +254,8 @@ def _repeated_spans(corpus: Corpus, width: int, shard_bytes: int, crowd: int) ->
     texts = texts.join(anchors, "key").sortWithinPartitions("key")
     n_stretches = total(anchors, "n_shared")
     indexes, by_document = (Shards.holding(n_stretches * size, shard_bytes) for size in (2 * width, 8))
-    stretches = indexes.post(texts, partial(_send_stretches, width=width, shards=indexes))
-    marks = by_document.relay(stretches, partial(_mark_matches, width=width, shards=by_document))
+    stretches = post(texts, partial(_send_stretches, width=width, shards=indexes))
+    marks = process(stretches, partial(_mark_matches, width=width, shards=by_document))
     spans = "key long, removed_spans array<struct<start long, end long>>"
     return store(deliver(marks, partial(_merge_marks, width=width), spans), "spans").union(copies)
 

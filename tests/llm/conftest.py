@@ -1,4 +1,4 @@
-"""A folder of odd documents, and a way to route small corpora as large ones are routed."""
+"""A folder of odd documents."""
 
 import pytest
 
@@ -11,9 +11,3 @@ def odd_dir(spark, tmp_path_factory):
     rows = documents(spark, odd_documents()).selectExpr("*", "CASE WHEN doc_id > 3 THEN 'web' END AS source")
     rows.write.parquet(str(folder / "documents.parquet"))
     return str(folder)
-
-
-@pytest.fixture
-def few_destinations(monkeypatch):
-    """Send parcels through hubs, even to a few dozen shards."""
-    monkeypatch.setattr("orderloom.llm.parcels._MOST_DESTINATIONS", 16)

@@ -59,7 +59,7 @@ def test_the_query_matches_all_pairs(spark, small_dir):
     assert bag(near_duplicate_groups(spark, small_dir)) == expected
 
 
-def test_odd_rows_chains_and_a_hot_family_lose_no_link_in_tiny_tiles(spark, few_destinations):
+def test_odd_rows_chains_and_a_hot_family_lose_no_link_in_tiny_tiles(spark, many_partitions):
     chance, base, chain = random.Random(1), prose("family", 120).split(), prose("chain", 200).split()
     records = odd_documents() + [(9, "ONE"), (10, "a b"), (11, "A\n\nb "), (12, "É"), (13, "é")]
     # Eight of ten shingles are exactly similar enough, and ten of thirteen are not.

@@ -48,7 +48,7 @@ def test_an_index_of_another_corpus_rejects_unknown_lines(spark):
     assert rows(drop_common_lines(documents(spark, [(1, f"known 7\n{unknown}")]), 1, index), "text") == [(unknown,)]
 
 
-def test_a_hot_line_is_answered_by_several_copies_of_its_shard(spark, few_destinations):
+def test_a_hot_line_is_answered_by_several_copies_of_its_shard(spark, many_partitions):
     table = documents(spark, [(number, f"hot\nline {number}") for number in range(2000)])
     index = LineIndex.build(table)
     assert with_lanes(index.arrays, index.arrays, index.shards)[1].copies.max() > 10

@@ -1,26 +1,33 @@
-"""Packing and addressing arrays loses nothing."""
+"""Sending and storing arrays loses nothing."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from orderloom.llm.arrays import stable_order
-from orderloom.llm.parcels import Shards, deliver, opened, pack, unpack
+from orderloom.llm.parcels import Parcel, Shards, deliver, opened, post, store_parcels
 from tests.support import rows
 
 
 @pytest.mark.parametrize("data_type", [np.int64, np.uint64, np.int32, np.uint32, np.uint8])
-def test_packed_arrays_come_back_exactly(data_type):
+def test_arrays_come_back_exactly(spark, data_type):
     limits = np.iinfo(data_type)
     values = np.random.default_rng(1).integers(limits.min, limits.max, 500, data_type, endpoint=True)
     extremes = np.array([limits.min, limits.max], data_type)
     arrays = [values, np.sort(values), values[:0], values * 0, extremes, values > 9, values.view(np.uint8)[None]]
-    for given, returned in zip(arrays, unpack(pack(*arrays)), strict=True):
-        assert returned.dtype == given.dtype and np.array_equal(returned, given)
+    arrays += [np.array([edge]).astype(data_type) for bits in (7, 15, 31) for edge in (2**bits, ~(2**bits))]
 
+    def compare(_, mail):
+        pairs = zip(arrays, opened(mail["arrays"]), strict=True)
+        return pa.table({"same": [back.dtype == given.dtype and np.array_equal(back, given) for given, back in pairs]})
 
-def test_sorted_ids_take_almost_no_room():
-    assert len(pack(10**15 + np.arange(100_000))) < 200
+    parcels = post(spark.sql("SELECT '' AS text"), lambda _: [Parcel(0, "arrays", 0, arrays), Parcel(0, "empty", 0)])
+    assert rows(deliver(store_parcels(parcels, "arrays"), compare, "same boolean")) == [(True,)] * len(arrays)
+
+
+def test_spark_can_read_the_values(spark):
+    parcels = post(spark.sql("SELECT '' AS text"), lambda _: [Parcel(3, "numbers", 2, [np.array([2**40, -1])])])
+    assert rows(parcels.selectExpr("shard", "salt", "arrays[0].longs")) == [(3, 0, [2**40, -1])]
 
 
 def test_each_shard_gets_its_rows_in_order():
@@ -30,12 +37,7 @@ def test_each_shard_gets_its_rows_in_order():
     assert list(opened(parcels[2:])[0]) == [17, 14, 11, 8, 5, 2]
 
 
-def test_parcels_stay_large_however_many_shards_there_are():
-    shards, values = Shards(16_000_000), np.arange(300_000)
-    assert len(list(shards.address("numbers", shards.of(values), values))) <= 256
-
-
-def test_rows_reach_their_shards_in_order_through_two_levels_of_hubs(spark, few_destinations):
+def test_rows_reach_many_shards_in_order_by_one_shuffle(spark):
     shards = Shards(300)
 
     def send(texts):
@@ -44,8 +46,10 @@ def test_rows_reach_their_shards_in_order_through_two_levels_of_hubs(spark, few_
     def receive(shard, mail):
         return pa.table({"shard": [shard], "numbers": opened(mail["numbers"])})
 
-    parcels = shards.post(spark.range(3000, numPartitions=5).selectExpr("id", "'' AS text"), send)
-    received = dict(rows(deliver(parcels, receive, "shard long, numbers array<long>")))
+    parcels = post(spark.range(3000, numPartitions=5).selectExpr("id", "'' AS text"), send)
+    delivered = deliver(parcels, receive, "shard long, numbers array<long>")
+    assert delivered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    received = dict(rows(delivered))
     by_sender = {shard: sorted(numbers, key=lambda number: number // 600) for shard, numbers in received.items()}
     assert by_sender == {shard: list(range(shard, 3000, 300)) for shard in range(300)}
 

@@ -143,7 +143,7 @@ def test_odd_rows_get_the_same_scores_however_they_are_partitioned_and_routed(re
     scored = scores(1)
     assert_base_scores(scored, odd_documents(), lambda doc_id: doc_id is not None and doc_id > 2)
     assert all(-math.inf < row.score < 0 and row.is_training == "extra" for row in scored)
-    request.getfixturevalue("few_destinations")
+    request.getfixturevalue("many_partitions")
     assert Counter(scores(4)) == Counter(scored)
 
 

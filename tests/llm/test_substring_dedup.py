@@ -67,7 +67,7 @@ def test_the_query_matches_brute_force(spark, small_dir):
 
 
 @pytest.mark.parametrize(("width", "crowd"), [(50, 4096), (21, 3)])
-def test_odd_and_highly_repetitive_rows_match_brute_force(spark, few_destinations, width, crowd):
+def test_odd_and_highly_repetitive_rows_match_brute_force(spark, many_partitions, width, crowd):
     chance, passage = random.Random(width), prose("passage", 40)
     records = odd_documents() + [(9, "x" * width), (10, "x" * (width - 1)), (11, "xx")]
     records += [(13, "x" * width), (14, "x" * (width - 1)), (15, "x" * 70_001)]
