@@ -8,7 +8,9 @@ A table of documents has an integer ``doc_id``, a ``text`` and any other columns
 - An empty table gives an empty result.
 """
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -128,13 +130,23 @@ class Corpus:
         return lookup(wanted.withColumnRenamed("key", self._key), rows, self._key, "inner").drop(self._key)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``SLICE_BYTES`` bytes or list elements in ``column``. Rows stay whole."""
+def _release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches into slices of about ``slice_bytes`` bytes or elements in ``column``. Rows stay whole."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         sizes = measure(batch[column]).fill_null(0).to_numpy()
-        for start, length in zip(*runs(offsets_of(sizes)[:-1] // SLICE_BYTES), strict=True):
+        for start, length in zip(*runs(offsets_of(sizes)[:-1] // slice_bytes), strict=True):
             yield batch.slice(start, length)
+    _release_memory()
 
 
 def utf8_texts(rows: pa.RecordBatch) -> list[bytes]:
@@ -143,7 +155,11 @@ def utf8_texts(rows: pa.RecordBatch) -> list[bytes]:
 
 
 def add_computed(
-    documents: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], schema: str, column: str = "text"
+    documents: DataFrame,
+    compute: Callable[[pa.RecordBatch], list[pa.Array]],
+    schema: str,
+    column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from ``column`` for a slice of rows at a time."""
     added = StructType.fromDDL(schema)
@@ -152,7 +168,7 @@ def add_computed(
     plain = documents.toDF(*[name if name == column else f"_{place}" for place, name in enumerate(documents.columns)])
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, column):
+        for rows in slices(batches, column, slice_bytes):
             yield pa.record_batch([*rows.columns, *compute(rows)], [*rows.schema.names, *added.names])
 
     return plain.mapInArrow(extend, StructType([*plain.schema, *added])).toDF(*documents.columns, *added.names)

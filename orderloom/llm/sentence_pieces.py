@@ -19,6 +19,8 @@ _DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 # Scores are added as multiples of this, so that equal paths tie exactly.
 _SCORE_UNIT = 2.0**-24
+# A lattice takes some sixty times the memory of its text.
+_LATTICE_TEXT_BYTES = 2**19
 
 _EDIT = pa.struct({"start": pa.int32(), "removed": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
@@ -100,7 +102,9 @@ class PieceCodec:
         """
         if n_best < 1:
             raise ValueError("n_best must be positive")
-        return add_computed(documents, lambda rows: self._encode(utf8_texts(rows), n_best), _ENCODING)
+        return add_computed(
+            documents, lambda rows: self._encode(utf8_texts(rows), n_best), _ENCODING, slice_bytes=_LATTICE_TEXT_BYTES
+        )
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Set each row's ``text`` from its ``piece_ids``.

@@ -68,3 +68,14 @@ def test_decoding_tolerates_any_ids(spark, model, codec):
 def test_tables_without_text(spark, codec, records):
     encoded = codec.encode(documents(spark, records))
     assert rows(encoded, "piece_ids", "score", "alternatives") == [([], 0.0, [])] * len(records)
+
+
+def test_a_large_batch_is_encoded_in_small_lattices(spark):
+    class Watched(PieceCodec):
+        def _encode(self, texts, n_best):
+            if sum(map(len, texts)) > 600_000:
+                raise MemoryError
+            return super()._encode(texts, n_best)
+
+    encoded = Watched().encode(spark.range(300, numPartitions=1).selectExpr("repeat('the cat ', 1000) AS text"))
+    assert bag(encoded, "round_trip") == {(True,): 300}
