@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, mark_known
+from orderloom.operators.layout import KeyLayout
 
 # Each rule's flag and the reason that is reported for it, highest priority first.
 FAULT_REASONS = {
@@ -33,15 +34,21 @@ def fault_rules(known_customer: Column, known_product: Column) -> dict[str, Colu
 
 
 def flag_and_join_products(
-    lines: DataFrame, customers: DataFrame, listings: DataFrame, sale_statuses: Sequence[str] = SALE_STATUSES
+    lines: DataFrame,
+    customers: DataFrame,
+    listings: DataFrame,
+    sale_statuses: Sequence[str] = SALE_STATUSES,
+    layout: KeyLayout | None = None,
 ) -> DataFrame:
     """Flag the lines and, with the same join, attach all other columns of the product ``listings``.
 
-    A line comes out once per listing of its product, or once with nulls if there is none.
+    A line comes out once per listing of its product, or once with nulls if there is none. Lines that come in a
+    ``layout`` by product are joined where they are.
     """
-    customer_ids = customers.select("cust_id").distinct().withColumn("_customer", F.lit(True))
-    joined = lookup(lookup(lines, customer_ids, "cust_id"), listings.withColumn("_product", F.lit(True)), "prod_id")
-    flagged = joined.withColumns(fault_rules(F.col("_customer").isNotNull(), F.col("_product").isNotNull()))
+    listings = listings.withColumn("_product", F.lit(True))
+    listed = layout.lookup(lines, listings) if layout else lookup(lines, listings, "prod_id")
+    joined = mark_known(listed, customers, "cust_id", "_customer")
+    flagged = joined.withColumns(fault_rules(F.col("_customer"), F.col("_product").isNotNull()))
 
     is_faulty = F.expr(" OR ".join(FAULT_REASONS))
     has_sale_status = F.coalesce(F.col("status").isin(*sale_statuses), F.lit(False))

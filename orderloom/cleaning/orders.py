@@ -8,6 +8,7 @@ from orderloom.cleaning.rates import convert_to_usd
 from orderloom.functions.dates import parse_order_time
 from orderloom.functions.text import lower_trimmed, standard_id
 from orderloom.operators.columns import with_column_once
+from orderloom.operators.layout import LANE, KeyLayout
 from orderloom.rules import DEFAULT_RULES, BusinessRules
 
 # What the change feed identifies a line by.
@@ -69,21 +70,38 @@ def rows_per_day(raw_orders: DataFrame) -> DataFrame:
     return days.agg(F.sum("count").alias("row_count"))
 
 
-def normalize_order_lines(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """The distinct dated lines. Copies are found after respelling, so ``A-7`` is a copy of ``A-007``."""
-    lines = dated_rows(raw_orders, rules).select(*LINE_COLUMNS).drop("order_date").distinct()
-    return lines.withColumn("order_date", F.col("order_ts").cast("date")).select(*LINE_COLUMNS)
+def product_layout(raw_orders: DataFrame) -> KeyLayout:
+    """The layout in which one shuffle both drops the copies of these rows and brings them to their products."""
+    return KeyLayout.of(raw_orders, "prod_id")
+
+
+def normalize_order_lines(
+    raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES, layout: KeyLayout | None = None
+) -> DataFrame:
+    """The distinct dated lines. Copies are found after respelling, so ``A-7`` is a copy of ``A-007``.
+
+    In a given ``layout`` the lines keep their lane for the next step. Otherwise the rows are measured at once.
+    """
+    rows = dated_rows(raw_orders, rules).select(*LINE_COLUMNS).drop("order_date")
+    lines = (layout or product_layout(raw_orders)).distinct(rows)
+    lines = lines.withColumn("order_date", F.col("order_ts").cast("date")).select(*LINE_COLUMNS, LANE)
+    return lines if layout else lines.drop(LANE)
 
 
 def price_lines(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, rates: DataFrame, rules: BusinessRules = DEFAULT_RULES
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    rates: DataFrame,
+    rules: BusinessRules = DEFAULT_RULES,
+    layout: KeyLayout | None = None,
 ) -> DataFrame:
     """Flag normalised lines and price them in dollars from the clean products and rates. Other columns come last.
 
     Faulty lines stay. A product that is listed twice gives two priced lines, and a line without a price or rate
-    has null amounts but can still be a valid sale.
+    has null amounts but can still be a valid sale. Lines that were normalised in a ``layout`` by product stay in it.
     """
-    others = [name for name in lines.columns if name not in PRICED_LINE_COLUMNS]
+    others = [name for name in lines.columns if name not in (*PRICED_LINE_COLUMNS, LANE)]
     prices = products.select("prod_id", "price", "currency")
-    listed = flag_and_join_products(lines, customers, prices, rules.sale_statuses)
+    listed = flag_and_join_products(lines, customers, prices, rules.sale_statuses, layout)
     return convert_to_usd(listed, rates).select(*PRICED_LINE_COLUMNS, *others)

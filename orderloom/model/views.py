@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.catalog import clean_categories, clean_products
 from orderloom.cleaning.customers import clean_customers
 from orderloom.cleaning.faults import flag_and_join_products, flag_distinct, flag_faults
-from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines, rows_per_day
+from orderloom.cleaning.orders import dated_rows, normalize_order_lines, price_lines, product_layout, rows_per_day
 from orderloom.cleaning.rates import clean_rates
 from orderloom.model import history, star
 from orderloom.operators.joins import lookup
+from orderloom.operators.layout import KeyLayout
 from orderloom.operators.ordering import range_sample
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import RawFeeds, read_raw_tables
@@ -83,8 +84,8 @@ class ModelViews:
     @cached_property
     def listed_lines(self) -> DataFrame:
         """The rows of the fact table, so one per listing of a line's product, flagged but not priced."""
-        lines, listings = normalize_order_lines(self.feeds.orders), self._products.select("prod_id")
-        return star.with_model_names(flag_and_join_products(lines, self.feeds.customers, listings))
+        customers, listings = self.feeds.customers, self._products.select("prod_id")
+        return star.with_model_names(flag_and_join_products(self._lines, customers, listings, layout=self._layout))
 
     @cached_property
     def priced_lines(self) -> DataFrame:
@@ -94,14 +95,22 @@ class ModelViews:
     @cached_property
     def fact_order_line(self) -> DataFrame:
         """The fact table. Its sort is planned from raw rows and unpriced lines, so each line is priced once."""
-        listed = lookup(normalize_order_lines(self.feeds.orders), self._products.select("prod_id"), "prod_id")
+        listed = self._layout.lookup(self._lines, self._products.select("prod_id"))
         return star.fact_order_line(self._orders, sample=dated_rows(range_sample(self.feeds.orders)), keys=listed)
 
     @cached_property
     def _products(self) -> DataFrame:
         return clean_products(self.feeds.products, self.categories)
 
+    @cached_property
+    def _layout(self) -> KeyLayout:
+        return product_layout(self.feeds.orders)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return normalize_order_lines(self.feeds.orders, layout=self._layout)
+
     @cached_property
     def _orders(self) -> DataFrame:
-        lines = normalize_order_lines(self.feeds.orders)
-        return price_lines(lines, self.feeds.customers, self._products, self.dim_currency_rate)
+        lookups = self.feeds.customers, self._products, self.dim_currency_rate
+        return price_lines(self._lines, *lookups, layout=self._layout)

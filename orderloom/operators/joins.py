@@ -41,6 +41,18 @@ def lookup(
     return facts.join(table.drop(*keys), condition, how).drop(*fact_keys, *table_keys)
 
 
+def mark_known(facts: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the flag ``name``: whether a fact's integer ``key`` occurs in ``table``. A null key never does.
+
+    The ids are looked up as bits, 64 neighbours to a row. Serial ids so stay small enough for Spark to broadcast long
+    after their table has outgrown that, and scattered ids take no more rows than they would unpacked.
+    """
+    word, bit = F.shiftright(key, 6), F.col(key).bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    joined = lookup(facts.withColumn("_word", word), table.groupBy(word.alias("_word")).agg(bits), "_word")
+    return joined.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
+
+
 def asof_join(facts: DataFrame, dated: DataFrame, by: str, facts_on: str, dated_on: str) -> DataFrame:
     """Give each fact the latest ``dated`` row of its ``by`` key on or before its day, however old.
 

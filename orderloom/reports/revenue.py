@@ -9,12 +9,15 @@ from orderloom.functions.dates import month_start
 from orderloom.functions.money import as_usd, exact_sum, total_usd
 from orderloom.metrics.standard import with_region
 from orderloom.operators.joins import asof_join, lookup
+from orderloom.operators.layout import KeyLayout
 from orderloom.operators.timelines import fill_days
 from orderloom.sources.scratch import materialize
 
 # The dimensions of the cube, and what leaving each one out adds to a row's level.
 _CUBE_LEVELS = {"year": 4, "region": 2, "category_group": 1}
 _GRAND_TOTAL = sum(_CUBE_LEVELS.values())
+# Every subset of the dimensions begins one of these sort orders.
+_CUBE_ORDERS = (("year", "region", "category_group"), ("region", "category_group"), ("category_group", "year"))
 
 
 def with_category_group(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -51,9 +54,24 @@ def _at_every_level(cells: DataFrame, *carried: str) -> DataFrame:
 
 
 def _distinct_at_every_level(sales: DataFrame, column: str, name: str) -> DataFrame:
-    """Count distinct ids per cube cell. An id's cells meet in one task before they are copied to all eight levels."""
-    cells = sales.select(*_CUBE_LEVELS, column).distinct().repartition(column)
-    return _at_every_level(cells, column).distinct().groupBy("level", *_CUBE_LEVELS).agg(F.count(column).alias(name))
+    """Count distinct ids per cube cell, without copying any id to the eight levels.
+
+    Each id's rows are sorted, and a row counts at those levels where it is the first of its cell.
+    """
+    cells = sales.select(*_CUBE_LEVELS, column)
+    is_first = {}
+    for order in _CUBE_ORDERS:
+        window, level = Window.partitionBy(column).orderBy(*order), _GRAND_TOTAL
+        differs = F.lag(column).over(window).isNull()
+        is_first[level] = differs
+        for dimension in order:
+            level -= _CUBE_LEVELS[dimension]
+            differs = differs | ~F.lag(dimension).over(window).eqNullSafe(F.col(dimension))
+            is_first[level] = differs
+    flags = {f"first_at_{level}": is_first[level] & F.col(column).isNotNull() for level in sorted(is_first)}
+    flagged = KeyLayout.of(cells, column).gather(cells).withColumns(flags)
+    counts = flagged.groupBy(*_CUBE_LEVELS).agg(F.array(*map(F.count_if, flags)).alias(name))
+    return _at_every_level(counts, name).withColumn(name, F.get(name, F.col("level").cast("int")))
 
 
 def revenue_cube(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -62,8 +80,8 @@ def revenue_cube(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     ``level`` adds 4 if the year is left out, 2 for the region and 1 for the group, which tells subtotals from
     real nulls. Orders and buyers are counted exactly at every level. The grand total exists even without sales.
     """
-    sales = with_category_group(with_region(valid_sales(fact), dim_customer), dim_product)
-    sales = sales.withColumn("year", F.year("date_key").cast("long"))
+    sales = valid_sales(fact).withColumn("year", F.year("date_key").cast("long"))
+    sales = with_region(with_category_group(sales, dim_product), dim_customer)
     sales = materialize(sales.select(*_CUBE_LEVELS, "order_id", "customer_id", "quantity", "revenue_usd"), "sales")
 
     sums = sales.groupBy(*_CUBE_LEVELS).agg(F.sum("quantity").alias("units"), exact_sum("revenue_usd").alias("revenue"))

@@ -10,11 +10,12 @@ from orderloom.cli import named_queries
 from orderloom.estimates import sketches
 from orderloom.metrics import queries as metrics
 from orderloom.model.views import ModelViews
-from orderloom.operators.joins import asof_join, lookup
+from orderloom.operators.joins import asof_join, lookup, mark_known
+from orderloom.operators.layout import LANE, KeyLayout
 from orderloom.operators.ordering import number_rows
 from orderloom.reports import queries as reports
 from orderloom.sources.tables import read_table
-from tests.support import assert_as_defined, bag, final_plan, rows
+from tests.support import assert_as_defined, bag, final_plan, frame, rows
 
 
 @pytest.fixture
@@ -126,3 +127,33 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_dir, settings):
 )
 def test_plans_have_no_python_and_no_cross_join(spark, small_dir, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", final_plan(named_queries()[name](spark, small_dir)))
+
+
+def test_lines_are_priced_where_their_copies_were_dropped(spark, small_dir, nothing_is_small):
+    plan = final_plan(ModelViews.open(spark, small_dir).priced_lines)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*(?:prod_id|cust_id)", plan)) == 1
+
+
+def test_a_layout_spreads_hot_keys_and_combines_copies(spark, skewed, nothing_is_small):
+    copies = spark.range(50_000).selectExpr("CAST(NULL AS LONG) AS key", "0L AS value")
+    layout = KeyLayout.of(skewed.union(copies), "key")
+    assert (set(layout.hot), layout.copied) == ({7, None}, (None,))
+    counted = layout.counted(skewed.union(copies))
+    assert rows(counted.agg(F.count("*"), F.max("count"), F.max(LANE))) == [(150_001, 50_000, layout.partitions - 1)]
+    table = frame(spark, "key bigint, label string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
+    labels = layout.lookup(counted, table).groupBy("label").count()
+    assert dict(rows(labels)) == {"a": 50_020, "b": 50_020, "c": 20, None: 99_961}
+
+
+def test_known_ids_are_exact_at_the_edges_of_their_words(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**63 - 1]
+    facts = frame(spark, "id bigint", [(value,) for value in [*ids, None]])
+    for known in (ids[::2], ids[1::2]):
+        table = frame(spark, "id bigint", [(value,) for value in [*known, *known, None]])
+        assert bag(mark_known(facts, table, "id", "known")) == {(value, value in known): 1 for value in [*ids, None]}
+
+
+def test_the_cube_copies_no_id_to_its_levels(spark, awkward_dir, nothing_is_small):
+    cube = reports.revenue_cube(spark, awkward_dir)
+    assert not re.search(r"keys=\[level[^\]]*(?:order_id|customer_id)", final_plan(cube))
+    assert_as_defined(cube, "revenue_cube", awkward_dir)
