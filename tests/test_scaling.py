@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.cleaning.layer import store_clean_layer
 from orderloom.cleaning.orders import normalize_order_lines
 from orderloom.cli import named_queries
 from orderloom.estimates import sketches
@@ -14,7 +15,8 @@ from orderloom.operators.joins import asof_join, lookup, mark_known
 from orderloom.operators.layout import LANE, KeyLayout
 from orderloom.operators.ordering import number_rows
 from orderloom.reports import queries as reports
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_raw_tables, read_table
+from orderloom.sources.warehouse import Warehouse
 from tests.support import assert_as_defined, bag, final_plan, frame, rows
 
 
@@ -157,3 +159,15 @@ def test_the_cube_copies_no_id_to_its_levels(spark, awkward_dir, nothing_is_smal
     cube = reports.revenue_cube(spark, awkward_dir)
     assert not re.search(r"keys=\[level[^\]]*(?:order_id|customer_id)", final_plan(cube))
     assert_as_defined(cube, "revenue_cube", awkward_dir)
+
+
+def test_the_clean_layer_shuffles_its_lines_once_for_copies_and_products(spark, small_dir, tmp_path, nothing_is_small):
+    written = {}
+
+    class Watched(Warehouse):
+        def write(self, layer, name, table):
+            written[name] = table
+            return super().write(layer, name, table)
+
+    store_clean_layer(read_raw_tables(spark, small_dir), Watched(spark, str(tmp_path)))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*prod_id", final_plan(written["clean_orders"]))) == 1
