@@ -17,7 +17,7 @@ from orderloom.operators.ordering import number_rows
 from orderloom.reports import queries as reports
 from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, bag, final_plan, frame, rows
+from tests.support import assert_as_defined, bag, final_plan, frame, rows, write_tables
 
 
 @pytest.fixture
@@ -171,3 +171,29 @@ def test_the_clean_layer_shuffles_its_lines_once_for_copies_and_products(spark,
 
     store_clean_layer(read_raw_tables(spark, small_dir), Watched(spark, str(tmp_path)))
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*prod_id", final_plan(written["clean_orders"]))) == 1
+
+
+@pytest.fixture
+def layouts_used(monkeypatch):
+    """The key and the partitions of each search for copies, where a partition may hold only 500 rows."""
+    used, counted = [], KeyLayout.counted
+
+    def watched(layout, table):
+        used.append((layout.key, layout.partitions))
+        return counted(layout, table)
+
+    monkeypatch.setattr("orderloom.operators.layout._MOST_ROWS", 500)
+    monkeypatch.setattr(KeyLayout, "counted", watched)
+    return used
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("model_integrity_tests", "order_id"),
+    ],
+)
+def test_no_task_searches_more_than_its_share_of_rows_for_copies(spark, tmp_path, layouts_used, name, key):
+    orders = [(f"A-{number}", 1, "1/1/2024 9:00", number, 1.0, "paid") for number in range(2500)]
+    named_queries()[name](spark, write_tables(tmp_path, raw_orders=orders)).collect()
+    assert layouts_used[-1] == (key, 5)
