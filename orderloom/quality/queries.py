@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning.layer import clean_feeds
-from orderloom.cleaning.orders import dated_rows, normalize_order_lines
+from orderloom.cleaning.orders import dated_rows, normalize_order_lines, standardize_text
 from orderloom.cleaning.queries import clean_products, flag_order_faults
 from orderloom.cleaning.rates import clean_rates
 from orderloom.model.star import StarSchema
 from orderloom.model.views import ModelViews
+from orderloom.operators.layout import KeyLayout
 from orderloom.quality import feed_checks, findings, integrity, order_audits, rate_audits, resubmissions
 from orderloom.quality.order_audits import DEFAULT_ALERT_SHARE
 from orderloom.sources.tables import read_raw_tables, read_table
@@ -66,7 +67,10 @@ def match_resubmitted_orders(
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree with each other or repeat a product."""
-    return order_audits.inconsistent_orders(normalize_order_lines(read_table(spark, data_dir, "raw_orders")))
+    raw_orders = read_table(spark, data_dir, "raw_orders")
+    # An order's lines meet in one task, so the values that they agree on combine before the next shuffle.
+    by_order = KeyLayout.of(standardize_text(raw_orders), "order_id")
+    return order_audits.inconsistent_orders(normalize_order_lines(raw_orders, layout=by_order))
 
 
 def repeated_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
