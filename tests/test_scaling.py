@@ -198,3 +198,8 @@ def test_no_task_searches_more_than_its_share_of_rows_for_copies(spark, tmp_path
     orders = [(f"A-{number}", 1, "1/1/2024 9:00", number, 1.0, "paid") for number in range(2500)]
     named_queries()[name](spark, write_tables(tmp_path, raw_orders=orders)).collect()
     assert layouts_used[-1] == (key, 5)
+
+
+def test_lines_are_flagged_where_their_copies_were_dropped(spark, small_dir, nothing_is_small):
+    plan = final_plan(ModelViews.open(spark, small_dir).flagged_lines)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*(?:prod_id[^)]*_lane|_fact_prod_id|order_id)", plan)) == 1
