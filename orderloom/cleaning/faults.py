@@ -74,13 +74,17 @@ def flag_faults(
     return flag_and_join_products(lines, customers, products.select("prod_id").distinct(), sale_statuses, layout)
 
 
-def flag_distinct(rows: DataFrame, customers: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+def flag_distinct(
+    rows: DataFrame, customers: DataFrame, products: DataFrame, *columns: str, stand_in: DataFrame | None = None
+) -> DataFrame:
     """Flag the distinct combinations of ``columns`` and of what the rules read, where repeats do not matter.
 
     Copies go before the lookups, since they compress so well that Spark would not see their partition as oversized.
+    The rows are measured at once. Where they are costly to compute, the raw rows can be their ``stand_in`` for that.
     """
-    distinct = rows.select("cust_id", "prod_id", "quantity", "status", *columns).distinct()
-    return flag_faults(distinct, customers, products)
+    judged = ("cust_id", "prod_id", "quantity", "status")
+    layout = KeyLayout.of((rows if stand_in is None else stand_in).select(*judged), "prod_id")
+    return flag_faults(layout.distinct(rows.select(*judged, *columns)), customers, products, layout=layout)
 
 
 def broken_rule_reasons() -> list[Column]:

@@ -72,8 +72,9 @@ class ModelViews:
 
     def flagged_by(self, *columns: str) -> DataFrame:
         """Flagged lines with only these further columns of a clean line, each combination once."""
-        rows = dated_rows(self.feeds.orders)
-        return star.with_model_names(flag_distinct(rows, self.feeds.customers, self.feeds.products, *columns))
+        raw = self.feeds.orders
+        flagged = flag_distinct(dated_rows(raw), self.feeds.customers, self.feeds.products, *columns, stand_in=raw)
+        return star.with_model_names(flagged)
 
     @cached_property
     def flagged_lines(self) -> DataFrame:
