@@ -35,6 +35,7 @@ def count_active_users(
     keys, visit = ["order_date", "region"], ["order_date", "cust_id"]
 
     def count(tables: Transaction, rows: DataFrame) -> None:
+        rows = materialize(rows, "batch", store.spark)
         active = activity(flag_distinct(rows, customers, products, "order_date")).select(*visit).distinct()
         new = materialize(active, "activity", store.spark)
         if ACTIVITY in tables:
