@@ -195,6 +195,7 @@ def layouts_used(monkeypatch):
         ("cohort_retention", "prod_id"),
         ("daily_active_users", "prod_id"),
         ("stream_daily_active_users", "prod_id"),
+        ("rolling_active_users", "prod_id"),
     ],
 )
 def test_no_task_searches_more_than_its_share_of_rows_for_copies(spark, tmp_path, layouts_used, name, key):
