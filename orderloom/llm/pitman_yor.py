@@ -8,6 +8,7 @@ dish over several shards. The parent is sharded by dish. A Gibbs sweep reseats e
 last counts, adds up the new tables at the parent's shards, reseats those, and sends their counts back.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -25,6 +26,7 @@ from orderloom.llm.corpus import Corpus, store, total, utf8_texts
 from orderloom.llm.parcels import Lanes, Mail, Parcel, Shards, deliver, opened, post, process, store_parcels, with_lanes
 from orderloom.llm.restaurants import Prior
 from orderloom.llm.words import word_hashes
+from orderloom.operators.columns import union_all
 
 # The token that ends a text also serves as the context of its first word.
 _BOUNDARY = 0
@@ -33,7 +35,8 @@ _MOST_RANKS = 2**22
 _BASE_SMOOTHING = 0.1
 # Logarithms are added up as multiples of this, so that the order of adding does not matter.
 _LOG_UNIT = 2.0**-32
-_SCORES = "key long, n_tokens long, n_known long, base_score double, score double"
+_SUMS = ("n_tokens", "n_unknown", "base_cost", "cost")
+_SUMS_SCHEMA = ", ".join(f"{name} long" for name in ("key", *_SUMS))
 
 
 def _tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -211,10 +214,12 @@ class _Franchise:
             replies = np.full(len(asked), shard), *[counts[word_of] for counts in answers]
             yield from self.context_shards.address(f"{kind} {sweep}", askers, *replies)
 
-    def send_tokens(self, rows: pa.RecordBatch, lanes: Lanes) -> Iterator[Parcel]:
+    def send_tokens(self, rows: pa.RecordBatch, lanes: Lanes, shards: range) -> Iterator[Parcel]:
+        """Send the tokens that belong to some of the context ``shards``, each as the hash that its pair is found by."""
         contexts, words, row_of, targets = self._pairs(rows)
-        keys = rows["key"].to_numpy()[row_of]
-        return lanes.address("tokens", targets, keys, contexts, words)
+        due = np.flatnonzero((targets >= shards.start) & (targets < shards.stop))
+        keys = rows["key"].to_numpy()[row_of[due]]
+        return lanes.address("tokens", targets[due], keys, _pair_hashes(contexts[due], words[due]))
 
     def score_tokens(self, _: int, mail: Mail, samples: range, by_document: Shards) -> Iterator[Parcel]:
         """Average each pair's predictive probability over the samples, and send each document its part of the sums."""
@@ -232,9 +237,9 @@ class _Franchise:
         base = (seating.word_counts + _BASE_SMOOTHING) / (self.n_tokens + _BASE_SMOOTHING * (self.n_words + 1))
         base_logs, logs = (np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64) for values in (base, probability))
 
-        keys, contexts, words = opened(mail["tokens"])
+        keys, pairs = opened(mail["tokens"])
         listed = pd.Index(_pair_hashes(menus.contexts[context_of], menus.words[word_of]))
-        pair_of = listed.get_indexer(_pair_hashes(contexts, words))
+        pair_of = listed.get_indexer(pairs)
         word_of = word_of[pair_of]
         key_of, keys = pd.factorize(keys, sort=True)
         parts = (seating.word_counts == 0)[word_of], -base_logs[word_of], -logs[pair_of]
@@ -245,14 +250,15 @@ class _Franchise:
 def _add_up_scores(_: int, mail: Mail) -> pa.Table:
     keys, *parts = opened(mail["sums"])
     key_of, keys = pd.factorize(keys)
-    n_tokens, n_unknown, base_cost, cost = (sum_by(key_of, part, len(keys)) for part in parts)
-    scores = {"base_score": -_LOG_UNIT * base_cost, "score": -_LOG_UNIT * cost}
-    return pa.table({"key": keys, "n_tokens": n_tokens, "n_known": n_tokens - n_unknown, **scores})
+    return pa.table([keys, *[sum_by(key_of, part, len(keys)) for part in parts]], ["key", *_SUMS])
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A bigram model's priors and sampling plan: ``burn_in`` Gibbs sweeps, then one sweep for each of ``samples``."""
+    """A bigram model's priors and sampling plan: ``burn_in`` Gibbs sweeps, then one sweep for each of ``samples``.
+
+    The shards take turns in ``scoring_passes``. Each pass reads the texts, and only its part of the shuffle is on disk.
+    """
 
     context_prior: Prior = Prior(discount=0.85, strength=10.0)
     parent_prior: Prior = Prior(discount=0.7, strength=10.0)
@@ -260,6 +266,7 @@ class PitmanYorModel:
     samples: int = 3
     seed: int = 0
     shard_bytes: int = 10 * 2**20
+    scoring_passes: int = 2
 
     def _franchise(self, texts: DataFrame) -> _Franchise:
         """Count the training words, and broadcast those with over a 2^22nd of all tokens, so fewer than 2^22."""
@@ -292,6 +299,8 @@ class PitmanYorModel:
         """
         if self.burn_in < 1 or self.samples < 1:
             raise ValueError("burn_in and samples must be positive")
+        if self.scoring_passes < 1:
+            raise ValueError("scoring_passes must be positive")
         corpus = Corpus(documents)
         texts = corpus.texts(F.coalesce(is_training, F.lit(False)).alias("is_training"))
         franchise = self._franchise(texts)
@@ -312,11 +321,23 @@ class PitmanYorModel:
                 sampled = sampled.union(seating)
 
         model, lanes = with_lanes(sampled, menus, by_context)
-        tokens = post(corpus.texts(distinct=True), partial(franchise.send_tokens, lanes=lanes))
         by_document = Shards(by_context.count // 2)
         score_tokens = partial(franchise.score_tokens, samples=samples, by_document=by_document)
-        sums = process(model.union(tokens), score_tokens)
-        scores = store(deliver(sums, _add_up_scores, _SCORES), "scores").withColumns(
+
+        def sums_of(shards: range) -> DataFrame:
+            tokens = post(corpus.texts(distinct=True), partial(franchise.send_tokens, lanes=lanes, shards=shards))
+            due = model.where(F.col("shard").between(shards.start, shards.stop - 1))
+            return store(deliver(process(due.union(tokens), score_tokens), _add_up_scores, _SUMS_SCHEMA), "sums")
+
+        step = math.ceil(by_context.count / self.scoring_passes)
+        sums = union_all(sums_of(range(first, first + step)) for first in range(0, by_context.count, step))
+        scores = sums.groupBy("key").agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum(F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
+            (F.sum("base_cost") * -_LOG_UNIT).alias("base_score"),
+            (F.sum("cost") * -_LOG_UNIT).alias("score"),
+        )
+        scores = scores.withColumns(
             {
                 "train_tokens": F.lit(franchise.n_tokens).cast("long"),
                 "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),

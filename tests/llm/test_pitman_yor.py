@@ -151,3 +151,13 @@ def test_odd_rows_get_the_same_scores_however_they_are_partitioned_and_routed(re
 def test_nothing_to_learn_from(spark, records):
     scored = PitmanYorModel(burn_in=1, samples=1).score(documents(spark, records), F.lit(False))
     assert rows(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)] * len(records)
+
+
+def test_scoring_in_passes_changes_no_score(spark):
+    def scored(passes):
+        model = PitmanYorModel(burn_in=1, samples=1, scoring_passes=passes)
+        return model.score(documents(spark, odd_documents()), F.col("doc_id") > 2)
+
+    in_passes = scored(3)
+    assert len({path.rpartition("/")[0] for path in in_passes.inputFiles() if "/sums" in path}) == 3
+    assert Counter(in_passes.collect()) == Counter(scored(1).collect())
