@@ -43,8 +43,8 @@ def fact_order_line(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def publish_clustered_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact table by month and customer, and summarise each stored month."""
-    fact = ModelViews.open(spark, data_dir).fact_order_line
-    stored = publish.publish_clustered_fact(fact, Warehouse(spark, out_dir))
+    model = ModelViews.open(spark, data_dir)
+    stored = publish.publish_clustered_fact(model.fact_order_line, Warehouse(spark, out_dir), model.raw_row_count)
     return stored.groupBy("month").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("customer_id").alias("customer_count"),
