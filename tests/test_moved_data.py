@@ -4,10 +4,14 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom.cli import named_queries
+from orderloom.sources.scratch import materialize
+from orderloom.sources.store import TableStore
+from orderloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -41,3 +45,12 @@ def test_dollar_amounts_are_not_shuffled_to_number_or_cluster_the_lines(spark, s
     (fact,) = written("fact_order_line_by_month")
     assert len(shuffles_with(fact, "order_id", "rate_to_usd")) == 2
     assert shuffles_with(fact, "revenue_usd") == shuffles_with(fact, "unit_price_usd") == []
+
+
+def test_working_tables_and_restart_points_are_stored_tightly(spark, tmp_path):
+    store, ids = TableStore(spark, tmp_path / "store"), spark.range(10, numPartitions=1)
+    with store.transaction() as tables:
+        tables.create("ids", ids)
+    for table in (materialize(ids, "ids"), Warehouse(spark, tmp_path).write("clean", "ids", ids), store.read("ids")):
+        (path,) = table.inputFiles()
+        assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
