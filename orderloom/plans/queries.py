@@ -51,8 +51,9 @@ class _DrillStop(Exception):
 
 
 def _export_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> FeedFiles:
+    """Feed files in ``folder``, or else gzipped in a working folder, where nobody but the job reads them."""
     files = FeedFiles(folder or working_folder(spark, "feeds"))
-    write_feeds(read_raw_tables(spark, data_dir), files)
+    write_feeds(read_raw_tables(spark, data_dir), files, "none" if folder else "gzip")
     return files
 
 

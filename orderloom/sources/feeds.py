@@ -124,8 +124,9 @@ def read_feeds(spark: SparkSession, files: FeedFiles) -> RawFeeds:
     return RawFeeds(*run_together(spark, *readers))
 
 
-def _write_csv_feed(rows: DataFrame, path: str) -> None:
-    rows.withColumnsRenamed(FILE_HEADERS).write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
+def _write_csv_feed(rows: DataFrame, path: str, compression: str) -> None:
+    writer = rows.withColumnsRenamed(FILE_HEADERS).write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_FILE_ROWS)
+    writer.csv(path, compression=compression)
 
 
 def _write_rate_feed(rates: DataFrame, path: str) -> None:
@@ -138,10 +139,11 @@ def _write_rate_feed(rates: DataFrame, path: str) -> None:
     lines.repartition(1).sortWithinPartitions("part", "src_pos").select("text").write.text(path)
 
 
-def write_feeds(feeds: RawFeeds, files: FeedFiles) -> None:
+def write_feeds(feeds: RawFeeds, files: FeedFiles, compression: str = "none") -> None:
     """Write raw tables as feed files that ``read_feeds`` reads back without loss. Existing feeds are an error."""
+    write_csv_feed = partial(_write_csv_feed, compression=compression)
     writers = [
-        partial(_write_rate_feed if feed == "rates" else _write_csv_feed, rows, files.path(feed))
+        partial(_write_rate_feed if feed == "rates" else write_csv_feed, rows, files.path(feed))
         for feed, rows in feeds.tables().items()
     ]
     run_together(feeds.orders.sparkSession, *writers)

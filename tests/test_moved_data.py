@@ -3,14 +3,18 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom.cli import named_queries
+from orderloom.plans import queries as plans
+from orderloom.sources.feeds import read_csv_feed
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import TableStore
+from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -54,3 +58,11 @@ def test_working_tables_and_restart_points_are_stored_tightly(spark, tmp_path):
     for table in (materialize(ids, "ids"), Warehouse(spark, tmp_path).write("clean", "ids", ids), store.read("ids")):
         (path,) = table.inputFiles()
         assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_working_copy_of_the_feeds_is_compressed_and_whole(spark, small_dir):
+    with mock.patch.object(plans, "run_daily") as run_daily:
+        plans.run_full_etl(spark, small_dir)
+    orders = read_csv_feed(spark, run_daily.call_args.args[1], "orders")
+    assert {path[-7:] for path in orders.inputFiles()} == {".csv.gz"}
+    assert orders.count() == read_table(spark, small_dir, "raw_orders").count()
