@@ -1,6 +1,7 @@
 """The five clean tables as a whole, derived from the feeds or stored as a restart point."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -54,12 +55,13 @@ def store_clean_layer(
     file_format: FileFormat = "parquet",
     rules: BusinessRules = DEFAULT_RULES,
     layer: str = "clean",
+    csv_compression: str = "none",
 ) -> CleanLayer:
     """Clean the feeds, replace the clean tables in the folder ``layer`` and return them as stored.
 
     The lookup tables are written first, so that the order joins are planned from their true sizes.
     """
-    write = {"parquet": warehouse.write, "csv": warehouse.write_csv}[file_format]
+    write = {"parquet": warehouse.write, "csv": partial(warehouse.write_csv, compression=csv_compression)}[file_format]
     category_tree = clean_categories(feeds.categories)
     warehouse.mark_incomplete(layer)
     customers, categories, products, rates, layout = run_together(

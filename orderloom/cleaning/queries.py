@@ -48,6 +48,12 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_feeds(read_raw_tables(spark, data_dir)).orders
 
 
-def export_clean_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five clean tables as CSV with headers under ``export``, and return the order lines as read back."""
-    return store_clean_layer(read_raw_tables(spark, data_dir), Warehouse(spark, out_dir), "csv", layer="export").orders
+def export_clean_layer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Write the five clean tables as CSV with headers under ``export``, and return the order lines as read back.
+
+    The files are gzipped, unless ``compression`` is 'none' or another of Spark's codecs.
+    """
+    feeds, warehouse = read_raw_tables(spark, data_dir), Warehouse(spark, out_dir)
+    return store_clean_layer(feeds, warehouse, "csv", layer="export", csv_compression=compression).orders

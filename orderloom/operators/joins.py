@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # An as-of join copies the dated rows into time buckets. Buckets are as short as this budget of copies allows.
 _COPIES_PER_ROW = 4
 _SPARE_COPIES = 100_000
-_MOST_BROADCAST_COPIES = 500_000
+# A table of a few short columns that was measured to have no more rows than this is broadcast.
+_MOST_BROADCAST_ROWS = 500_000
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -17,6 +18,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _broadcast_if_few(table: DataFrame, row_count: float) -> DataFrame:
+    """Broadcast a narrow table by its measured rows, not by the size of its source, unless broadcasts are off."""
+    is_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return table if is_off or row_count > _MOST_BROADCAST_ROWS else F.broadcast(table)
+
+
 def _with_private_keys(rows: DataFrame, keys: Sequence[str], side: str) -> tuple[DataFrame, list[str]]:
     """Add copies of the keys that Spark cannot trace back to the originals, and so to their partitioning."""
     copies = {f"_{side}_{key}": F.greatest(key, key) for key in keys}
@@ -79,8 +86,8 @@ def asof_join(facts: DataFrame, dated: DataFrame, by: str, facts_on: str, dated_
     ranges = dated.withColumn("_until", F.lead(dated_on).over(Window.partitionBy(by).orderBy(dated_on)))
     buckets = F.sequence(bucket(since), bucket(F.unix_date("_until") - 1))
     copies = ranges.withColumn("_dated_bucket", F.explode(buckets)).withColumnRenamed(by, "_dated_key")
-    if row_count + key_days / bucket_days > _MOST_BROADCAST_COPIES:
-        copies = never_broadcast(copies)
+    copy_count = row_count + key_days / bucket_days
+    copies = never_broadcast(copies) if copy_count > _MOST_BROADCAST_ROWS else _broadcast_if_few(copies, copy_count)
     bucketed = facts.withColumn("_bucket", bucket(F.unix_date(facts_on)))
 
     in_force = [

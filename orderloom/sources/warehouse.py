@@ -44,10 +44,10 @@ class Warehouse:
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load(self.path(layer, name), format="parquet", schema=schema)
 
-    def write_csv(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    def write_csv(self, layer: str, name: str, rows: DataFrame, compression: str = "none") -> DataFrame:
         """Replace a CSV table and return it as stored. Sorted rows stay sorted across the numbered files."""
         writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS)
-        writer.csv(self.path(layer, name))
+        writer.csv(self.path(layer, name), compression=compression)
         return self.read_csv(layer, name, rows.schema)
 
     def read_csv(self, layer: str, name: str, schema: StructType | str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs shuffle and store no more of the order lines than they have to."""
 
+import gzip
 import io
 import re
 from contextlib import redirect_stdout
@@ -31,6 +32,12 @@ def written(monkeypatch):
     return lambda name: [table for path, table in tables if f"/{name}" in path]
 
 
+@pytest.fixture
+def nothing_looks_small(settings):
+    """Allow broadcasts, but put every table above the size up to which Spark chooses them."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+
+
 def shuffles(table):
     """The columns that each shuffle in the plan of a table carries, and how it deals them."""
     with redirect_stdout(io.StringIO()) as plan:
@@ -66,3 +73,13 @@ def test_the_working_copy_of_the_feeds_is_compressed_and_whole(spark, small_dir)
     orders = read_csv_feed(spark, run_daily.call_args.args[1], "orders")
     assert {path[-7:] for path in orders.inputFiles()} == {".csv.gz"}
     assert orders.count() == read_table(spark, small_dir, "raw_orders").count()
+
+
+def test_the_export_is_gzipped_csv_with_headers(spark, small_dir, tmp_path):
+    lines = named_queries()["export_clean_layer"](spark, small_dir, tmp_path)
+    parts = (tmp_path / "export" / "clean_orders").glob("part-*.csv.gz")
+    assert {gzip.decompress(part.read_bytes()).decode().splitlines()[0] for part in parts} == {",".join(lines.columns)}
+
+
+def test_lines_are_not_shuffled_to_meet_their_rates(spark, small_dir, nothing_looks_small):
+    assert shuffles_with(named_queries()["clean_orders"](spark, small_dir), "order_id", "_bucket") == []
