@@ -10,13 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from orderloom.cleaning.layer import store_clean_layer
 from orderloom.cli import named_queries
 from orderloom.plans import queries as plans
+from orderloom.quality.findings import quality_findings
 from orderloom.sources.feeds import read_csv_feed
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import TableStore
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
+from tests.support import assert_as_defined
 
 
 @pytest.fixture
@@ -83,3 +86,11 @@ def test_the_export_is_gzipped_csv_with_headers(spark, small_dir, tmp_path):
 
 def test_lines_are_not_shuffled_to_meet_their_rates(spark, small_dir, nothing_looks_small):
     assert shuffles_with(named_queries()["clean_orders"](spark, small_dir), "order_id", "_bucket") == []
+
+
+def test_quality_checks_send_flags_and_not_amounts_to_the_customers(spark, awkward_dir, tmp_path, nothing_looks_small):
+    feeds = read_raw_tables(spark, awkward_dir)
+    findings = quality_findings(feeds, store_clean_layer(feeds, Warehouse(spark, tmp_path)))
+    assert shuffles_with(findings, "cust_id", "order_date", "no_rate")
+    assert shuffles_with(findings, "_fact_cust_id", "rate_to_usd") == []
+    assert_as_defined(findings, "quality_findings", awkward_dir)
