@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model.history import build_versions, combine_updates, daily_updates
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import keep_known
 from orderloom.sources.scratch import materialize, working_space
 from orderloom.sources.store import TableStore
 
@@ -34,12 +34,11 @@ def store_history(store: TableStore, raw_customers: DataFrame) -> None:
 def merge_snapshots(store: TableStore, raw_customers: DataFrame) -> None:
     """Place a batch of snapshots into the history, whatever their dates. A batch without news commits nothing."""
     offered = materialize(daily_updates(raw_customers), "offered")
-    known = lookup(store.read(DAILY_UPDATES), offered.select("customer_id"), "customer_id", "left_semi")
-    known = materialize(known, "known")
+    known = materialize(keep_known(store.read(DAILY_UPDATES), offered, "customer_id"), "known")
     merged = materialize(combine_updates(known.unionByName(offered)), "merged")
     news = materialize(merged.subtract(known), "news")
     if not news.isEmpty():
-        affected = merged.join(news, "customer_id", "left_semi")
+        affected = keep_known(merged, news, "customer_id")
         with store.transaction() as tables:
             tables.append(DAILY_UPDATES, news)
             tables.upsert(VERSIONS, ["customer_id"], _versions_by_customer(affected))

@@ -5,41 +5,54 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.faults import valid_sales
 from orderloom.functions.dates import month_start
-from orderloom.functions.money import total_usd
+from orderloom.functions.money import as_usd, exact_sum
 from orderloom.model.history import with_status_at_order
-from orderloom.operators.joins import lookup
+from orderloom.model.star import shuffle_slim_fact
+from orderloom.operators.joins import keep_known, lookup
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import TableStore, distinct_days
+from orderloom.sources.store import TableStore, distinct_days, gather_partitions
 
 SALES = "sales_with_status"
 
+# What the status of a sale depends on.
+_VISIT = ("customer_id", "date_key")
+
 
 def store_sales(store: TableStore, fact: DataFrame, history: DataFrame) -> None:
     """Start the table of valid sales with their ``status_at_order``, kept by ``month``."""
-    sales = with_status_at_order(valid_sales(fact), history).withColumn("month", month_start("date_key"))
+
+    def by_month(sales: DataFrame) -> DataFrame:
+        dated = with_status_at_order(sales, history).withColumn("month", month_start("date_key"))
+        return gather_partitions(dated.drop("date_key"), "month")
+
     with store.transaction() as tables:
-        tables.create(SALES, sales, partition_by="month")
+        tables.create(SALES, shuffle_slim_fact(valid_sales(fact), by_month), partition_by="month", gathered=True)
 
 
 def backfill_statuses(store: TableStore, history: DataFrame, customers: DataFrame) -> DataFrame:
     """Check the stored sales of some ``customer_id`` values against ``history``, and report those that move.
 
-    Only the months with a wrong status are rewritten.
+    Each day of a customer is checked once for all its lines. Only the months with a wrong status are rewritten.
     """
     ids = materialize(customers.select("customer_id").distinct(), "customers")
-    versions = materialize(history.join(ids, "customer_id", "left_semi"), "versions")
-    sales = lookup(store.read(SALES), ids, "customer_id", "left_semi")
-    sales = sales.withColumnRenamed("status_at_order", "old_status")
-    checked = materialize(with_status_at_order(sales, versions), "checked")
-    moved = checked.where(F.col("old_status") != F.col("status_at_order"))
+    versions = materialize(keep_known(history, ids, "customer_id"), "versions")
+    sales = keep_known(store.read(SALES), ids, "customer_id")
+    visits = sales.groupBy(*_VISIT, "month", F.col("status_at_order").alias("old_status")).agg(
+        F.count("*").alias("line_count"), exact_sum("revenue_usd").alias("revenue")
+    )
+    checked = with_status_at_order(visits, versions).withColumnRenamed("status_at_order", "new_status")
+    moved = materialize(checked.where(F.col("old_status") != F.col("new_status")), "moved")
+
+    def correct(lines: DataFrame) -> DataFrame:
+        marked = lookup(lines, moved.select(*_VISIT, "new_status").distinct(), _VISIT)
+        return marked.withColumn("status_at_order", F.coalesce("new_status", "status_at_order")).drop("new_status")
+
     if months := distinct_days(moved, "month"):
-        others = lookup(store.read(SALES, months), ids, "customer_id", "left_anti")
-        corrected = checked.where(F.col("month").isin(months)).drop("old_status")
         with store.transaction() as tables:
-            tables.overwrite_partitions(SALES, others.unionByName(corrected), months)
-    return moved.groupBy("customer_id", "old_status", F.col("status_at_order").alias("new_status")).agg(
-        F.count("*").alias("line_count"),
+            tables.revise(SALES, months, moved.select(*_VISIT), correct)
+    return moved.groupBy("customer_id", "old_status", "new_status").agg(
+        F.sum("line_count").alias("line_count"),
         F.min("date_key").alias("first_order_date"),
         F.max("date_key").alias("last_order_date"),
-        total_usd("revenue_usd").alias("revenue_usd"),
+        as_usd(F.sum("revenue")).alias("revenue_usd"),
     )

@@ -60,6 +60,11 @@ def mark_known(facts: DataFrame, table: DataFrame, key: str, name: str) -> DataF
     return joined.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
 
 
+def keep_known(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The facts whose integer ``key`` occurs in ``table``, found as in ``mark_known``."""
+    return mark_known(facts, table, key, "_known").where(F.col("_known")).drop("_known")
+
+
 def asof_join(facts: DataFrame, dated: DataFrame, by: str, facts_on: str, dated_on: str) -> DataFrame:
     """Give each fact the latest ``dated`` row of its ``by`` key on or before its day, however old.
 

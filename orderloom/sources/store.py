@@ -7,7 +7,7 @@ reader may still need it; ``expired_folders`` tells a retention job what can go.
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.candidates import split_candidates
 from orderloom.operators.joins import lookup
+from orderloom.operators.layout import bounded_partitions
 from orderloom.session import session_defaults
 from orderloom.sources.files import join_path, list_names, publish_text, read_text
 from orderloom.sources.scratch import PARQUET_CODEC, output_folder
 
 # An upserted table is rewritten into one folder when it has grown to this many.
 COMPACT_AT_FOLDERS = 16
+# Each revision adds a file to a partition. They are gathered again at this many times the files that they need.
+_GATHER_AT_FILES = 8
+# A task sorts the rows that it copies by partition, which fits into memory for input splits of this size.
+_COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,16 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def gather_partitions(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows for writing by ``column``: a small partition gets one file, a large one is split between tasks."""
+    return rows.hint("rebalance", column)
+
+
+def _is_scattered(stored: DataFrame, partitions: int) -> bool:
+    needed = len(stored.inputFiles()) / _GATHER_AT_FILES
+    return needed > partitions and needed > bounded_partitions(stored.sparkSession, stored.count())
+
+
 class _Snapshot:
     """Read access to one state of the tables."""
 
@@ -88,27 +104,46 @@ class _Snapshot:
 class Transaction(_Snapshot):
     """Writes that become visible to others together, at the commit. Its own reads see them at once."""
 
-    def create(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Create a table that must not exist yet. ``partition_by`` names a date column without nulls."""
+    def create(self, name: str, rows: DataFrame, partition_by: str | None = None, gathered: bool = False) -> None:
+        """Create a table that must not exist yet. ``partition_by`` names a date column without nulls.
+
+        Here and in the other writes, rows that are already ``gathered`` by partition are not shuffled again.
+        """
         if name in self:
             raise ValueError(f"The table {name} already exists under {self.root}")
-        self.overwrite(name, rows, partition_by)
+        self.overwrite(name, rows, partition_by, gathered)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None, gathered: bool = False) -> None:
         """Create or replace a table. ``rows`` may be read from the table itself."""
-        self._tables[name] = _Table(rows.schema.toDDL(), self._write(name, rows, partition_by), partition_by)
+        self._tables[name] = _Table(rows.schema.toDDL(), self._write(name, rows, partition_by, gathered), partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, gathered: bool = False) -> None:
         """Add rows to a table, which is created if it is new."""
         table = self._tables.get(name) or _Table(rows.schema.toDDL(), [], partition_by)
-        self._tables[name] = replace(table, folders=[*table.folders, *self._write(name, rows, table.partition_by)])
+        added = self._write(name, rows, table.partition_by, gathered)
+        self._tables[name] = replace(table, folders=[*table.folders, *added])
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, partitions: Collection[date]) -> None:
+    def overwrite_partitions(
+        self, name: str, rows: DataFrame, partitions: Collection[date], gathered: bool = False
+    ) -> None:
         """Put ``rows`` in the place of ``partitions``. A partition that gets no rows disappears."""
         table = self._tables[name]
         retired = set(table.folders_of(partitions))
         self._tables[name] = replace(table, folders=[folder for folder in table.folders if folder not in retired])
-        self.append(name, rows)
+        self.append(name, rows, gathered=gathered)
+
+    def revise(
+        self, name: str, partitions: Collection[date], keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite ``partitions`` by ``change``, which may add rows but alters or drops only those that match ``keys``.
+
+        Rows that surely do not match bypass ``change``, and are copied from file to file without a shuffle.
+        """
+        stored = self.read(name, partitions)
+        candidates, others = split_candidates(stored, keys)
+        rows = others.unionByName(gather_partitions(change(candidates), self.partition_column(name)))
+        with session_defaults(self.spark, _COPY_SETTINGS):
+            self.overwrite_partitions(name, rows, partitions, gathered=not _is_scattered(stored, len(partitions)))
 
     def merge(self, name: str, keys: Sequence[str], remove: DataFrame, insert: DataFrame) -> list[date]:
         """Drop the rows whose keys are in ``remove``, add ``insert``, and return the partitions that were rewritten.
@@ -137,14 +172,14 @@ class Transaction(_Snapshot):
         table = self._tables[name]
         self._tables[name] = replace(table, folders=self._write(name, self.read(name), table.partition_by))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, gathered: bool = False) -> list[str]:
         folder = f"commit={self.version:010d}-{uuid4().hex[:8]}"
         path = join_path(self.root, name, folder)
         if partition_by is None:
             rows.write.parquet(path, compression=PARQUET_CODEC)
             return [folder]
-        # Rebalancing gathers a small partition into one file and splits a large one between tasks.
-        rows.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by, compression=PARQUET_CODEC)
+        rows = rows if gathered else gather_partitions(rows, partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=PARQUET_CODEC)
         return [f"{folder}/{child}" for child in list_names(self.spark, path) if child.startswith(f"{partition_by}=")]
 
 

@@ -4,14 +4,22 @@ import gzip
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from orderloom.cleaning.faults import valid_sales
 from orderloom.cleaning.layer import store_clean_layer
 from orderloom.cli import named_queries
+from orderloom.incremental.customer_history import read_history
+from orderloom.incremental.statuses import SALES
+from orderloom.model.history import with_status_at_order
+from orderloom.model.views import ModelViews
+from orderloom.operators.candidates import split_candidates
 from orderloom.plans import queries as plans
 from orderloom.quality.findings import quality_findings
 from orderloom.sources.feeds import read_csv_feed
@@ -19,7 +27,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, bag
 
 
 @pytest.fixture
@@ -94,3 +102,39 @@ def test_quality_checks_send_flags_and_not_amounts_to_the_customers(spark, awkwa
     assert shuffles_with(findings, "cust_id", "order_date", "no_rate")
     assert shuffles_with(findings, "_fact_cust_id", "rate_to_usd") == []
     assert_as_defined(findings, "quality_findings", awkward_dir)
+
+
+@pytest.mark.parametrize(("most_words", "most_candidates"), [(1_000_000, 1400), (2, 20_001)])
+def test_candidates_hold_every_match_even_when_the_filter_is_full(spark, monkeypatch, most_words, most_candidates):
+    monkeypatch.setattr("orderloom.operators.candidates._MOST_WORDS", most_words)
+    ids = spark.range(-1, 20_000).selectExpr("nullif(id, -1) AS id")
+    keys = spark.range(0, 20_000, 20).selectExpr("CAST(id AS INT) AS id")
+    candidates, others = map(bag, split_candidates(ids, keys))
+    assert candidates + others == bag(ids)
+    assert candidates >= bag(keys)
+    assert len(candidates) <= most_candidates
+
+
+def test_a_revision_sees_only_candidates_and_does_not_scatter_a_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store._GATHER_AT_FILES", 1)
+    store, day = TableStore(spark, tmp_path), date(2024, 1, 1)
+    with store.transaction() as tables:
+        tables.create("ids", spark.range(1000).withColumn("day", F.lit(day)), "day")
+    for gone in range(4):
+
+        def drop(candidates, gone=gone):
+            assert candidates.count() < 50
+            return candidates.where(F.col("id") != gone).union(spark.range(1).select(F.lit(1000 + gone), F.lit(day)))
+
+        with store.transaction() as tables:
+            tables.revise("ids", [day], spark.range(gone, gone + 1), drop)
+        assert len(store.read("ids").inputFiles()) <= 3
+    assert bag(store.read("ids")) == {(number, day): 1 for number in range(4, 1004)}
+
+
+def test_a_status_backfill_corrects_the_stored_sales_without_a_working_copy(spark, small_dir, tmp_path, written):
+    assert named_queries()["backfill_status_at_order"](spark, small_dir, tmp_path).count() > 0
+    assert len([table for table in written("") if "order_id" in table.columns]) == 2
+    assert shuffles_with(written(SALES)[0], "revenue_usd") == []
+    store, sales = TableStore(spark, tmp_path), valid_sales(ModelViews.open(spark, small_dir).priced_lines)
+    assert bag(store.read(SALES).drop("month")) == bag(with_status_at_order(sales, read_history(store)))
