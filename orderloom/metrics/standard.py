@@ -10,7 +10,9 @@ from orderloom.cleaning.faults import activity, exceptions, valid_sales
 from orderloom.functions.money import exact_sum, round_to_cents
 from orderloom.functions.text import empty_to_null
 from orderloom.model.star import StarSchema
+from orderloom.operators.candidates import split_candidates
 from orderloom.operators.joins import lookup
+from orderloom.operators.layout import LANE, KeyLayout
 from orderloom.rules import DEFAULT_RULES, BusinessRules
 
 DEFAULT_CATEGORY_GROUP = DEFAULT_RULES.category_group
@@ -39,8 +41,10 @@ def category_revenue(fact: DataFrame, dim_product: DataFrame, group: str = DEFAU
     An order counts in each of its categories, so ``order_count`` does not add up across rows.
     """
     products = dim_product.select("product_id", "category_group", "category_name")
+    products = products.where(F.col("category_group") == group)
+    sales, _ = split_candidates(valid_sales(fact), products.select("product_id"))
     return (
-        lookup(valid_sales(fact), products.where(F.col("category_group") == group), "product_id", "inner")
+        lookup(sales, products, "product_id", "inner")
         .groupBy("category_group", "category_name")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -100,8 +104,9 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
 def raw_row_counts(raw_orders: DataFrame) -> DataFrame:
     """Each distinct raw order row, compared letter for letter, with the number of ``times_seen``."""
     rows = raw_orders.withColumns({name: empty_to_null(name) for name in ("order_id", "order_date", "status")})
-    grouped = rows.groupBy("order_id", "cust_id", "order_date", "prod_id", "quantity", "status")
-    return grouped.agg(F.count("*").alias("times_seen"))
+    rows = rows.select("order_id", "cust_id", "order_date", "prod_id", "quantity", "status")
+    # Dealt by order, the lines of an order stay side by side, and what they share compresses away.
+    return KeyLayout.of(rows, "order_id").counted(rows).drop(LANE).withColumnRenamed("count", "times_seen")
 
 
 def duplicate_orders(raw_orders: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from orderloom.cleaning.layer import store_clean_layer
 from orderloom.cli import named_queries
 from orderloom.incremental.customer_history import read_history
 from orderloom.incremental.statuses import SALES
+from orderloom.metrics import standard
 from orderloom.model.history import with_status_at_order
 from orderloom.model.views import ModelViews
 from orderloom.operators.candidates import split_candidates
@@ -138,3 +139,20 @@ def test_a_status_backfill_corrects_the_stored_sales_without_a_working_copy(spar
     assert shuffles_with(written(SALES)[0], "revenue_usd") == []
     store, sales = TableStore(spark, tmp_path), valid_sales(ModelViews.open(spark, small_dir).priced_lines)
     assert bag(store.read(SALES).drop("month")) == bag(with_status_at_order(sales, read_history(store)))
+
+
+def test_the_duplicate_report_shuffles_the_lines_of_an_order_together(spark, small_dir):
+    (dealt,) = shuffles_with(standard.raw_row_counts(read_table(spark, small_dir, "raw_orders")), "order_id")
+    assert dealt.startswith("hashpartitioning(order_id, _lane,")
+
+
+def test_sales_of_other_category_groups_do_not_reach_the_product_join(spark):
+    products = spark.range(2000).selectExpr(
+        "id AS product_id", "if(id < 100, 'Sweet', 'Salty') AS category_group", "'mix' AS category_name"
+    )
+    fact = products.selectExpr(
+        "product_id", "'A-001' AS order_id", "1D AS quantity", "2D AS revenue_usd", "true AS is_valid_sale"
+    )
+    with mock.patch.object(standard, "lookup", wraps=standard.lookup) as lookup:
+        assert bag(standard.category_revenue(fact, products)) == {("Sweet", "mix", 1, 100.0, 200.0): 1}
+    assert lookup.call_args.args[0].count() < 200
