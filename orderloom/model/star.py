@@ -104,11 +104,12 @@ def shuffle_slim_fact(fact: DataFrame, shuffle: Callable[[DataFrame], DataFrame]
     return shuffle_slim(fact, shuffle, _LINE_NAMES["order_date"], _LINE_NAMES["price"])
 
 
-def fact_order_line(orders: DataFrame, **stand_ins: DataFrame) -> DataFrame:
+def fact_order_line(orders: DataFrame, row_count: int | None = None, **stand_ins: DataFrame) -> DataFrame:
     """Every clean order line, faulty and cancelled ones included, numbered from 1 in ``LINE_ORDER``, nulls last.
 
     Unpriced lines can stand in as the ``sample`` and the ``keys`` of ``number_rows``, so that pricing runs once.
+    They come with a rough ``row_count``.
     """
     stand_ins = {role: with_model_names(lines) for role, lines in stand_ins.items()}
-    number = partial(number_rows, order=LINE_ORDER, name="order_line_id", **stand_ins)
+    number = partial(number_rows, order=LINE_ORDER, name="order_line_id", row_count=row_count, **stand_ins)
     return shuffle_slim_fact(unnumbered_fact(orders), number).select("order_line_id", *_FACT_COLUMNS)

@@ -102,7 +102,8 @@ class ModelViews:
     def fact_order_line(self) -> DataFrame:
         """The fact table. Its sort is planned from raw rows and unpriced lines, so each line is priced once."""
         listed = self._layout.lookup(self._lines, self._products.select("prod_id"))
-        return star.fact_order_line(self._orders, sample=dated_rows(range_sample(self.feeds.orders)), keys=listed)
+        sample = dated_rows(range_sample(self.feeds.orders, self.raw_row_count))
+        return star.fact_order_line(self._orders, self.raw_row_count, sample=sample, keys=listed)
 
     @cached_property
     def _products(self) -> DataFrame:

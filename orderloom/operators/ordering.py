@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName
 from orderloom.operators.joins import lookup
+from orderloom.operators.layout import bounded_partitions
 from orderloom.sources.scratch import materialize
 
 _RANGES_PER_PARTITION = 4
@@ -29,20 +30,27 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(ranged.withColumns(marks), "sorted")
 
 
-def _range_count(rows: DataFrame) -> int:
-    return _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _session_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_sample(rows: DataFrame) -> DataFrame:
-    """Enough random rows to cut a table into even ranges. Their number follows the partitions, not the table."""
-    return rows.sample(min(_SAMPLES_PER_RANGE * _range_count(rows) / max(rows.count(), 1), 1.0), seed=0)
+def _sort_partitions(rows: DataFrame, row_count: int) -> int:
+    """The session's shuffle partitions, or more where these would be too large to sort in memory."""
+    return max(_session_partitions(rows), bounded_partitions(rows.sparkSession, row_count))
 
 
-def _range_finder(sample: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def range_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Enough random rows to cut a table into even ranges: a few dozen for each partition of its sort."""
+    row_count = rows.count() if row_count is None else row_count
+    wanted = _SAMPLES_PER_RANGE * _RANGES_PER_PARTITION * _sort_partitions(rows, row_count)
+    return rows.sample(min(wanted / max(row_count, 1), 1.0), seed=0)
+
+
+def _range_finder(sample: DataFrame, columns: Sequence[str], ranges: int) -> Callable[[DataFrame], DataFrame]:
     """A step that adds ``_range``, which rises with ``columns``, by binary search in bounds that are fixed now."""
     key = F.struct(*[part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
     keys = sample.select(F.sort_array(F.collect_set(key)).alias("keys"))
-    step = F.ceil(F.size("keys") / _range_count(sample))
+    step = F.ceil(F.size("keys") / ranges)
     chosen = F.filter("keys", lambda _, place: (place + 1) % step == 0)
     bounds = keys.select(F.transform(chosen, lambda bound: F.to_json(bound))).first()[0]
 
@@ -59,22 +67,34 @@ def _range_finder(sample: DataFrame, columns: Sequence[str]) -> Callable[[DataFr
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, sample: DataFrame | None = None, keys: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    sample: DataFrame | None = None,
+    keys: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number all rows from 1 without gaps by the rising ``order`` columns, nulls last, in a new first column.
 
     Tied rows take consecutive numbers. Nothing is stored: the rows are counted by range and sorted once. Where they
     are costly to compute, two cheaper tables with the same leading ``order`` columns can stand in for them. The ranges
     are cut from ``sample``, which may be rough, and counted in ``keys``, which must have one row for each of the rows.
+    A rough ``row_count`` saves counting them to size the sort.
     """
-    sample = range_sample(rows) if sample is None else sample
-    with_range = _range_finder(sample, list(takewhile(lambda column: column in sample.columns, order)))
+    row_count = rows.count() if row_count is None else row_count
+    sample = range_sample(rows, row_count) if sample is None else sample
+    partitions = _sort_partitions(rows, row_count)
+    sampled = list(takewhile(lambda column: column in sample.columns, order))
+    with_range = _range_finder(sample, sampled, _RANGES_PER_PARTITION * partitions)
     counts = with_range(rows if keys is None else keys).groupBy("_range").count()
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     # A few rows per shuffle partition, whatever the size of the table.
     offsets = F.broadcast(counts.select("_range", before.alias("_before")))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, order)))
-    placed = with_range(rows).withColumn("_place", place).join(offsets, "_range", "left")
+    ranged = with_range(rows)
+    if partitions > _session_partitions(rows):
+        ranged = ranged.repartition(partitions, "_range")
+    placed = ranged.withColumn("_place", place).join(offsets, "_range", "left")
     return placed.select((F.col("_before") + F.col("_place")).alias(name), *rows.columns)
 
 

@@ -21,6 +21,7 @@ from orderloom.metrics import standard
 from orderloom.model.history import with_status_at_order
 from orderloom.model.views import ModelViews
 from orderloom.operators.candidates import split_candidates
+from orderloom.operators.ordering import number_rows
 from orderloom.plans import queries as plans
 from orderloom.quality.findings import quality_findings
 from orderloom.sources.feeds import read_csv_feed
@@ -156,3 +157,12 @@ def test_sales_of_other_category_groups_do_not_reach_the_product_join(spark):
     with mock.patch.object(standard, "lookup", wraps=standard.lookup) as lookup:
         assert bag(standard.category_revenue(fact, products)) == {("Sweet", "mix", 1, 100.0, 200.0): 1}
     assert lookup.call_args.args[0].count() < 200
+
+
+def test_numbering_sorts_in_more_partitions_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.layout._MOST_ROWS", 500)
+    numbered = number_rows(spark.range(20_000), ["id"], "n")
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") == F.col("id") + 1))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 2000
