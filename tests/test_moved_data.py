@@ -20,6 +20,7 @@ from orderloom.incremental.statuses import SALES
 from orderloom.metrics import standard
 from orderloom.model.history import with_status_at_order
 from orderloom.model.views import ModelViews
+from orderloom.operators import joins
 from orderloom.operators.candidates import split_candidates
 from orderloom.operators.ordering import number_rows
 from orderloom.plans import queries as plans
@@ -166,3 +167,17 @@ def test_numbering_sorts_in_more_partitions_as_the_table_grows(spark, monkeypatc
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 20_000
     assert max(sizes) < 2000
+
+
+def test_priced_lines_reach_their_days_without_dollar_amounts(spark, lone_buyer_dir, written):
+    named_queries()["incremental_fact_load"](spark, lone_buyer_dir)
+    assert shuffles_with(written("priced_lines")[0], "revenue_usd") == []
+
+
+def test_a_merge_joins_only_the_rows_that_it_may_remove(spark, tmp_path):
+    store, ids = TableStore(spark, tmp_path), spark.range(2000).withColumn("day", F.lit(date(2024, 1, 1)))
+    with store.transaction() as tables, mock.patch("orderloom.sources.store.lookup", wraps=joins.lookup) as lookup:
+        tables.create("ids", ids, "day")
+        tables.merge("ids", ["id"], remove=ids.where("id < 20"), insert=ids.where("id < 10"))
+    assert lookup.call_args.args[0].count() < 100
+    assert bag(store.read("ids")) == bag(ids.where("id < 10 OR id >= 20"))
