@@ -5,6 +5,7 @@ join to a large table then shuffles all rows again.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,9 +77,13 @@ class KeyLayout:
         joined = facts.join(copies.withColumnRenamed(self.key, "_table_key"), matches, "left")
         return joined.drop(LANE, "_table_key", "_table_lane")
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each key's rows into one partition, a hot key's without copies. For keys with few different rows."""
+    def gather(self, rows: DataFrame, *by: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Bring the rows of each key and ``by`` group into one partition. For groups with few different rows.
+
+        The rows of hot keys are first reduced by ``combine``, which by default drops their copies.
+        """
         if self.hot:
             is_hot = self._is_among(self.hot)
-            rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
-        return rows.repartition(self.partitions, self.key)
+            hot = rows.where(is_hot)
+            rows = rows.where(~is_hot).union(combine(hot) if combine else hot.distinct())
+        return rows.repartition(self.partitions, self.key, *by)

@@ -61,8 +61,9 @@ def match_resubmitted_orders(
     spark: SparkSession, data_dir: str, within_minutes: int = 60, routine_chance: float = 0.001
 ) -> DataFrame:
     """Orders that were probably entered twice under different ids, with a mark on those that look like a habit."""
-    rows = dated_rows(read_table(spark, data_dir, "raw_orders"))
-    return resubmissions.match_resubmitted_orders(rows, within_minutes, routine_chance)
+    raw_orders = read_table(spark, data_dir, "raw_orders")
+    by_order = KeyLayout.of(standardize_text(raw_orders), "order_id")
+    return resubmissions.match_resubmitted_orders(dated_rows(raw_orders), within_minutes, routine_chance, by_order)
 
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

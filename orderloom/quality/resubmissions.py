@@ -5,12 +5,13 @@ alone, and its lines less any one of them. Orders that share a fingerprint are e
 match for an order is just the previous order on the timeline of one of its fingerprints.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import seconds_between, time_slice
-from orderloom.operators.columns import union_all
+from orderloom.operators.candidates import split_candidates
 from orderloom.operators.joins import lookup
+from orderloom.operators.layout import KeyLayout
 from orderloom.operators.timelines import with_previous
 from orderloom.sources.scratch import materialize
 
@@ -26,39 +27,60 @@ _ORDER = ("cust_id", "order_id")
 _CONTENT = ("cust_id", "kind", "fingerprint")
 
 
-def _fingerprints(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The fingerprints of some ``orders``. Hashes are combined by XOR, so that a line can be taken out again."""
+def _order_lines(rows: DataFrame, layout: KeyLayout) -> DataFrame:
+    """One line per order and product, with its first time and its range of quantities, in its order's partition."""
+
+    def combine(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*_ORDER, "prod_id").agg(
+            F.min("line_ts").alias("line_ts"), F.min("least").alias("least"), F.max("most").alias("most")
+        )
+
+    keyed = rows.dropna(subset=[*_ORDER, "prod_id"])
+    lines = keyed.selectExpr(*_ORDER, "prod_id", "order_ts AS line_ts", "quantity AS least", "quantity AS most")
+    return combine(layout.gather(lines, "cust_id", combine=combine))
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """The fingerprints of all orders. Hashes are combined by XOR, so that a line can be taken out again."""
+    order = Window.partitionBy(*_ORDER)
+    line_hash = F.xxhash64("prod_id", "least", "most")
+    totals = {
+        "order_ts": F.min("line_ts"),
+        "line_count": F.count("*"),
+        "all_lines": F.bit_xor(line_hash),
+        "all_products": F.bit_xor(F.xxhash64("prod_id")),
+        "first_product": F.min("prod_id"),
+    }
     size, whole = F.col("line_count"), F.col("all_lines")
 
-    def marked(source: DataFrame, kind: int, fingerprint: Column) -> DataFrame:
-        return source.select(*_ORDER, "order_ts", size, F.lit(kind).alias("kind"), fingerprint.alias("fingerprint"))
-
-    comparable = orders.where(size >= _LEAST_SHARED_LINES)
-    shortened = lookup(lines, orders.where(size > _LEAST_SHARED_LINES), _ORDER, "inner")
-    return union_all(
-        [
-            marked(orders, _SAME_LINES, whole),
-            marked(comparable, _SAME_PRODUCTS, F.col("all_products")),
-            marked(comparable, _ONE_LINE_DIFFERS, whole),
-            marked(shortened, _ONE_LINE_DIFFERS, whole.bitwiseXOR(F.col("line_hash"))),
-        ]
+    def mark(applies: Column, kind: int, fingerprint: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(kind).alias("kind"), fingerprint.alias("fingerprint")))
+
+    # The first line speaks for the whole order.
+    is_first = F.col("prod_id") == F.col("first_product")
+    is_comparable = is_first & (size >= _LEAST_SHARED_LINES)
+    marks = F.array(
+        mark(is_first, _SAME_LINES, whole),
+        mark(is_comparable, _ONE_LINE_DIFFERS, whole),
+        mark(is_comparable, _SAME_PRODUCTS, F.col("all_products")),
+        mark(size > _LEAST_SHARED_LINES, _ONE_LINE_DIFFERS, whole.bitwiseXOR(line_hash)),
     )
+    totalled = lines.withColumns({name: total.over(order) for name, total in totals.items()})
+    return totalled.select(*_ORDER, "order_ts", size, F.inline(marks)).where(F.col("kind").isNotNull())
 
 
-def _hashed_orders_and_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lines = rows.dropna(subset=[*_ORDER, "prod_id"]).groupBy(*_ORDER, "prod_id")
-    line_hash = F.xxhash64("prod_id", F.min("quantity"), F.max("quantity"))
-    lines = materialize(lines.agg(F.min("order_ts").alias("line_ts"), line_hash.alias("line_hash")), "lines")
-    orders = lines.groupBy(*_ORDER).agg(
-        F.min("line_ts").alias("order_ts"),
-        F.count("*").alias("line_count"),
-        F.bit_xor("line_hash").alias("all_lines"),
-        F.bit_xor(F.xxhash64("prod_id")).alias("all_products"),
-    )
-    return materialize(orders, "orders"), lines
+def _possible_repeats(fingerprints: DataFrame) -> DataFrame:
+    """All fingerprints whose content occurs again, and a few others. Only a hash of each is shuffled to find them."""
+    hashed = fingerprints.withColumn("content", F.xxhash64(*_CONTENT))
+    hashes = hashed.select("content")
+    repeated = KeyLayout.of(hashes, "content").counted(hashes).where(F.col("count") > 1)
+    candidates, _ = split_candidates(hashed, materialize(repeated.select("content"), "contents"))
+    return candidates.drop("content")
 
 
-def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, routine_chance: float = 0.001) -> DataFrame:
+def match_resubmitted_orders(
+    rows: DataFrame, within_minutes: int = 60, routine_chance: float = 0.001, layout: KeyLayout | None = None
+) -> DataFrame:
     """Every order that repeats another of its customer's from the last ``within_minutes``, with that original.
 
     ``rows`` are dated order rows, and copies among them do not matter. ``match_kind`` is the closest of
@@ -67,10 +89,13 @@ def match_resubmitted_orders(rows: DataFrame, within_minutes: int = 60, routine_
     ``chance`` is the probability of such a repeat by habit: the share of the feed's periods, each as long as the
     window, in which the customer orders that content. The two periods that one burst of retries can touch do not
     count. Above ``routine_chance`` a match ``is_routine``.
+
+    Without a ``layout`` by order id, the rows are measured for one.
     """
-    orders, lines = _hashed_orders_and_lines(rows)
-    fingerprints = materialize(_fingerprints(orders, lines), "fingerprints")
-    span = orders.agg(seconds_between(F.min("order_ts"), F.max("order_ts")).cast("double") / 60).first()[0]
+    lines = _order_lines(rows, layout or KeyLayout.of(rows, "order_id"))
+    stored = materialize(_fingerprints(lines), "fingerprints")
+    fingerprints = _possible_repeats(stored)
+    span = stored.agg(seconds_between(F.min("order_ts"), F.max("order_ts")).cast("double") / 60).first()[0]
     period_minutes = max(within_minutes, 1)
     other_periods = F.greatest(F.count_distinct(time_slice("order_ts", 60 * period_minutes)) - 2, F.lit(0))
     chance = other_periods * period_minutes / max(span or 0, _SHORTEST_HISTORY_MINUTES)

@@ -30,7 +30,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_raw_tables, read_table
 from orderloom.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, bag
+from tests.support import assert_as_defined, bag, write_tables
 
 
 @pytest.fixture
@@ -181,3 +181,17 @@ def test_a_merge_joins_only_the_rows_that_it_may_remove(spark, tmp_path):
         tables.merge("ids", ["id"], remove=ids.where("id < 20"), insert=ids.where("id < 10"))
     assert lookup.call_args.args[0].count() < 100
     assert bag(store.read("ids")) == bag(ids.where("id < 10 OR id >= 20"))
+
+
+def test_orders_are_fingerprinted_in_one_shuffle_of_their_lines(spark, small_dir, written):
+    named_queries()["match_resubmitted_orders"](spark, small_dir)
+    assert written("lines") == written("orders") == []
+    assert shuffles_with(*written("fingerprints"), "all_lines") == []
+
+
+def test_an_order_that_fills_the_feed_is_still_matched(spark, tmp_path):
+    first = [("A-1", 1, "1/1/2024 9:00", product, 1.0, "paid") for product in range(300)]
+    again = [("A-2", 1, "1/1/2024 9:05", product, 1.0, "paid") for product in range(299)]
+    matches = named_queries()["match_resubmitted_orders"](spark, write_tables(tmp_path, raw_orders=first * 5 + again))
+    found = matches.select("order_id", "line_count", "original_order_id", "original_line_count", "match_kind")
+    assert bag(found) == {("A-002", 299, "A-001", 300, "one_line_differs"): 1}
