@@ -51,12 +51,15 @@ def lookup(
 def mark_known(facts: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the flag ``name``: whether a fact's integer ``key`` occurs in ``table``. A null key never does.
 
-    The ids are looked up as bits, 64 neighbours to a row. Serial ids so stay small enough for Spark to broadcast long
-    after their table has outgrown that, and scattered ids take no more rows than they would unpacked.
+    The ids are looked up as bits, 64 neighbours to a row. Serial ids so stay small enough to broadcast long after
+    their table has outgrown that, and scattered ids take no more rows than they would unpacked. Spark cannot foresee
+    how well the ids pack, so that is measured when this is called.
     """
     word, bit = F.shiftright(key, 6), F.col(key).bitwiseAND(63).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
-    joined = lookup(facts.withColumn("_word", word), table.groupBy(word.alias("_word")).agg(bits), "_word")
+    words = table.groupBy(word.alias("_word")).agg(bits)
+    words = _broadcast_if_few(words, table.agg(F.approx_count_distinct(word)).first()[0])
+    joined = lookup(facts.withColumn("_word", word), words, "_word")
     return joined.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
 
 

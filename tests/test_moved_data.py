@@ -195,3 +195,16 @@ def test_an_order_that_fills_the_feed_is_still_matched(spark, tmp_path):
     matches = named_queries()["match_resubmitted_orders"](spark, write_tables(tmp_path, raw_orders=first * 5 + again))
     found = matches.select("order_id", "line_count", "original_order_id", "original_line_count", "match_kind")
     assert bag(found) == {("A-002", 299, "A-001", 300, "one_line_differs"): 1}
+
+
+def test_lines_are_not_shuffled_to_learn_whether_their_customer_is_known(spark, awkward_dir, nothing_looks_small):
+    report = named_queries()["faulty_transactions"](spark, awkward_dir)
+    assert shuffles_with(report, "order_id", "_fact__word") == []
+    assert_as_defined(report, "faulty_transactions", awkward_dir)
+
+
+def test_ids_that_do_not_pack_are_not_broadcast(spark, monkeypatch, nothing_looks_small):
+    monkeypatch.setattr("orderloom.operators.joins._MOST_BROADCAST_ROWS", 100)
+    for step, is_shuffled in ((1, False), (64, True)):
+        marked = joins.mark_known(spark.range(10), spark.range(0, 1000 * step, step), "id", "known")
+        assert bool(shuffles_with(marked, "_fact__word")) == is_shuffled
