@@ -12,7 +12,7 @@ from orderloom.sources.tables import read_table
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers who ordered, per day and region."""
     model = ModelViews.open(spark, data_dir)
-    return standard.daily_active_users(model.flagged_by("order_date"), model.dim_customer)
+    return standard.daily_active_users(model.flagged_by("order_date"), model.dim_customer, model.customer_layout)
 
 
 def category_revenue(spark: SparkSession, data_dir: str, group: str = DEFAULT_CATEGORY_GROUP) -> DataFrame:

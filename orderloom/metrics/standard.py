@@ -24,14 +24,22 @@ def with_region(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return lookup(lines, dim_customer.select("customer_id", "region"), "customer_id")
 
 
-def active_customer_days(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """One row per ``date_key`` and ``customer_id`` with activity, with the customer's ``region``."""
-    return with_region(activity(fact).select("date_key", "customer_id").distinct(), dim_customer)
+def active_customer_days(fact: DataFrame, dim_customer: DataFrame, layout: KeyLayout | None = None) -> DataFrame:
+    """One row per ``date_key`` and ``customer_id`` with activity, with the customer's ``region``.
+
+    The calendar bounds a customer's days, so they meet in one partition of a ``layout`` by customer and stay there.
+    Without one, the lines are measured at once.
+    """
+    visits = activity(fact).select("date_key", "customer_id")
+    layout = layout or KeyLayout.of(visits, "customer_id")
+    days = layout.gather(visits).distinct()
+    regions = dim_customer.select("customer_id", "region").repartition(layout.partitions, "customer_id")
+    return days.join(regions, "customer_id", "left").select(*days.columns, "region")
 
 
-def daily_active_users(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def daily_active_users(fact: DataFrame, dim_customer: DataFrame, layout: KeyLayout | None = None) -> DataFrame:
     """The number of distinct customers with activity, per day and region. Days without any have no row."""
-    days = active_customer_days(fact, dim_customer).groupBy(F.col("date_key").alias("order_date"), "region")
+    days = active_customer_days(fact, dim_customer, layout).groupBy(F.col("date_key").alias("order_date"), "region")
     return days.agg(F.count("*").alias("daily_active_users")).orderBy("order_date", F.asc_nulls_last("region"))
 
 

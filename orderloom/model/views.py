@@ -63,6 +63,11 @@ class ModelViews:
         """The rows of the order feed, which are roughly as many as the lines."""
         return self.feeds.orders.count()
 
+    @cached_property
+    def customer_layout(self) -> KeyLayout:
+        """A layout by customer for any view of the lines, measured on the raw rows."""
+        return KeyLayout.of(star.with_model_names(self.feeds.orders.select("cust_id")), "customer_id")
+
     def of_products(self, products: DataFrame) -> "ModelViews":
         """The views with only the orders of some rows of ``dim_product``, which are picked before any cleaning."""
         ids = products.select(F.col("product_id").alias("prod_id"))

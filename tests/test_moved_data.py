@@ -208,3 +208,17 @@ def test_ids_that_do_not_pack_are_not_broadcast(spark, monkeypatch, nothing_look
     for step, is_shuffled in ((1, False), (64, True)):
         marked = joins.mark_known(spark.range(10), spark.range(0, 1000 * step, step), "id", "known")
         assert bool(shuffles_with(marked, "_fact__word")) == is_shuffled
+
+
+@pytest.fixture
+def five_partitions_dir(tmp_path, monkeypatch):
+    """Orders of 2,500 customers, where a partition may hold only 500 rows."""
+    monkeypatch.setattr("orderloom.operators.layout._MOST_ROWS", 500)
+    orders = [(f"A-{number}", number, "1/1/2024 9:00", number, 1.0, "paid") for number in range(2500)]
+    return write_tables(tmp_path, raw_orders=orders)
+
+
+def test_active_days_are_shuffled_once_into_bounded_partitions(spark, five_partitions_dir, nothing_looks_small):
+    report = named_queries()["daily_active_users"](spark, five_partitions_dir)
+    (dealt,) = shuffles_with(report, "customer_id", "date_key")
+    assert dealt.startswith("hashpartitioning(customer_id, 5)")
