@@ -11,21 +11,27 @@ from orderloom.functions.money import exact_sum, round_to_cents
 from orderloom.metrics.standard import active_customer_days
 from orderloom.model.history import with_status_at_order
 from orderloom.operators.joins import lookup
+from orderloom.operators.layout import KeyLayout
 from orderloom.operators.ordering import exact_percentiles, running_totals
 from orderloom.operators.timelines import fill_days
 from orderloom.sources.scratch import materialize
 
 
 def rolling_active_users(
-    fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, windows: Sequence[int] = (1, 7, 30)
+    fact: DataFrame,
+    dim_customer: DataFrame,
+    dim_date: DataFrame,
+    windows: Sequence[int] = (1, 7, 30),
+    layout: KeyLayout | None = None,
 ) -> DataFrame:
     """The exact number of customers per region who were active in the last 1, 7 and 30 days, for every day.
 
     An active day counts its customer in until the window has passed or their next active day takes over. Summing
     these entries and exits along the calendar gives distinct counts without copying a row into each window.
+    A customer's days are sorted where the ``layout`` of ``active_customer_days`` has put them.
     """
     next_day = F.lead("date_key").over(Window.partitionBy("customer_id").orderBy("date_key"))
-    visits = active_customer_days(fact, dim_customer).withColumn("pause", F.datediff(next_day, "date_key"))
+    visits = active_customer_days(fact, dim_customer, layout).withColumn("pause", F.datediff(next_day, "date_key"))
     alike = visits.groupBy("region", "date_key", F.least("pause", F.lit(max(windows))).alias("pause")).count()
 
     def change(days: int, on: Column, by: Column) -> Column:

@@ -56,7 +56,8 @@ def revenue_by_region_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active customers per region, for every day."""
     model = ModelViews.open(spark, data_dir)
-    return customers.rolling_active_users(model.flagged_by("order_date"), model.dim_customer, model.dim_date)
+    lines = model.flagged_by("order_date")
+    return customers.rolling_active_users(lines, model.dim_customer, model.dim_date, layout=model.customer_layout)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

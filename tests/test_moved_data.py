@@ -222,3 +222,9 @@ def test_active_days_are_shuffled_once_into_bounded_partitions(spark, five_parti
     report = named_queries()["daily_active_users"](spark, five_partitions_dir)
     (dealt,) = shuffles_with(report, "customer_id", "date_key")
     assert dealt.startswith("hashpartitioning(customer_id, 5)")
+
+
+def test_rolling_windows_sort_active_days_where_they_were_found(spark, five_partitions_dir, nothing_looks_small):
+    report = named_queries()["rolling_active_users"](spark, five_partitions_dir)
+    (dealt,) = shuffles_with(report, "customer_id", "date_key")
+    assert dealt.startswith("hashpartitioning(customer_id, 5)")
